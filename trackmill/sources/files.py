@@ -1,0 +1,48 @@
+"""Small-file access through Hadoop's file system API, so that any path Spark can read works here too."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that the session can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last name that matches a glob pattern, if any does."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Raises `FileExistsError` if the name is taken."""
+        draft, final = self._child(f".draft-{uuid4().hex}"), self._child(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def make_temporary(self, prefix: str) -> str:
+        """Create a uniquely named subfolder that is removed when the application ends; return its path."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -1,0 +1,46 @@
+"""Intermediate tables in the shared folder named by `spark.checkpoint.dir`, where they outlive executors."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trackmill.sources.files import Folder
+from trackmill.sources.sizes import is_small
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is written there is removed when the application ends."""
+    return f"{_scratch_root(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to scratch space and read them back.
+
+    This cuts the lineage like `checkpoint()`, and also gives later plans true sizes and column pruning.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """Prepare `rows` for being read several times: materialized, unless recomputing them is cheaper."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+@cache
+def _scratch_root(spark: SparkSession, shared_folder: str) -> str:
+    return Folder(spark, shared_folder).make_temporary("trackmill")

@@ -1,0 +1,19 @@
+"""What Spark knows about a DataFrame's size without running a job. Sizes pick plans, never results."""
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_SETTING = "spark.trackmill.smallInputBytes"
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` reads so little that sampling or staging it would cost more than it could save."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
+    return size < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
