@@ -1,0 +1,33 @@
+from types import SimpleNamespace
+
+import pytest
+
+from tests.support import rows_of
+from trackmill.session import scoped_settings
+from trackmill.sources.scratch import SHARED_FOLDER_SETTING, materialize, reusable, scratch_path
+
+
+def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
+    staged = materialize(spark.range(3), "numbers")
+    assert rows_of(staged) == [(0,), (1,), (2,)]
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    assert all(f"{shared or ''}/trackmill-" in path for path in staged.inputFiles())
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+
+
+def test_only_large_inputs_are_staged_for_reuse(spark, request):
+    assert not reusable(spark.range(3), "numbers").inputFiles()
+    request.getfixturevalue("at_scale")
+    assert reusable(spark.range(3), "numbers").inputFiles()
+
+
+def test_scoped_settings_are_put_back(spark):
+    names = ["spark.sql.shuffle.partitions", "spark.trackmill.unset"]
+    with scoped_settings(spark, dict.fromkeys(names, "3")):
+        assert [spark.conf.get(name) for name in names] == ["3", "3"]
+    assert [spark.conf.get(name, None) for name in names] == ["8", None]

@@ -1,5 +1,6 @@
 """Helpers that build small raw tables and compare results."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,8 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackmill.operators.skew import HOT_KEY_SETTING
+from trackmill.session import scoped_settings
+from trackmill.sources.files import Folder
 from trackmill.sources.sizes import SMALL_INPUT_SETTING
 from trackmill.sources.tables import SCHEMAS, table_path
 
@@ -125,3 +129,31 @@ def final_plan(rows: DataFrame) -> str:
     """Run `rows` and return the physical plan that was executed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def evaluate(spark, function, values, value_type="STRING"):
+    """What a column function makes of each of `values`, in order."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {value_type}")
+    return [result for (result,) in rows.select(function(F.col("value"))).collect()]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of `rows` that the busiest task produces when small partitions are not merged."""
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def stopping_once(moment):
+    """Expect the block to be cut short just "before" or just "after" it publishes a commit."""
+    publish = Folder.publish_text
+
+    def interrupted(*arguments):
+        if moment == "after":
+            publish(*arguments)
+        raise RuntimeError("simulated stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(Folder, "publish_text", interrupted)
+        yield

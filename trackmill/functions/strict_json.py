@@ -15,7 +15,11 @@ def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
     first item of a list whose second item is the text's own hash: only if that hash comes back in second
     place did nothing trail the object.
+
+    The DataFrame must be both built and run under the `LAST_FIELD_WINS` settings.
     """
+    if any(rows.sparkSession.conf.get(name) != value for name, value in LAST_FIELD_WINS.items()):
+        raise RuntimeError(f"reading JSON objects needs the session settings {LAST_FIELD_WINS}")
     text = F.col(source)
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))

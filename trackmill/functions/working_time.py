@@ -15,13 +15,17 @@ SHIFT = 8 * HOUR
 WORKDAYS = 5
 
 
-def working_minutes(start: Column, end: Column, utc_offset_minutes: Column, holidays: Column) -> Column:
-    """Whole minutes of office time from `start` to `end` (both in UTC), never below zero.
+def local_clock(moment: Column, utc_offset_minutes: Column) -> Column:
+    """A UTC moment on the local clock that `working_minutes` reads. A null offset counts as zero."""
+    return micros_since_origin(moment) + F.coalesce(utc_offset_minutes, F.lit(0)).cast("long") * MINUTE
 
-    `holidays` is an array of local dates and may hold repeats and nulls. A null array or offset means none.
+
+def working_minutes(local_start: Column, local_end: Column, holidays: Column) -> Column:
+    """Whole minutes of office time between two `local_clock` readings, never below zero.
+
+    `holidays` is an array of local dates; it may be null and may hold repeats and nulls. The readings are
+    evaluated once per holiday, so pass them as named columns.
     """
-    offset = F.coalesce(utc_offset_minutes, F.lit(0)).cast("long") * MINUTE
-    local_start, local_end = micros_since_origin(start) + offset, micros_since_origin(end) + offset
     days_off = F.transform(F.array_distinct(holidays), lambda day: F.datediff(day, ntz(ORIGIN).cast("date")))
 
     def add_holiday(lost: Column, day: Column) -> Column:

@@ -25,5 +25,5 @@ def asof_join(
         F.struct(*values).alias("_version"),
     ).dropna(subset=list(keys))
     marks = rows.withColumn("_is_row", F.lit(True)).unionByName(version_marks, allowMissingColumns=True)
-    timeline = Timeline.of(marks, keys, [at, "_is_row", "_tie"]).scan(_in_force=earlier("_version"))
-    return timeline.rows().where("_is_row").select(*rows.columns, "_in_force.*")
+    timeline = Timeline.of(marks, keys, [at, "_is_row", "_tie"], repeatable=~F.col("_is_row"))
+    return timeline.scan(_in_force=earlier("_version")).rows().where("_is_row").select(*rows.columns, "_in_force.*")

@@ -11,6 +11,8 @@ HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 # The sample is just large enough to hold this many rows of a key at the threshold.
 SAMPLED_ROWS_PER_HOT_KEY = 100
+# A stream cannot be sampled in advance, so all of its keys are spread over this many salts.
+STREAM_SALTS = 32
 SALT = "_salt"
 
 
@@ -64,10 +66,12 @@ def lookup(
         raise TypeError(f"the lookup keys {keys} must have the same types on both sides")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    is_hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    if is_hot is None:
+    if rows.isStreaming:
+        n_salts = F.lit(STREAM_SALTS)
+    elif (is_hot := find_hot_keys(rows if keys_from is None else keys_from, keys)) is not None:
+        n_salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+    else:
         return rows.join(table, keys, how)
-    n_salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn(SALT, F.spark_partition_id() % n_salts)
     repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, SALT], how).drop(SALT)

@@ -63,7 +63,7 @@ def sum_before(column: str) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `keys` and sorted by `order`. Build one with `Timeline.of`."""
+    """Rows grouped by `keys` and sorted by `order`. Build one with `of` or `of_runs`."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -71,26 +71,34 @@ class Timeline:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, keys_from: DataFrame | None = None
-    ) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeatable: Column | None = None) -> Self:
         """Arrange `rows`. Rows that tie on `order` must agree in every column that is scanned later.
 
-        `keys_from` is sampled for hot keys in place of `rows`, as in `lookup`.
+        `repeatable` marks the rows whose identical copies make no difference to the caller. A hot key loses
+        those copies before its rows are shuffled.
         """
-        is_hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
+        is_hot = find_hot_keys(rows, keys)
         if is_hot is None:
             return cls(keys, order, rows)
-        # The input partition breaks ties, so that even a flood of identical rows is spread over slices.
+        hot = rows.where(is_hot)
+        if repeatable is not None:
+            hot = hot.where(repeatable).distinct().unionByName(hot.where(~repeatable))
+        # The input partition breaks ties, so that rows at one and the same position are spread over slices too.
         ranged = (
-            rows.where(is_hot)
-            .withColumn(SLICE, F.spark_partition_id())
+            hot.withColumn(SLICE, F.spark_partition_id())
             .repartitionByRange(shuffle_partitions(rows), *keys, *order, SLICE)
             .withColumn(SLICE, F.spark_partition_id())
         )
         # Range bounds are sampled anew by every job, so the slices are written down to keep them fixed.
         return cls(keys, order, rows.where(~is_hot), materialize(ranged, "slices"))
 
+    @classmethod
+    def of_runs(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> Self:
+        """Arrange `rows`, and of consecutive ones with the same non-null value in `column` keep the first."""
+        marked = cls.of(rows, keys, order, repeatable=F.col(column).isNotNull()).scan(_before=earlier(column))
+        repeats = F.coalesce(F.col("_before") == F.col(column), F.lit(False))
+        return marked._apply(lambda part: part.where(~repeats).drop("_before"))
+
     def where(self, condition: Column) -> Self:
         """Keep the rows that meet `condition`."""
         return self._apply(lambda rows: rows.where(condition))
@@ -105,12 +113,6 @@ class Timeline:
         whole = self.whole.withColumns({name: scan.over(scan.column, window) for name, scan in scans.items()})
         return replace(self, whole=whole, sliced=None if self.sliced is None else self._scan_slices(scans))
 
-    def first_of_runs(self, column: str) -> Self:
-        """Of consecutive rows with the same non-null value in `column`, keep the first."""
-        marked = self.scan(_before=earlier(column))
-        repeats = F.coalesce(F.col("_before") == F.col(column), F.lit(False))
-        return marked._apply(lambda rows: rows.where(~repeats).drop("_before"))
-
     def rows(self) -> DataFrame:
         """All rows, in no particular order."""
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))

@@ -18,8 +18,7 @@ def status_stays(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     # The time from filing to the first change is no stay, so the filing only lends its board.
     events = status_events(tickets, changes).withColumn("status", F.when(F.col("is_change"), F.col("status")))
     return (
-        Timeline.of(events.drop("received_at"), ["ticket_id"], STATUS_EVENT_ORDER)
-        .first_of_runs("status")
+        Timeline.of_runs(events.drop("received_at"), ["ticket_id"], STATUS_EVENT_ORDER, "status")
         .scan(board_id=earlier("board_id"), left_at=later("changed_at"))
         .rows()
         .dropna(subset=["board_id", "left_at"])

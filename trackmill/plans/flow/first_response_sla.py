@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import ntz
-from trackmill.functions.working_time import working_minutes
+from trackmill.functions.working_time import local_clock, working_minutes
 from trackmill.operators.skew import lookup
 from trackmill.sources.tables import read_tables
 
@@ -40,11 +40,12 @@ def response_times(
     filings = tickets.select("ticket_id", "board_id", "created_at")
     answered = filings.join(first_responses(tickets, comments, members), "ticket_id", "left")
     calendars = boards.select("board_id", "utc_offset_minutes", "holidays", "response_target_minutes")
-    stopped_at = F.coalesce("responded_at", ntz(until))
-    minutes = working_minutes(F.col("created_at"), stopped_at, F.col("utc_offset_minutes"), F.col("holidays"))
+    offset = F.col("utc_offset_minutes")
     return (
         lookup(answered, calendars, ["board_id"], "left", keys_from=filings)
-        .withColumn("business_minutes", minutes)
+        .withColumn("started", local_clock(F.col("created_at"), offset))
+        .withColumn("stopped", local_clock(F.coalesce("responded_at", ntz(until)), offset))
+        .withColumn("business_minutes", working_minutes(F.col("started"), F.col("stopped"), F.col("holidays")))
         .withColumn("breached", F.col("business_minutes") > F.col("response_target_minutes"))
         .select("ticket_id", "responded_at", "business_minutes", "breached")
     )

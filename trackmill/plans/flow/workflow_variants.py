@@ -19,7 +19,7 @@ def ticket_routes(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     pieces of text meet in one task.
     """
     events = status_events(tickets, changes).select("ticket_id", *STATUS_EVENT_ORDER, "status")
-    steps = Timeline.of(events, ["ticket_id"], STATUS_EVENT_ORDER).first_of_runs("status")
+    steps = Timeline.of_runs(events, ["ticket_id"], STATUS_EVENT_ORDER, "status")
     pieces = steps.per_slice(
         _joined("status", STATUS_EVENT_ORDER).alias("piece"),
         F.count("*").alias("n_steps"),

@@ -1,7 +1,7 @@
 """A naive Bayes model that tells a ticket's kind from its wording."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -91,5 +91,5 @@ def classify_new_tickets(tickets: DataFrame, model_dir: str, cutoff: datetime =
 
 def ticket_kind_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Predict the kind of new tickets, and of those filed without one, from their wording."""
-    model_dir = work_dir or scratch_path(spark, "kind-model")
+    model_dir = f"{work_dir or scratch_path(spark, 'kinds')}/model-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     return classify_new_tickets(read_table(spark, data_dir, "tickets"), model_dir)

@@ -1,12 +1,13 @@
 """Rolling counts of the accounts and tickets that are active on each board."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackmill.operators.skew import lookup
 from trackmill.sources.tables import read_tables
 
 WINDOW_DAYS = 28
+COUNTED_IDS = {"n_members": "actor_id", "n_tickets": "ticket_id"}
 # HyperLogLog sketches with 2**14 registers have a standard error of 0.8% and take at most 16 KB.
 SKETCH_BITS = 14
 
@@ -14,27 +15,15 @@ SKETCH_BITS = 14
 def rolling_activity(changes: DataFrame, tickets: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """`(board_id, activity_date, n_members, n_tickets)` over the window that ends on each active day.
 
-    Each day is sketched once, and the sketches rather than the changes are copied into the windows.
+    Each board's day is sketched once, so the sliding window merges one small row per day and never a change.
     """
-    edits = changes.select("ticket_id", "actor_id", F.col("changed_at").cast("date").alias("day"))
-    daily = (
-        lookup(edits, tickets.select("ticket_id", "board_id"), ["ticket_id"])
-        .groupBy("board_id", "day")
-        .agg(
-            F.hll_sketch_agg("actor_id", SKETCH_BITS).alias("members"),
-            F.hll_sketch_agg("ticket_id", SKETCH_BITS).alias("tickets"),
-        )
-    )
+    edits = changes.select("ticket_id", "actor_id", F.col("changed_at").cast("date").alias("activity_date"))
+    window = Window.partitionBy("board_id").orderBy(F.unix_date("activity_date")).rangeBetween(1 - window_days, 0)
     return (
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
-        .groupBy("board_id", F.date_add("day", "age").alias("activity_date"))
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("members")).alias("n_members"),
-            F.hll_sketch_estimate(F.hll_union_agg("tickets")).alias("n_tickets"),
-            F.min("age").alias("idle_days"),
-        )
-        .where(F.col("idle_days") == 0)
-        .drop("idle_days")
+        lookup(edits, tickets.select("ticket_id", "board_id"), ["ticket_id"])
+        .groupBy("board_id", "activity_date")
+        .agg(*(F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in COUNTED_IDS.items()))
+        .withColumns({name: F.hll_sketch_estimate(F.hll_union_agg(name).over(window)) for name in COUNTED_IDS})
     )
 
 

@@ -20,8 +20,7 @@ def handoffs(changes: DataFrame) -> DataFrame:
         "ticket_id", "changed_at", "change_id", F.coalesce(clean("new_value"), F.lit(NOBODY)).alias("to_login")
     )
     return (
-        Timeline.of(assignments, ["ticket_id"], ["changed_at", "change_id"])
-        .first_of_runs("to_login")
+        Timeline.of_runs(assignments, ["ticket_id"], ["changed_at", "change_id"], "to_login")
         .scan(from_login=earlier("to_login"), held_since=earlier("changed_at"), next_login=later("to_login"))
         .rows()
         .where((F.col("from_login") != NOBODY) & (F.col("to_login") != NOBODY))

@@ -36,9 +36,10 @@ def answer_rates(comments: DataFrame, members: DataFrame, within: timedelta = AN
     posts = comments.where(F.col("author_id").isNotNull()).select(
         "ticket_id", F.col("author_id").alias("member_id"), "posted_at", F.lit(False).alias("is_mention")
     )
+    marks, is_post = mentions.unionByName(posts), ~F.col("is_mention")
     return (
-        Timeline.of(mentions.unionByName(posts), ["ticket_id", "member_id"], ["posted_at", "is_mention"])
-        .with_columns(wrote_at=F.when(~F.col("is_mention"), F.col("posted_at")))
+        Timeline.of(marks, ["ticket_id", "member_id"], ["posted_at", "is_mention"], repeatable=is_post)
+        .with_columns(wrote_at=F.when(is_post, F.col("posted_at")))
         .scan(answered_at=later("wrote_at"))
         .rows()
         .where("is_mention")

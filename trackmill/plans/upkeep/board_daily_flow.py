@@ -16,26 +16,29 @@ MOVE_SCHEMA = "board_id BIGINT, status STRING, day DATE, net BIGINT, entered BIG
 FLOW_SCHEMA = "board_id BIGINT, flow_date DATE, status STRING, n_tickets BIGINT, n_entered BIGINT"
 
 
-def status_moves(events: DataFrame, year: int) -> DataFrame:
-    """Rows of `MOVE_SCHEMA`: +1 where a ticket ends a day in a new status, and -1 for the status it left.
+def status_moves(old_events: DataFrame, new_events: DataFrame, year: int) -> DataFrame:
+    """How `new_events` change the moves, of `MOVE_SCHEMA`, of tickets that so far had `old_events`.
 
-    Events are first reduced to one per ticket and day, with all earlier years folded into the eve of `year`,
-    so the window over a ticket holds at most 367 rows.
+    A move is +1 where a ticket ends a day in a new status and -1 for the status it left. Each ticket is traced
+    twice: with sign -1 as it was known, and with sign +1 as it is now. Its events are first reduced to one per
+    day, all earlier years folded into the eve of `year`, so its window holds at most 367 rows.
     """
-    day = F.greatest(F.col("changed_at").cast("date"), F.lit(date(year - 1, 12, 31)))
+    signed = old_events.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+        new_events.withColumn("sign", F.lit(1))
+    )
     last_change = F.max(F.when(F.col("is_change"), F.struct("changed_at", "change_id", "status")))
-    days = Window.partitionBy("ticket_id").orderBy("day")
-    return (
-        events.withColumn("day", day)
+    days = Window.partitionBy("ticket_id", "sign").orderBy("day")
+    return _summed(
+        signed.withColumn("day", F.greatest(F.col("changed_at").cast("date"), F.lit(date(year - 1, 12, 31))))
         .where(F.year("day") <= year)
-        .groupBy("ticket_id", "day")
+        .groupBy("ticket_id", "sign", "day")
         .agg(F.max("board_id").alias("board_id"), last_change["status"].alias("status"))
         .withColumns({name: F.last(name, ignorenulls=True).over(days) for name in ("board_id", "status")})
         .where(F.col("board_id").isNotNull())
         .fillna({"status": OPEN})
         .withColumn("previous", F.lag("status").over(days))
         .where(~F.col("status").eqNullSafe(F.col("previous")))
-        .selectExpr("board_id", "day", "stack(2, status, 1, 1, previous, -1, 0) AS (status, net, entered)")
+        .selectExpr("board_id", "day", "stack(2, status, sign, sign, previous, -sign, 0) AS (status, net, entered)")
         .where(F.col("status").isNotNull())
     )
 
@@ -81,15 +84,9 @@ class DailyFlow:
         Only the touched tickets are recomputed: their old moves are booked out and their new ones in.
         """
         with self.store.commit():
-            logged_before = self.events.read()
+            logged = self.events.read()
             fresh = self.events.append_unseen(events)
-            before = matching(logged_before, fresh, ["ticket_id"])
-            booked_out = status_moves(before, self.year).withColumns(
-                {"net": -F.col("net"), "entered": -F.col("entered")}
-            )
-            booked_in = status_moves(before.unionByName(fresh), self.year)
-            corrections = self.moves.append(_summed(booked_in.unionByName(booked_out)))
-
+            corrections = self.moves.append(status_moves(matching(logged, fresh, ["ticket_id"]), fresh, self.year))
             affected = daily_counts(corrections, self.year).select(month_label("flow_date")).distinct()
             months = sorted(month for (month,) in affected.collect())
             self.counts.replace_months(months, daily_counts(self.moves.read(), self.year), "flow_date")

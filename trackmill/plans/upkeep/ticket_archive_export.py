@@ -46,12 +46,12 @@ def ticket_documents(closed: DataFrame, comments: DataFrame, page_bytes: int = P
     """
     heads = closed.select("ticket_id", F.struct("*").alias("ticket"), F.lit(True).alias("is_head"))
     posts = comments.select("ticket_id", "posted_at", "comment_id", "author_id", "body")
+    threads = heads.unionByName(posts, allowMissingColumns=True)
     is_comment = F.col("comment_id").isNotNull()
     size = F.when(is_comment, F.coalesce(F.octet_length("body"), F.lit(0)) + COMMENT_OVERHEAD_BYTES)
     comment = F.when(is_comment, F.struct("posted_at", "comment_id", "author_id", "body"))
     return (
-        Timeline.of(heads.unionByName(posts, allowMissingColumns=True), ["ticket_id"], ["posted_at", "comment_id"])
-        .first_of_runs("comment_id")
+        Timeline.of_runs(threads, ["ticket_id"], ["posted_at", "comment_id"], "comment_id")
         .with_columns(size=size)
         .scan(follows_head=earlier("is_head"), offset=sum_before("size"), next_id=later("comment_id"))
         .rows()

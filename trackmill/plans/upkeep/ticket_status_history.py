@@ -21,8 +21,7 @@ def status_periods(events: DataFrame) -> DataFrame:
     """
     filed_at = F.coalesce("filed_at", "earlier_filed_at")
     return (
-        Timeline.of(events, ["ticket_id"], STATUS_EVENT_ORDER)
-        .first_of_runs("status")
+        Timeline.of_runs(events, ["ticket_id"], STATUS_EVENT_ORDER, "status")
         .with_columns(one=F.lit(1), filed_at=F.when(~F.col("is_change"), F.col("changed_at")))
         .scan(n_earlier=sum_before("one"), earlier_filed_at=earlier("filed_at"), left_at=later("changed_at"))
         .rows()

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from trackmill.operators.skew import lookup
 from trackmill.sources.files import Folder
-from trackmill.sources.sizes import is_small
+from trackmill.sources.sizes import fits_broadcast, is_small
 
 # Whenever this many segments of one tier have piled up, they are folded into one of the next tier.
 FOLD_WIDTH = 8
@@ -231,7 +231,8 @@ class KeyedTable(_GrowingTable):
 
 def matching(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `stored` rows that agree with one of `rows` in `columns`, the first of which prunes the scan."""
-    wanted = rows.select(*columns).distinct()
+    wanted = rows.select(*columns)
+    wanted = wanted if fits_broadcast(wanted) else wanted.distinct()
     return lookup(_within_range(stored, rows, columns[0]), wanted, columns, "left_semi")
 
 

@@ -31,6 +31,9 @@ SCHEMAS = {
         o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING""",
 }
 
+# For the tables that can be streamed, the column that comes closest to when a row arrived.
+ARRIVAL_COLUMNS = {"ticket_changes": "received_at", "ticket_comments": "posted_at", "intake_messages": "received_at"}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column, or holds it with another type."""
@@ -51,6 +54,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A raw table's folder as a stream of the files that land in it."""
+    # By default Spark ignores a new file whose modification time is a week behind the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(data_dir, name))
+
+
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise a `SchemaError` that lists every declared column the files lack or hold with another type."""
     problems = []

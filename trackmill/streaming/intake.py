@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.strict_json import json_int, json_string, with_json_object
+from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import ids_by_name
 
 ACCEPTED = "accepted"
@@ -14,7 +15,7 @@ DELETE = "delete"
 def check_messages(messages: DataFrame, boards: DataFrame) -> DataFrame:
     """Add each message's typed fields and its `verdict`, the first check that it fails or 'accepted'.
 
-    A field of the wrong JSON type is null. Works on streams and tables alike; run it under `LAST_FIELD_WINS`.
+    A field of the wrong JSON type is null. Works on streams and tables alike, under `LAST_FIELD_WINS`.
     """
     action = F.col("request_action")
     parsed = with_json_object(messages, "payload", "document").withColumns(
@@ -37,7 +38,7 @@ def check_messages(messages: DataFrame, boards: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        parsed.join(ids_by_name(boards, "board_code", "board_id"), "board_code", "left")
+        lookup(parsed, ids_by_name(boards, "board_code", "board_id"), ["board_code"], "left")
         .withColumns({"verdict": verdict, "board_id": F.when(action == UPSERT, F.col("board_id"))})
         .drop("document", "is_object", "board_code")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.strict_json import LAST_FIELD_WINS
 from trackmill.sources.scratch import scratch_path
 from trackmill.sources.store import KeyedTable
-from trackmill.sources.tables import read_tables
+from trackmill.sources.tables import read_table
 from trackmill.streaming.intake import ACCEPTED, DELETE, check_messages
 from trackmill.streaming.job import StreamJob
 
@@ -27,6 +27,7 @@ class IntakeRequests(StreamJob):
     state: one row per request, on disk. A deleted request stays there, so no older upsert can revive it.
     """
 
+    inputs = ("intake_messages",)
     settings = LAST_FIELD_WINS | STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, boards: DataFrame):
@@ -55,6 +56,5 @@ class IntakeRequests(StreamJob):
 
 def intake_request_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the intake messages into a table of the requests that are current."""
-    messages, boards = read_tables(spark, data_dir, "intake_messages", "boards")
-    job = IntakeRequests(spark, work_dir or scratch_path(spark, "intake-requests"), boards)
-    return job.replay((messages, "received_at")).result()
+    boards = read_table(spark, data_dir, "boards")
+    return IntakeRequests(spark, work_dir or scratch_path(spark, "requests"), boards).catch_up(data_dir).result()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.strict_json import LAST_FIELD_WINS
 from trackmill.sources.scratch import reusable, scratch_path
 from trackmill.sources.store import LogTable
-from trackmill.sources.tables import read_tables
+from trackmill.sources.tables import read_table
 from trackmill.streaming.intake import ACCEPTED, check_messages
 from trackmill.streaming.job import StreamJob
 
@@ -20,6 +20,7 @@ MESSAGE_KEY = ["received_date", "message_id"]
 class IntakeLog(StreamJob):
     """Appends each message once: typed to `accepted`, or with its raw payload to `quarantine`."""
 
+    inputs = ("intake_messages",)
     settings = LAST_FIELD_WINS
 
     def __init__(self, spark: SparkSession, folder: str, boards: DataFrame):
@@ -46,6 +47,5 @@ class IntakeLog(StreamJob):
 
 def intake_stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream raw intake messages into a typed log and a quarantine, and list each message's verdict."""
-    messages, boards = read_tables(spark, data_dir, "intake_messages", "boards")
-    job = IntakeLog(spark, work_dir or scratch_path(spark, "intake-log"), boards)
-    return job.replay((messages, "received_at")).result()
+    boards = read_table(spark, data_dir, "boards")
+    return IntakeLog(spark, work_dir or scratch_path(spark, "intake-log"), boards).catch_up(data_dir).result()

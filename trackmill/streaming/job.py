@@ -1,15 +1,16 @@
-"""What all streaming jobs share: starting, resuming, and replaying recorded tables."""
+"""What all streaming jobs share: starting, resuming, and catching up with the raw tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trackmill.session import scoped_settings
-from trackmill.sources.deliveries import split_by_arrival
+from trackmill.sources.deliveries import DELIVERIES, split_by_arrival
 from trackmill.sources.store import Store
+from trackmill.sources.tables import ARRIVAL_COLUMNS, read_table, stream_table, table_path
 
 
 class StreamJob(ABC):
@@ -19,6 +20,8 @@ class StreamJob(ABC):
     merging it twice changes nothing, so every row takes effect exactly once.
     """
 
+    # The raw tables that the job streams, in the order in which `prepare` takes them.
+    inputs: Sequence[str]
     # Session settings that apply to this job's stream alone.
     settings: Mapping[str, str] = {}
 
@@ -57,17 +60,26 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def replay(self, *feeds: tuple[DataFrame, str]) -> Self:
-        """Stream recorded tables, each given with its arrival-time column, through the job.
+    def catch_up(self, data_dir: str) -> Self:
+        """Stream the job's raw tables in `data_dir` through it in several batches, then stop.
 
-        The rows land in inbox folders delivery by delivery. After each delivery the job resumes from its
-        checkpoint, catches up and stops, as it would under a scheduler.
+        Tables that consist of several files are streamed where they lie, and a later call reads only the
+        files added since. Smaller ones are first cut into deliveries by arrival time.
         """
-        inboxes = [f"{self.folder}/inbox-{index}" for index in range(len(feeds))]
-        for delivery in zip(*(split_by_arrival(rows, arrival) for rows, arrival in feeds), strict=True):
-            streams = []
-            for rows, inbox in zip(delivery, inboxes, strict=True):
-                rows.write.parquet(inbox, mode="append")
-                streams.append(self.spark.readStream.schema(rows.schema).parquet(inbox))
+        tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
+        n_files = {name: len(rows.inputFiles()) for name, rows in tables.items()}
+        if min(n_files.values()) < DELIVERIES:
+            self._replay(tables)
+        else:
+            streams = (stream_table(self.spark, data_dir, name, n_files[name] // DELIVERIES) for name in tables)
             self.start(*streams).awaitTermination()
         return self
+
+    def _replay(self, tables: Mapping[str, DataFrame]) -> None:
+        """Land the tables in an inbox delivery by delivery, resuming from the checkpoint after each."""
+        inbox = f"{self.folder}/inbox"
+        feeds = (split_by_arrival(rows, ARRIVAL_COLUMNS[name]) for name, rows in tables.items())
+        for delivery in zip(*feeds, strict=True):
+            for name, rows in zip(tables, delivery, strict=True):
+                rows.write.parquet(table_path(inbox, name), mode="append")
+            self.start(*(stream_table(self.spark, inbox, name) for name in tables)).awaitTermination()

@@ -10,7 +10,7 @@ from trackmill.operators.timeline import Timeline, later, sum_before
 from trackmill.plans.tracker import assignments
 from trackmill.sources.scratch import reusable, scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
-from trackmill.sources.tables import read_tables
+from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob
 
 REPLY_WINDOW = timedelta(hours=24)
@@ -72,6 +72,8 @@ def count_replies(events: DataFrame) -> DataFrame:
 class AssignmentReplies(StreamJob):
     """Matches the change and comment streams, whichever of an assignment and its reply comes first."""
 
+    inputs = ("ticket_changes", "ticket_comments")
+
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame):
         super().__init__(spark, folder)
         self.members = members
@@ -93,6 +95,5 @@ class AssignmentReplies(StreamJob):
 
 def stream_assignment_replies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream changes and comments into a table of assignments and the assignee's replies within a day."""
-    changes, comments, members = read_tables(spark, data_dir, "ticket_changes", "ticket_comments", "members")
-    job = AssignmentReplies(spark, work_dir or scratch_path(spark, "assignment-replies"), members)
-    return job.replay((changes, "received_at"), (comments.drop("body"), "posted_at")).result()
+    members = read_table(spark, data_dir, "members")
+    return AssignmentReplies(spark, work_dir or scratch_path(spark, "replies"), members).catch_up(data_dir).result()

@@ -10,7 +10,7 @@ from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import DONE, new_value_of
 from trackmill.sources.scratch import scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
-from trackmill.sources.tables import read_tables
+from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob
 
 HOUR = timedelta(hours=1)
@@ -22,6 +22,8 @@ COUNT_SCHEMA = "board_id BIGINT, hour_start TIMESTAMP_NTZ, n_changes BIGINT, n_d
 class BoardActivity(StreamJob):
     """Counts each change once, in the hour it was made. Changes of unknown tickets have a null board."""
 
+    inputs = ("ticket_changes",)
+
     def __init__(self, spark: SparkSession, folder: str, tickets: DataFrame):
         super().__init__(spark, folder)
         self.ticket_boards = tickets.select("ticket_id", "board_id")
@@ -59,6 +61,5 @@ class BoardActivity(StreamJob):
 
 def stream_board_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the ticket changes into hourly counts of all, finishing and late changes per board."""
-    changes, tickets = read_tables(spark, data_dir, "ticket_changes", "tickets")
-    job = BoardActivity(spark, work_dir or scratch_path(spark, "board-activity"), tickets)
-    return job.replay((changes, "received_at")).result()
+    tickets = read_table(spark, data_dir, "tickets")
+    return BoardActivity(spark, work_dir or scratch_path(spark, "activity"), tickets).catch_up(data_dir).result()

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import ntz, slot_of
-from trackmill.sources.scratch import reusable, scratch_path
+from trackmill.sources.scratch import scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
-from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob
 
 MAX_GAP = timedelta(minutes=30)
@@ -18,7 +17,7 @@ SESSION_SCHEMA = """actor_id BIGINT, session_start TIMESTAMP_NTZ, session_end TI
 
 
 def extend_sessions(sessions: DataFrame, edits: DataFrame) -> DataFrame:
-    """`sessions` after further distinct `edits`, which may lengthen them, join them or open new ones.
+    """The sessions that further distinct `edits` open or alter. Those that merged into another are `absorbed`.
 
     Edits within one slot of `MAX_GAP` always share a session, so they are folded before the shuffle. However
     busy an account is, its window then holds at most two rows per half hour.
@@ -32,16 +31,25 @@ def extend_sessions(sessions: DataFrame, edits: DataFrame) -> DataFrame:
     by_start = Window.partitionBy("actor_id").orderBy("session_start")
     active_until = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("session_start") - active_until > MAX_GAP, F.lit(True))
+    start, joined_start = F.col("session_start"), F.col("joined_start")
+    # A stored session whose start moves also stays behind under its old key, to be deleted there.
+    keys = F.array_distinct(F.array(joined_start, F.when(F.col("is_new"), joined_start).otherwise(start)))
     return (
-        sessions.unionByName(bursts.drop("slot"))
-        .withColumn("opened_at", F.when(opens, F.col("session_start")))
-        .withColumn("session_start", F.max("opened_at").over(by_start))
+        sessions.withColumn("is_new", F.lit(False))
+        .unionByName(bursts.drop("slot").withColumn("is_new", F.lit(True)))
+        .withColumn("opened_at", F.when(opens, start))
+        .withColumn("joined_start", F.max("opened_at").over(by_start))
+        .withColumn("session_start", F.explode(keys))
         .groupBy("actor_id", "session_start")
         .agg(
             F.max("session_end").alias("session_end"),
             F.sum("n_changes").alias("n_changes"),
             F.sum("n_status_changes").alias("n_status_changes"),
+            F.bool_or(start != joined_start).alias("absorbed"),
+            F.bool_or("is_new").alias("altered"),
         )
+        .where(F.col("absorbed") | F.col("altered"))
+        .drop("altered")
     )
 
 
@@ -51,6 +59,8 @@ class EditSessions(StreamJob):
     Spark's `session_window` would need a watermark or rewrite every session in every batch.
     """
 
+    inputs = ("ticket_changes",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.edits = LogTable(self.store, "edits", EDIT_SCHEMA, ["change_id"])
@@ -67,8 +77,8 @@ class EditSessions(StreamJob):
         if earliest is None:
             return
         within_reach = F.col("session_end") >= ntz(earliest) - F.lit(MAX_GAP)
-        nearby = reusable(self.sessions.matching(fresh, ["actor_id"], only=within_reach), "nearby-sessions")
-        self.sessions.replace(nearby, extend_sessions(nearby, fresh))
+        nearby = self.sessions.matching(fresh, ["actor_id"], only=within_reach)
+        self.sessions.upsert(extend_sessions(nearby, fresh), delete_if=F.col("absorbed"))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -76,5 +86,4 @@ class EditSessions(StreamJob):
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the ticket changes into each account's sessions, which end after 30 quiet minutes."""
-    job = EditSessions(spark, work_dir or scratch_path(spark, "edit-sessions"))
-    return job.replay((read_table(spark, data_dir, "ticket_changes"), "received_at")).result()
+    return EditSessions(spark, work_dir or scratch_path(spark, "sessions")).catch_up(data_dir).result()

@@ -9,7 +9,6 @@ from trackmill.functions.timestamps import ntz, slot_of
 from trackmill.plans.tracker import STARTED_STATUSES, new_value_of
 from trackmill.sources.scratch import scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
-from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob
 
 MAX_SILENCE = timedelta(hours=168)
@@ -51,6 +50,8 @@ class StalledTickets(StreamJob):
     A batch revisits the tickets it changes, and those whose week of grace ran out as it moved the clock.
     """
 
+    inputs = ("ticket_changes",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.weeks = LogTable(self.store, "weeks", WEEK_SCHEMA, key=[])
@@ -95,5 +96,4 @@ class StalledTickets(StreamJob):
 
 def stream_stalled_tickets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the ticket changes into alerts for started tickets that fell silent for over a week."""
-    job = StalledTickets(spark, work_dir or scratch_path(spark, "stalled-tickets"))
-    return job.replay((read_table(spark, data_dir, "ticket_changes"), "received_at")).result()
+    return StalledTickets(spark, work_dir or scratch_path(spark, "stalls")).catch_up(data_dir).result()
