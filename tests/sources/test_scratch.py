@@ -1,10 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import rows_of
 from trackmill.session import scoped_settings
-from trackmill.sources.scratch import SHARED_FOLDER_SETTING, materialize, reusable, scratch_path
+from trackmill.sources.scratch import SHARED_FOLDER_SETTING, materialize, reusable, scratch_path, short_lived_scratch
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -14,6 +16,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(f"{shared or ''}/trackmill-" in path for path in staged.inputFiles())
 
 
+def test_a_short_lived_block_removes_its_own_tables_and_no_others(spark):
+    before = materialize(spark.range(3), "numbers")
+    with short_lived_scratch(spark):
+        inside = materialize(before, "numbers")
+    after = materialize(before, "numbers")
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 
 from trackmill.plans.effort.effort_by_status import effort_by_status
 from trackmill.plans.effort.effort_cost_rollup import effort_cost_rollup
+from trackmill.plans.effort.estimate_accuracy import estimate_accuracy
 from trackmill.plans.effort.member_weekly_time import member_weekly_time
 from trackmill.plans.flow.approx_status_dwell import approx_status_dwell
 from trackmill.plans.flow.backlog_aging import backlog_aging
 from trackmill.plans.flow.board_lead_time import board_lead_time
+from trackmill.plans.flow.due_date_slippage import due_date_slippage
 from trackmill.plans.flow.first_response_sla import first_response_sla
+from trackmill.plans.flow.ticket_survival import ticket_survival
 from trackmill.plans.flow.workflow_variants import workflow_variants
 from trackmill.plans.learning.assignee_suggestions import assignee_suggestions
 from trackmill.plans.learning.lead_time_model import lead_time_model
@@ -22,6 +25,7 @@ from trackmill.plans.links.duplicate_ticket_groups import duplicate_ticket_group
 from trackmill.plans.links.ticket_tree_rollup import ticket_tree_rollup
 from trackmill.plans.people.approx_active_members import approx_active_members
 from trackmill.plans.people.assignee_handoffs import assignee_handoffs
+from trackmill.plans.people.member_workload import member_workload
 from trackmill.plans.people.mention_replies import mention_replies
 from trackmill.plans.region_order_totals import region_order_totals
 from trackmill.plans.ticket_search import ticket_search
@@ -44,38 +48,42 @@ Job = Callable[..., DataFrame]
 JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
-        effort_by_status,
-        effort_cost_rollup,
-        member_weekly_time,
+        approx_active_members,
         approx_status_dwell,
+        assignee_handoffs,
+        assignee_suggestions,
         backlog_aging,
+        blocker_critical_path,
+        board_daily_flow,
         board_lead_time,
+        due_date_slippage,
+        duplicate_ticket_groups,
+        effort_by_status,
+        effort_cost_rollup,
+        estimate_accuracy,
         first_response_sla,
-        workflow_variants,
-        assignee_suggestions,
+        intake_request_upsert,
+        intake_stream_ingest,
         lead_time_model,
-        ticket_kind_classifier,
-        blocker_critical_path,
-        duplicate_ticket_groups,
-        ticket_tree_rollup,
-        approx_active_members,
-        assignee_handoffs,
+        member_weekly_time,
+        member_workload,
         mention_replies,
         region_order_totals,
-        ticket_search,
-        board_daily_flow,
+        stream_assignment_replies,
+        stream_board_activity,
+        stream_edit_sessions,
+        stream_stalled_tickets,
         ticket_archive_export,
+        ticket_kind_classifier,
+        ticket_search,
         ticket_state_merge,
         ticket_status_history,
+        ticket_survival,
+        ticket_tree_rollup,
         timesheet_import,
         tracker_integrity_audit,
+        workflow_variants,
         worklog_ledger_merge,
-        intake_request_upsert,
-        intake_stream_ingest,
-        stream_assignment_replies,
-        stream_board_activity,
-        stream_edit_sessions,
-        stream_stalled_tickets,
     )
 }
 

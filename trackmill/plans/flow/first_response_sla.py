@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from trackmill.functions.timestamps import ntz
 from trackmill.functions.working_time import local_clock, working_minutes
 from trackmill.operators.skew import lookup
+from trackmill.plans.tracker import YEAR_END
 from trackmill.sources.tables import read_tables
 
-# The clock of a ticket that is still unanswered runs until the end of the reporting year.
-YEAR_END = datetime(2025, 1, 1)
-
 
 def first_responses(tickets: DataFrame, comments: DataFrame, members: DataFrame) -> DataFrame:
     """`(ticket_id, responded_at)`: the first comment since filing by a person other than the reporter."""
@@ -34,8 +32,8 @@ def response_times(
 ) -> DataFrame:
     """`(ticket_id, responded_at, business_minutes, breached)` for every ticket.
 
-    Minutes follow the office hours, offset and holidays of the ticket's board. `breached` is null where the
-    board is unknown or has no target.
+    Minutes follow the office hours, offset and holidays of the ticket's board, and run `until` the given moment
+    if nobody has responded. `breached` is null where the board is unknown or has no target.
     """
     filings = tickets.select("ticket_id", "board_id", "created_at")
     answered = filings.join(first_responses(tickets, comments, members), "ticket_id", "left")

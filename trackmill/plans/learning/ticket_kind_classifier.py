@@ -16,7 +16,8 @@ from trackmill.plans.tracker import QUARTER_END
 from trackmill.sources.scratch import scratch_path
 from trackmill.sources.tables import read_table
 
-# The model holds one weight per kind and word, so this bounds its size.
+# The model holds one weight per kind and word, so these two bound its size.
+MAX_KINDS = 200
 VOCABULARY_SIZE = 50_000
 # A word is used if its chi-squared score lies this many standard deviations above what chance would give.
 SIGNIFICANCE = 3
@@ -28,7 +29,9 @@ def train_kind_model(labelled: DataFrame) -> PipelineModel | None:
     Only words that are measurably tied to a kind are used. The others add noise that drowns the signal when
     there are few tickets, and make the model overconfident when there are many.
     """
-    kind_sizes = dict(labelled.groupBy("kind").count().collect())
+    kind_sizes = dict(labelled.groupBy("kind").count().take(MAX_KINDS + 1))
+    if len(kind_sizes) > MAX_KINDS:
+        raise ValueError(f"the tickets have over {MAX_KINDS} kinds, which makes kind free text and not a label")
     if not kind_sizes:
         return None
     kinds = sorted(kind_sizes)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from trackmill.functions.text import clean
 from trackmill.functions.timestamps import hours_between
 from trackmill.operators.timeline import Timeline, earlier, later
+from trackmill.plans.tracker import NOBODY
 from trackmill.sources.tables import read_table
 
-NOBODY = ""
-
 
 def handoffs(changes: DataFrame) -> DataFrame:
     """`(ticket_id, from_login, to_login, hours_held, returned)` for each direct change of assignee.

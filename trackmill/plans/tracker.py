@@ -1,5 +1,6 @@
 """Rules for reading the tracker's raw tables that several jobs share."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,13 @@ OPEN = "open"
 DONE = "done"
 STARTED_STATUSES = ["in_progress", "blocked", "in_review"]
 CLOSED_STATUSES = [DONE, "cancelled"]
+# The assignee of an unassigned ticket, wherever null would be mistaken for "not changed".
+NOBODY = ""
 
 # The default cutoff for point-in-time reports, archiving and model training: the end of the third quarter.
 QUARTER_END = datetime(2024, 10, 1)
+# The default end of observation: clocks that are still running are read at this moment.
+YEAR_END = datetime(2025, 1, 1)
 
 # A time entry longer than a day is a timer that was left running.
 MAX_ENTRY_MINUTES = 24 * 60
@@ -70,9 +75,9 @@ def latest_statuses(changes: DataFrame) -> DataFrame:
     return per_ticket.select("ticket_id", "latest.changed_at", "latest.status")
 
 
-def finished_tickets(tickets: DataFrame, changes: DataFrame) -> DataFrame:
-    """`(ticket_id, board_id, finished_at, lead_hours)`, by the first 'done' that is not before filing."""
-    done = status_changes(changes).where(F.col("status") == DONE).select("ticket_id", "changed_at")
+def finished_tickets(tickets: DataFrame, changes: DataFrame, statuses: Sequence[str] = (DONE,)) -> DataFrame:
+    """`(ticket_id, board_id, finished_at, lead_hours)`, by the first change to one of `statuses` since filing."""
+    done = status_changes(changes).where(F.col("status").isin(*statuses)).select("ticket_id", "changed_at")
     return (
         lookup(done, tickets.select("ticket_id", "board_id", "created_at"), ["ticket_id"])
         .where(F.col("changed_at") >= F.col("created_at"))

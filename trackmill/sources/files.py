@@ -1,5 +1,7 @@
 """Small-file access through Hadoop's file system API, so that any path Spark can read works here too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,12 +39,22 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def make_temporary(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends; return its path."""
         name = f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Create a uniquely named subfolder for the length of a `with` block, and yield its path."""
+        name = uuid4().hex
+        self._fs.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,6 +1,9 @@
 """Intermediate tables in the shared folder named by `spark.checkpoint.dir`, where they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -11,10 +14,24 @@ from trackmill.sources.sizes import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there is removed when the application ends."""
-    return f"{_scratch_root(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    root = _short_lived_root.get() or _application_root(spark, _shared_folder(spark))
+    return f"{root}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a `with` block when it ends, so that a long-running job leaves no trail."""
+    with Folder(spark, _application_root(spark, _shared_folder(spark))).temporary_subfolder() as root:
+        token = _short_lived_root.set(root)
+        try:
+            yield
+        finally:
+            _short_lived_root.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -42,5 +59,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _scratch_root(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).make_temporary("trackmill")
+def _application_root(spark: SparkSession, shared_folder: str) -> str:
+    return Folder(spark, shared_folder).subfolder_until_exit("trackmill")

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from trackmill.operators.skew import lookup
 from trackmill.sources.files import Folder
+from trackmill.sources.scratch import short_lived_scratch
 from trackmill.sources.sizes import fits_broadcast, is_small
 
 # Whenever this many segments of one tier have piled up, they are folded into one of the next tier.
@@ -33,13 +34,17 @@ class Store:
 
     @contextmanager
     def commit(self) -> Iterator[None]:
-        """Publish all writes of a `with` block when it ends without error. Reads inside it see them."""
+        """Publish all writes of a `with` block when it ends without error.
+
+        Reads inside the block see its writes. Scratch tables made inside it last only as long as the block.
+        """
         if self._staged is not None:
             raise RuntimeError("commits cannot be nested")
         self._staged = self.manifest()
         self._staged["version"] += 1
         try:
-            yield
+            with short_lived_scratch(self.spark):
+                yield
             self._commits.publish_text(f"{self._staged['version']:012}.json", json.dumps(self._staged))
         finally:
             self._staged = None
