@@ -51,7 +51,7 @@ def read_with_python(text):
 def test_json_reading_agrees_with_python_on_damaged_documents(spark):
     rng = random.Random(0)
     intact = ['{"a": "x\\n\\u00e9", "b": 2}', '{"b": 2.0, "a": 7, "c": [{"a": null}], "a": "", "b": 214748364}']
-    pieces = ["", "", " ", "\n", "\f", "\x00", "﻿", "NaN", "true", "/**/", ",{}", *"{}[],:\"'\\01.e-+"]
+    pieces = ["", "", " ", "\n", "\f", "\x00", "\ufeff", "NaN", "true", "/**/", ",{}", *"{}[],:\"'\\01.e-+"]
     texts = [None, "", *intact, *(text + piece for text in intact for piece in pieces)]
     for _ in range(3000):
         text = rng.choice(intact)

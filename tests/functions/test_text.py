@@ -8,7 +8,7 @@ from trackmill.functions.text import clean, handles, strict_date, words
 
 
 def test_clean_trims_only_spaces_and_turns_blanks_into_nulls(spark):
-    cases = {" In Review ": "in review", "\tDone": "\tdone", "É ": "é ", "  ": None, "": None, None: None}
+    cases = {" In Review ": "in review", "\tDone": "\tdone", "É\u00a0": "é\u00a0", "  ": None, "": None, None: None}
     assert evaluate(spark, clean, cases) == list(cases.values())
 
 

@@ -74,6 +74,9 @@ class MessyTracker:
         self.random.shuffle(rows)
         return rows
 
+    def mostly_good(self, good, bad):
+        return self.pick(good if self.random.random() < 0.85 else bad)
+
     def moment(self):
         days, hours = self.pick([0, 0, 1, 1, 2, 3, 7, 8, 15]), self.pick([0, 0, 0.5, 1, 2, 2.5, 9, 12, 17, 23.5])
         return self.pick(ANCHORS) + timedelta(days, hours=hours, microseconds=self.pick([0, 0, 0, 1, -1]))
@@ -160,7 +163,7 @@ class MessyTracker:
             (["0.01", "24.00", "007", "1.5", '"0.33"'], ["0", "24.01", ".5", "1.", "1e1", "1.234", "9" * 50]),
             (["", "C:\\", '"a, ""b"""', '"\\"', '"two\nlines"', '""'], ['"open', "a,b", '"a""', '"""']),
         ]
-        line = ",".join(self.pick(good if self.random.random() < 0.85 else bad) for good, bad in good_and_bad)
+        line = ",".join(self.mostly_good(good, bad) for good, bad in good_and_bad)
         if self.random.random() < 0.08:
             header = "login,ticket_key,work_date,hours,note"
             line = self.pick([None, "", "  ", "\t", ",,,,", "ada,T-1,2024-03-01,1", header, f" {header}"])
@@ -175,16 +178,14 @@ class MessyTracker:
             "title": (["", "größe \n🙂"], [404, None, {"text": "x"}]),
             "requester": ([{"email": "made-up@mail.example"}], [{"email": 5}, '{"email": "x"}', [], None]),
         }
-        payloads = [
-            {name: self.pick(good if self.random.random() < 0.85 else bad) for name, (good, bad) in good_and_bad.items()}
-            for _ in range(200)
-        ]
+        payloads = [{name: self.mostly_good(*values) for name, values in good_and_bad.items()} for _ in range(200)]
         texts = [*BROKEN_PAYLOADS, *map(json.dumps, payloads)]
-        return [{"message_id": index, "received_at": self.moment(), "payload": text} for index, text in enumerate(texts)]
+        return [{"message_id": n, "received_at": self.moment(), "payload": text} for n, text in enumerate(texts)]
 
     def sales(self):
         prices = [0.125, -0.125, 1.005, 19.99, None, float("nan"), float("inf"), float("-inf")]
-        orders = [{"o_custkey": self.pick([0, 0, 1, 3, 4, 9, None]), "o_totalprice": self.pick(prices)} for _ in range(80)]
+        customers = [0, 0, 1, 3, 4, 9, None]
+        orders = [{"o_custkey": self.pick(customers), "o_totalprice": self.pick(prices)} for _ in range(80)]
         return {
             "region": [{"r_regionkey": key, "r_name": name} for key, name in enumerate(["WEST", "EAST", "NORTH"])],
             "nation": [{"n_nationkey": key, "n_regionkey": key} for key in range(4)],

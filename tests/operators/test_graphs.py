@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import rows_of
 from trackmill.operators import components, forest, longest_paths
-from trackmill.sources.scratch import materialize
+from trackmill.runtime.scratch import materialize
 
 CHAIN = random.Random(0).sample(range(10_000, 20_000), 1000)
 

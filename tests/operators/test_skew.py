@@ -1,8 +1,10 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, largest_partition_share, rows_of
-from trackmill.operators.skew import find_hot_keys, lookup
+from trackmill.operators.skew import find_hot_keys, lookup, with_group_values
 
 
 @pytest.fixture
@@ -36,6 +38,16 @@ def test_a_salted_lookup_spreads_identical_rows_over_tasks(facts, table, at_scal
     assert largest_partition_share(lookup(facts, table, ["key"], "left")) < 0.35
 
 
+def test_group_values_reach_every_row(facts, either_plan):
+    sizes = Counter(key for (key,) in rows_of(facts.dropna()))
+    sized = with_group_values(facts.dropna(), ["key"], size=F.count("*"))
+    assert rows_of(sized) == [(key, sizes[key]) for key in sizes.elements()]
+
+
+def test_group_values_do_not_gather_a_hot_group(facts, at_scale):
+    assert largest_partition_share(with_group_values(facts.dropna(), ["key"], size=F.count("*"))) < 0.35
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark, facts, table, request):
     assert "BroadcastHashJoin" in final_plan(lookup(facts, table, ["key"]))
     request.getfixturevalue("at_scale")

@@ -1,4 +1,4 @@
-"""The models are judged on tickets filed after their training data, and must not peek at those."""
+"""The models are scored on tickets filed after their training data, and must not peek at those."""
 
 import math
 import random
@@ -63,7 +63,8 @@ class TestLeadTimeModel:
     @pytest.fixture
     def backtest(self, spark):
         def run(tickets, changes):
-            return rows_of(backtest_lead_times(frame(spark, "tickets", tickets), frame(spark, "ticket_changes", changes)))
+            tables = frame(spark, "tickets", tickets), frame(spark, "ticket_changes", changes)
+            return rows_of(backtest_lead_times(*tables))
 
         return run
 
@@ -88,13 +89,14 @@ class TestLeadTimeModel:
             ticket(102),
         ]
         before = backtest(tickets, changes)
-        after = backtest(tickets, [*changes, change(50, 100, QUARTER_END, "done"), change(51, 102, QUARTER_END, "done")])
+        after = backtest(tickets, changes + [change(n, n, QUARTER_END, "done") for n in (100, 102)])
         assert [row[1] for row in after] == pytest.approx([row[1] for row in before])
         assert [row[2] for row in after] == [0.0, None]
         assert 0 <= before[0][1] < 5 and 50 < before[1][1] < 200
 
     def test_a_single_example(self, backtest):
-        assert backtest([ticket(1), new_ticket(2)], [change(1, 1, at(hours=5), "done")]) == [(2, pytest.approx(5), None)]
+        predictions = backtest([ticket(1), new_ticket(2)], [change(1, 1, at(hours=5), "done")])
+        assert predictions == [(2, pytest.approx(5), None)]
 
     def test_nothing_to_learn_from(self, backtest):
         assert backtest([ticket(1), new_ticket(2)], [change(1, 1, at(-1), "done")]) == [(2, None, None)]
@@ -105,7 +107,11 @@ class TestAssigneeSuggestions:
     def suggest(self, spark):
         members = frame(spark, "members", [member(1, "ada"), member(2, "bo"), member(3, "cy"), member(4, "bot", True)])
         tickets = frame(spark, "tickets", [ticket(1), ticket(2), ticket(3), new_ticket(9, board_id=5)])
-        return lambda changes: rows_of(suggest_for_new_tickets(tickets, frame(spark, "ticket_changes", changes), members))
+
+        def run(changes):
+            return rows_of(suggest_for_new_tickets(tickets, frame(spark, "ticket_changes", changes), members))
+
+        return run
 
     def test_held_out_hit_rate(self, spark, sample_dir):
         first_assignees = """

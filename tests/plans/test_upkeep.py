@@ -113,7 +113,7 @@ def test_timesheet_corrections_reach_earlier_uploads_and_reruns_add_nothing(spar
 
 
 class TestArchive:
-    TICKET = ticket(1, description="a\r\nb 🙂", title="", tags=[None, "x"], origin={"channel": ""})
+    TICKET = ticket(1, description="a\r\nb\u2028🙂", title="", tags=[None, "x"], origin={"channel": ""})
     THREAD = [comment(n, 1, at(1, micros=-(n // 2)), body=["🙂" * 30, None][n % 2]) for n in range(30)]
     IN_ORDER = [row["comment_id"] for row in sorted(THREAD, key=lambda row: (row["posted_at"], row["comment_id"]))]
 
@@ -139,7 +139,8 @@ class TestArchive:
         (document,) = self.documents(archive)
         assert [row["comment_id"] for row in document["comments"]] == self.IN_ORDER
         assert document["ticket"]["closed_at"] == "2024-03-06T00:00:00.000007"
-        assert all(document["ticket"][name] == self.TICKET.get(name) for name in ("description", "title", "tags", "kind"))
+        for name in ("description", "title", "tags", "kind"):
+            assert document["ticket"][name] == self.TICKET.get(name)
 
     def test_an_oversized_thread_continues_on_further_pages(self, spark, archive, at_scale):
         self.export(spark, archive, page_bytes=1000)

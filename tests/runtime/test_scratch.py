@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import rows_of
+from trackmill.runtime.scratch import SHARED_FOLDER_SETTING, materialize, reusable, scratch_path, short_lived_scratch
 from trackmill.session import scoped_settings
-from trackmill.sources.scratch import SHARED_FOLDER_SETTING, materialize, reusable, scratch_path, short_lived_scratch
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -21,7 +21,8 @@ def test_a_short_lived_block_removes_its_own_tables_and_no_others(spark):
     with short_lived_scratch(spark):
         inside = materialize(before, "numbers")
     after = materialize(before, "numbers")
-    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (before, inside, after)] == [True, False, True]
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (before, inside, after)]
+    assert [path.exists() for path in files] == [True, False, True]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -27,6 +28,8 @@ def test_writes_show_only_once_their_commit_has_ended(spark, store, rows):
         table.replace(rows((1, "a")))
         assert rows_of(table.read()) == [(1, "a")]
         assert rows_of(seen_by_others.read()) == []
+        with ThreadPoolExecutor() as another_thread:
+            assert another_thread.submit(table.folders).result() == []
     assert rows_of(seen_by_others.read()) == [(1, "a")]
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.skew import HOT_KEY_SETTING
+from trackmill.runtime.files import Folder
+from trackmill.runtime.sizes import SMALL_INPUT_SETTING
 from trackmill.session import scoped_settings
-from trackmill.sources.files import Folder
-from trackmill.sources.sizes import SMALL_INPUT_SETTING
 from trackmill.sources.tables import SCHEMAS, table_path
 
 AT_SCALE = {SMALL_INPUT_SETTING: "0", HOT_KEY_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -140,7 +140,8 @@ def evaluate(spark, function, values, value_type="STRING"):
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of `rows` that the busiest task produces when small partitions are not merged."""
     with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [size for _, size in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 

@@ -7,8 +7,8 @@ needs about a logarithmic number of passes even on long chains, and sees a hub o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import lookup
-from trackmill.sources.scratch import materialize, reusable
+from trackmill.operators.skew import lookup, with_group_values
+from trackmill.runtime.scratch import materialize, reusable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,13 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(centres)
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own smallest neighbour, if it has a smaller one."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+    onward = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
     return lookup(edges, onward, ["low"], "left").select(
         "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
     )
@@ -45,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its edge to its smallest neighbour, and attach its other low ends there too."""
     rewired = F.col("low") != F.col("smallest")
     return (
-        lookup(edges, _smallest_neighbours(edges), ["high"])
+        with_group_values(edges, ["high"], smallest=F.min("low"))
         .select(
             F.when(rewired, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("smallest").alias("low"),

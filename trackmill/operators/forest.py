@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.skew import lookup
-from trackmill.sources.scratch import materialize
+from trackmill.runtime.scratch import materialize
 
 
 def resolve_forest(nodes: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import lookup
-from trackmill.sources.scratch import materialize, reusable
+from trackmill.operators.skew import lookup, with_group_values
+from trackmill.runtime.scratch import materialize, reusable
 
 # Nodes with up to this many open bounds are bypassed, which may multiply the rows that lead through them.
 BYPASS_WIDTH = 4
@@ -55,9 +55,7 @@ def _first_bounds(edges: DataFrame) -> DataFrame:
 def _tighten(bounds: DataFrame) -> DataFrame:
     """Keep the strongest bound per node and via, and note on each row how many open bounds its node has."""
     strongest = bounds.groupBy("node", "via").agg(F.max("hops").alias("hops"), F.max("length").alias("length"))
-    strongest = reusable(strongest, "paths")
-    widths = strongest.groupBy("node").agg(F.count("via").alias("n_open"))
-    return materialize(lookup(strongest, widths, ["node"]), "paths")
+    return materialize(with_group_values(reusable(strongest, "paths"), ["node"], n_open=F.count("via")), "paths")
 
 
 def _bypass(bounds: DataFrame, width: int) -> DataFrame:

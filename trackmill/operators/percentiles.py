@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.skew import lookup
 from trackmill.operators.timeline import Timeline, sum_before
-from trackmill.sources.scratch import reusable
+from trackmill.runtime.scratch import reusable
 
 # Bins are about 1.6% wide, which makes fewer than 100,000 of them over all finite doubles.
 BINS_PER_E_FOLD = 64

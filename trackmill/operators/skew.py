@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmill.sources.sizes import fits_broadcast, is_small
+from trackmill.runtime.sizes import fits_broadcast, is_small
 
 HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -67,11 +67,31 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        n_salts = F.lit(STREAM_SALTS)
-    elif (is_hot := find_hot_keys(rows if keys_from is None else keys_from, keys)) is not None:
-        n_salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
-    else:
+        return _salted_join(rows, table, keys, how, F.lit(STREAM_SALTS))
+    is_hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
+    if is_hot is None:
         return rows.join(table, keys, how)
+    return _salted_join(rows, table, keys, how, _salts_per_key(rows, is_hot))
+
+
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to every row the `aggregates` of its group, whose keys must not be null. `rows` is read repeatedly.
+
+    This is a plain window unless a key is hot. Then the groups are aggregated first and looked up with salt.
+    """
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
+        return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
+    groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    joined = _salted_join(rows, groups, keys, "inner", _salts_per_key(rows, is_hot))
+    return joined.select(*rows.columns, *aggregates)
+
+
+def _salts_per_key(rows: DataFrame, is_hot: Column) -> Column:
+    return F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: Column) -> DataFrame:
     salted = rows.withColumn(SALT, F.spark_partition_id() % n_salts)
     repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, SALT], how).drop(SALT)

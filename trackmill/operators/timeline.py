@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackmill.operators.skew import find_hot_keys, shuffle_partitions
-from trackmill.sources.scratch import materialize
+from trackmill.runtime.scratch import materialize
 
 SLICE = "slice"
 

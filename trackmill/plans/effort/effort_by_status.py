@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trackmill.operators.asof import asof_join
 from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import OPEN, live_entries, status_changes
-from trackmill.sources.scratch import reusable
+from trackmill.runtime.scratch import reusable
 from trackmill.sources.tables import read_tables
 
 

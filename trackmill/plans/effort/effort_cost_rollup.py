@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.numbers import nearest_div
 from trackmill.operators.asof import asof_join
 from trackmill.plans.tracker import live_entries
-from trackmill.sources.scratch import reusable
+from trackmill.runtime.scratch import reusable
 from trackmill.sources.tables import read_tables
 
 MEASURES = ("n_entries", "total_minutes", "unpriced_minutes", "cost_cents")

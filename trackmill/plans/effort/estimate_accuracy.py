@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.percentiles import exact_percentiles
 from trackmill.plans.tracker import finished_tickets, live_entries
-from trackmill.sources.scratch import materialize
+from trackmill.runtime.scratch import materialize
 from trackmill.sources.tables import read_tables
 
 # Small tickets are estimated at up to an hour, medium ones at up to a working day.

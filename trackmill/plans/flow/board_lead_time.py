@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.percentiles import exact_percentiles
 from trackmill.plans.tracker import finished_tickets
-from trackmill.sources.scratch import reusable
+from trackmill.runtime.scratch import reusable
 from trackmill.sources.tables import read_tables
 
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9}

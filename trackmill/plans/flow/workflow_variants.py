@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trackmill.operators.ranking import with_rank_and_share
 from trackmill.operators.timeline import SLICE, Timeline
 from trackmill.plans.tracker import STATUS_EVENT_ORDER, status_events
-from trackmill.sources.scratch import materialize
+from trackmill.runtime.scratch import materialize
 from trackmill.sources.tables import read_tables
 
 SEPARATOR = ">"

@@ -14,7 +14,7 @@ from trackmill.functions.timestamps import ntz
 from trackmill.operators.ranking import top_per_group
 from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import QUARTER_END, assignments
-from trackmill.sources.scratch import materialize
+from trackmill.runtime.scratch import materialize
 from trackmill.sources.tables import read_tables
 
 N_SUGGESTIONS = 3

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.text import clean
 from trackmill.functions.timestamps import ntz
 from trackmill.plans.tracker import QUARTER_END, estimate_or_zero, finished_tickets
-from trackmill.sources.scratch import materialize
+from trackmill.runtime.scratch import materialize
 from trackmill.sources.tables import read_tables
 
 # Hashing fixes the size of the model however many boards or priorities turn up, and takes unseen ones too.

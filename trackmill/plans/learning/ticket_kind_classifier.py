@@ -5,15 +5,15 @@ from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, RegexTokenizer, StringIndexerModel
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmill.functions.text import WORD_PATTERN
+from trackmill.functions.text import words
 from trackmill.functions.timestamps import ntz
 from trackmill.plans.tracker import QUARTER_END
-from trackmill.sources.scratch import scratch_path
+from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.tables import read_table
 
 # The model holds one weight per kind and word, so these two bound its size.
@@ -35,13 +35,11 @@ def train_kind_model(labelled: DataFrame) -> PipelineModel | None:
     if not kind_sizes:
         return None
     kinds = sorted(kind_sizes)
-    examples = labelled.select("kind", _wording())
-    tokenizer = RegexTokenizer(inputCol="wording", outputCol="words", pattern=WORD_PATTERN, gaps=False)
+    examples = labelled.select("kind", _distinct_words())
     # The vectorizer needs at least one word. The empty one never occurs, which leaves just the priors.
-    vocabulary = _telling_words(tokenizer.transform(examples), kind_sizes) or [""]
+    vocabulary = _telling_words(examples, kind_sizes) or [""]
     stages = [
-        tokenizer,
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds),
     ]
@@ -52,13 +50,13 @@ def predict_kinds(model: PipelineModel | None, tickets: DataFrame) -> DataFrame:
     """`(ticket_id, predicted_kind, confidence)` for each ticket; both are null without a model."""
     if model is None:
         return tickets.selectExpr("ticket_id", "STRING(NULL) AS predicted_kind", "DOUBLE(NULL) AS confidence")
-    return model.transform(tickets.select("ticket_id", _wording())).select(
+    return model.transform(tickets.select("ticket_id", _distinct_words())).select(
         "ticket_id", "predicted_kind", F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     )
 
 
-def _wording() -> Column:
-    return F.concat_ws(" ", "title", "description").alias("wording")
+def _distinct_words() -> Column:
+    return F.array_distinct(words(F.lower(F.concat_ws(" ", "title", "description")))).alias("words")
 
 
 def _telling_words(examples: DataFrame, kind_sizes: dict[str, int]) -> list[str]:
@@ -69,7 +67,7 @@ def _telling_words(examples: DataFrame, kind_sizes: dict[str, int]) -> list[str]
     chi_squared = F.sum(observed * observed / share) / F.sum(observed) - F.sum(observed)
     freedom = len(kind_sizes) - 1
     scores = (
-        examples.select("kind", F.explode(F.array_distinct("words")).alias("word"))
+        examples.select("kind", F.explode("words").alias("word"))
         .groupBy("word", "kind")
         .count()
         .groupBy("word")

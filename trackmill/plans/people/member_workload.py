@@ -9,7 +9,7 @@ from trackmill.functions.text import clean
 from trackmill.functions.timestamps import hours_between, ntz
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import NOBODY, STARTED_STATUSES, YEAR_END, new_value_of
-from trackmill.sources.scratch import reusable
+from trackmill.runtime.scratch import reusable
 from trackmill.sources.tables import read_table
 
 # Someone who holds more started tickets than this is overloaded.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.text import handles
 from trackmill.operators.skew import lookup
 from trackmill.operators.timeline import Timeline, later
-from trackmill.sources.scratch import reusable
+from trackmill.runtime.scratch import reusable
 from trackmill.sources.tables import read_tables
 
 ANSWER_WINDOW = timedelta(hours=48)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackmill.plans.tracker import OPEN, STATUS_EVENT_KEY, STATUS_EVENT_SCHEMA, status_events
+from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.deliveries import split_by_arrival
-from trackmill.sources.scratch import scratch_path
 from trackmill.sources.store import LogTable, MonthlyTable, Store, matching, month_label
 from trackmill.sources.tables import read_tables
 
@@ -64,8 +64,11 @@ def daily_counts(moves: DataFrame, year: int) -> DataFrame:
 
 
 def _summed(moves: DataFrame) -> DataFrame:
-    per_day = moves.groupBy("board_id", "status", "day")
-    return per_day.agg(F.sum("net").alias("net"), F.sum("entered").alias("entered"))
+    return (
+        moves.groupBy("board_id", "status", "day")
+        .agg(F.sum("net").alias("net"), F.sum("entered").alias("entered"))
+        .where((F.col("net") != 0) | (F.col("entered") != 0))
+    )
 
 
 class DailyFlow:
@@ -75,7 +78,7 @@ class DailyFlow:
         self.year = year
         self.store = Store(spark, folder)
         self.events = LogTable(self.store, "events", STATUS_EVENT_SCHEMA, STATUS_EVENT_KEY)
-        self.moves = LogTable(self.store, "moves", MOVE_SCHEMA, key=[])
+        self.moves = LogTable(self.store, "moves", MOVE_SCHEMA)
         self.counts = MonthlyTable(self.store, "counts", FLOW_SCHEMA)
 
     def merge(self, events: DataFrame) -> list[str]:

@@ -14,7 +14,7 @@ from trackmill.functions.strict_json import LOSSLESS_JSON
 from trackmill.functions.timestamps import ntz
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import CLOSED_STATUSES, QUARTER_END, latest_statuses
-from trackmill.sources.scratch import reusable, scratch_path
+from trackmill.runtime.scratch import reusable, scratch_path
 from trackmill.sources.store import SnapshotTable, Store
 from trackmill.sources.tables import SCHEMAS, read_tables
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from trackmill.functions.text import clean, strict_date
 from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import OPEN
+from trackmill.runtime.scratch import reusable, scratch_path
 from trackmill.sources.deliveries import split_by_arrival
-from trackmill.sources.scratch import reusable, scratch_path
 from trackmill.sources.store import KeyedTable, LogTable, Store
 from trackmill.sources.tables import SCHEMAS, read_tables
 

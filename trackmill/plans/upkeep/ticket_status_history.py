@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import STATUS_EVENT_KEY, STATUS_EVENT_ORDER, STATUS_EVENT_SCHEMA, status_events
+from trackmill.runtime.scratch import reusable, scratch_path
 from trackmill.sources.deliveries import split_by_arrival
-from trackmill.sources.scratch import reusable, scratch_path
 from trackmill.sources.store import KeyedTable, LogTable, Store
 from trackmill.sources.tables import read_tables
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.strict_csv import csv_fields
 from trackmill.functions.text import strict_date
-from trackmill.operators.skew import lookup
+from trackmill.operators.skew import lookup, with_group_values
 from trackmill.plans.tracker import ids_by_name
-from trackmill.sources.scratch import materialize, reusable, scratch_path
+from trackmill.runtime.scratch import materialize, reusable, scratch_path
 from trackmill.sources.store import KeyedTable, LogTable, Store
 from trackmill.sources.tables import read_tables
 
@@ -44,7 +44,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, members: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The columns of `BOOKING_SCHEMA` and a `verdict` for each line, judged on its own."""
+    """The columns of `BOOKING_SCHEMA` and a `verdict` for each line, checked on its own."""
     parsed = reusable(parse_lines(lines), "timesheet-records")
     with_member = lookup(parsed, ids_by_name(members, "login", "member_id"), ["login"], "left")
     ticket_ids = ids_by_name(tickets, "ticket_key", "ticket_id")
@@ -73,19 +73,21 @@ class Timesheets:
         self.quarantine = LogTable(self.store, "quarantine", QUARANTINE_SCHEMA, ["line_id"])
 
     def load(self, lines: DataFrame, members: DataFrame, tickets: DataFrame) -> None:
-        """Import lines in any order. A line is judged once, so loading it again writes nothing."""
+        """Import lines in any order. A line is checked once, so loading it again writes nothing."""
         with self.store.commit():
             unseen = self.quarantine.unseen(self.bookings.unseen(lines, ["line_id"]), keys_from=lines)
             checked = materialize(check_lines(unseen, members, tickets), "timesheet-lines")
-            valid = checked.where(F.col("verdict") == ACCEPTED).drop("verdict")
-            rivals = valid.unionByName(self.bookings.matching(valid, BOOKING_KEY))
-            last_lines = rivals.groupBy(*BOOKING_KEY).agg(F.max("line_id").alias("line_id")).select("line_id")
-            last_lines = reusable(last_lines, "last-lines")
-
-            superseded = rivals.join(last_lines, "line_id", "left_anti").withColumn("verdict", F.lit("superseded"))
-            rejected = checked.where(F.col("verdict") != ACCEPTED)
-            self.quarantine.append(rejected.unionByName(superseded))
-            self.bookings.upsert(valid.join(last_lines, "line_id", "left_semi"))
+            is_accepted = F.col("verdict") == ACCEPTED
+            valid = checked.where(is_accepted).drop("verdict")
+            rivals = with_group_values(
+                valid.unionByName(self.bookings.matching(valid, BOOKING_KEY)),
+                BOOKING_KEY,
+                last_line_id=F.max("line_id"),
+            )
+            is_last = F.col("line_id") == F.col("last_line_id")
+            superseded = rivals.where(~is_last).drop("last_line_id").withColumn("verdict", F.lit("superseded"))
+            self.quarantine.append(checked.where(~is_accepted).unionByName(superseded))
+            self.bookings.upsert(rivals.where(is_last))
 
     def outcomes(self) -> DataFrame:
         """`(line_id, verdict, member_id, ticket_id, work_date, spent_minutes)`; values only if accepted."""

@@ -21,7 +21,7 @@ WITH split AS (
                    WHEN member_id IS NULL THEN 'unknown_member'
                    WHEN ticket_id IS NULL THEN 'unknown_ticket' END AS problem
     FROM typed
-), judged AS (
+), verdicts AS (
     SELECT *, CASE WHEN problem IS NOT NULL THEN problem
                    WHEN line_id < max(line_id) OVER (PARTITION BY problem, member_id, ticket_id, work_date)
                        THEN 'superseded'
@@ -33,4 +33,4 @@ SELECT line_id, verdict,
        CASE verdict WHEN 'accepted' THEN ticket_id END AS ticket_id,
        CASE verdict WHEN 'accepted' THEN work_date END AS work_date,
        CASE verdict WHEN 'accepted' THEN round(booked_hours * 60)::INT END AS spent_minutes
-FROM judged
+FROM verdicts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.strict_json import LOSSLESS_JSON
 from trackmill.operators.skew import lookup
-from trackmill.sources.scratch import materialize, scratch_path
+from trackmill.runtime.scratch import materialize, scratch_path
 from trackmill.sources.store import SnapshotTable, Store
 from trackmill.sources.tables import check_schemas, read_table
 

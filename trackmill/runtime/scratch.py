@@ -9,8 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.sources.files import Folder
-from trackmill.sources.sizes import is_small
+from trackmill.runtime.files import Folder
+from trackmill.runtime.sizes import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

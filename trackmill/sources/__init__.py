@@ -1 +1 @@
-"""Reading the raw tables, and writing intermediate and maintained ones."""
+"""Reading the raw tables, and reading and writing the tables that jobs maintain."""

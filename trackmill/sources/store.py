@@ -6,6 +6,7 @@ time and any number of readers.
 """
 
 import json
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -15,14 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackmill.operators.skew import lookup
-from trackmill.sources.files import Folder
-from trackmill.sources.scratch import short_lived_scratch
-from trackmill.sources.sizes import fits_broadcast, is_small
+from trackmill.runtime.files import Folder
+from trackmill.runtime.scratch import short_lived_scratch
+from trackmill.runtime.sizes import fits_broadcast, is_small
 
 # Whenever this many segments of one tier have piled up, they are folded into one of the next tier.
 FOLD_WIDTH = 8
 
 
+class _OpenCommit(threading.local):
+    """The manifest that this thread is building. Other threads go on seeing the last published one."""
+
+    manifest: dict | None = None
+
+
 class Store:
     """A folder of tables, plus a few JSON `properties`, that change together or not at all."""
 
@@ -30,7 +37,7 @@ class Store:
         self.spark = spark
         self.path = path
         self._commits = Folder(spark, f"{path}/_commits")
-        self._staged: dict | None = None
+        self._open = _OpenCommit()
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -38,30 +45,30 @@ class Store:
 
         Reads inside the block see its writes. Scratch tables made inside it last only as long as the block.
         """
-        if self._staged is not None:
+        if self._open.manifest is not None:
             raise RuntimeError("commits cannot be nested")
-        self._staged = self.manifest()
-        self._staged["version"] += 1
+        self._open.manifest = manifest = self.manifest()
+        manifest["version"] += 1
         try:
             with short_lived_scratch(self.spark):
                 yield
-            self._commits.publish_text(f"{self._staged['version']:012}.json", json.dumps(self._staged))
+            self._commits.publish_text(f"{manifest['version']:012}.json", json.dumps(manifest))
         finally:
-            self._staged = None
+            self._open.manifest = None
 
     def manifest(self) -> dict:
         """The `version`, `properties` and segments by table of the open commit, or else of the last one."""
-        if self._staged is not None:
-            return self._staged
+        if self._open.manifest is not None:
+            return self._open.manifest
         if latest := self._commits.last_name("[0-9]*.json"):
             return json.loads(self._commits.read_text(latest))
         return {"version": 0, "properties": {}, "tables": {}}
 
     def staged(self) -> dict:
         """The manifest of the open commit, to be changed in place."""
-        if self._staged is None:
+        if self._open.manifest is None:
             raise RuntimeError("a store can only be changed inside `with store.commit()`")
-        return self._staged
+        return self._open.manifest
 
 
 class _Table:
@@ -144,7 +151,7 @@ class _GrowingTable(_Table):
     Folding by tiers keeps the segments, and the times a row is rewritten, logarithmic in the writes.
     """
 
-    def __init__(self, store: Store, name: str, schema: str, key: Sequence[str]):
+    def __init__(self, store: Store, name: str, schema: str, key: Sequence[str] = ()):
         super().__init__(store, name, schema)
         self.key = list(key)
 
@@ -173,7 +180,11 @@ class _GrowingTable(_Table):
 
 
 class LogTable(_GrowingTable):
-    """A table whose rows never change. Let `key` start with a column that grows over time, if one does."""
+    """A table whose rows never change.
+
+    The `key` tells repeated rows apart. Let it start with a column that grows over time, if there is one:
+    repeats are then searched for only in the segments that overlap the batch in that column.
+    """
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` and return them as written."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.strict_json import LAST_FIELD_WINS
-from trackmill.sources.scratch import scratch_path
+from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.store import KeyedTable
 from trackmill.sources.tables import read_table
 from trackmill.streaming.intake import ACCEPTED, DELETE, check_messages

@@ -23,7 +23,7 @@ WITH messages AS (
            (SELECT min(board_id) FROM boards
             WHERE json_type(board_json) = 'VARCHAR' AND board_code = (board_json ->> '$')) AS board_id
     FROM fields
-), judged AS (
+), verdicts AS (
     SELECT *, CASE WHEN NOT is_object THEN 'malformed'
                    WHEN request_ref IS NULL THEN 'bad_ref'
                    WHEN request_version IS NULL THEN 'bad_version'
@@ -36,5 +36,5 @@ SELECT message_id, received_at::DATE AS received_date, verdict,
        CASE verdict WHEN 'accepted' THEN request_ref END AS request_ref,
        CASE verdict WHEN 'accepted' THEN request_version END AS request_version,
        CASE verdict WHEN 'accepted' THEN request_action END AS request_action,
-       CASE WHEN verdict = 'accepted' AND judged.request_action = 'upsert' THEN board_id END AS board_id
-FROM judged
+       CASE WHEN verdict = 'accepted' AND verdicts.request_action = 'upsert' THEN board_id END AS board_id
+FROM verdicts

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.timestamps import slot_of
 from trackmill.operators.timeline import Timeline, later, sum_before
 from trackmill.plans.tracker import assignments
-from trackmill.sources.scratch import reusable, scratch_path
+from trackmill.runtime.scratch import reusable, scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
 from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob

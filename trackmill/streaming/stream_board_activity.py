@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.timestamps import slot_of, slot_start
 from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import DONE, new_value_of
-from trackmill.sources.scratch import scratch_path
+from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
 from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob

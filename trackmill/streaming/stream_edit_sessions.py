@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import ntz, slot_of
-from trackmill.sources.scratch import scratch_path
+from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
 from trackmill.streaming.job import StreamJob
 

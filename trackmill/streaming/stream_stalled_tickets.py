@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import ntz, slot_of
 from trackmill.plans.tracker import STARTED_STATUSES, new_value_of
-from trackmill.sources.scratch import scratch_path
+from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
 from trackmill.streaming.job import StreamJob
 
@@ -54,7 +54,7 @@ class StalledTickets(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.weeks = LogTable(self.store, "weeks", WEEK_SCHEMA, key=[])
+        self.weeks = LogTable(self.store, "weeks", WEEK_SCHEMA)
         self.alerts = KeyedTable(self.store, "alerts", ALERT_SCHEMA, ["ticket_id", "change_id"])
 
     def prepare(self, changes: DataFrame) -> DataFrame:
