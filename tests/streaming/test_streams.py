@@ -81,6 +81,13 @@ def test_catching_up_streams_a_folder_in_place_and_then_only_its_new_files(activ
     assert rows_of(activity.job.result(), "n_changes") == [(4,)]
 
 
+def test_a_table_may_outgrow_being_replayed(activity):
+    for change_ids in ([0], [1, 2]):
+        for change_id in change_ids:
+            activity.land(ticket_changes=[change(change_id, 1, at(), "open")])
+        assert rows_of(activity.job.catch_up(activity.data_dir).result(), "n_changes") == [(change_ids[-1] + 1,)]
+
+
 def test_a_job_can_keep_running(activity):
     activity.land(ticket_changes=[change(1, 1, at(), "open")])
     query = activity.job.start(*activity.streams(), every="100 milliseconds")

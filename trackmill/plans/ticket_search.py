@@ -33,8 +33,7 @@ def search_tickets(
         raise ValueError("there must be a search, and every search needs a term")
     terms = sorted({term for search_terms in terms_of.values() for term in search_terms})
 
-    weighted = F.create_map(F.lit(TITLE_WEIGHT), "title", F.lit(1), "description")
-    ticket_texts = tickets.select("ticket_id", F.explode(weighted).alias("weight", "text"))
+    ticket_texts = tickets.selectExpr("ticket_id", f"stack(2, title, {TITLE_WEIGHT}, description, 1) AS (text, weight)")
     comment_texts = comments.select("comment_id", "ticket_id", F.col("body").alias("text"))
     in_comments = _occurrences(comment_texts, terms).distinct().withColumn("weight", F.lit(1))
     occurrences = _occurrences(ticket_texts, terms).unionByName(in_comments.drop("comment_id"))

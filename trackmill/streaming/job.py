@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trackmill.runtime.scratch import scratch_path
+from trackmill.runtime.sizes import count_files
 from trackmill.session import scoped_settings
 from trackmill.sources.deliveries import DELIVERIES, split_by_arrival
 from trackmill.sources.store import Store
@@ -27,7 +29,6 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
         self.store = Store(spark, folder)
 
     @abstractmethod
@@ -42,20 +43,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last published batch."""
 
-    def apply(self, batch: DataFrame) -> None:
-        """Merge one prepared micro-batch and publish it, all or nothing."""
-        with self.store.commit():
-            self.merge(batch)
+    def start(self, *streams: DataFrame, every: str | None = None, checkpoint: str | None = None) -> StreamingQuery:
+        """Start or resume the job. It runs `every` interval ('1 minute'), or else until it has caught up.
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It runs `every` interval ('1 minute'), or else until it has caught up."""
+        A checkpoint belongs to its sources, so name another `checkpoint` to feed the tables from other ones.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with scoped_settings(self.spark, self.settings):
             return (
                 self.prepare(*streams)
                 .writeStream.outputMode("update")
-                .foreachBatch(lambda batch, _: self.apply(batch))
-                .option("checkpointLocation", f"{self.folder}/_checkpoint")
+                .foreachBatch(self._publish)
+                .option("checkpointLocation", checkpoint or f"{self.store.path}/_checkpoint")
                 .trigger(**trigger)
                 .start()
             )
@@ -64,10 +63,10 @@ class StreamJob(ABC):
         """Stream the job's raw tables in `data_dir` through it in several batches, then stop.
 
         Tables that consist of several files are streamed where they lie, and a later call reads only the
-        files added since. Smaller ones are first cut into deliveries by arrival time.
+        files added since. Tables with fewer files are first cut into deliveries by arrival time.
         """
         tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        n_files = {name: len(rows.inputFiles()) for name, rows in tables.items()}
+        n_files = {name: count_files(rows) for name, rows in tables.items()}
         if min(n_files.values()) < DELIVERIES:
             self._replay(tables)
         else:
@@ -76,10 +75,15 @@ class StreamJob(ABC):
         return self
 
     def _replay(self, tables: Mapping[str, DataFrame]) -> None:
-        """Land the tables in an inbox delivery by delivery, resuming from the checkpoint after each."""
-        inbox = f"{self.folder}/inbox"
+        """Land the tables in a scratch inbox delivery by delivery, stopping and resuming the job after each."""
+        inbox = scratch_path(self.spark, "inbox")
         feeds = (split_by_arrival(rows, ARRIVAL_COLUMNS[name]) for name, rows in tables.items())
         for delivery in zip(*feeds, strict=True):
             for name, rows in zip(tables, delivery, strict=True):
                 rows.write.parquet(table_path(inbox, name), mode="append")
-            self.start(*(stream_table(self.spark, inbox, name) for name in tables)).awaitTermination()
+            streams = (stream_table(self.spark, inbox, name) for name in tables)
+            self.start(*streams, checkpoint=f"{inbox}/_checkpoint").awaitTermination()
+
+    def _publish(self, batch: DataFrame, _batch_id: int) -> None:
+        with self.store.commit():
+            self.merge(batch)
