@@ -38,6 +38,12 @@ def test_a_salted_lookup_spreads_identical_rows_over_tasks(facts, table, at_scal
     assert largest_partition_share(lookup(facts, table, ["key"], "left")) < 0.35
 
 
+def test_a_repeatable_lookup_folds_the_copies_of_hot_rows_and_loses_nothing_else(facts, table, at_scale):
+    joined = rows_of(lookup(facts, table, ["key"], "left", repeatable=True))
+    assert joined.count((1, 2)) == 1
+    assert set(joined) == set(rows_of(facts.join(table, "key", "left")))
+
+
 def test_group_values_reach_every_row(facts, either_plan):
     sizes = Counter(key for (key,) in rows_of(facts.dropna()))
     sized = with_group_values(facts.dropna(), ["key"], size=F.count("*"))

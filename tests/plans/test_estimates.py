@@ -5,29 +5,10 @@ import math
 import pytest
 
 from tests.support import at, change, frame, rows_of, run_sql, ticket
+from trackmill.catalog import sql_beside
 from trackmill.plans.flow.approx_status_dwell import PERCENTILES, approx_status_dwell, status_stays
 from trackmill.plans.people.approx_active_members import approx_active_members, rolling_activity
 
-EXACT_ACTIVITY = """
-    WITH edits AS (
-        SELECT board_id, changed_at::DATE AS edited_on, actor_id, ticket_id
-        FROM ticket_changes JOIN tickets USING (ticket_id)
-    )
-    SELECT d.board_id, d.edited_on, count(DISTINCT actor_id) AS n_members, count(DISTINCT ticket_id) AS n_tickets
-    FROM (SELECT DISTINCT board_id, edited_on FROM edits) d
-    JOIN edits e ON e.board_id = d.board_id AND e.edited_on BETWEEN d.edited_on - 27 AND d.edited_on
-    GROUP BY ALL"""
-SORTED_STAYS = """
-    WITH steps AS (
-        SELECT ticket_id, changed_at, change_id, lower(trim(new_value, ' ')) AS status
-        FROM ticket_changes WHERE field_name = 'status' AND trim(new_value, ' ') <> ''
-        QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY ticket_id ORDER BY changed_at, change_id)
-    ), stays AS (
-        SELECT *, lead(changed_at) OVER (PARTITION BY ticket_id ORDER BY changed_at, change_id) AS left_at FROM steps
-    )
-    SELECT board_id, status, list_sort(list((epoch_us(left_at) - epoch_us(changed_at)) / 3.6e9)) AS stays
-    FROM stays JOIN tickets USING (ticket_id) WHERE left_at IS NOT NULL GROUP BY board_id, status"""
-
 
 @pytest.fixture(params=["sample_dir", "messy_dir"])
 def data_dir(request):
@@ -37,11 +18,22 @@ def data_dir(request):
 
 
 def test_active_counts_are_within_five_percent(spark, data_dir):
-    estimated, exact = rows_of(approx_active_members(spark, data_dir)), rows_of(run_sql(data_dir, EXACT_ACTIVITY))
+    exact = rows_of(run_sql(data_dir, sql_beside(approx_active_members, "exact_active_counts")))
+    estimated = rows_of(approx_active_members(spark, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert [row[2:] for row in estimated] == [pytest.approx(row[2:], rel=0.05) for row in exact]
 
 
+def test_active_counts_stay_close_once_the_sketches_are_full(spark):
+    ids = spark.range(200_000)
+    tickets = ids.selectExpr("id AS ticket_id", "1L AS board_id")
+    changes = ids.selectExpr(
+        "id AS ticket_id", "id DIV 2 AS actor_id", "TIMESTAMP_NTZ '2024-03-04' + id % 2 * INTERVAL 1 DAY AS changed_at"
+    )
+    counts = rows_of(rolling_activity(changes, tickets))
+    assert [row[2:] for row in counts] == [pytest.approx((100_000, n), rel=0.03) for n in (100_000, 200_000)]
+
+
 def test_the_activity_window_spans_exactly_28_days(spark):
     edits = [(0, 1, 7), (27, 2, None), (28, 2, None), (28, 99, 8)]
     changes = [change(n, ticket_id, at(day), "x", actor_id=actor) for n, (day, ticket_id, actor) in enumerate(edits)]
@@ -50,7 +42,8 @@ def test_the_activity_window_spans_exactly_28_days(spark):
 
 
 def test_dwell_percentiles_are_within_one_percent_of_rank(spark, data_dir):
-    exact = {(board, status): stays for board, status, stays in rows_of(run_sql(data_dir, SORTED_STAYS))}
+    sorted_stays = run_sql(data_dir, sql_beside(approx_status_dwell, "sorted_status_stays"))
+    exact = {(board, status): stays for board, status, stays in rows_of(sorted_stays)}
     estimated = {(row.board_id, row.status): row for row in approx_status_dwell(spark, data_dir).collect()}
     assert estimated.keys() == exact.keys()
     for key, stays in exact.items():

@@ -3,23 +3,23 @@
 import pytest
 
 from tests.support import assert_same_table, run_sql, write_tables
-from trackmill.catalog import JOBS, equivalent_sql
+from trackmill.catalog import JOBS, sql_beside
 
 exact_jobs = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if equivalent_sql(job)]
+    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if sql_beside(job)]
 )
 
 
 @exact_jobs
 def test_on_the_sample_tables(spark, sample_dir, job):
-    expected = run_sql(sample_dir, equivalent_sql(job))
+    expected = run_sql(sample_dir, sql_beside(job))
     assert expected.num_rows > 0
     assert_same_table(job(spark, sample_dir), expected)
 
 
 @exact_jobs
 def test_on_messy_tables_with_the_plans_for_huge_data(spark, messy_dir, at_scale, job):
-    expected = run_sql(messy_dir, equivalent_sql(job))
+    expected = run_sql(messy_dir, sql_beside(job))
     assert expected.num_rows > 0
     assert_same_table(job(spark, messy_dir), expected)
 
@@ -27,4 +27,4 @@ def test_on_messy_tables_with_the_plans_for_huge_data(spark, messy_dir, at_scale
 @exact_jobs
 def test_on_empty_tables(spark, tmp_path, job):
     data_dir = write_tables(tmp_path)
-    assert_same_table(job(spark, data_dir), run_sql(data_dir, equivalent_sql(job)))
+    assert_same_table(job(spark, data_dir), run_sql(data_dir, sql_beside(job)))

@@ -88,7 +88,10 @@ JOBS: dict[str, Job] = {
 }
 
 
-def equivalent_sql(job: Job) -> str | None:
-    """The DuckDB query beside the job's code that states its result; None for estimates and models."""
-    path = Path(inspect.getfile(job)).with_suffix(".sql")
+def sql_beside(job: Job, name: str | None = None) -> str | None:
+    """The DuckDB query `name` that lies beside the job's code, if there is one.
+
+    By default it is the query that states the job's result, which estimates and models do not have.
+    """
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from trackmill.catalog import JOBS
@@ -21,6 +22,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
     if options and "work_dir" not in inspect.signature(job).parameters:
         parser.error(f"{arguments.job} keeps no tables, so it takes no --work-dir")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("trackmill").setLevel(logging.INFO)
     result = job(build_session(dict(arguments.conf)), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

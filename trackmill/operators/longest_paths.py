@@ -7,6 +7,7 @@ settled or has few of them. That halves every chain, so passes grow with the log
 Only regions in which every node has many predecessors advance one level per pass.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from trackmill.operators.skew import lookup, with_group_values
 from trackmill.runtime.scratch import materialize, reusable
 
+log = logging.getLogger(__name__)
+
 # Nodes with up to this many open bounds are bypassed, which may multiply the rows that lead through them.
 BYPASS_WIDTH = 4
 # While the table is over this multiple of its first size, only nodes with one open bound are bypassed,
@@ -34,6 +37,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     while True:
         settled.append(bounds.where(F.col("n_open") == 0))
         n_rows, n_settled = bounds.agg(F.count("*"), F.count_if(F.col("n_open") == 0)).first()
+        log.info("pass %d settled %d nodes and left %d bounds", len(settled), n_settled, n_rows - n_settled)
         # If nothing was settled, every node left waits for another one left, which takes a cycle.
         if n_settled in (0, n_rows):
             break

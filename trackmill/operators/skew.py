@@ -1,5 +1,6 @@
 """Finding keys that would overload one task, and joining on them safely."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from trackmill.runtime.sizes import fits_broadcast, is_small
 
+log = logging.getLogger(__name__)
+
 HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 # The sample is just large enough to hold this many rows of a key at the threshold.
@@ -26,7 +29,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     A key is hot if it has at least `spark.trackmill.hotKeyRows` rows and more than an even share of one
     shuffle partition, so there are fewer hot keys than partitions. They are found in a sample and told apart
-    by hash. A misjudged key only takes the other route to the same result.
+    by hash. A key that is sorted wrongly only takes the other route to the same result.
     """
     if is_small(rows):
         return None
@@ -39,6 +42,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = dict(frequent.take(partitions + 1))
     total = sizes.pop(None, 0)
     hot = [key for key, size in sizes.items() if size > total / partitions]
+    log.info("found %d hot values of %s", len(hot), ", ".join(keys))
     return key_hash.isin(hot) if hot else None
 
 
@@ -49,15 +53,17 @@ def lookup(
     how: str = "inner",
     *,
     keys_from: DataFrame | None = None,
+    repeatable: bool = False,
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
     `how` is inner, left, left_semi or left_anti. A table within the broadcast threshold is broadcast. Beyond
     it, rows with a hot key are salted with the number of their input partition, which is stable when a task
-    is retried and also separates identical copies, and the table's rows for that key are repeated per salt.
+    is retried, and the table's rows for that key are repeated per salt.
 
     `keys_from` is sampled for hot keys in place of `rows`. Pass it when `rows` is costly to compute and an
-    earlier DataFrame has about the same keys.
+    earlier DataFrame has about the same keys. `repeatable` says that identical copies of a row make no
+    difference to the caller, so that a hot key may lose them before the shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -71,6 +77,8 @@ def lookup(
     is_hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
+    if repeatable:
+        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
     return _salted_join(rows, table, keys, how, _salts_per_key(rows, is_hot))
 
 

@@ -1,4 +1,7 @@
-"""Logged time by the status that its ticket had when the work began."""
+"""Logged time by the status that its ticket had when the work began.
+
+Much time on open, blocked or closed tickets means that a board's statuses do not reflect the work being done.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""The cost of logged time by board, by department and overall."""
+"""The cost of logged time by board, by department and overall.
+
+Each entry is priced in whole cents at the rate of its day, so a raise never changes the past and all totals add up.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

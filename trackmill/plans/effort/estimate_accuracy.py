@@ -1,4 +1,4 @@
-"""How the time logged on finished tickets compares with their estimates."""
+"""How the time logged on finished tickets compares with their estimates, so that planners know what margin to add."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Weekly logged time per member, and how much of it was booked twice."""
+"""Weekly logged time per member, and how much of it was booked twice.
+
+Entries that overlap bill the same minute more than once. Weeks run from Monday 00:00.
+"""
 
 from datetime import timedelta
 

@@ -1,4 +1,7 @@
-"""How long tickets wait in each status."""
+"""How long tickets wait in each status, which shows where a board's workflow backs up.
+
+A dashboard does not need exact percentiles, so they are sketched: small, mergeable and computed in one pass.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""The age profile of unfinished tickets, as it was known at a past moment."""
+"""The age profile of unfinished tickets, as it was known at a past moment.
+
+Figures that were reported at a quarter's end must be reproducible later, after more changes have come in.
+"""
 
 from datetime import datetime, timedelta
 

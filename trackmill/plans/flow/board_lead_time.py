@@ -1,4 +1,7 @@
-"""Monthly throughput and lead times of each board."""
+"""Monthly throughput and lead times of each board, to show whether it is getting faster or slower.
+
+Lead time runs from filing to the first 'done'. Reopening a ticket does not take its finish back.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Working time until a ticket's first human response, against the target of its board."""
+"""Working time until a ticket's first human response, against the target of its board.
+
+Targets are promised in office hours, so nights, weekends and the board's holidays must not count against a team.
+"""
 
 from datetime import datetime
 
@@ -16,7 +19,7 @@ def first_responses(tickets: DataFrame, comments: DataFrame, members: DataFrame)
     """`(ticket_id, responded_at)`: the first comment since filing by a person other than the reporter."""
     posts = comments.select("ticket_id", "author_id", "posted_at")
     people = members.where(~F.col("is_bot")).select(F.col("member_id").alias("author_id"))
-    by_people = lookup(posts, people, ["author_id"], "left_semi")
+    by_people = lookup(posts, people, ["author_id"], "left_semi", repeatable=True)
     filings = tickets.select("ticket_id", "reporter_id", "created_at")
     return (
         lookup(by_people, filings, ["ticket_id"], keys_from=posts)

@@ -1,4 +1,7 @@
-"""The routes that tickets take through the statuses."""
+"""The routes that tickets take through the statuses.
+
+Comparing them with the intended workflow shows skipped reviews and tickets that go back and forth.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

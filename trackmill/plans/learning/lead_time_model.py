@@ -1,4 +1,4 @@
-"""A regression that predicts, at filing, how long a ticket will take."""
+"""A regression that predicts, at filing, how long a ticket will take, so that its reporter knows what to expect."""
 
 from datetime import datetime
 

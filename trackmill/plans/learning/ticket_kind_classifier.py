@@ -1,4 +1,4 @@
-"""A naive Bayes model that tells a ticket's kind from its wording."""
+"""A naive Bayes model that tells a ticket's kind from its wording, so that triage need not wait for a person."""
 
 import math
 from datetime import UTC, datetime

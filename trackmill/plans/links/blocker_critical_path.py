@@ -1,4 +1,4 @@
-"""The earliest schedule that blocking links allow."""
+"""The earliest schedule that blocking links allow: a bound on delivery that adding people cannot improve."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

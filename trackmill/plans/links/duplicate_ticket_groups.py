@@ -1,4 +1,7 @@
-"""Groups of tickets that members have marked as duplicates of each other."""
+"""Groups of tickets that members have marked as duplicates of each other.
+
+A group can be closed in favour of its original, and one that spans many boards marks a widespread problem.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""The parent hierarchy of tickets, with estimates rolled up to every ancestor."""
+"""The parent hierarchy of tickets, with estimates rolled up so that every parent shows the size of all its work."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Rolling counts of the accounts and tickets that are active on each board."""
+"""Rolling counts of the accounts and tickets that are active on each board, to follow how much it is used.
+
+Distinct counts of single days cannot be added up over a window, but their sketches can be merged.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ def rolling_activity(changes: DataFrame, tickets: DataFrame, window_days: int =
     edits = changes.select("ticket_id", "actor_id", F.col("changed_at").cast("date").alias("activity_date"))
     window = Window.partitionBy("board_id").orderBy(F.unix_date("activity_date")).rangeBetween(1 - window_days, 0)
     return (
-        lookup(edits, tickets.select("ticket_id", "board_id"), ["ticket_id"])
+        lookup(edits, tickets.select("ticket_id", "board_id"), ["ticket_id"], repeatable=True)
         .groupBy("board_id", "activity_date")
         .agg(*(F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in COUNTED_IDS.items()))
         .withColumns({name: F.hll_sketch_estimate(F.hll_union_agg(name).over(window)) for name in COUNTED_IDS})

@@ -1,4 +1,4 @@
-"""Who passes tickets to whom."""
+"""Who passes tickets to whom. Pairs that often pass them back point to unclear ownership."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Work in progress per assignee: how many started tickets each one holds at a time."""
+"""Work in progress per assignee, to find the people who juggle more started tickets than they can finish."""
 
 from datetime import datetime
 

@@ -1,4 +1,4 @@
-"""How reliably members answer when a comment mentions them."""
+"""How reliably members answer when a comment mentions them, which shows where questions get stuck."""
 
 from datetime import timedelta
 

@@ -1,4 +1,4 @@
-"""Order count and value per sales region."""
+"""Order count and value per sales region, the headline figures of the sales tables that lie beside the tracker's."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

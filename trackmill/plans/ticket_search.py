@@ -1,4 +1,7 @@
-"""Saved keyword searches over titles, descriptions and comments."""
+"""Saved keyword searches over titles, descriptions and comments.
+
+Teams keep searches for known problems so that each board sees its most relevant tickets without looking for them.
+"""
 
 import operator
 from collections.abc import Sequence

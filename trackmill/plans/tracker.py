@@ -79,7 +79,7 @@ def finished_tickets(tickets: DataFrame, changes: DataFrame, statuses: Sequence[
     """`(ticket_id, board_id, finished_at, lead_hours)`, by the first change to one of `statuses` since filing."""
     done = status_changes(changes).where(F.col("status").isin(*statuses)).select("ticket_id", "changed_at")
     return (
-        lookup(done, tickets.select("ticket_id", "board_id", "created_at"), ["ticket_id"])
+        lookup(done, tickets.select("ticket_id", "board_id", "created_at"), ["ticket_id"], repeatable=True)
         .where(F.col("changed_at") >= F.col("created_at"))
         .groupBy("ticket_id", "board_id", "created_at")
         .agg(F.min("changed_at").alias("finished_at"))
@@ -107,7 +107,7 @@ def live_entries(worklogs: DataFrame) -> DataFrame:
 
 
 def known_links(links: DataFrame, tickets: DataFrame, link_type: str, *of_source: Column) -> DataFrame:
-    """`(source, target)` of the links of one type between two different known tickets, repeats included.
+    """`(source, target)` of the links of one type between two different known tickets. Repeats may remain.
 
     `of_source` are further columns, computed from the source ticket's row.
     """
@@ -117,7 +117,8 @@ def known_links(links: DataFrame, tickets: DataFrame, link_type: str, *of_source
     edges = edges.where(F.col("source") != F.col("target"))
     sources = tickets.select(F.col("ticket_id").alias("source"), *of_source)
     targets = tickets.select(F.col("ticket_id").alias("target"))
-    return lookup(lookup(edges, sources, ["source"]), targets, ["target"], "left_semi", keys_from=edges)
+    from_known = lookup(edges, sources, ["source"], repeatable=True)
+    return lookup(from_known, targets, ["target"], "left_semi", keys_from=edges)
 
 
 def ids_by_name(table: DataFrame, name: str, id_column: str) -> DataFrame:
@@ -126,8 +127,8 @@ def ids_by_name(table: DataFrame, name: str, id_column: str) -> DataFrame:
 
 
 def assignments(changes: DataFrame, members: DataFrame) -> DataFrame:
-    """`(change_id, ticket_id, changed_at, member_id)` of the changes that assign one of `members`."""
+    """`(change_id, ticket_id, changed_at, member_id)` of changes that assign one of `members`; repeats may remain."""
     named = changes.where((F.col("field_name") == "assignee") & (F.trim("new_value") != "")).select(
         "change_id", "ticket_id", "changed_at", clean("new_value").alias("login")
     )
-    return lookup(named, ids_by_name(members, "login", "member_id"), ["login"]).drop("login")
+    return lookup(named, ids_by_name(members, "login", "member_id"), ["login"], repeatable=True).drop("login")

@@ -1,4 +1,7 @@
-"""Daily ticket counts per board and status, published by month and restated when late changes arrive."""
+"""Daily ticket counts per board and status, the data behind a cumulative flow chart.
+
+They are published by month. Late changes alter past days, and only the months they affect are restated.
+"""
 
 from datetime import date
 

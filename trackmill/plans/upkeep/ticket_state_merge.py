@@ -1,4 +1,7 @@
-"""The current state of every ticket, kept by merging field edits into the tickets as filed."""
+"""The current state of every ticket, kept by merging field edits into the tickets as filed.
+
+The raw tickets never change, so without this table every reader would have to replay the edits.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""A history table of the periods that each ticket spent in each status."""
+"""A history table of the periods that each ticket spent in each status, for questions about any past moment."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

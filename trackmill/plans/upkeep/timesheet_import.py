@@ -1,4 +1,7 @@
-"""Import of uploaded CSV timesheets: typed rows, later corrections and a quarantine for bad lines."""
+"""Import of uploaded CSV timesheets: typed rows, later corrections and a quarantine for bad lines.
+
+The files are edited by hand. One bad line must neither stop an upload nor vanish without a reason.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

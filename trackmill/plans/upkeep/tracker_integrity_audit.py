@@ -1,5 +1,9 @@
-"""An audit of the raw tables for dangling ids, repeats and implausible values."""
+"""An audit of the raw tables for dangling ids, repeats and implausible values.
 
+The other jobs tolerate such rows silently. This one counts and keeps them, so that their source can be fixed.
+"""
+
+import operator
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
@@ -37,6 +41,7 @@ def _row_rules() -> dict[str, dict[str, Column]]:
             "ticket_due_before_created": F.col("due_date") < F.col("created_at").cast("date"),
         },
         "ticket_changes": {
+            REPEAT_RULE: F.col("n_copies") > 1,
             "change_unknown_ticket": F.isnull("created_at"),
             "change_before_created": F.col("changed_at") < F.col("created_at"),
             "change_late": F.col("received_at") - F.col("changed_at") > LATE_AFTER,
@@ -53,46 +58,37 @@ def _row_rules() -> dict[str, dict[str, Column]]:
 def find_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of `FINDING_SCHEMA` per failing row and rule, with the failing row as JSON in `record`.
 
-    `n_rows` is 1, except that a single finding stands for all the surplus copies of a repeated change.
+    The copies of a repeated change share one finding, and `n_rows` says how many raw rows it stands for.
     """
     context = _with_context(tables)
-    findings = [_repeated_changes(tables["ticket_changes"])]
+    # The first copy of a change is no repeat.
+    n_rows = F.col("n_copies") - F.when(F.col("rule_name") == REPEAT_RULE, 1).otherwise(0)
+    findings = []
     for name, rules in _row_rules().items():
         broken = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in rules.items())))
-        failing = context[name].where(reduce(lambda left, right: left | right, rules.values()))
+        record = F.to_json(F.struct(*tables[name].columns), LOSSLESS_JSON)
         findings.append(
-            failing.select(
-                F.explode(broken).alias("rule_name"), *_origin(name, tables[name]), F.lit(1).alias("n_rows")
-            )
+            context[name]
+            .where(reduce(operator.or_, rules.values()))
+            .withColumn("rule_name", F.explode(broken))
+            .select("rule_name", F.lit(name).alias("table_name"), record.alias("record"), n_rows.alias("n_rows"))
         )
     return reduce(DataFrame.unionByName, findings)
 
 
 def count_violations(tables: Mapping[str, DataFrame], findings: DataFrame) -> DataFrame:
     """`(rule_name, n_checked, n_failed)` for every rule, also those that nothing breaks."""
-    rule_names = {name: list(rules) for name, rules in _row_rules().items()}
-    rule_names["ticket_changes"].append(REPEAT_RULE)
     failed = findings.select("rule_name", F.lit(0).alias("n_checked"), F.col("n_rows").alias("n_failed"))
     checked = (
         tables[name]
         .agg(F.count("*").alias("n_checked"))
-        .select(F.explode(F.lit(rules)).alias("rule_name"), "n_checked", F.lit(0).alias("n_failed"))
-        for name, rules in rule_names.items()
+        .select(F.explode(F.lit(list(rules))).alias("rule_name"), "n_checked", F.lit(0).alias("n_failed"))
+        for name, rules in _row_rules().items()
     )
     per_rule = reduce(DataFrame.unionByName, checked, failed).groupBy("rule_name")
     return per_rule.agg(F.sum("n_checked").alias("n_checked"), F.sum("n_failed").alias("n_failed"))
 
 
-def _origin(name: str, table: DataFrame) -> list[Column]:
-    record = F.to_json(F.struct(*table.columns), LOSSLESS_JSON)
-    return [F.lit(name).alias("table_name"), record.alias("record")]
-
-
-def _repeated_changes(changes: DataFrame) -> DataFrame:
-    surplus = changes.groupBy(*changes.columns).agg((F.count("*") - 1).alias("n_rows")).where("n_rows > 0")
-    return surplus.select(F.lit(REPEAT_RULE).alias("rule_name"), *_origin("ticket_changes", changes), "n_rows")
-
-
 def _with_context(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The tables with the facts from other tables that their rules need.
 
@@ -106,9 +102,12 @@ def _with_context(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     boards = tables["boards"].select("board_id", F.lit(True).alias("board_known"))
     filings = tickets.select("ticket_id", "created_at")
-    context = dict(tables)
-    context["tickets"] = lookup(tickets, boards, ["board_id"], "left")
-    context["ticket_changes"] = lookup(tables["ticket_changes"], filings, ["ticket_id"], "left")
+    changes = tables["ticket_changes"]
+    distinct_changes = changes.groupBy(*changes.columns).agg(F.count("*").alias("n_copies"))
+
+    context = {name: rows.withColumn("n_copies", F.lit(1)) for name, rows in tables.items()}
+    context["tickets"] = lookup(context["tickets"], boards, ["board_id"], "left")
+    context["ticket_changes"] = lookup(distinct_changes, filings, ["ticket_id"], "left", keys_from=changes)
     for name, column in pointers:
         flags = dangling.select(F.col("ticket_id").alias(column), F.lit(True).alias(f"{column}_dangles"))
         context[name] = lookup(context[name], flags, [column], "left", keys_from=tables[name])

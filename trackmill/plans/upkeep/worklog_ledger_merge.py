@@ -1,4 +1,7 @@
-"""A validated ledger of live time entries, kept by merging their revisions and deletions."""
+"""A validated ledger of live time entries, kept by merging their revisions and deletions.
+
+Billing needs each entry once, as it stands now. Faulty entries stay in the ledger with a verdict, to be corrected.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -6,6 +6,7 @@ time and any number of readers.
 """
 
 import json
+import logging
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from trackmill.runtime.files import Folder
 from trackmill.runtime.scratch import short_lived_scratch
 from trackmill.runtime.sizes import fits_broadcast, is_small
 
+log = logging.getLogger(__name__)
+
 # Whenever this many segments of one tier have piled up, they are folded into one of the next tier.
 FOLD_WIDTH = 8
 
@@ -53,6 +56,7 @@ class Store:
             with short_lived_scratch(self.spark):
                 yield
             self._commits.publish_text(f"{manifest['version']:012}.json", json.dumps(manifest))
+            log.info("published version %d of %s", manifest["version"], self.path)
         finally:
             self._open.manifest = None
 

@@ -1,4 +1,7 @@
-"""The table of current outside requests, kept from a stream of versioned upserts and deletes."""
+"""The table of current outside requests, from which tickets are filed.
+
+It is kept from a stream of upserts and deletes whose versions, not their order of arrival, decide what is current.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +54,7 @@ class IntakeRequests(StreamJob):
         self.requests.upsert(batch, delete_if=F.col("request_action") == DELETE)
 
     def result(self) -> DataFrame:
+        """The requests whose winning message is an upsert, with the values of that message alone."""
         return self.requests.read()
 
 

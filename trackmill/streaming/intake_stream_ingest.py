@@ -1,4 +1,7 @@
-"""A validated, typed log of intake messages, free of repeats."""
+"""A validated, typed log of intake messages, free of repeats.
+
+The senders are outside systems, so nothing about a payload is trusted and every rejection is kept with its reason.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +44,7 @@ class IntakeLog(StreamJob):
         self.quarantine.append(checked.where(F.col("verdict") != ACCEPTED))
 
     def result(self) -> DataFrame:
+        """Every message with its verdict; the request's fields are filled in only where it was accepted."""
         accepted = self.accepted.read().drop("title", "requester_email")
         return accepted.unionByName(self.quarantine.read().drop("payload"), allowMissingColumns=True)
 

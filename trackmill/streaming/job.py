@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and catching up with the raw tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Self
@@ -14,6 +15,9 @@ from trackmill.sources.deliveries import DELIVERIES, split_by_arrival
 from trackmill.sources.store import Store
 from trackmill.sources.tables import ARRIVAL_COLUMNS, read_table, stream_table, table_path
 
+# A stream copies the session's settings as it starts, so jobs with settings of their own start one at a time.
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that maintains tables in `folder`, where its checkpoint lives too.
@@ -49,7 +53,7 @@ class StreamJob(ABC):
         A checkpoint belongs to its sources, so name another `checkpoint` to feed the tables from other ones.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with scoped_settings(self.spark, self.settings):
+        with _starting, scoped_settings(self.spark, self.settings):
             return (
                 self.prepare(*streams)
                 .writeStream.outputMode("update")

@@ -1,4 +1,4 @@
-"""Whether new assignees comment on their ticket within a day."""
+"""Whether new assignees comment on their ticket within a day, the sign that an assignment was noticed."""
 
 from datetime import timedelta
 
@@ -90,6 +90,7 @@ class AssignmentReplies(StreamJob):
         self.replies.upsert(count_replies(reusable(self.events.matching(fresh, BUCKET), "touched-buckets")))
 
     def result(self) -> DataFrame:
+        """Every assignment of a member, with the number of their replies and the time of the first."""
         return self.replies.read()
 
 

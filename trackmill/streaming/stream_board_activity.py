@@ -1,4 +1,4 @@
-"""Live hourly activity counts per board."""
+"""Live hourly activity counts per board. The count of late changes shows when a source is falling behind."""
 
 from datetime import timedelta
 
@@ -56,6 +56,7 @@ class BoardActivity(StreamJob):
         self.hours.upsert(totals)
 
     def result(self) -> DataFrame:
+        """`(board_id, hour_start, n_changes, n_done, n_late)` for every hour with a change."""
         return self.hours.read()
 
 

@@ -1,4 +1,4 @@
-"""Sessions of continuous editing per account."""
+"""Sessions of continuous editing per account, which show how people and bots use the tracker."""
 
 from datetime import timedelta
 
@@ -81,6 +81,7 @@ class EditSessions(StreamJob):
         self.sessions.upsert(extend_sessions(nearby, fresh), delete_if=F.col("absorbed"))
 
     def result(self) -> DataFrame:
+        """`(actor_id, session_start, session_end, n_changes, n_status_changes)`, open sessions included."""
         return self.sessions.read()
 
 

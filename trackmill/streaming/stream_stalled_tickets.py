@@ -1,4 +1,4 @@
-"""Alerts for started tickets that go a week without any edit."""
+"""Alerts for started tickets that go a week without any edit, so that forgotten work is picked up again."""
 
 from datetime import datetime, timedelta
 
@@ -84,6 +84,7 @@ class StalledTickets(StreamJob):
         self.alerts.replace(self.alerts.matching(touched, ["ticket_id"]), stalls)
 
     def result(self) -> DataFrame:
+        """The standing alerts, each named after the change that the silence followed."""
         return self.alerts.read()
 
     def _advance_clock(self, latest: datetime) -> tuple[datetime, datetime]:
