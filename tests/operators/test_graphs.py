@@ -100,7 +100,11 @@ def check_longest_paths(spark, pairs):
     assert rows_of(found) == rows_of((node, node not in best, *best.get(node, (None, None))) for node in nodes)
 
 
-def test_longest_paths_with_hubs_dense_layers_and_cycles(spark, at_scale):
+@pytest.mark.parametrize("room_to_grow", [True, False])
+def test_longest_paths_with_hubs_dense_layers_and_cycles(spark, at_scale, monkeypatch, room_to_grow):
+    if not room_to_grow:
+        monkeypatch.setattr(longest_paths, "GROWTH_ALLOWANCE", 1)
+        monkeypatch.setattr(longest_paths, "MIN_ROW_ALLOWANCE", 0)
     rng = random.Random(0)
     scattered = [tuple(sorted(rng.sample(range(40), 2))) for _ in range(70)]
     hubs = [(0, node) for node in range(100, 160)] + [(node, 160) for node in range(100, 160)]
@@ -111,6 +115,7 @@ def test_longest_paths_with_hubs_dense_layers_and_cycles(spark, at_scale):
 
 def test_long_chains_ladders_and_cycles_take_few_passes(spark, passes):
     ladder = [(2 * rung + a, 2 * rung + 2 + b) for rung in range(300) for a in (0, 1) for b in (0, 1)]
+    layers = [(2000 + 6 * n + a, 2006 + 6 * n + b) for n in range(100) for a in range(6) for b in range(6)]
     ring = [(1000 + node, 1000 + (node + 1) % 333) for node in range(333)]
-    check_longest_paths(spark, [*pairwise(CHAIN), *ladder, *ring])
+    check_longest_paths(spark, [*pairwise(CHAIN), *ladder, *layers, *ring])
     assert len(passes) <= 13

@@ -4,7 +4,7 @@ The working table holds lower bounds. A row `(node, via, hops, length)` says tha
 longer than those into `via` by at least `hops` and `length`; with a null `via` the bound is absolute. A node
 is settled once it has only an absolute bound. Each pass replaces `via` by that node's own bounds if it is
 settled or has few of them. That halves every chain, so passes grow with the logarithm of a chain's length.
-Only regions in which every node has many predecessors advance one level per pass.
+Regions that are both deep and densely linked take more passes, at worst one per level.
 """
 
 import logging
@@ -18,11 +18,10 @@ from trackmill.runtime.scratch import materialize, reusable
 
 log = logging.getLogger(__name__)
 
-# Nodes with up to this many open bounds are bypassed, which may multiply the rows that lead through them.
-BYPASS_WIDTH = 4
-# While the table is over this multiple of its first size, only nodes with one open bound are bypassed,
-# which adds no open bounds.
-GROWTH_ALLOWANCE = 2
+# Bypassing a node with w bounds multiplies the rows that lead through it by w. Each pass picks the greatest w
+# that keeps the table within about this multiple of its first size, or within a size too small to matter.
+GROWTH_ALLOWANCE = 8
+MIN_ROW_ALLOWANCE = 500_000
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -41,8 +40,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         # If nothing was settled, every node left waits for another one left, which takes a cycle.
         if n_settled in (0, n_rows):
             break
-        row_allowance = row_allowance or GROWTH_ALLOWANCE * n_rows
-        bounds = _tighten(_bypass(bounds, BYPASS_WIDTH if n_rows <= row_allowance else 1))
+        row_allowance = row_allowance or max(GROWTH_ALLOWANCE * n_rows, MIN_ROW_ALLOWANCE)
+        bounds = _tighten(_bypass(bounds, width=max(row_allowance // n_rows, 1)))
 
     acyclic = reduce(DataFrame.unionByName, settled).withColumn("cyclic", F.lit(False))
     cyclic = bounds.where(F.col("n_open") > 0).select("node", F.lit(True).alias("cyclic")).distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trackmill.operators.skew import find_hot_keys, shuffle_partitions
 from trackmill.runtime.scratch import materialize
 
-SLICE = "slice"
+SLICE = "_slice"
 
 
 class Scan(NamedTuple):
@@ -94,8 +94,11 @@ class Timeline:
 
     @classmethod
     def of_runs(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> Self:
-        """Arrange `rows`, and of consecutive ones with the same non-null value in `column` keep the first."""
-        marked = cls.of(rows, keys, order, repeatable=F.col(column).isNotNull()).scan(_before=earlier(column))
+        """Arrange `rows`, and of consecutive ones with the same value in `column` keep the first.
+
+        Rows with a null there belong to no run and are all kept. They must be distinct.
+        """
+        marked = cls.of(rows, keys, order, repeatable=F.lit(True)).scan(_before=earlier(column))
         repeats = F.coalesce(F.col("_before") == F.col(column), F.lit(False))
         return marked._apply(lambda part: part.where(~repeats).drop("_before"))
 

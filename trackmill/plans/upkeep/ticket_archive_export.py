@@ -18,7 +18,8 @@ from trackmill.runtime.scratch import reusable, scratch_path
 from trackmill.sources.store import SnapshotTable, Store
 from trackmill.sources.tables import SCHEMAS, read_tables
 
-PAGE_BYTES = 32 * 1024 * 1024
+# A task assembles up to 128 pages in memory at a time, so this also bounds its memory.
+PAGE_BYTES = 4 * 1024 * 1024
 # About what a comment takes in JSON besides its body.
 COMMENT_OVERHEAD_BYTES = 100
 

@@ -137,7 +137,7 @@ class MonthlyTable(_Table):
         if not months:
             return
         month = month_label(date_column)
-        folder = self._write(rows.where(month.isin(list(months))).hint("rebalance"), month=month)
+        folder = self._write(rows.where(month.isin(list(months))), month=month)
         written = Folder(self.store.spark, f"{self.store.path}/{folder}")
         kept = [segment for segment in self._segments() if segment["month"] not in months]
         filled = [label for label in months if written.last_name(f"month={label}")]

@@ -80,13 +80,15 @@ class StreamJob(ABC):
 
     def _replay(self, tables: Mapping[str, DataFrame]) -> None:
         """Land the tables in a scratch inbox delivery by delivery, stopping and resuming the job after each."""
-        inbox = scratch_path(self.spark, "inbox")
+        checkpoint = scratch_path(self.spark, "replay-checkpoint")
         feeds = (split_by_arrival(rows, ARRIVAL_COLUMNS[name]) for name, rows in tables.items())
-        for delivery in zip(*feeds, strict=True):
-            for name, rows in zip(tables, delivery, strict=True):
-                rows.write.parquet(table_path(inbox, name), mode="append")
-            streams = (stream_table(self.spark, inbox, name) for name in tables)
-            self.start(*streams, checkpoint=f"{inbox}/_checkpoint").awaitTermination()
+        with short_lived_scratch(self.spark):
+            inbox = scratch_path(self.spark, "inbox")
+            for delivery in zip(*feeds, strict=True):
+                for name, rows in zip(tables, delivery, strict=True):
+                    rows.write.parquet(table_path(inbox, name), mode="append")
+                streams = (stream_table(self.spark, inbox, name) for name in tables)
+                self.start(*streams, checkpoint=checkpoint).awaitTermination()
 
     def _publish(self, batch: DataFrame, _batch_id: int) -> None:
         with self.store.commit():
