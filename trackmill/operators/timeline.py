@@ -102,10 +102,6 @@ class Timeline:
         repeats = F.coalesce(F.col("_before") == F.col(column), F.lit(False))
         return marked._apply(lambda part: part.where(~repeats).drop("_before"))
 
-    def where(self, condition: Column) -> Self:
-        """Keep the rows that meet `condition`."""
-        return self._apply(lambda rows: rows.where(condition))
-
     def with_columns(self, **columns: Column) -> Self:
         """Add columns that are computed from one row alone."""
         return self._apply(lambda rows: rows.withColumns(columns))

@@ -35,15 +35,15 @@ def train_kind_model(labelled: DataFrame) -> PipelineModel | None:
     if not kind_sizes:
         return None
     kinds = sorted(kind_sizes)
-    examples = labelled.select("kind", _distinct_words())
     # The vectorizer needs at least one word. The empty one never occurs, which leaves just the priors.
-    vocabulary = _telling_words(examples, kind_sizes) or [""]
+    vocabulary = _telling_words(labelled, kind_sizes) or [""]
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds),
     ]
-    return Pipeline(stages=stages).fit(StringIndexerModel.from_labels(kinds, "kind", "label").transform(examples))
+    numbered = StringIndexerModel.from_labels(kinds, "kind", "label").transform(labelled)
+    return Pipeline(stages=stages).fit(numbered.select("label", _distinct_words()))
 
 
 def predict_kinds(model: PipelineModel | None, tickets: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def _distinct_words() -> Column:
     return F.array_distinct(words(F.lower(F.concat_ws(" ", "title", "description")))).alias("words")
 
 
-def _telling_words(examples: DataFrame, kind_sizes: dict[str, int]) -> list[str]:
+def _telling_words(labelled: DataFrame, kind_sizes: dict[str, int]) -> list[str]:
     """The words whose tickets are spread over the kinds least like tickets in general, strongest first."""
     size_of_kind = F.map_from_arrays(F.lit(list(kind_sizes)), F.lit(list(kind_sizes.values())))
     share = size_of_kind[F.col("kind")] / sum(kind_sizes.values())
@@ -67,7 +67,7 @@ def _telling_words(examples: DataFrame, kind_sizes: dict[str, int]) -> list[str]
     chi_squared = F.sum(observed * observed / share) / F.sum(observed) - F.sum(observed)
     freedom = len(kind_sizes) - 1
     scores = (
-        examples.select("kind", F.explode("words").alias("word"))
+        labelled.select("kind", F.explode(_distinct_words()).alias("word"))
         .groupBy("word", "kind")
         .count()
         .groupBy("word")

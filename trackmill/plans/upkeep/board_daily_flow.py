@@ -93,6 +93,7 @@ class DailyFlow:
             logged = self.events.read()
             fresh = self.events.append_unseen(events)
             corrections = self.moves.append(status_moves(matching(logged, fresh, ["ticket_id"]), fresh, self.year))
+            # At most the twelve month labels are collected.
             affected = daily_counts(corrections, self.year).select(month_label("flow_date")).distinct()
             months = sorted(month for (month,) in affected.collect())
             self.counts.replace_months(months, daily_counts(self.moves.read(), self.year), "flow_date")

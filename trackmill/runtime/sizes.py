@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.trackmill.smallInputBytes"
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:

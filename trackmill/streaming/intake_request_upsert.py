@@ -28,6 +28,7 @@ class IntakeRequests(StreamJob):
 
     Request refs have no order that a table scan could be pruned by, so the winners live in Spark's keyed
     state: one row per request, on disk. A deleted request stays there, so no older upsert can revive it.
+    The state belongs to the checkpoint: with a new one, the job must be given all messages again.
     """
 
     inputs = ("intake_messages",)

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trackmill.runtime.scratch import scratch_path
+from trackmill.runtime.scratch import scratch_path, short_lived_scratch
 from trackmill.runtime.sizes import count_files
 from trackmill.session import scoped_settings
 from trackmill.sources.deliveries import DELIVERIES, split_by_arrival

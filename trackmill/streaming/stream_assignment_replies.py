@@ -85,6 +85,7 @@ class AssignmentReplies(StreamJob):
         return handovers.unionByName(comments.drop("body"), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame) -> None:
+        # The batch holds the rows of both streams. Each side's filter passes over the other's null columns.
         arrived = bucketed_events(assignments(batch, self.members), comments=batch)
         fresh = self.events.append_unseen(arrived)
         self.replies.upsert(count_replies(reusable(self.events.matching(fresh, BUCKET), "touched-buckets")))

@@ -12,8 +12,9 @@ from trackmill.streaming.job import StreamJob
 
 MAX_GAP = timedelta(minutes=30)
 EDIT_SCHEMA = "change_id BIGINT, actor_id BIGINT, changed_at TIMESTAMP_NTZ, is_status BOOLEAN"
+# Spark skips Parquet row groups by dates but not by zoneless timestamps, hence the extra `end_date`.
 SESSION_SCHEMA = """actor_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_changes BIGINT,
-    n_status_changes BIGINT"""
+    n_status_changes BIGINT, end_date DATE"""
 
 
 def extend_sessions(sessions: DataFrame, edits: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def extend_sessions(sessions: DataFrame, edits: DataFrame) -> DataFrame:
     # A stored session whose start moves also stays behind under its old key, to be deleted there.
     keys = F.array_distinct(F.array(joined_start, F.when(F.col("is_new"), joined_start).otherwise(start)))
     return (
-        sessions.withColumn("is_new", F.lit(False))
+        sessions.drop("end_date")
+        .withColumn("is_new", F.lit(False))
         .unionByName(bursts.drop("slot").withColumn("is_new", F.lit(True)))
         .withColumn("opened_at", F.when(opens, start))
         .withColumn("joined_start", F.max("opened_at").over(by_start))
@@ -49,6 +51,7 @@ def extend_sessions(sessions: DataFrame, edits: DataFrame) -> DataFrame:
             F.bool_or("is_new").alias("altered"),
         )
         .where(F.col("absorbed") | F.col("altered"))
+        .withColumn("end_date", F.col("session_end").cast("date"))
         .drop("altered")
     )
 
@@ -76,13 +79,13 @@ class EditSessions(StreamJob):
         (earliest,) = fresh.agg(F.min("changed_at")).first()
         if earliest is None:
             return
-        within_reach = F.col("session_end") >= ntz(earliest) - F.lit(MAX_GAP)
+        within_reach = F.col("end_date") >= (ntz(earliest) - F.lit(MAX_GAP)).cast("date")
         nearby = self.sessions.matching(fresh, ["actor_id"], only=within_reach)
         self.sessions.upsert(extend_sessions(nearby, fresh), delete_if=F.col("absorbed"))
 
     def result(self) -> DataFrame:
         """`(actor_id, session_start, session_end, n_changes, n_status_changes)`, open sessions included."""
-        return self.sessions.read()
+        return self.sessions.read().drop("end_date")
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import ntz, slot_of
 from trackmill.plans.tracker import STARTED_STATUSES, new_value_of
-from trackmill.runtime.scratch import scratch_path
+from trackmill.runtime.scratch import reusable, scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
 from trackmill.streaming.job import StreamJob
 
@@ -79,7 +79,7 @@ class StalledTickets(StreamJob):
             F.col("week").between(*(slot_of(deadline, MAX_SILENCE) for deadline in deadlines))
             & F.col("last_edit.changed_at").between(*deadlines)
         )
-        touched = fresh.unionByName(newly_due)
+        touched = reusable(fresh.unionByName(newly_due).select("ticket_id").distinct(), "touched-tickets")
         stalls = find_stalls(self.weeks.matching(touched, ["ticket_id"]), now)
         self.alerts.replace(self.alerts.matching(touched, ["ticket_id"]), stalls)
 
