@@ -167,7 +167,11 @@ class _GrowingTable(_Table):
         `keys_from` may name a DataFrame that holds all their values and is cheaper to read.
         """
         columns = list(columns or self.key)
-        stored = _within_range(self._scan(self._segments()), rows if keys_from is None else keys_from, columns[0])
+        wanted = (rows if keys_from is None else keys_from).select(*columns)
+        stored = _within_range(self._scan(self._segments()), wanted, columns[0]).select(*columns)
+        # An anti join cannot broadcast its left side, so a small batch first picks out its own stored keys.
+        if fits_broadcast(wanted) and not fits_broadcast(stored):
+            stored = lookup(stored, wanted, columns, "left_semi")
         return rows.join(stored, columns, "left_anti")
 
     def _add_segment(self, rows: DataFrame) -> DataFrame:
@@ -196,7 +200,8 @@ class LogTable(_GrowingTable):
 
     def append_unseen(self, rows: DataFrame) -> DataFrame:
         """Add one copy of each row whose key is not in the table yet, and return those rows as written."""
-        return self.append(self.unseen(rows.select(*self._schema.names).distinct(), keys_from=rows))
+        fresh = self.unseen(rows.select(*self._schema.names).distinct(), keys_from=rows)
+        return self.append(fresh.sortWithinPartitions(self.key[0]))
 
     def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of `rows` in `columns`."""
