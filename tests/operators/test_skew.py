@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, largest_partition_share, rows_of
-from trackmill.operators.skew import find_hot_keys, lookup, with_group_values
+from trackmill.operators.skew import find_hot_keys, lookup, narrowed, orphans, with_group_values
+from trackmill.session import scoped_settings
 
 
 @pytest.fixture
@@ -38,6 +39,26 @@ def test_a_salted_lookup_spreads_identical_rows_over_tasks(facts, table, at_scal
     assert largest_partition_share(lookup(facts, table, ["key"], "left")) < 0.35
 
 
+def test_hot_keys_of_different_sizes_all_find_their_rows(spark, table, at_scale):
+    key = F.when(F.col("id") % 10 < 6, 1).when(F.col("id") % 10 < 8, 2).otherwise(F.col("id"))
+    rows = spark.range(0, 4000, numPartitions=40).select(key.alias("key"))
+    assert rows_of(rows.where(find_hot_keys(rows, ["key"])).distinct()) == [(1,), (2,)]
+    assert rows_of(lookup(rows, table, ["key"], "left")) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_only_a_batch_within_the_threshold_narrows_a_large_table(spark, facts, table):
+    batch = spark.range(198, 202).toDF("key")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        assert rows_of(narrowed(table, batch, ["key"])) == [(198, 396), (199, 398)]
+        assert "Exchange hashpartitioning" not in final_plan(narrowed(table, batch, ["key"]))
+        assert narrowed(table, facts, ["key"]) is table
+
+
+def test_orphans_equal_an_anti_join_even_if_the_hot_key_is_missing(facts, table, either_plan):
+    rows, known = facts.dropna(), table.where("key > 1")
+    assert rows_of(orphans(rows, known, ["key"])) == rows_of(rows.join(known, "key", "left_anti"))
+
+
 def test_a_repeatable_lookup_folds_the_copies_of_hot_rows_and_loses_nothing_else(facts, table, at_scale):
     joined = rows_of(lookup(facts, table, ["key"], "left", repeatable=True))
     assert joined.count((1, 2)) == 1

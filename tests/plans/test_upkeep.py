@@ -16,7 +16,7 @@ from trackmill.plans.upkeep.ticket_state_merge import TicketState
 from trackmill.plans.upkeep.ticket_status_history import StatusHistory
 from trackmill.plans.upkeep.timesheet_import import Timesheets
 from trackmill.plans.upkeep.tracker_integrity_audit import tracker_integrity_audit
-from trackmill.plans.upkeep.worklog_ledger_merge import WorklogLedger
+from trackmill.plans.upkeep.worklog_ledger_merge import WorklogLedger, worklog_ledger_merge
 from trackmill.sources.tables import SchemaError
 
 
@@ -95,6 +95,17 @@ def test_the_ledger_follows_the_greatest_revision_and_hides_half_applied_batches
     assert live_after(worklog(1, at(), None, revision=3), worklog(1, at(), 30)) == [(3, None, 3, "incomplete")]
 
 
+def test_the_ledger_clears_entries_whose_ticket_arrives_later(spark, tmp_path):
+    entries = [worklog(1, at(), 30, ticket_id=1), worklog(2, at(), 30, ticket_id=2), worklog(3, at(), 0, ticket_id=1)]
+
+    def verdicts(run, tickets):
+        data_dir = write_tables(tmp_path / run, worklogs=entries, tickets=tickets)
+        return rows_of(worklog_ledger_merge(spark, data_dir, str(tmp_path / "ledger")), "entry_id", "verdict")
+
+    assert verdicts("first", []) == [(1, "unknown_ticket"), (2, "unknown_ticket"), (3, "bad_minutes")]
+    assert verdicts("second", [ticket(1)]) == [(1, "ok"), (2, "unknown_ticket"), (3, "bad_minutes")]
+
+
 def test_timesheet_corrections_reach_earlier_uploads_and_reruns_add_nothing(spark, tmp_path):
     timesheets = Timesheets(spark, str(tmp_path))
     members, tickets = frame(spark, "members", [member(7, "ada")]), frame(spark, "tickets", [ticket(1)])

@@ -65,6 +65,13 @@ def test_a_log_takes_each_key_once(store, rows, either_plan):
     assert rows_of(log.matching(rows((1, "x"), (1, "y"), (5, "z")), ["id"])) == [(1, "a"), (5, None)]
 
 
+def test_extending_a_log_returns_only_the_groups_that_grew(store, rows, either_plan):
+    log = LogTable(store, "log", SCHEMA, ["id"])
+    with store.commit():
+        assert rows_of(log.extend_groups(rows((1, "a"), (2, "b"), (2, "b")), ["name"])) == [(1, "a"), (2, "b")]
+        assert rows_of(log.extend_groups(rows((2, "b"), (3, "a")), ["name"])) == [(1, "a"), (3, "a")]
+
+
 def test_folding_keeps_segments_few_and_deleted_keys_deleted(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "FOLD_WIDTH", 2)
     table, expected = KeyedTable(store, "names", SCHEMA, ["id"]), {}

@@ -15,7 +15,11 @@ def csv_fields(line: Column, names: Sequence[str]) -> Column:
     terminated = F.concat(line, F.lit(","))
     well_formed = terminated.rlike(rf"\A(?:(?:{FIELD_PATTERN}),){{{len(names)}}}\z")
     fields = F.regexp_extract_all(terminated, F.lit(f"({FIELD_PATTERN}),"), 1)
-    return F.when(well_formed, F.map_from_arrays(F.lit(list(names)), F.transform(fields, _unquote)))
+    # Most records have no quotes, and for those a plain split does the work of the patterns.
+    pieces = F.split(line, ",")
+    is_plain = ~line.contains('"') & (F.size(pieces) == len(names))
+    values = F.when(is_plain, pieces).when(well_formed, F.transform(fields, _unquote))
+    return F.map_from_arrays(F.lit(list(names)), values)
 
 
 def _unquote(field: Column) -> Column:

@@ -1,11 +1,14 @@
 """Finding keys that would overload one task, and joining on them safely."""
 
 import logging
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackmill.runtime.scratch import reusable
 from trackmill.runtime.sizes import fits_broadcast, is_small
 
 log = logging.getLogger(__name__)
@@ -14,6 +17,8 @@ HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 # The sample is just large enough to hold this many rows of a key at the threshold.
 SAMPLED_ROWS_PER_HOT_KEY = 100
+# A hot key gets at least this many salts for each shuffle partition that its rows would fill.
+SALTS_PER_PARTITION = 4
 # A stream cannot be sampled in advance, so all of its keys are spread over this many salts.
 STREAM_SALTS = 32
 SALT = "_salt"
@@ -31,19 +36,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     shuffle partition, so there are fewer hot keys than partitions. They are found in a sample and told apart
     by hash. A key that is sorted wrongly only takes the other route to the same result.
     """
-    if is_small(rows):
-        return None
-    partitions = shuffle_partitions(rows)
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*keys)
-    counts = rows.sample(fraction, seed=0).select(key_hash.alias("key")).rollup("key").count()
-    frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    sizes = dict(frequent.take(partitions + 1))
-    total = sizes.pop(None, 0)
-    hot = [key for key, size in sizes.items() if size > total / partitions]
-    log.info("found %d hot values of %s", len(hot), ", ".join(keys))
-    return key_hash.isin(hot) if hot else None
+    loads = _hot_key_loads(rows, keys)
+    return _has_hash(keys, list(loads)) if loads else None
 
 
 def lookup(
@@ -74,12 +68,38 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         return _salted_join(rows, table, keys, how, F.lit(STREAM_SALTS))
-    is_hot = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    if is_hot is None:
+    loads = _hot_key_loads(rows if keys_from is None else keys_from, keys)
+    if not loads:
         return rows.join(table, keys, how)
     if repeatable:
+        is_hot = _has_hash(keys, list(loads))
         rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
-    return _salted_join(rows, table, keys, how, _salts_per_key(rows, is_hot))
+    return _salted_join(rows, table, keys, how, _salts_per_key(keys, loads))
+
+
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of `table` whose keys occur in `batch`.
+
+    Spark cannot broadcast the left side of an outer or anti join, so even a tiny batch would have all of a large
+    table shuffled. If the batch's keys are within the broadcast threshold, they filter the table at its scan.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
+def orphans(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys, which must not be null, are missing from `table`. `rows` is read repeatedly.
+
+    If `table` is too large to broadcast, the missing keys are found first, from the key columns alone. They are
+    normally few enough to be broadcast in its place, which spares shuffling whole rows.
+    """
+    keys, known = list(keys), table.select(*keys)
+    if fits_broadcast(known):
+        return rows.join(F.broadcast(known), keys, "left_anti")
+    missing = rows.select(*keys).distinct().join(known, keys, "left_anti")
+    return lookup(rows, reusable(missing, "missing-keys"), keys, "left_semi")
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -87,16 +107,44 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
     This is a plain window unless a key is hot. Then the groups are aggregated first and looked up with salt.
     """
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+    loads = _hot_key_loads(rows, keys)
+    if not loads:
         return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
     groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    joined = _salted_join(rows, groups, keys, "inner", _salts_per_key(rows, is_hot))
+    joined = _salted_join(rows, groups, keys, "inner", _salts_per_key(keys, loads))
     return joined.select(*rows.columns, *aggregates)
 
 
-def _salts_per_key(rows: DataFrame, is_hot: Column) -> Column:
-    return F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+def _hot_key_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """By the hash of each hot key, how many shuffle partitions of even size its rows would fill."""
+    if is_small(rows):
+        return {}
+    partitions = shuffle_partitions(rows)
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    counts = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
+    sizes = dict(frequent.take(partitions + 1))
+    even_share = sizes.pop(None, 0) / partitions
+    loads = {key: size / even_share for key, size in sizes.items() if size > even_share}
+    log.info("found %d hot values of %s", len(loads), ", ".join(keys))
+    return loads
+
+
+def _has_hash(keys: Sequence[str], hashes: list[int]) -> Column:
+    return F.xxhash64(*keys).isin(hashes)
+
+
+def _salts_per_key(keys: Sequence[str], loads: Mapping[int, float]) -> Column:
+    """Salts in proportion to load, so that all hot keys together repeat only a few table rows per partition.
+
+    Rounding them up to powers of two keeps the cases that each row is tested against few.
+    """
+    hashes_by_salts = defaultdict(list)
+    for key_hash, load in loads.items():
+        hashes_by_salts[2 ** math.ceil(math.log2(SALTS_PER_PARTITION * load))].append(key_hash)
+    cases = (F.when(_has_hash(keys, hashes), n_salts) for n_salts, hashes in hashes_by_salts.items())
+    return F.coalesce(*cases, F.lit(1))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: Column) -> DataFrame:

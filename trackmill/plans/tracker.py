@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.text import clean
 from trackmill.functions.timestamps import hours_between
 from trackmill.operators.skew import lookup
+from trackmill.runtime.scratch import reusable
 
 OPEN = "open"
 DONE = "done"
@@ -78,8 +79,9 @@ def latest_statuses(changes: DataFrame) -> DataFrame:
 def finished_tickets(tickets: DataFrame, changes: DataFrame, statuses: Sequence[str] = (DONE,)) -> DataFrame:
     """`(ticket_id, board_id, finished_at, lead_hours)`, by the first change to one of `statuses` since filing."""
     done = status_changes(changes).where(F.col("status").isin(*statuses)).select("ticket_id", "changed_at")
+    filings = tickets.select("ticket_id", "board_id", "created_at")
     return (
-        lookup(done, tickets.select("ticket_id", "board_id", "created_at"), ["ticket_id"], repeatable=True)
+        lookup(reusable(done, "finishes"), filings, ["ticket_id"], repeatable=True)
         .where(F.col("changed_at") >= F.col("created_at"))
         .groupBy("ticket_id", "board_id", "created_at")
         .agg(F.min("changed_at").alias("finished_at"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.text import clean, strict_date
-from trackmill.operators.skew import lookup
+from trackmill.operators.skew import lookup, orphans
 from trackmill.plans.tracker import OPEN
 from trackmill.runtime.scratch import reusable, scratch_path
 from trackmill.sources.deliveries import split_by_arrival
@@ -46,9 +46,8 @@ class TicketState:
         """Apply a batch of changes. Those of unknown tickets go to quarantine."""
         with self.store.commit():
             fresh = self.changes.append_unseen(changes)
-            touched = reusable(self.state.matching(fresh, ["ticket_id"]), "touched-tickets")
-            self.quarantine.append(lookup(fresh, touched.select("ticket_id"), ["ticket_id"], "left_anti"))
-            self.state.upsert(_with_changes(touched, fresh))
+            updated = self.state.upsert(_with_changes(self.state.matching(fresh, ["ticket_id"]), fresh))
+            self.quarantine.append(orphans(fresh, updated, ["ticket_id"]))
 
     def current(self) -> DataFrame:
         """`(ticket_id, status, priority, assignee, due_date, n_changes, updated_at)`."""

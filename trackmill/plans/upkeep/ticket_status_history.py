@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import STATUS_EVENT_KEY, STATUS_EVENT_ORDER, STATUS_EVENT_SCHEMA, status_events
-from trackmill.runtime.scratch import reusable, scratch_path
+from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.deliveries import split_by_arrival
 from trackmill.sources.store import KeyedTable, LogTable, Store
 from trackmill.sources.tables import read_tables
@@ -54,9 +54,7 @@ class StatusHistory:
         A further event never lowers a ticket's number of periods, so the new ones overwrite all old ones.
         """
         with self.store.commit():
-            fresh = self.events.append_unseen(events)
-            touched = reusable(self.events.matching(fresh, ["ticket_id"]), "touched-events")
-            self.periods.upsert(status_periods(touched))
+            self.periods.upsert(status_periods(self.events.extend_groups(events, ["ticket_id"])))
 
 
 def ticket_status_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

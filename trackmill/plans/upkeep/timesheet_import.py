@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.strict_csv import csv_fields
 from trackmill.functions.text import strict_date
-from trackmill.operators.skew import lookup, with_group_values
+from trackmill.operators.skew import lookup, narrowed, with_group_values
 from trackmill.plans.tracker import ids_by_name
 from trackmill.runtime.scratch import materialize, reusable, scratch_path
 from trackmill.sources.store import KeyedTable, LogTable, Store
@@ -50,7 +50,8 @@ def check_lines(lines: DataFrame, members: DataFrame, tickets: DataFrame) -> Dat
     """The columns of `BOOKING_SCHEMA` and a `verdict` for each line, checked on its own."""
     parsed = reusable(parse_lines(lines), "timesheet-records")
     with_member = lookup(parsed, ids_by_name(members, "login", "member_id"), ["login"], "left")
-    ticket_ids = ids_by_name(tickets, "ticket_key", "ticket_id")
+    booked_tickets = narrowed(tickets.select("ticket_key", "ticket_id"), parsed, ["ticket_key"])
+    ticket_ids = ids_by_name(booked_tickets, "ticket_key", "ticket_id")
     hours = F.col("hours")
     verdict = (
         F.when(~F.col("well_formed"), "malformed")

@@ -22,13 +22,15 @@ LATE_AFTER = timedelta(hours=24)
 REPEAT_RULE = "change_repeated"
 FINDING_SCHEMA = "rule_name STRING, table_name STRING, record STRING, n_rows BIGINT"
 
-# The columns that point at a ticket. Changes are looked up separately, as they also need its filing time.
-TICKET_POINTERS = {
-    "tickets": ["parent_id"],
-    "ticket_comments": ["ticket_id"],
-    "ticket_links": ["from_ticket_id", "to_ticket_id"],
-    "worklogs": ["ticket_id"],
-}
+# The tables and columns that point at a ticket.
+TICKET_POINTERS = (
+    ("tickets", "parent_id"),
+    ("ticket_changes", "ticket_id"),
+    ("ticket_comments", "ticket_id"),
+    ("ticket_links", "from_ticket_id"),
+    ("ticket_links", "to_ticket_id"),
+    ("worklogs", "ticket_id"),
+)
 
 
 def _row_rules() -> dict[str, dict[str, Column]]:
@@ -42,8 +44,8 @@ def _row_rules() -> dict[str, dict[str, Column]]:
         },
         "ticket_changes": {
             REPEAT_RULE: F.col("n_copies") > 1,
-            "change_unknown_ticket": F.isnull("created_at"),
-            "change_before_created": F.col("changed_at") < F.col("created_at"),
+            "change_unknown_ticket": F.col("ticket_id_dangles"),
+            "change_before_created": F.col("changed_at") < F.col("ticket_id_created_at"),
             "change_late": F.col("received_at") - F.col("changed_at") > LATE_AFTER,
         },
         "ticket_comments": {"comment_unknown_ticket": F.col("ticket_id_dangles")},
@@ -92,33 +94,42 @@ def count_violations(tables: Mapping[str, DataFrame], findings: DataFrame) -> Da
 def _with_context(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The tables with the facts from other tables that their rules need.
 
-    The ids that match no ticket are found first, from the id columns alone. They are normally few enough to
-    be broadcast, which spares shuffling descriptions and comment bodies.
+    Only the suspect tickets are looked up. They are normally few enough to be broadcast, which spares shuffling
+    whole rows by ticket.
     """
-    tickets = tables["tickets"]
-    pointers = [(name, column) for name, columns in TICKET_POINTERS.items() for column in columns]
-    pointed_at = reduce(DataFrame.union, (tables[name].select(column) for name, column in pointers))
-    dangling = materialize(_absent_ids(pointed_at.toDF("ticket_id"), tickets), "dangling-ids")
-
     boards = tables["boards"].select("board_id", F.lit(True).alias("board_known"))
-    filings = tickets.select("ticket_id", "created_at")
     changes = tables["ticket_changes"]
-    distinct_changes = changes.groupBy(*changes.columns).agg(F.count("*").alias("n_copies"))
-
     context = {name: rows.withColumn("n_copies", F.lit(1)) for name, rows in tables.items()}
     context["tickets"] = lookup(context["tickets"], boards, ["board_id"], "left")
-    context["ticket_changes"] = lookup(distinct_changes, filings, ["ticket_id"], "left", keys_from=changes)
-    for name, column in pointers:
-        flags = dangling.select(F.col("ticket_id").alias(column), F.lit(True).alias(f"{column}_dangles"))
-        context[name] = lookup(context[name], flags, [column], "left", keys_from=tables[name])
+    context["ticket_changes"] = changes.groupBy(*changes.columns).agg(F.count("*").alias("n_copies"))
+
+    suspects = materialize(_suspect_tickets(tables), "suspect-tickets")
+    for name, column in TICKET_POINTERS:
+        facts = suspects.select(
+            F.col("ticket_id").alias(column),
+            F.isnull("created_at").alias(f"{column}_dangles"),
+            F.col("created_at").alias(f"{column}_created_at"),
+        )
+        context[name] = lookup(context[name], facts, [column], "left", keys_from=tables[name])
     return context
 
 
-def _absent_ids(pointed_at: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The distinct ids that no ticket has. Unlike an anti join, this folds a hot id before the shuffle."""
-    ids = pointed_at.withColumn("filed", F.lit(False)).union(tickets.select("ticket_id", F.lit(True)))
-    per_id = ids.groupBy("ticket_id").agg(F.bool_or("filed").alias("filed"))
-    return per_id.where(~F.col("filed")).select("ticket_id")
+def _suspect_tickets(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`(ticket_id, created_at)` of the tickets that were changed before filing, or pointed at but never filed.
+
+    Unlike a join, one aggregation over all the ids folds a hot id before the shuffle.
+    """
+    sightings = tables["tickets"].select("ticket_id", "created_at")
+    for name, column in TICKET_POINTERS:
+        dated = ["changed_at"] if name == "ticket_changes" else []
+        pointers = tables[name].select(F.col(column).alias("ticket_id"), *dated)
+        sightings = sightings.unionByName(pointers, allowMissingColumns=True)
+    return (
+        sightings.groupBy("ticket_id")
+        .agg(F.min("created_at").alias("created_at"), F.min("changed_at").alias("first_changed_at"))
+        .where(F.isnull("created_at") | (F.col("first_changed_at") < F.col("created_at")))
+        .drop("first_changed_at")
+    )
 
 
 def tracker_integrity_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

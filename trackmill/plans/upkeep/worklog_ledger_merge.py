@@ -6,7 +6,7 @@ Billing needs each entry once, as it stands now. Faulty entries stay in the ledg
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import lookup
+from trackmill.operators.skew import lookup, narrowed
 from trackmill.plans.tracker import MAX_ENTRY_MINUTES, latest_revisions
 from trackmill.runtime.scratch import reusable, scratch_path
 from trackmill.sources.deliveries import split_by_arrival
@@ -15,6 +15,7 @@ from trackmill.sources.tables import SCHEMAS, read_tables
 
 ENTRY_SCHEMA = """entry_id BIGINT, revision INT, ticket_id BIGINT, member_id BIGINT, started_at TIMESTAMP_NTZ,
     spent_minutes INT, n_revisions BIGINT, verdict STRING, is_deleted BOOLEAN"""
+UNKNOWN_TICKET = "unknown_ticket"
 
 
 def with_verdicts(entries: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -23,10 +24,10 @@ def with_verdicts(entries: DataFrame, tickets: DataFrame) -> DataFrame:
     verdict = (
         F.when(incomplete, "incomplete")
         .when(~F.col("spent_minutes").between(1, MAX_ENTRY_MINUTES), "bad_minutes")
-        .when(F.isnull("ticket_known"), "unknown_ticket")
+        .when(F.isnull("ticket_known"), UNKNOWN_TICKET)
         .otherwise("ok")
     )
-    known = tickets.select("ticket_id", F.lit(True).alias("ticket_known"))
+    known = narrowed(tickets.select("ticket_id", F.lit(True).alias("ticket_known")), entries, ["ticket_id"])
     return lookup(entries, known, ["ticket_id"], "left").select(*entries.columns, verdict.alias("verdict"))
 
 
@@ -51,6 +52,15 @@ class WorklogLedger:
             winners = latest_revisions(candidates, F.sum("n_revisions").alias("n_revisions"))
             self.entries.upsert(with_verdicts(reusable(winners, "winners"), tickets))
 
+    def recheck(self, tickets: DataFrame) -> None:
+        """Clear the entries that were merged before their ticket had reached `tickets`."""
+        if not self.entries.folders():
+            return
+        is_waiting = F.col("verdict") == UNKNOWN_TICKET
+        with self.store.commit():
+            waiting = reusable(self.entries.read().where(is_waiting).drop("verdict"), "waiting-entries")
+            self.entries.upsert(with_verdicts(waiting, tickets).where(~is_waiting))
+
     def live(self) -> DataFrame:
         """The entries that are not deleted, with their number of revisions and their verdict."""
         return self.entries.read().where(~F.col("is_deleted")).drop("is_deleted")
@@ -60,6 +70,7 @@ def worklog_ledger_merge(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Merge the revisions of time entries batch by batch and return the stored ledger of live entries."""
     worklogs, tickets = read_tables(spark, data_dir, "worklogs", "tickets")
     ledger = WorklogLedger(spark, work_dir or scratch_path(spark, "worklog-ledger"))
+    ledger.recheck(tickets)
     for batch in split_by_arrival(worklogs, "recorded_at"):
         ledger.merge(batch, tickets)
     return ledger.live()

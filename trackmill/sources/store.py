@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackmill.operators.skew import lookup
+from trackmill.operators.skew import lookup, narrowed
 from trackmill.runtime.files import Folder
-from trackmill.runtime.scratch import short_lived_scratch
+from trackmill.runtime.scratch import reusable, short_lived_scratch
 from trackmill.runtime.sizes import fits_broadcast, is_small
 
 log = logging.getLogger(__name__)
@@ -169,10 +169,7 @@ class _GrowingTable(_Table):
         columns = list(columns or self.key)
         wanted = (rows if keys_from is None else keys_from).select(*columns)
         stored = _within_range(self._scan(self._segments()), wanted, columns[0]).select(*columns)
-        # An anti join cannot broadcast its left side, so a small batch first picks out its own stored keys.
-        if fits_broadcast(wanted) and not fits_broadcast(stored):
-            stored = lookup(stored, wanted, columns, "left_semi")
-        return rows.join(stored, columns, "left_anti")
+        return rows.join(narrowed(stored, wanted, columns), columns, "left_anti")
 
     def _add_segment(self, rows: DataFrame) -> DataFrame:
         added = {"folder": self._write(rows), "tier": 0}
@@ -200,9 +197,17 @@ class LogTable(_GrowingTable):
 
     def append_unseen(self, rows: DataFrame) -> DataFrame:
         """Add one copy of each row whose key is not in the table yet, and return those rows as written."""
-        fresh = self.unseen(rows.select(*self._schema.names).distinct(), keys_from=rows)
+        fresh = self.unseen(rows.select(*self._schema.names).dropDuplicates(self.key), keys_from=rows)
         return self.append(fresh.sortWithinPartitions(self.key[0]))
 
+    def extend_groups(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Like `append_unseen`, but return all rows, old and new, of the groups by `columns` that gained one."""
+        logged = self.read() if self._segments() else None
+        fresh = self.append_unseen(rows)
+        if logged is None:
+            return fresh
+        return fresh.unionByName(reusable(matching(logged, fresh, columns), "touched-groups"))
+
     def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of `rows` in `columns`."""
         return matching(self.read(), rows, columns)
@@ -227,14 +232,15 @@ class KeyedTable(_GrowingTable):
         """
         segments = self._segments()
         versions = self._scan(segments) if only is None else self._scan(segments).where(only)
-        return self._current(matching(versions, rows, columns), segments)
+        return self._current(matching(versions, rows, columns, may_be_hot=set(columns) != set(self.key)), segments)
 
-    def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> None:
-        """Insert or update `rows`, which must have distinct keys; delete the keys that meet `delete_if`."""
+    def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
+        """Insert or update `rows`, or delete those that meet `delete_if`. Return their keys, which must be distinct."""
         writes = self.store.staged()["properties"].setdefault("writes", {})
         writes[self.name] = writes.get(self.name, 0) + 1
         deleted = F.lit(False) if delete_if is None else delete_if
-        self._add_segment(rows.withColumns({"_version": F.lit(writes[self.name]), "_deleted": deleted}))
+        written = self._add_segment(rows.withColumns({"_version": F.lit(writes[self.name]), "_deleted": deleted}))
+        return written.select(*self.key)
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Swap the stored rows `old` for `new`, writing only the difference."""
@@ -254,11 +260,17 @@ class KeyedTable(_GrowingTable):
         return newest.where(~F.col("_deleted")).select(*self.columns)
 
 
-def matching(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `stored` rows that agree with one of `rows` in `columns`, the first of which prunes the scan."""
+def matching(stored: DataFrame, rows: DataFrame, columns: Sequence[str], may_be_hot: bool = True) -> DataFrame:
+    """The `stored` rows that agree with one of `rows` in `columns`, the first of which prunes the scan.
+
+    `stored` is sampled for hot values of `columns` only if some `may_be_hot`.
+    """
     wanted = rows.select(*columns)
     wanted = wanted if fits_broadcast(wanted) else wanted.distinct()
-    return lookup(_within_range(stored, rows, columns[0]), wanted, columns, "left_semi")
+    nearby = _within_range(stored, rows, columns[0])
+    if may_be_hot:
+        return lookup(nearby, wanted, columns, "left_semi")
+    return nearby.join(wanted, list(columns), "left_semi")
 
 
 def _within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:

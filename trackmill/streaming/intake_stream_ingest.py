@@ -36,7 +36,7 @@ class IntakeLog(StreamJob):
         return messages.select("message_id", F.col("received_at").cast("date").alias("received_date"), "payload")
 
     def merge(self, batch: DataFrame) -> None:
-        unseen = batch.distinct()
+        unseen = batch.dropDuplicates(MESSAGE_KEY)
         for table in (self.accepted, self.quarantine):
             unseen = table.unseen(unseen, keys_from=batch)
         checked = reusable(check_messages(unseen, self.boards), "checked-messages")

@@ -87,8 +87,7 @@ class AssignmentReplies(StreamJob):
     def merge(self, batch: DataFrame) -> None:
         # The batch holds the rows of both streams. Each side's filter passes over the other's null columns.
         arrived = bucketed_events(assignments(batch, self.members), comments=batch)
-        fresh = self.events.append_unseen(arrived)
-        self.replies.upsert(count_replies(reusable(self.events.matching(fresh, BUCKET), "touched-buckets")))
+        self.replies.upsert(count_replies(self.events.extend_groups(reusable(arrived, "reply-events"), BUCKET)))
 
     def result(self) -> DataFrame:
         """Every assignment of a member, with the number of their replies and the time of the first."""

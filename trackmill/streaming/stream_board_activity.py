@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import slot_of, slot_start
-from trackmill.operators.skew import lookup
+from trackmill.operators.skew import lookup, narrowed
 from trackmill.plans.tracker import DONE, new_value_of
 from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.store import KeyedTable, LogTable
@@ -41,7 +41,8 @@ class BoardActivity(StreamJob):
 
     def merge(self, batch: DataFrame) -> None:
         fresh = self.counted.append_unseen(batch)
-        increments = lookup(fresh, self.ticket_boards, ["ticket_id"], "left").select(
+        boards = narrowed(self.ticket_boards, fresh, ["ticket_id"])
+        increments = lookup(fresh, boards, ["ticket_id"], "left").select(
             "board_id",
             "hour_start",
             F.lit(1).alias("n_changes"),
