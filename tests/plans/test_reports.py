@@ -9,14 +9,20 @@ from tests.support import at, change, comment, frame, member, rows_of, ticket, w
 from trackmill.catalog import JOBS
 from trackmill.plans.effort.effort_cost_rollup import priced_entries
 from trackmill.plans.effort.member_weekly_time import weekly_time
+from trackmill.plans.effort.timesheet_reconciliation import reconcile
 from trackmill.plans.flow.backlog_aging import age_profile
 from trackmill.plans.flow.due_date_slippage import due_date_moves
+from trackmill.plans.flow.filing_surges import score_filing_days
 from trackmill.plans.flow.first_response_sla import response_times
+from trackmill.plans.flow.ticket_reopens import closings, reopen_rates
 from trackmill.plans.flow.ticket_survival import survival_curves
+from trackmill.plans.links.cross_board_blocking import blocks_by_board_pair, live_blocks
 from trackmill.plans.people.assignee_handoffs import handoffs
+from trackmill.plans.people.key_person_risk import concentration
 from trackmill.plans.people.member_workload import workloads
 from trackmill.plans.people.mention_replies import answer_rates
 from trackmill.plans.ticket_search import search_tickets
+from trackmill.plans.upkeep.timesheet_import import check_lines
 
 REPORT_PACKAGES = ("trackmill.plans.flow", "trackmill.plans.effort", "trackmill.plans.people")
 
@@ -118,3 +124,42 @@ def test_a_search_needs_every_term_and_reads_texts_to_their_end(spark):
         frame(spark, "tickets", tickets), frame(spark, "ticket_comments", comments), ["disk full again", "disk gone"]
     )
     assert rows_of(hits) == [("disk full again", 1, 1, 2, 8), ("disk full again", 1, 2, 1, 7)]
+
+
+def test_only_fully_watched_closings_count_and_only_timely_reopenings(spark):
+    steps = {1: "done", 2: "cancelled", 6: "open", 7: "done", 13: "blocked", 16: "done", 17: "open"}
+    changes = frame(spark, "ticket_changes", [change(day, 1, at(day), status) for day, status in steps.items()])
+    rates = reopen_rates(closings(frame(spark, "tickets", [ticket(1)]), changes), until=at(20), watch_days=5)
+    assert rows_of(rates) == [(1, date(2024, 3, 1), "done", 2, 1, 0.5, 120.0)]
+
+
+def test_a_usual_monday_is_a_surge_on_a_sunday(spark):
+    days = [0, 7, 14, 21, 28, 34]
+    tickets = [ticket(n, created_at=at(day)) for n, day in enumerate(days * 9)]
+    scored = score_filing_days(frame(spark, "tickets", tickets))
+    verdicts = [row[1:] for row in rows_of(scored, "filing_date", "expected_tickets", "is_surge")]
+    assert verdicts == [*[(None, False)] * 4, (9.0, False), (0.0, True)]
+
+
+def test_only_unfinished_tickets_block_or_wait(spark):
+    tickets = frame(spark, "tickets", [ticket(n, board_id=1 if n < 3 else 2) for n in range(6)])
+    changes = frame(spark, "ticket_changes", [change(1, 0, at(1), "done"), change(2, 5, at(1), "cancelled")])
+    pairs = [(0, 3), (1, 3), (1, 3), (1, 5), (2, 3), (2, 4), (2, 2), (2, 99)]
+    links = [{"from_ticket_id": source, "to_ticket_id": target, "link_type": "blocks"} for source, target in pairs]
+    blocks = live_blocks(tickets, changes, frame(spark, "ticket_links", links))
+    assert rows_of(blocks_by_board_pair(blocks)) == [(1, 2, 3, 2, 2, 2)]
+
+
+def test_the_core_ends_with_the_member_who_reaches_half(spark):
+    minutes = [(1, 7, 50), (1, 8, 25), (1, 9, 25), (2, 9, 40), (2, 8, 40), (2, 7, 20)]
+    logged = spark.createDataFrame(minutes, "board_id BIGINT, member_id BIGINT, minutes BIGINT")
+    assert rows_of(concentration(logged)) == [(1, 3, 100, 7, 0.5, 1), (2, 3, 100, 8, 0.4, 2)]
+
+
+def test_time_is_suspect_only_if_both_sources_have_it_for_one_ticket_and_day(spark):
+    # These timesheet lines are made up. The second corrects the first.
+    texts = ["ada,T-1,2024-03-04,9,", "ada,T-1,2024-03-04,2,", "ada,T-1,2024-03-05,1,"]
+    lines = frame(spark, "timesheet_lines", [{"line_id": n, "raw_line": text} for n, text in enumerate(texts)])
+    checked = check_lines(lines, frame(spark, "members", [member(1, "ada")]), frame(spark, "tickets", [ticket(1)]))
+    worklogs = frame(spark, "worklogs", [worklog(1, at(), 90), worklog(2, at(), 600, ticket_id=2)])
+    assert rows_of(reconcile(checked, worklogs)) == [(1, date(2024, 3, 1), 180, 690, 90, 1)]

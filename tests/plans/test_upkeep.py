@@ -78,6 +78,8 @@ def test_daily_flow_replaces_only_the_months_that_change(spark, tmp_path, events
     assert len(published & set(flow.counts.folders())) == 9
     assert flow.counts.read().count() == 366
     assert rows_of(flow.counts.read().where("n_entered > 0")) == [(1, date(2024, 4, 30), "done", 1, 1)]
+    with pytest.raises(ValueError, match="counts of 2024"):
+        DailyFlow(spark, str(tmp_path), 2025).merge(late)
 
 
 def test_the_ledger_follows_the_greatest_revision_and_hides_half_applied_batches(spark, tmp_path):

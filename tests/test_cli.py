@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import rows_of
+from tests.support import at, rows_of, ticket, write_tables
 from trackmill import cli
 from trackmill.catalog import JOBS
 
@@ -34,3 +34,24 @@ def test_a_report_refuses_a_work_dir(messy_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "backlog_aging", "--data", messy_dir, "--work-dir", "unused"])
     assert "keeps no tables" in capsys.readouterr().err
+
+
+def test_a_time_option_is_converted_to_utc(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "raw", tickets=[ticket(1), ticket(2, created_at=at(hours=2))])
+    output = str(tmp_path / "report")
+    cli.main(["run", "backlog_aging", "--data", data_dir, "--as-of", "2024-03-04T03:00+02:00", "--output", output])
+    assert rows_of(spark.read.parquet(output), "n_under_7", "n_90_plus") == [(1, 0)]
+
+
+def test_searches_and_their_limit_are_options(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "raw", tickets=[ticket(n, title="disk full") for n in range(3)])
+    options = ["--searches", "disk full", "disk", "--limit", "1", "--output", str(tmp_path / "hits")]
+    cli.main(["run", "ticket_search", "--data", data_dir, *options])
+    assert rows_of(spark.read.parquet(options[-1]), "search_text", "ticket_id") == [("disk", 0), ("disk full", 0)]
+
+
+@pytest.mark.parametrize("option", [["--until", "tomorrow"], ["--limit", "0"], ["--conf", "nameless"]])
+def test_a_bad_option_value_is_explained(capsys, option):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "member_workload", "--data", "unused", *option])
+    assert f"argument {option[0]}: expected" in capsys.readouterr().err

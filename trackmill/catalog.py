@@ -10,21 +10,26 @@ from trackmill.plans.effort.effort_by_status import effort_by_status
 from trackmill.plans.effort.effort_cost_rollup import effort_cost_rollup
 from trackmill.plans.effort.estimate_accuracy import estimate_accuracy
 from trackmill.plans.effort.member_weekly_time import member_weekly_time
+from trackmill.plans.effort.timesheet_reconciliation import timesheet_reconciliation
 from trackmill.plans.flow.approx_status_dwell import approx_status_dwell
 from trackmill.plans.flow.backlog_aging import backlog_aging
 from trackmill.plans.flow.board_lead_time import board_lead_time
 from trackmill.plans.flow.due_date_slippage import due_date_slippage
+from trackmill.plans.flow.filing_surges import filing_surges
 from trackmill.plans.flow.first_response_sla import first_response_sla
+from trackmill.plans.flow.ticket_reopens import ticket_reopens
 from trackmill.plans.flow.ticket_survival import ticket_survival
 from trackmill.plans.flow.workflow_variants import workflow_variants
 from trackmill.plans.learning.assignee_suggestions import assignee_suggestions
 from trackmill.plans.learning.lead_time_model import lead_time_model
 from trackmill.plans.learning.ticket_kind_classifier import ticket_kind_classifier
 from trackmill.plans.links.blocker_critical_path import blocker_critical_path
+from trackmill.plans.links.cross_board_blocking import cross_board_blocking
 from trackmill.plans.links.duplicate_ticket_groups import duplicate_ticket_groups
 from trackmill.plans.links.ticket_tree_rollup import ticket_tree_rollup
 from trackmill.plans.people.approx_active_members import approx_active_members
 from trackmill.plans.people.assignee_handoffs import assignee_handoffs
+from trackmill.plans.people.key_person_risk import key_person_risk
 from trackmill.plans.people.member_workload import member_workload
 from trackmill.plans.people.mention_replies import mention_replies
 from trackmill.plans.region_order_totals import region_order_totals
@@ -56,14 +61,17 @@ JOBS: dict[str, Job] = {
         blocker_critical_path,
         board_daily_flow,
         board_lead_time,
+        cross_board_blocking,
         due_date_slippage,
         duplicate_ticket_groups,
         effort_by_status,
         effort_cost_rollup,
         estimate_accuracy,
+        filing_surges,
         first_response_sla,
         intake_request_upsert,
         intake_stream_ingest,
+        key_person_risk,
         lead_time_model,
         member_weekly_time,
         member_workload,
@@ -75,12 +83,14 @@ JOBS: dict[str, Job] = {
         stream_stalled_tickets,
         ticket_archive_export,
         ticket_kind_classifier,
+        ticket_reopens,
         ticket_search,
         ticket_state_merge,
         ticket_status_history,
         ticket_survival,
         ticket_tree_rollup,
         timesheet_import,
+        timesheet_reconciliation,
         tracker_integrity_audit,
         workflow_variants,
         worklog_ledger_merge,

@@ -4,8 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from trackmill.catalog import JOBS
+from trackmill.catalog import JOBS, Job
 from trackmill.session import build_session
 
 
@@ -19,9 +20,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = JOBS[arguments.job]
-    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
-    if options and "work_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{arguments.job} keeps no tables, so it takes no --work-dir")
+    options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
+    if arguments.work_dir:
+        if "work_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{arguments.job} keeps no tables, so it takes no --work-dir")
+        options["work_dir"] = arguments.work_dir
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trackmill").setLevel(logging.INFO)
     result = job(build_session(dict(arguments.conf)), arguments.data, **options)
@@ -36,12 +39,31 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every job")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="a name from 'trackmill list'")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="JOB", help="a name from 'trackmill list'")
+    for name, job in JOBS.items():
+        _add_arguments(jobs.add_parser(name, description=inspect.getdoc(inspect.getmodule(job))), job)
+    return parser
+
+
+def _add_arguments(run: argparse.ArgumentParser, job: Job) -> None:
     run.add_argument("--data", required=True, help="folder that holds the raw tables as NAME.parquet")
     run.add_argument("--output", help="new Parquet folder for the result; without it the first rows are printed")
     run.add_argument("--work-dir", help="folder in which the job keeps its tables from one run to the next")
     run.add_argument("--conf", action="append", type=_setting, default=[], metavar="NAME=VALUE", help="Spark setting")
-    return parser
+    readers = {
+        datetime: {"type": _utc_moment, "metavar": "TIME"},
+        int: {"type": _positive_number, "metavar": "N"},
+        Sequence[str]: {"nargs": "+", "metavar": "TEXT"},
+    }
+    for option in _options_of(job):
+        flag = f"--{option.name.replace('_', '-')}"
+        run.add_argument(flag, default=option.default, help="default: %(default)s", **readers[option.annotation])
+
+
+def _options_of(job: Job) -> list[inspect.Parameter]:
+    """A job's keyword-only parameters, each of which becomes an option of its command."""
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -49,3 +71,18 @@ def _setting(text: str) -> tuple[str, str]:
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     return name, value
+
+
+def _positive_number(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a whole number from 1, got {text!r}")
+    return int(text)
+
+
+def _utc_moment(text: str) -> datetime:
+    """An ISO date or time as the tables store it: in UTC and without a zone."""
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"expected a time such as 2024-10-01T09:00, got {text!r}") from error
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

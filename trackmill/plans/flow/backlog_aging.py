@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import ntz
-from trackmill.plans.tracker import CLOSED_STATUSES, OPEN, QUARTER_END, latest_statuses
+from trackmill.plans.tracker import QUARTER_END, unfinished_tickets
 from trackmill.sources.tables import read_tables
 
 
@@ -23,10 +23,7 @@ def age_profile(tickets: DataFrame, changes: DataFrame, as_of: datetime = QUARTE
     known_then = changes.where((F.col("changed_at") < moment) & (F.col("received_at") < moment))
     week, month, quarter = (F.col("created_at") <= ntz(as_of - timedelta(days)) for days in (7, 30, 90))
     return (
-        tickets.where(F.col("created_at") < moment)
-        .join(latest_statuses(known_then), "ticket_id", "left")
-        .fillna({"status": OPEN})
-        .where(~F.col("status").isin(CLOSED_STATUSES))
+        unfinished_tickets(tickets.where(F.col("created_at") < moment), known_then)
         .groupBy("board_id", "status")
         .agg(
             F.count_if(~week).alias("n_under_7"),
@@ -38,6 +35,6 @@ def age_profile(tickets: DataFrame, changes: DataFrame, as_of: datetime = QUARTE
     )
 
 
-def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_aging(spark: SparkSession, data_dir: str, *, as_of: datetime = QUARTER_END) -> DataFrame:
     """Reproduce the age profile of the backlog as it stood at the quarter's end."""
-    return age_profile(*read_tables(spark, data_dir, "tickets", "ticket_changes"))
+    return age_profile(*read_tables(spark, data_dir, "tickets", "ticket_changes"), as_of)

@@ -52,6 +52,6 @@ def response_times(
     )
 
 
-def first_response_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_response_sla(spark: SparkSession, data_dir: str, *, until: datetime = YEAR_END) -> DataFrame:
     """Measure the working time to each ticket's first human response and flag missed targets."""
-    return response_times(*read_tables(spark, data_dir, "tickets", "ticket_comments", "members", "boards"))
+    return response_times(*read_tables(spark, data_dir, "tickets", "ticket_comments", "members", "boards"), until)

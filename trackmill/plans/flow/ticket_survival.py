@@ -36,6 +36,6 @@ def survival_curves(tickets: DataFrame, changes: DataFrame, until: datetime = YE
     )
 
 
-def ticket_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_survival(spark: SparkSession, data_dir: str, *, until: datetime = YEAR_END) -> DataFrame:
     """Estimate, per priority, the share of tickets that are still open after each number of days."""
-    return survival_curves(*read_tables(spark, data_dir, "tickets", "ticket_changes"))
+    return survival_curves(*read_tables(spark, data_dir, "tickets", "ticket_changes"), until)

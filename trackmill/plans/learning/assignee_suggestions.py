@@ -79,6 +79,6 @@ def suggest_for_new_tickets(
     return suggest_assignees(examples, tickets.where(is_new))
 
 
-def assignee_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignee_suggestions(spark: SparkSession, data_dir: str, *, cutoff: datetime = QUARTER_END) -> DataFrame:
     """Suggest three members for each new ticket."""
-    return suggest_for_new_tickets(*read_tables(spark, data_dir, "tickets", "ticket_changes", "members"))
+    return suggest_for_new_tickets(*read_tables(spark, data_dir, "tickets", "ticket_changes", "members"), cutoff)

@@ -70,6 +70,6 @@ def backtest_lead_times(tickets: DataFrame, changes: DataFrame, cutoff: datetime
     return predict_lead_times(model, later).join(actual, "ticket_id", "left")
 
 
-def lead_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_model(spark: SparkSession, data_dir: str, *, cutoff: datetime = QUARTER_END) -> DataFrame:
     """Predict how long new tickets will take, next to how long they did take."""
-    return backtest_lead_times(*read_tables(spark, data_dir, "tickets", "ticket_changes"))
+    return backtest_lead_times(*read_tables(spark, data_dir, "tickets", "ticket_changes"), cutoff)

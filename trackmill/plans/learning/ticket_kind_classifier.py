@@ -90,7 +90,9 @@ def classify_new_tickets(tickets: DataFrame, model_dir: str, cutoff: datetime =
     return predict_kinds(model, tickets.where(~is_example))
 
 
-def ticket_kind_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ticket_kind_classifier(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cutoff: datetime = QUARTER_END
+) -> DataFrame:
     """Predict the kind of new tickets, and of those filed without one, from their wording."""
     model_dir = f"{work_dir or scratch_path(spark, 'kinds')}/model-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    return classify_new_tickets(read_table(spark, data_dir, "tickets"), model_dir)
+    return classify_new_tickets(read_table(spark, data_dir, "tickets"), model_dir, cutoff)

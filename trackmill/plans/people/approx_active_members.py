@@ -30,6 +30,6 @@ def rolling_activity(changes: DataFrame, tickets: DataFrame, window_days: int =
     )
 
 
-def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_members(spark: SparkSession, data_dir: str, *, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Estimate, per board and day, how many accounts and tickets were active in the last 28 days."""
-    return rolling_activity(*read_tables(spark, data_dir, "ticket_changes", "tickets"))
+    return rolling_activity(*read_tables(spark, data_dir, "ticket_changes", "tickets"), window_days)

@@ -65,6 +65,8 @@ def _holder(status: Column, assignee: Column) -> Column:
     return F.when(status.isin(STARTED_STATUSES), assignee)
 
 
-def member_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each assignee's peak number of started tickets and the hours spent holding more than three."""
-    return workloads(read_table(spark, data_dir, "ticket_changes"))
+def member_workload(
+    spark: SparkSession, data_dir: str, *, until: datetime = YEAR_END, limit: int = WORK_IN_PROGRESS_LIMIT
+) -> DataFrame:
+    """Find each assignee's peak number of started tickets and the hours spent holding too many."""
+    return workloads(read_table(spark, data_dir, "ticket_changes"), until, limit)

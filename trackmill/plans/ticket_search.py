@@ -65,6 +65,8 @@ def _score(terms: list[str]) -> Column:
     return reduce(operator.add, (F.sum(F.when(F.col("term") == term, F.col("weight"))) for term in terms))
 
 
-def ticket_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the saved searches and list the ten best tickets of each board."""
-    return search_tickets(*read_tables(spark, data_dir, "tickets", "ticket_comments"))
+def ticket_search(
+    spark: SparkSession, data_dir: str, *, searches: Sequence[str] = SAVED_SEARCHES, limit: int = HITS_PER_BOARD
+) -> DataFrame:
+    """Run the saved searches and list the best tickets of each board."""
+    return search_tickets(*read_tables(spark, data_dir, "tickets", "ticket_comments"), searches, limit)

@@ -76,6 +76,13 @@ def latest_statuses(changes: DataFrame) -> DataFrame:
     return per_ticket.select("ticket_id", "latest.changed_at", "latest.status")
 
 
+def unfinished_tickets(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+    """The tickets that their latest status change has not closed, with their current `status`."""
+    statuses = latest_statuses(changes).select("ticket_id", "status")
+    current = tickets.join(statuses, "ticket_id", "left").fillna({"status": OPEN})
+    return current.where(~F.col("status").isin(CLOSED_STATUSES))
+
+
 def finished_tickets(tickets: DataFrame, changes: DataFrame, statuses: Sequence[str] = (DONE,)) -> DataFrame:
     """`(ticket_id, board_id, finished_at, lead_hours)`, by the first change to one of `statuses` since filing."""
     done = status_changes(changes).where(F.col("status").isin(*statuses)).select("ticket_id", "changed_at")
@@ -108,15 +115,20 @@ def live_entries(worklogs: DataFrame) -> DataFrame:
     return live.select("ticket_id", "member_id", "started_at", "spent_minutes")
 
 
+def links_of_type(links: DataFrame, link_type: str) -> DataFrame:
+    """`(source, target)` of the links of one type whose ends differ. Repeats are kept."""
+    edges = links.where(F.col("link_type") == link_type).select(
+        F.col("from_ticket_id").alias("source"), F.col("to_ticket_id").alias("target")
+    )
+    return edges.where(F.col("source") != F.col("target"))
+
+
 def known_links(links: DataFrame, tickets: DataFrame, link_type: str, *of_source: Column) -> DataFrame:
     """`(source, target)` of the links of one type between two different known tickets. Repeats may remain.
 
     `of_source` are further columns, computed from the source ticket's row.
     """
-    edges = links.where(F.col("link_type") == link_type).select(
-        F.col("from_ticket_id").alias("source"), F.col("to_ticket_id").alias("target")
-    )
-    edges = edges.where(F.col("source") != F.col("target"))
+    edges = links_of_type(links, link_type)
     sources = tickets.select(F.col("ticket_id").alias("source"), *of_source)
     targets = tickets.select(F.col("ticket_id").alias("target"))
     from_known = lookup(edges, sources, ["source"], repeatable=True)

@@ -90,6 +90,9 @@ class DailyFlow:
         Only the touched tickets are recomputed: their old moves are booked out and their new ones in.
         """
         with self.store.commit():
+            stored_year = self.store.staged()["properties"].setdefault("year", self.year)
+            if stored_year != self.year:
+                raise ValueError(f"{self.store.path} holds the counts of {stored_year}, not those of {self.year}")
             logged = self.events.read()
             fresh = self.events.append_unseen(events)
             corrections = self.moves.append(status_moves(matching(logged, fresh, ["ticket_id"]), fresh, self.year))
@@ -100,10 +103,12 @@ class DailyFlow:
         return months
 
 
-def board_daily_flow(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def board_daily_flow(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, year: int = REPORTING_YEAR
+) -> DataFrame:
     """Publish daily counts per board and status, restate them after later arrivals, and read them back."""
     events = status_events(*read_tables(spark, data_dir, "tickets", "ticket_changes"))
-    flow = DailyFlow(spark, work_dir or scratch_path(spark, "daily-flow"))
+    flow = DailyFlow(spark, work_dir or scratch_path(spark, "daily-flow"), year)
     for batch in split_by_arrival(events, "received_at", 2):
         flow.merge(batch)
     return flow.counts.read()

@@ -112,9 +112,11 @@ class TicketArchive:
         )
 
 
-def ticket_archive_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ticket_archive_export(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, closed_before: datetime = QUARTER_END
+) -> DataFrame:
     """Export long-closed tickets with their threads as JSON and summarize what reads back."""
     tickets, changes, comments = read_tables(spark, data_dir, "tickets", "ticket_changes", "ticket_comments")
     archive = TicketArchive(spark, work_dir or scratch_path(spark, "archive"))
-    archive.export(closed_tickets(tickets, changes), comments)
+    archive.export(closed_tickets(tickets, changes, closed_before), comments)
     return archive.summary()
