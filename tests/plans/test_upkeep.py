@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, change, comment, frame, member, rows_of, stopping_once, ticket, worklog, write_tables
 from trackmill.plans.tracker import status_events
@@ -155,6 +156,13 @@ class TestArchive:
         for name in ("description", "title", "tags", "kind"):
             assert document["ticket"][name] == self.TICKET.get(name)
 
+    def test_a_text_beyond_the_json_readers_default_limit_reads_back(self, spark, archive):
+        changes = frame(spark, "ticket_changes", [change(1, 1, at(2), "done")])
+        tickets = frame(spark, "tickets", [ticket(1)])
+        wordy = tickets.withColumn("description", F.expr("repeat('x', INT(ticket_id) * 21000000)"))
+        archive.export(closed_tickets(wordy, changes), frame(spark, "ticket_comments"))
+        assert rows_of(archive.summary().select(F.length("description"))) == [(21_000_000,)]
+
     def test_an_oversized_thread_continues_on_further_pages(self, spark, archive, at_scale):
         self.export(spark, archive, page_bytes=1000)
         pages = [[row["comment_id"] for row in document["comments"]] for document in self.documents(archive)]

@@ -12,3 +12,10 @@ def test_every_row_is_in_one_delivery(spark, days, expected):
     changes = frame(spark, "ticket_changes", [change(day, 1, at(day), "open") for day in days])
     deliveries = split_by_arrival(changes, "received_at")
     assert [[day for (day,) in rows_of(rows, "change_id")] for rows in deliveries] == expected
+
+
+@pytest.mark.parametrize(("since_day", "expected"), [(3, [[3], [9]]), (10, [[], []])])
+def test_rows_that_arrived_before_a_given_moment_are_in_none(spark, since_day, expected):
+    changes = frame(spark, "ticket_changes", [change(day, 1, at(day), "open") for day in (0, 3, 9)])
+    deliveries = split_by_arrival(changes, "received_at", 2, since=at(since_day))
+    assert [[day for (day,) in rows_of(rows, "change_id")] for rows in deliveries] == expected

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 # Under this setting the last of a repeated field name counts; without it such an object does not parse.
 LAST_FIELD_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-# Reader and writer options that keep microseconds and null fields, both of which Spark drops by default.
-LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+# Reader and writer options that keep microseconds, null fields and very long texts, which Spark drops by default.
+LOSSLESS_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:

@@ -86,7 +86,7 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     wanted = batch.select(*keys)
     if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
-    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 
 
 def orphans(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.text import words
 from trackmill.functions.timestamps import ntz
+from trackmill.operators.skew import shuffle_partitions
 from trackmill.plans.tracker import QUARTER_END
 from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.tables import read_table
@@ -43,7 +44,9 @@ def train_kind_model(labelled: DataFrame) -> PipelineModel | None:
         IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds),
     ]
     numbered = StringIndexerModel.from_labels(kinds, "kind", "label").transform(labelled)
-    return Pipeline(stages=stages).fit(numbered.select("label", _distinct_words()))
+    # Every task sends one dense vector per kind to a single reducer, so their number must not grow with the input.
+    examples = numbered.select("label", _distinct_words()).coalesce(shuffle_partitions(labelled))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def predict_kinds(model: PipelineModel | None, tickets: DataFrame) -> DataFrame:

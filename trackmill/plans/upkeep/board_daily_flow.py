@@ -3,39 +3,51 @@
 They are published by month. Late changes alter past days, and only the months they affect are restated.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackmill.plans.tracker import OPEN, STATUS_EVENT_KEY, STATUS_EVENT_SCHEMA, status_events
-from trackmill.runtime.scratch import scratch_path
-from trackmill.sources.deliveries import split_by_arrival
-from trackmill.sources.store import LogTable, MonthlyTable, Store, matching, month_label
+from trackmill.plans.tracker import OPEN, status_events
+from trackmill.runtime.scratch import reusable, scratch_path
+from trackmill.sources.deliveries import EVER, split_by_arrival
+from trackmill.sources.store import LogTable, MonthlyTable, Store, month_label
 from trackmill.sources.tables import read_tables
 
 REPORTING_YEAR = 2024
+DAY_END_KEY = ["ticket_id", "day", "is_change"]
+DAY_END_SCHEMA = """ticket_id BIGINT, day DATE, is_change BOOLEAN,
+    event STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT, status: STRING, board_id: BIGINT>"""
 MOVE_SCHEMA = "board_id BIGINT, status STRING, day DATE, net BIGINT, entered BIGINT"
 FLOW_SCHEMA = "board_id BIGINT, flow_date DATE, status STRING, n_tickets BIGINT, n_entered BIGINT"
 
 
-def status_moves(old_events: DataFrame, new_events: DataFrame, year: int) -> DataFrame:
-    """How `new_events` change the moves, of `MOVE_SCHEMA`, of tickets that so far had `old_events`.
+def new_day_ends(events: DataFrame, known: DataFrame, year: int) -> DataFrame:
+    """Each ticket's filing and last change of each day, of `DAY_END_SCHEMA`, unless `known` has it or a later one.
+
+    No other event can affect a count. All earlier years are folded into the eve of `year`, so even the busiest
+    ticket leaves each input partition with at most 368 rows.
+    """
+    day = F.greatest(F.col("changed_at").cast("date"), F.lit(date(year - 1, 12, 31)))
+    latest = F.max(F.struct("changed_at", "change_id", "status", "board_id")).alias("event")
+    day_ends = events.withColumn("day", day).where(F.year("day") <= year).groupBy(*DAY_END_KEY).agg(latest)
+    same_day = [F.col(f"new.{name}") == F.col(f"known.{name}") for name in DAY_END_KEY]
+    outdated = F.col("new.event") <= F.col("known.event")
+    return day_ends.alias("new").join(known.alias("known"), [*same_day, outdated], "left_anti")
+
+
+def status_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How the day ends `new` change the moves, of `MOVE_SCHEMA`, of tickets that so far had the day ends `old`.
 
     A move is +1 where a ticket ends a day in a new status and -1 for the status it left. Each ticket is traced
-    twice: with sign -1 as it was known, and with sign +1 as it is now. Its events are first reduced to one per
-    day, all earlier years folded into the eve of `year`, so its window holds at most 367 rows.
+    twice: with sign -1 as it was known, and with sign +1 as it is now.
     """
-    signed = old_events.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
-        new_events.withColumn("sign", F.lit(1))
-    )
-    last_change = F.max(F.when(F.col("is_change"), F.struct("changed_at", "change_id", "status")))
+    signed = old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))
+    last_change = F.max(F.when(F.col("is_change"), F.col("event")))
     days = Window.partitionBy("ticket_id", "sign").orderBy("day")
     return _summed(
-        signed.withColumn("day", F.greatest(F.col("changed_at").cast("date"), F.lit(date(year - 1, 12, 31))))
-        .where(F.year("day") <= year)
-        .groupBy("ticket_id", "sign", "day")
-        .agg(F.max("board_id").alias("board_id"), last_change["status"].alias("status"))
+        signed.groupBy("ticket_id", "sign", "day")
+        .agg(F.max("event.board_id").alias("board_id"), last_change["status"].alias("status"))
         .withColumns({name: F.last(name, ignorenulls=True).over(days) for name in ("board_id", "status")})
         .where(F.col("board_id").isNotNull())
         .fillna({"status": OPEN})
@@ -80,7 +92,7 @@ class DailyFlow:
     def __init__(self, spark: SparkSession, folder: str, year: int = REPORTING_YEAR):
         self.year = year
         self.store = Store(spark, folder)
-        self.events = LogTable(self.store, "events", STATUS_EVENT_SCHEMA, STATUS_EVENT_KEY)
+        self.day_ends = LogTable(self.store, "day_ends", DAY_END_SCHEMA)
         self.moves = LogTable(self.store, "moves", MOVE_SCHEMA)
         self.counts = MonthlyTable(self.store, "counts", FLOW_SCHEMA)
 
@@ -93,9 +105,9 @@ class DailyFlow:
             stored_year = self.store.staged()["properties"].setdefault("year", self.year)
             if stored_year != self.year:
                 raise ValueError(f"{self.store.path} holds the counts of {stored_year}, not those of {self.year}")
-            logged = self.events.read()
-            fresh = self.events.append_unseen(events)
-            corrections = self.moves.append(status_moves(matching(logged, fresh, ["ticket_id"]), fresh, self.year))
+            old = reusable(self.day_ends.matching(events, ["ticket_id"]), "touched-tickets")
+            new = self.day_ends.append(new_day_ends(events, old, self.year))
+            corrections = self.moves.append(status_moves(old, new))
             # At most the twelve month labels are collected.
             affected = daily_counts(corrections, self.year).select(month_label("flow_date")).distinct()
             months = sorted(month for (month,) in affected.collect())
@@ -104,11 +116,16 @@ class DailyFlow:
 
 
 def board_daily_flow(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, year: int = REPORTING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    since: datetime = EVER,
+    year: int = REPORTING_YEAR,
 ) -> DataFrame:
     """Publish daily counts per board and status, restate them after later arrivals, and read them back."""
     events = status_events(*read_tables(spark, data_dir, "tickets", "ticket_changes"))
     flow = DailyFlow(spark, work_dir or scratch_path(spark, "daily-flow"), year)
-    for batch in split_by_arrival(events, "received_at", 2):
+    for batch in split_by_arrival(events, "received_at", 2, since=since):
         flow.merge(batch)
     return flow.counts.read()

@@ -3,14 +3,16 @@
 The raw tickets never change, so without this table every reader would have to replay the edits.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.text import clean, strict_date
 from trackmill.operators.skew import lookup, orphans
 from trackmill.plans.tracker import OPEN
-from trackmill.runtime.scratch import reusable, scratch_path
-from trackmill.sources.deliveries import split_by_arrival
+from trackmill.runtime.scratch import scratch_path
+from trackmill.sources.deliveries import EVER, split_by_arrival
 from trackmill.sources.store import KeyedTable, LogTable, Store
 from trackmill.sources.tables import SCHEMAS, read_tables
 
@@ -107,11 +109,13 @@ def _with_changes(states: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def ticket_state_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ticket_state_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, since: datetime = EVER
+) -> DataFrame:
     """Load the tickets, merge their changes batch by batch as they arrived, and return the stored state."""
     tickets, changes = read_tables(spark, data_dir, "tickets", "ticket_changes")
     state = TicketState(spark, work_dir or scratch_path(spark, "ticket-state"))
     state.add_tickets(tickets)
-    for batch in split_by_arrival(changes, "received_at"):
+    for batch in split_by_arrival(changes, "received_at", since=since):
         state.merge(batch)
     return state.current()

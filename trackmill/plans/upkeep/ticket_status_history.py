@@ -1,12 +1,14 @@
 """A history table of the periods that each ticket spent in each status, for questions about any past moment."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import STATUS_EVENT_KEY, STATUS_EVENT_ORDER, STATUS_EVENT_SCHEMA, status_events
 from trackmill.runtime.scratch import scratch_path
-from trackmill.sources.deliveries import split_by_arrival
+from trackmill.sources.deliveries import EVER, split_by_arrival
 from trackmill.sources.store import KeyedTable, LogTable, Store
 from trackmill.sources.tables import read_tables
 
@@ -57,10 +59,12 @@ class StatusHistory:
             self.periods.upsert(status_periods(self.events.extend_groups(events, ["ticket_id"])))
 
 
-def ticket_status_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ticket_status_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, since: datetime = EVER
+) -> DataFrame:
     """Build the status history from early arrivals, merge the later ones, and return the stored periods."""
     events = status_events(*read_tables(spark, data_dir, "tickets", "ticket_changes"))
     history = StatusHistory(spark, work_dir or scratch_path(spark, "status-history"))
-    for batch in split_by_arrival(events, "received_at", 2):
+    for batch in split_by_arrival(events, "received_at", 2, since=since):
         history.merge(batch)
     return history.periods.read()

@@ -3,13 +3,15 @@
 Billing needs each entry once, as it stands now. Faulty entries stay in the ledger with a verdict, to be corrected.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.operators.skew import lookup, narrowed
 from trackmill.plans.tracker import MAX_ENTRY_MINUTES, latest_revisions
 from trackmill.runtime.scratch import reusable, scratch_path
-from trackmill.sources.deliveries import split_by_arrival
+from trackmill.sources.deliveries import EVER, split_by_arrival
 from trackmill.sources.store import KeyedTable, LogTable, Store
 from trackmill.sources.tables import SCHEMAS, read_tables
 
@@ -66,11 +68,13 @@ class WorklogLedger:
         return self.entries.read().where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def worklog_ledger_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def worklog_ledger_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, since: datetime = EVER
+) -> DataFrame:
     """Merge the revisions of time entries batch by batch and return the stored ledger of live entries."""
     worklogs, tickets = read_tables(spark, data_dir, "worklogs", "tickets")
     ledger = WorklogLedger(spark, work_dir or scratch_path(spark, "worklog-ledger"))
     ledger.recheck(tickets)
-    for batch in split_by_arrival(worklogs, "recorded_at"):
+    for batch in split_by_arrival(worklogs, "recorded_at", since=since):
         ledger.merge(batch, tickets)
     return ledger.live()

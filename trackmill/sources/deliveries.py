@@ -1,6 +1,6 @@
 """Replaying a recorded table the way it once arrived: in several consecutive deliveries."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from trackmill.functions.timestamps import ntz
 
 DELIVERIES = 3
+EVER = datetime.min
 
 
-def split_by_arrival(rows: DataFrame, arrival: str, n_deliveries: int = DELIVERIES) -> list[DataFrame]:
+def split_by_arrival(
+    rows: DataFrame, arrival: str, n_deliveries: int = DELIVERIES, *, since: datetime = EVER
+) -> list[DataFrame]:
     """Cut the time spanned by the non-null column `arrival` into equal stretches and return their rows.
 
-    Every row is in exactly one delivery, and a delivery may be empty.
+    Every row that has arrived `since` the given moment is in exactly one delivery, and a delivery may be empty.
     """
+    rows = rows.where(F.col(arrival) >= ntz(since))
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return [rows] * n_deliveries

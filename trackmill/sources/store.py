@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from trackmill.operators.skew import lookup, narrowed
 from trackmill.runtime.files import Folder
 from trackmill.runtime.scratch import reusable, short_lived_scratch
-from trackmill.runtime.sizes import fits_broadcast, is_small
+from trackmill.runtime.sizes import is_small
 
 log = logging.getLogger(__name__)
 
@@ -171,6 +171,21 @@ class _GrowingTable(_Table):
         stored = _within_range(self._scan(self._segments()), wanted, columns[0]).select(*columns)
         return rows.join(narrowed(stored, wanted, columns), columns, "left_anti")
 
+    def _scan_matching(
+        self, segments: Sequence[dict], rows: DataFrame, columns: Sequence[str], only: Column | None = None
+    ) -> DataFrame:
+        """What meets `only` and agrees with one of `rows` in `columns`, the first of which prunes the scan."""
+        stored = self._scan(segments) if only is None else self._scan(segments).where(only)
+        if not segments:
+            return stored
+        stored = _within_range(stored, rows, columns[0])
+        wanted = rows.select(*columns)
+        wanted = wanted if is_small(wanted) else wanted.distinct()
+        # A whole key is stored at most once per segment, so it cannot be hot.
+        if set(columns) == set(self.key):
+            return stored.join(wanted, list(columns), "left_semi")
+        return lookup(stored, wanted, columns, "left_semi")
+
     def _add_segment(self, rows: DataFrame) -> DataFrame:
         added = {"folder": self._write(rows), "tier": 0}
         segments = [*self._segments(), added]
@@ -202,15 +217,13 @@ class LogTable(_GrowingTable):
 
     def extend_groups(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Like `append_unseen`, but return all rows, old and new, of the groups by `columns` that gained one."""
-        logged = self.read() if self._segments() else None
+        older = self._segments()
         fresh = self.append_unseen(rows)
-        if logged is None:
-            return fresh
-        return fresh.unionByName(reusable(matching(logged, fresh, columns), "touched-groups"))
+        return fresh.unionByName(reusable(self._scan_matching(older, fresh, columns), "touched-groups"))
 
     def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of `rows` in `columns`."""
-        return matching(self.read(), rows, columns)
+        return self._scan_matching(self._segments(), rows, columns)
 
 
 class KeyedTable(_GrowingTable):
@@ -231,8 +244,7 @@ class KeyedTable(_GrowingTable):
         `only` is applied at the scan, so once it holds for a row it must hold for all its later versions.
         """
         segments = self._segments()
-        versions = self._scan(segments) if only is None else self._scan(segments).where(only)
-        return self._current(matching(versions, rows, columns, may_be_hot=set(columns) != set(self.key)), segments)
+        return self._current(self._scan_matching(segments, rows, columns, only), segments)
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         """Insert or update `rows`, or delete those that meet `delete_if`. Return their keys, which must be distinct."""
@@ -260,19 +272,6 @@ class KeyedTable(_GrowingTable):
         return newest.where(~F.col("_deleted")).select(*self.columns)
 
 
-def matching(stored: DataFrame, rows: DataFrame, columns: Sequence[str], may_be_hot: bool = True) -> DataFrame:
-    """The `stored` rows that agree with one of `rows` in `columns`, the first of which prunes the scan.
-
-    `stored` is sampled for hot values of `columns` only if some `may_be_hot`.
-    """
-    wanted = rows.select(*columns)
-    wanted = wanted if fits_broadcast(wanted) else wanted.distinct()
-    nearby = _within_range(stored, rows, columns[0])
-    if may_be_hot:
-        return lookup(nearby, wanted, columns, "left_semi")
-    return nearby.join(wanted, list(columns), "left_semi")
-
-
 def _within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Narrow `stored` to the range that `column` spans in `rows`, so that Parquet statistics skip the rest."""
     if is_small(stored):
