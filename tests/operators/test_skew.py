@@ -21,7 +21,7 @@ def table(spark):
 
 
 def test_only_keys_above_an_even_share_are_hot(facts, table, at_scale):
-    assert rows_of(facts.where(find_hot_keys(facts, ["key"])).distinct()) == [(1,)]
+    assert rows_of(facts.where(find_hot_keys(facts, ["key"]).is_hot()).distinct()) == [(1,)]
     assert find_hot_keys(table, ["key"]) is None
 
 
@@ -39,10 +39,12 @@ def test_a_salted_lookup_spreads_identical_rows_over_tasks(facts, table, at_scal
     assert largest_partition_share(lookup(facts, table, ["key"], "left")) < 0.35
 
 
-def test_hot_keys_of_different_sizes_all_find_their_rows(spark, table, at_scale):
+def test_hot_keys_are_cut_by_their_size_and_all_find_their_rows(spark, table, at_scale):
     key = F.when(F.col("id") % 10 < 6, 1).when(F.col("id") % 10 < 8, 2).otherwise(F.col("id"))
     rows = spark.range(0, 4000, numPartitions=40).select(key.alias("key"))
-    assert rows_of(rows.where(find_hot_keys(rows, ["key"])).distinct()) == [(1,), (2,)]
+    hot_keys = find_hot_keys(rows, ["key"])
+    hot_rows = rows.where(hot_keys.is_hot())
+    assert rows_of(hot_rows.select("key", hot_keys.pieces_per_key()).distinct()) == [(1, 32), (2, 8)]
     assert rows_of(lookup(rows, table, ["key"], "left")) == rows_of(rows.join(table, "key", "left"))
 
 

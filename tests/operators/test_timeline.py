@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from trackmill.operators.asof import asof_join
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
+from trackmill.session import scoped_settings
 
 SCHEMA = "key STRING, step INT, value INT"
 
@@ -59,6 +60,12 @@ def test_no_slice_holds_much_of_a_hot_key(spark, at_scale, step):
     assert max(sizes) <= 2000
 
 
+def test_a_barely_hot_key_gets_few_slices_however_many_partitions_there_are(spark, at_scale):
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr("IF(id < 60, -1, id) AS key", "id AS step")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert len(Timeline.of(rows, ["key"], ["step"]).sliced.inputFiles()) == 8
+
+
 def test_a_flood_of_copies_is_folded_before_it_is_sliced(spark, at_scale):
     copies = spark.range(0, 8000, numPartitions=1).selectExpr("'hot' AS key", "0 AS step", "1 AS value")
     runs = Timeline.of_runs(copies, ["key"], ["step"], "value")

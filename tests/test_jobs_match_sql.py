@@ -1,8 +1,11 @@
 """Every job with an exact result agrees with the plain SQL beside it."""
 
+import inspect
+from datetime import datetime
+
 import pytest
 
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, rows_of, run_sql, write_tables
 from trackmill.catalog import JOBS, sql_beside
 
 exact_jobs = pytest.mark.parametrize(
@@ -28,3 +31,11 @@ def test_on_messy_tables_with_the_plans_for_huge_data(spark, messy_dir, at_scale
 def test_on_empty_tables(spark, tmp_path, job):
     data_dir = write_tables(tmp_path)
     assert_same_table(job(spark, data_dir), run_sql(data_dir, sql_beside(job)))
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "since" in inspect.signature(job).parameters])
+def test_after_merging_recent_rows_first_and_then_everything(spark, messy_dir, tmp_path, name):
+    job, work_dir = JOBS[name], str(tmp_path)
+    expected = run_sql(messy_dir, sql_beside(job))
+    assert rows_of(job(spark, messy_dir, work_dir, since=datetime(2024, 9, 26))) != rows_of(expected)
+    assert_same_table(job(spark, messy_dir, work_dir), expected)

@@ -4,6 +4,7 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,27 +18,65 @@ HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 # The sample is just large enough to hold this many rows of a key at the threshold.
 SAMPLED_ROWS_PER_HOT_KEY = 100
-# A hot key gets at least this many salts for each shuffle partition that its rows would fill.
-SALTS_PER_PARTITION = 4
+# A hot key is cut into at least this many pieces for each shuffle partition that its rows would fill, because
+# hashing sends some pieces to the same task.
+PIECES_PER_PARTITION = 4
 # A stream cannot be sampled in advance, so all of its keys are spread over this many salts.
 STREAM_SALTS = 32
 SALT = "_salt"
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of `columns`. `pieces` says, by the hash of each, into how many pieces to cut its rows."""
+
+    columns: Sequence[str]
+    pieces: Mapping[int, int]
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return F.xxhash64(*self.columns).isin(list(self.pieces))
+
+    def pieces_per_key(self) -> Column:
+        """The number of pieces for a row's key, which is one unless it is hot."""
+        hashes_by_count = defaultdict(list)
+        for key_hash, count in self.pieces.items():
+            hashes_by_count[count].append(key_hash)
+        cases = (F.when(F.xxhash64(*self.columns).isin(hashes), count) for count, hashes in hashes_by_count.items())
+        return F.coalesce(*cases, F.lit(1))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of `rows` starts with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for rows with a hot key, or None if no key is hot.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys of `rows`, or None if no key is hot.
 
     A key is hot if it has at least `spark.trackmill.hotKeyRows` rows and more than an even share of one
     shuffle partition, so there are fewer hot keys than partitions. They are found in a sample and told apart
     by hash. A key that is sorted wrongly only takes the other route to the same result.
+
+    A key's pieces are in proportion to its rows, rounded up to a power of two to keep the different counts few.
+    All hot keys together have fewer than `2 * PIECES_PER_PARTITION` pieces per partition.
     """
-    loads = _hot_key_loads(rows, keys)
-    return _has_hash(keys, list(loads)) if loads else None
+    if is_small(rows):
+        return None
+    partitions = shuffle_partitions(rows)
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    counts = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
+    sizes = dict(frequent.take(partitions + 1))
+    even_share = sizes.pop(None, 0) / partitions
+    pieces = {
+        key_hash: 2 ** math.ceil(math.log2(PIECES_PER_PARTITION * size / even_share))
+        for key_hash, size in sizes.items()
+        if size > even_share
+    }
+    log.info("found %d hot values of %s", len(pieces), ", ".join(keys))
+    return HotKeys(keys, pieces) if pieces else None
 
 
 def lookup(
@@ -68,13 +107,13 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         return _salted_join(rows, table, keys, how, F.lit(STREAM_SALTS))
-    loads = _hot_key_loads(rows if keys_from is None else keys_from, keys)
-    if not loads:
+    hot_keys = find_hot_keys(rows if keys_from is None else keys_from, keys)
+    if hot_keys is None:
         return rows.join(table, keys, how)
     if repeatable:
-        is_hot = _has_hash(keys, list(loads))
+        is_hot = hot_keys.is_hot()
         rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
-    return _salted_join(rows, table, keys, how, _salts_per_key(keys, loads))
+    return _salted_join(rows, table, keys, how, hot_keys.pieces_per_key())
 
 
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,46 +146,14 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
     This is a plain window unless a key is hot. Then the groups are aggregated first and looked up with salt.
     """
-    loads = _hot_key_loads(rows, keys)
-    if not loads:
+    hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None:
         return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
     groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    joined = _salted_join(rows, groups, keys, "inner", _salts_per_key(keys, loads))
+    joined = _salted_join(rows, groups, keys, "inner", hot_keys.pieces_per_key())
     return joined.select(*rows.columns, *aggregates)
 
 
-def _hot_key_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """By the hash of each hot key, how many shuffle partitions of even size its rows would fill."""
-    if is_small(rows):
-        return {}
-    partitions = shuffle_partitions(rows)
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    sizes = dict(frequent.take(partitions + 1))
-    even_share = sizes.pop(None, 0) / partitions
-    loads = {key: size / even_share for key, size in sizes.items() if size > even_share}
-    log.info("found %d hot values of %s", len(loads), ", ".join(keys))
-    return loads
-
-
-def _has_hash(keys: Sequence[str], hashes: list[int]) -> Column:
-    return F.xxhash64(*keys).isin(hashes)
-
-
-def _salts_per_key(keys: Sequence[str], loads: Mapping[int, float]) -> Column:
-    """Salts in proportion to load, so that all hot keys together repeat only a few table rows per partition.
-
-    Rounding them up to powers of two keeps the cases that each row is tested against few.
-    """
-    hashes_by_salts = defaultdict(list)
-    for key_hash, load in loads.items():
-        hashes_by_salts[2 ** math.ceil(math.log2(SALTS_PER_PARTITION * load))].append(key_hash)
-    cases = (F.when(_has_hash(keys, hashes), n_salts) for n_salts, hashes in hashes_by_salts.items())
-    return F.coalesce(*cases, F.lit(1))
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: Column) -> DataFrame:
     salted = rows.withColumn(SALT, F.spark_partition_id() % n_salts)
     repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))

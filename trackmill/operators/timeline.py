@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import find_hot_keys, shuffle_partitions
+from trackmill.operators.skew import find_hot_keys
 from trackmill.runtime.scratch import materialize
 
 SLICE = "_slice"
@@ -77,16 +77,17 @@ class Timeline:
         `repeatable` marks the rows whose identical copies make no difference to the caller. A hot key loses
         those copies before its rows are shuffled.
         """
-        is_hot = find_hot_keys(rows, keys)
-        if is_hot is None:
+        hot_keys = find_hot_keys(rows, keys)
+        if hot_keys is None:
             return cls(keys, order, rows)
+        is_hot = hot_keys.is_hot()
         hot = rows.where(is_hot)
         if repeatable is not None:
             hot = hot.where(repeatable).distinct().unionByName(hot.where(~repeatable))
         # The input partition breaks ties, so that rows at one and the same position are spread over slices too.
         ranged = (
             hot.withColumn(SLICE, F.spark_partition_id())
-            .repartitionByRange(shuffle_partitions(rows), *keys, *order, SLICE)
+            .repartitionByRange(sum(hot_keys.pieces.values()), *keys, *order, SLICE)
             .withColumn(SLICE, F.spark_partition_id())
         )
         # Range bounds are sampled anew by every job, so the slices are written down to keep them fixed.
@@ -141,7 +142,7 @@ class Timeline:
         resumed = {
             name: scan.resume(F.col("_local")[name], F.col("_carried")[name]) for name, scan in scans.items()
         }
-        # Slices and hot keys each number at most the shuffle partitions; their sum bounds the broadcast.
+        # The broadcast has at most a row per slice plus one per hot key: under nine per shuffle partition.
         return (
             self.sliced.select("*", place, local.alias("_local"))
             .join(F.broadcast(summaries.select(place, carried.alias("_carried"))), "_place")

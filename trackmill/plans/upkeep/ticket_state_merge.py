@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.text import clean, strict_date
-from trackmill.operators.skew import lookup, orphans
+from trackmill.operators.skew import orphans
 from trackmill.plans.tracker import OPEN
 from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.deliveries import EVER, split_by_arrival
@@ -58,7 +58,7 @@ class TicketState:
 
     def quarantined(self) -> DataFrame:
         """The changes whose ticket is still unknown."""
-        return lookup(self.quarantine.read(), self.state.read().select("ticket_id"), ["ticket_id"], "left_anti")
+        return orphans(self.quarantine.read(), self.state.read(), ["ticket_id"])
 
 
 def _stamped(value: Column) -> Column:
