@@ -6,11 +6,15 @@ SMALL_INPUT_SETTING = "spark.trackmill.smallInputBytes"
 SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that `rows` reads."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` reads so little that sampling or staging it would cost more than it could save."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
-    return size < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
