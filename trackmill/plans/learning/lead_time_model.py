@@ -17,8 +17,8 @@ from trackmill.sources.tables import read_tables
 # Hashing fixes the size of the model however many boards or priorities turn up, and takes unseen ones too.
 FEATURE_SLOTS = 1024
 RIDGE_PENALTY = 0.02
-# Predictions are held to ten years, which keeps them finite for absurd estimates.
-MAX_HOURS = 10 * 365 * 24.0
+# Beyond about this exponent a double overflows, which only an absurd estimate can bring about.
+MAX_EXPONENT = 709.0
 
 
 def train_lead_time_model(tickets: DataFrame, finished: DataFrame) -> PipelineModel | None:
@@ -42,7 +42,7 @@ def predict_lead_times(model: PipelineModel | None, tickets: DataFrame) -> DataF
     """`(ticket_id, predicted_hours)` for each ticket; null without a model."""
     if model is None:
         return tickets.selectExpr("ticket_id", "DOUBLE(NULL) AS predicted_hours")
-    hours = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(MAX_HOURS))
+    hours = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_EXPONENT)))
     return model.transform(tickets.withColumns(_features())).select("ticket_id", hours.alias("predicted_hours"))
 
 

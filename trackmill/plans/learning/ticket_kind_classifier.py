@@ -17,10 +17,9 @@ from trackmill.plans.tracker import QUARTER_END
 from trackmill.runtime.scratch import scratch_path
 from trackmill.sources.tables import read_table
 
-# The model holds one weight per kind and word, so these two bound its size.
-MAX_KINDS = 200
-VOCABULARY_SIZE = 50_000
-# A word is used if its chi-squared score lies this many standard deviations above what chance would give.
+# Every word is hashed to one of this many slots. The model holds a weight per kind for each slot that it uses.
+WORD_SLOTS = 1 << 20
+# A slot is used if its chi-squared score lies this many standard deviations above what chance would give.
 SIGNIFICANCE = 3
 
 
@@ -30,22 +29,19 @@ def train_kind_model(labelled: DataFrame) -> PipelineModel | None:
     Only words that are measurably tied to a kind are used. The others add noise that drowns the signal when
     there are few tickets, and make the model overconfident when there are many.
     """
-    kind_sizes = dict(labelled.groupBy("kind").count().take(MAX_KINDS + 1))
-    if len(kind_sizes) > MAX_KINDS:
-        raise ValueError(f"the tickets have over {MAX_KINDS} kinds, which makes kind free text and not a label")
-    if not kind_sizes:
+    kinds = sorted(kind for (kind,) in labelled.select("kind").distinct().collect())
+    if not kinds:
         return None
-    kinds = sorted(kind_sizes)
-    # The vectorizer needs at least one word. The empty one never occurs, which leaves just the priors.
-    vocabulary = _telling_words(labelled, kind_sizes) or [""]
+    # The vectorizer needs at least one slot. The empty name never occurs, which leaves just the priors.
+    vocabulary = _telling_slots(labelled, len(kinds)) or [""]
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "slots", "features"),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds),
     ]
     numbered = StringIndexerModel.from_labels(kinds, "kind", "label").transform(labelled)
     # Every task sends one dense vector per kind to a single reducer, so their number must not grow with the input.
-    examples = numbered.select("label", _distinct_words()).coalesce(shuffle_partitions(labelled))
+    examples = numbered.select("label", _word_slots()).coalesce(shuffle_partitions(labelled))
     return Pipeline(stages=stages).fit(examples)
 
 
@@ -53,31 +49,31 @@ def predict_kinds(model: PipelineModel | None, tickets: DataFrame) -> DataFrame:
     """`(ticket_id, predicted_kind, confidence)` for each ticket; both are null without a model."""
     if model is None:
         return tickets.selectExpr("ticket_id", "STRING(NULL) AS predicted_kind", "DOUBLE(NULL) AS confidence")
-    return model.transform(tickets.select("ticket_id", _distinct_words())).select(
+    return model.transform(tickets.select("ticket_id", _word_slots())).select(
         "ticket_id", "predicted_kind", F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     )
 
 
-def _distinct_words() -> Column:
-    return F.array_distinct(words(F.lower(F.concat_ws(" ", "title", "description")))).alias("words")
+def _word_slots() -> Column:
+    all_words = words(F.lower(F.concat_ws(" ", "title", "description")))
+    slots = F.transform(all_words, lambda word: F.pmod(F.hash(word), F.lit(WORD_SLOTS)))
+    return F.array_distinct(slots).cast("array<string>").alias("slots")
 
 
-def _telling_words(labelled: DataFrame, kind_sizes: dict[str, int]) -> list[str]:
-    """The words whose tickets are spread over the kinds least like tickets in general, strongest first."""
-    size_of_kind = F.map_from_arrays(F.lit(list(kind_sizes)), F.lit(list(kind_sizes.values())))
-    share = size_of_kind[F.col("kind")] / sum(kind_sizes.values())
+def _telling_slots(labelled: DataFrame, n_kinds: int) -> list[str]:
+    """All slots whose tickets are spread over the kinds measurably unlike tickets in general."""
+    shares = labelled.groupBy("kind").agg((F.count("*") / labelled.count()).alias("share"))
+    counts = labelled.select("kind", F.explode(_word_slots()).alias("slot")).groupBy("slot", "kind").count()
     observed = F.col("count").cast("double")
-    chi_squared = F.sum(observed * observed / share) / F.sum(observed) - F.sum(observed)
-    freedom = len(kind_sizes) - 1
-    scores = (
-        labelled.select("kind", F.explode(_distinct_words()).alias("word"))
-        .groupBy("word", "kind")
-        .count()
-        .groupBy("word")
+    chi_squared = F.sum(observed * observed / F.col("share")) / F.sum(observed) - F.sum(observed)
+    freedom = n_kinds - 1
+    telling = (
+        counts.join(shares, "kind")
+        .groupBy("slot")
         .agg(F.round(chi_squared, 6).alias("score"))
         .where(F.col("score") > freedom + SIGNIFICANCE * math.sqrt(2 * freedom))
     )
-    return [row.word for row in scores.orderBy(F.desc("score"), "word").take(VOCABULARY_SIZE)]
+    return sorted(row.slot for row in telling.collect())
 
 
 def classify_new_tickets(tickets: DataFrame, model_dir: str, cutoff: datetime = QUARTER_END) -> DataFrame:
