@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import evaluate
 from trackmill.functions.strict_csv import csv_fields
-from trackmill.functions.strict_json import LAST_FIELD_WINS, json_int, json_string, with_json_object
+from trackmill.functions.strict_json import LAST_FIELD_WINS, with_json_fields, with_json_object
 from trackmill.session import scoped_settings
 
 
@@ -48,7 +48,15 @@ def read_with_python(text):
     return True, name if type(name) is str else None, size if type(size) is int and size < 2**31 else None
 
 
-def test_json_reading_agrees_with_python_on_damaged_documents(spark):
+def read_with_spark(spark, texts):
+    with scoped_settings(spark, LAST_FIELD_WINS):
+        rows = spark.createDataFrame([(text,) for text in texts], "text STRING")
+        parsed = with_json_fields(rows, "text", "valid", {"name": ("a", str), "size": ("b", int)})
+        return [tuple(row) for row in parsed.select("valid", "name", "size").collect()]
+
+
+@pytest.mark.parametrize("extra", ["", f'"beyond_a_limit": {"1" * 1001}, '], ids=["in_spark", "in_python"])
+def test_json_reading_agrees_with_python_on_damaged_documents(spark, extra):
     rng = random.Random(0)
     intact = ['{"a": "x\\n\\u00e9", "b": 2}', '{"b": 2.0, "a": 7, "c": [{"a": null}], "a": "", "b": 214748364}']
     pieces = ["", "", " ", "\n", "\f", "\x00", "\ufeff", "NaN", "true", "/**/", ",{}", *"{}[],:\"'\\01.e-+"]
@@ -57,11 +65,14 @@ def test_json_reading_agrees_with_python_on_damaged_documents(spark):
         text = rng.choice(intact)
         cut = rng.randrange(len(text) + 1)
         texts.append(text[:cut] + rng.choice(pieces) + text[cut + rng.randrange(2) :])
+    texts = [text and text.replace("{", "{" + extra, 1) for text in texts]
+    assert dict(zip(texts, read_with_spark(spark, texts))) == {text: read_with_python(text) for text in texts}
 
-    with scoped_settings(spark, LAST_FIELD_WINS):
-        parsed = with_json_object(spark.createDataFrame([(text,) for text in texts], "text STRING"), "text", "doc")
-        read = parsed.select("text", parsed.doc.isNotNull(), json_string("doc", "$.a"), json_int("doc", "$.b"))
-        assert {text: tuple(rest) for text, *rest in read.collect()} == {t: read_with_python(t) for t in texts}
+
+def test_json_of_any_depth_is_still_checked(spark):
+    cores = ['{"]": 1}', "1,", "1}", "[1", "[] []", '"']
+    texts = [f'{{"deep": {"[" * 100_000}{core}{"]" * 100_000}, "a": "x", "b": 7}}' for core in cores]
+    assert read_with_spark(spark, texts) == [(True, "x", 7)] + [(False, None, None)] * 5
 
 
 def test_json_reading_refuses_a_session_that_would_reject_repeated_fields(spark):

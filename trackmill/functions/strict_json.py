@@ -1,7 +1,15 @@
 """Strict reading of JSON objects. Unlike `from_json`, VARIANT values keep 2, 2.0 and "2" apart."""
 
+import json
+import re
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from trackmill.runtime.shipping import ship_library
 
 # Under this setting the last of a repeated field name counts; without it such an object does not parse.
 LAST_FIELD_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -12,6 +20,37 @@ LOSSLESS_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 
+# Spark's parser limits nesting and the lengths of numbers, names and strings. A shorter text meets no such limit.
+SHORTEST_AT_A_LIMIT = 1000
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+
+
+def with_json_fields(rows: DataFrame, source: str, flag: str, fields: Mapping[str, tuple[str, type]]) -> DataFrame:
+    """Add `flag`, whether `source` is exactly one JSON object, and `fields`, each a dotted path and `str` or `int`.
+
+    A field is null unless its value has that JSON type. Only long texts that Spark rejects are parsed again in
+    Python, which has none of its limits. The DataFrame must be both built and run under `LAST_FIELD_WINS`.
+    """
+    arrow_types, readers = {str: pa.string(), int: pa.int32()}, {str: json_string, int: json_int}
+    result_type = pa.struct({name: arrow_types[kind] for name, (_, kind) in fields.items()})
+
+    @F.arrow_udf(from_arrow_type(result_type))
+    def parse_again(texts: pa.Array) -> pa.Array:
+        return pa.array([text and _fields_of(text, fields) for text in texts.to_pylist()], result_type)
+
+    ship_library(rows.sparkSession)
+    doubtful = F.isnull("_document") & (F.length(source) >= SHORTEST_AT_A_LIMIT)
+    values = {
+        name: F.coalesce(readers[kind]("_document", f"$.{path}"), F.col("_again")[name])
+        for name, (path, kind) in fields.items()
+    }
+    return (
+        with_json_object(rows, source, "_document")
+        .withColumn("_again", parse_again.asNondeterministic()(F.when(doubtful, F.try_validate_utf8(source))))
+        .withColumns(values | {flag: F.isnotnull("_document") | F.isnotnull("_again")})
+        .drop("_document", "_again")
+    )
+
 
 def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
     """Add the VARIANT column `target`: the text in `source` if it is exactly one JSON object, else null.
@@ -46,3 +85,53 @@ def json_int(document: Column | str, path: str) -> Column:
 def _typed_value(document: Column | str, path: str, json_type: str, spark_type: str) -> Column:
     value = F.try_variant_get(document, path, "variant")
     return F.when(F.schema_of_variant(value) == json_type, value.try_cast(spark_type))
+
+
+def _fields_of(text: str, fields: Mapping[str, tuple[str, type]]) -> dict | None:
+    """The values of `fields` as Spark would read them, or None if `text` is not one JSON object."""
+    try:
+        document = _loads(_pruned(text, 1 + max(path.count(".") for path, _ in fields.values())))
+    except ValueError:
+        return None
+
+    def value_at(path: str, kind: type) -> str | int | None:
+        value = document
+        for name in path.split("."):
+            value = value.get(name) if isinstance(value, dict) else None
+        if type(value) is not kind:
+            return None
+        return value.encode(errors="replace").decode() if kind is str else value
+
+    return {name: value_at(*field) for name, field in fields.items()} if isinstance(document, dict) else None
+
+
+def _pruned(text: str, depth: int) -> str:
+    """`text` with all lists and objects below `depth` checked one by one and emptied, so that nothing recurses."""
+    open_parts, position = [[]], 0
+    for match in _STRING_OR_BRACKET.finditer(text):
+        if text[match.start()] in "[{":
+            open_parts[-1].append(text[position : match.start()])
+            open_parts.append([])
+            position = match.start()
+        elif text[match.start()] in "]}" and len(open_parts) > 1:
+            container = "".join([*open_parts.pop(), text[position : match.end()]])
+            if len(open_parts) > depth:
+                _loads(container)
+                container = "[]"
+            open_parts[-1].append(container)
+            position = match.end()
+    if len(open_parts) > 1:
+        raise ValueError("a list or an object is not closed")
+    return "".join([*open_parts[0], text[position:]])
+
+
+def _loads(text: str):
+    """Parse strict JSON. Integers beyond 32 bits become None."""
+
+    def small_int(digits: str) -> int | None:
+        return int(digits) if len(digits) <= 11 and -(2**31) <= int(digits) < 2**31 else None
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.loads(text, parse_int=small_int, parse_constant=refuse)

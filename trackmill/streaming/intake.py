@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.strict_json import json_int, json_string, with_json_object
+from trackmill.functions.strict_json import with_json_fields
 from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import ids_by_name
 
 ACCEPTED = "accepted"
 UPSERT = "upsert"
 DELETE = "delete"
+MESSAGE_FIELDS = {
+    "request_ref": ("ref", str),
+    "request_version": ("version", int),
+    "request_action": ("action", str),
+    "board_code": ("board", str),
+    "title": ("title", str),
+    "requester_email": ("requester.email", str),
+}
 
 
 def check_messages(messages: DataFrame, boards: DataFrame) -> DataFrame:
@@ -18,17 +26,7 @@ def check_messages(messages: DataFrame, boards: DataFrame) -> DataFrame:
     A field of the wrong JSON type is null. Works on streams and tables alike, under `LAST_FIELD_WINS`.
     """
     action = F.col("request_action")
-    parsed = with_json_object(messages, "payload", "document").withColumns(
-        {
-            "request_ref": json_string("document", "$.ref"),
-            "request_version": json_int("document", "$.version"),
-            "request_action": json_string("document", "$.action"),
-            "board_code": json_string("document", "$.board"),
-            "title": json_string("document", "$.title"),
-            "requester_email": json_string("document", "$.requester.email"),
-            "is_object": F.col("document").isNotNull(),
-        }
-    )
+    parsed = with_json_fields(messages, "payload", "is_object", MESSAGE_FIELDS)
     verdict = (
         F.when(~F.col("is_object"), "malformed")
         .when(F.isnull("request_ref") | (F.col("request_ref") == ""), "bad_ref")
@@ -40,5 +38,5 @@ def check_messages(messages: DataFrame, boards: DataFrame) -> DataFrame:
     return (
         lookup(parsed, ids_by_name(boards, "board_code", "board_id"), ["board_code"], "left")
         .withColumns({"verdict": verdict, "board_id": F.when(action == UPSERT, F.col("board_id"))})
-        .drop("document", "is_object", "board_code")
+        .drop("is_object", "board_code")
     )
