@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrameWriter
 
 from tests.support import rows_of
 from trackmill.operators import components, forest, longest_paths
@@ -113,6 +115,16 @@ def test_longest_paths_with_hubs_dense_layers_and_cycles(spark, at_scale, monkey
     check_longest_paths(spark, [*scattered, *scattered, *hubs, *layers, *cycles])
 
 
+def test_deep_dense_layers_are_not_written_again_for_every_level(spark, monkeypatch):
+    monkeypatch.setattr(longest_paths, "MIN_ROW_ALLOWANCE", 0)
+    layers = [(40 * n + a, 40 * n + 40 + b) for n in range(31) for a in range(40) for b in range(40)]
+    tail, ring = list(pairwise(range(1279, 1283))), [(600, 2000), (2000, 2001), (2001, 2000), (2001, 1250)]
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, **more: paths.append(path) or write(self, path, **more))
+    check_longest_paths(spark, layers + tail + ring)
+    assert sum(dataset(path).count_rows() for path in paths) < 3 * len(layers)
+
+
 def test_long_chains_ladders_and_cycles_take_few_passes(spark, passes):
     ladder = [(2 * rung + a, 2 * rung + 2 + b) for rung in range(300) for a in (0, 1) for b in (0, 1)]
     layers = [(2000 + 6 * n + a, 2006 + 6 * n + b) for n in range(100) for a in range(6) for b in range(6)]

@@ -4,17 +4,21 @@ The working table holds lower bounds. A row `(node, via, hops, length)` says tha
 longer than those into `via` by at least `hops` and `length`; with a null `via` the bound is absolute. A node
 is settled once it has only an absolute bound. Each pass replaces `via` by that node's own bounds if it is
 settled or has few of them. That halves every chain, so passes grow with the logarithm of a chain's length.
-Regions that are both deep and densely linked take more passes, at worst one per level.
+
+Halving stalls where the graph is both deep and densely linked. The nodes with many bounds are then parked: they
+leave the table, and a bound that leads through one is `fixed` as it is. What was parked is settled at the end,
+level by level. Those passes only read the bounds, and write just the nodes that the frontier has reached.
 """
 
 import logging
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.skew import lookup, with_group_values
-from trackmill.runtime.scratch import materialize, reusable
+from trackmill.runtime.scratch import materialize, reusable, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +26,8 @@ log = logging.getLogger(__name__)
 # that keeps the table within about this multiple of its first size, or within a size too small to matter.
 GROWTH_ALLOWANCE = 8
 MIN_ROW_ALLOWANCE = 500_000
+# Halving has stalled if this share of the rows before a pass is still there after it, on nodes too wide to bypass.
+STALLED_SHARE = 0.6
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -32,52 +38,83 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     Lengths must not be negative.
     """
     bounds = _tighten(_first_bounds(edges))
-    settled, row_allowance = [], None
-    while True:
-        settled.append(bounds.where(F.col("n_open") == 0))
-        n_rows, n_settled = bounds.agg(F.count("*"), F.count_if(F.col("n_open") == 0)).first()
-        log.info("pass %d settled %d nodes and left %d bounds", len(settled), n_settled, n_rows - n_settled)
-        # If nothing was settled, every node left waits for another one left, which takes a cycle.
-        if n_settled in (0, n_rows):
-            break
-        row_allowance = row_allowance or max(GROWTH_ALLOWANCE * n_rows, MIN_ROW_ALLOWANCE)
-        bounds = _tighten(_bypass(bounds, width=max(row_allowance // n_rows, 1)))
-
-    acyclic = reduce(DataFrame.unionByName, settled).withColumn("cyclic", F.lit(False))
-    cyclic = bounds.where(F.col("n_open") > 0).select("node", F.lit(True).alias("cyclic")).distinct()
-    return acyclic.select("node", "cyclic", "hops", "length").unionByName(cyclic, allowMissingColumns=True)
+    is_closed = F.col("n_open") == 0
+    n_rows, n_closed = bounds.agg(F.count("*"), F.count_if(is_closed)).first()
+    row_allowance = max(GROWTH_ALLOWANCE * n_rows, MIN_ROW_ALLOWANCE)
+    finished, stalled, ever_stalled = [], False, False
+    # If no node is closed, every one waits for another one in the table, which takes a cycle.
+    while 0 < n_closed < n_rows:
+        is_wide = F.col("n_vias") > max(row_allowance // n_rows, 1)
+        leaves = is_closed | (is_wide & F.lit(stalled))
+        finished.append(bounds.where(leaves))
+        bounds, n_before = _tighten(_bypass(bounds, is_wide, leaves)), n_rows
+        n_rows, n_closed, n_wide = bounds.agg(F.count("*"), F.count_if(is_closed), F.count_if(is_wide)).first()
+        ever_stalled, stalled = ever_stalled or stalled, n_wide > STALLED_SHARE * n_before
+        log.info("pass %d left %d open bounds", len(finished), n_rows - n_closed)
+
+    final = reduce(DataFrame.unionByName, finished, bounds)
+    if ever_stalled:
+        settled = _settle_by_levels(final)
+        unsettled = final.select("node").distinct().join(settled, "node", "left_anti")
+    else:
+        settled, unsettled = final.where(is_closed), bounds.where(~is_closed).select("node").distinct()
+    acyclic = settled.select("node", F.lit(False).alias("cyclic"), "hops", "length")
+    return acyclic.unionByName(unsettled.withColumn("cyclic", F.lit(True)), allowMissingColumns=True)
 
 
 def _first_bounds(edges: DataFrame) -> DataFrame:
     """Each edge bounds its target by its source, and its source by zero."""
     return edges.selectExpr(
-        "stack(2, target, source, 1L, CAST(length AS BIGINT), source, NULL, 0L, 0L)"
-    ).toDF("node", "via", "hops", "length")
+        "stack(2, target, source, false, 1L, CAST(length AS BIGINT), source, NULL, true, 0L, 0L)"
+    ).toDF("node", "via", "fixed", "hops", "length")
 
 
 def _tighten(bounds: DataFrame) -> DataFrame:
-    """Keep the strongest bound per node and via, and note on each row how many open bounds its node has."""
-    strongest = bounds.groupBy("node", "via").agg(F.max("hops").alias("hops"), F.max("length").alias("length"))
-    return materialize(with_group_values(reusable(strongest, "paths"), ["node"], n_open=F.count("via")), "paths")
+    """Keep the strongest bound per node and via. Note on each row its node's vias, and how many are not fixed."""
+    strongest = bounds.groupBy("node", "via", "fixed").agg(F.max("hops").alias("hops"), F.max("length").alias("length"))
+    counts = {"n_vias": F.count("via"), "n_open": F.count_if(~F.col("fixed"))}
+    return materialize(with_group_values(reusable(strongest, "paths"), ["node"], **counts), "paths")
 
 
-def _bypass(bounds: DataFrame, width: int) -> DataFrame:
-    """The bounds of unsettled nodes, led past every via that has at most `width` open bounds.
+def _bypass(bounds: DataFrame, is_wide: Column, leaves: Column) -> DataFrame:
+    """The bounds of the nodes that stay, led past every via that is not wide, and fixed at wide ones that leave.
 
-    Settled nodes leave the table here, so the detours are led past them first and none points at one.
+    The detours are led past the leaving nodes first, so that none of them stays open at one.
     """
-    n_open = F.col("n_open")
-    detours = _lead_past(bounds.where(n_open <= width), bounds.where(n_open == 0))
-    return _lead_past(bounds.where(n_open > 0), detours)
+    parked = bounds.where(leaves & is_wide).select("node").distinct()
+    stops = parked.selectExpr("node", "node AS via", "true AS fixed", "0L AS hops", "0L AS length")
+    exits = bounds.where(leaves & ~is_wide).select(*stops.columns).union(stops)
+    detours = _lead_past(bounds.where(~leaves & ~is_wide), exits).union(exits)
+    return _lead_past(bounds.where(~leaves), detours)
 
 
 def _lead_past(bounds: DataFrame, detours: DataFrame) -> DataFrame:
     """Replace each via that has bounds in `detours` by those bounds."""
-    onward = detours.select(F.col("node").alias("via"), F.struct("via", "hops", "length").alias("next"))
+    onward = detours.select(F.col("node").alias("via"), F.struct("via", "fixed", "hops", "length").alias("next"))
     # Sums keep doubling on a cycle. They are never reported there, so they may overflow to null.
     return lookup(bounds, onward, ["via"], "left").select(
         "node",
         F.when(F.col("next").isNull(), F.col("via")).otherwise(F.col("next.via")).alias("via"),
+        F.coalesce("next.fixed", "fixed").alias("fixed"),
         F.try_add("hops", F.coalesce("next.hops", F.lit(0))).alias("hops"),
         F.try_add("length", F.coalesce("next.length", F.lit(0))).alias("length"),
     )
+
+
+def _settle_by_levels(bounds: DataFrame) -> DataFrame:
+    """`(node, hops, length)` of all nodes that can be settled. A node is, once as many vias are as it has."""
+    spark, path = bounds.sparkSession, scratch_path(bounds.sparkSession, "frontiers")
+    is_settled = F.col("n_met") == F.col("n_vias")
+    reached = bounds.where(F.isnull("via")).selectExpr("node", "n_vias", "0L AS n_met", "hops", "length")
+    reader = spark.read.schema(reached.schema)
+    for level in count():
+        reached.write.parquet(f"{path}/level={level}")
+        reached = reader.parquet(f"{path}/level={level}")
+        frontier = reached.where(is_settled).select(F.col("node").alias("via"), F.struct("hops", "length").alias("to"))
+        if frontier.isEmpty():
+            return reader.parquet(path).where(is_settled).select("node", "hops", "length")
+        arrivals = lookup(bounds, frontier, ["via"]).selectExpr(
+            "node", "n_vias", "1L", "hops + to.hops", "length + to.length"
+        )
+        reached = reached.where(~is_settled).union(arrivals).groupBy("node", "n_vias")
+        reached = reached.agg(F.sum("n_met").alias("n_met"), F.max("hops").alias("hops"), F.max("length").alias("length"))
