@@ -2,18 +2,19 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import folders_read, rows_of
+from trackmill.session import scoped_settings
 from trackmill.sources import store as store_module
-from trackmill.sources.store import KeyedTable, LogTable, MonthlyTable, SnapshotTable, Store
+from trackmill.sources.store import IDS_SETTING, MAX_PARTITIONS, Store, Table, month_label
 
 SCHEMA = "id INT, name STRING"
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path))
+    with scoped_settings(spark, {IDS_SETTING: "3"}):
+        yield Store(spark, str(tmp_path))
 
 
 @pytest.fixture
@@ -22,10 +23,10 @@ def rows(spark):
 
 
 def test_writes_show_only_once_their_commit_has_ended(spark, store, rows):
-    table = SnapshotTable(store, "names", SCHEMA)
-    seen_by_others = SnapshotTable(Store(spark, store.path), "names", SCHEMA)
+    table = Table(store, "names", SCHEMA)
+    seen_by_others = Table(Store(spark, store.path), "names", SCHEMA)
     with store.commit():
-        table.replace(rows((1, "a")))
+        table.overwrite(rows((1, "a")))
         assert rows_of(table.read()) == [(1, "a")]
         assert rows_of(seen_by_others.read()) == []
         with ThreadPoolExecutor() as another_thread:
@@ -34,12 +35,12 @@ def test_writes_show_only_once_their_commit_has_ended(spark, store, rows):
 
 
 def test_a_failed_commit_changes_no_table_and_no_property(store, rows):
-    log, snapshot = LogTable(store, "log", SCHEMA, ["id"]), SnapshotTable(store, "snapshot", SCHEMA)
+    log, snapshot = Table(store, "log", SCHEMA, ["id"]), Table(store, "snapshot", SCHEMA)
     with store.commit():
-        snapshot.replace(rows((1, "kept")))
+        snapshot.overwrite(rows((1, "kept")))
     with pytest.raises(ZeroDivisionError), store.commit():
-        log.append(rows((2, "lost")))
-        snapshot.replace(rows((2, "lost")))
+        log.write(rows((2, "lost")))
+        snapshot.overwrite(rows((2, "lost")))
         store.staged()["properties"]["clock"] = 5
         raise ZeroDivisionError
     assert (rows_of(log.read()), rows_of(snapshot.read())) == ([], [(1, "kept")])
@@ -53,53 +54,61 @@ def test_a_second_writer_is_refused(spark, store):
 
 def test_writing_outside_a_commit_is_refused(store, rows):
     with pytest.raises(RuntimeError, match="inside"):
-        LogTable(store, "log", SCHEMA, ["id"]).append(rows((1, "a")))
+        Table(store, "log", SCHEMA, ["id"]).write(rows((1, "a")))
+
+
+def test_a_new_reader_finds_the_last_of_many_commits(spark, store):
+    for version in range(1, 12):
+        with store.commit():
+            pass
+        assert Store(spark, store.path).manifest()["version"] == version
 
 
 def test_a_log_takes_each_key_once(store, rows, either_plan):
-    log = LogTable(store, "log", SCHEMA, ["id"])
+    log = Table(store, "log", SCHEMA, ["id"], store.id_block("id"))
     with store.commit():
-        assert rows_of(log.append_unseen(rows((1, "a"), (1, "a"), (5, None)))) == [(1, "a"), (5, None)]
-        assert rows_of(log.append_unseen(rows((5, None), (3, "c")))) == [(3, "c")]
-        assert rows_of(log.append_unseen(rows())) == []
+        assert rows_of(log.append_unseen(rows((1, "a"), (1, "a"), (5, None))).rows) == [(1, "a"), (5, None)]
+        assert rows_of(log.append_unseen(rows((5, None), (3, "c"))).rows) == [(3, "c")]
+        assert rows_of(log.append_unseen(rows()).rows) == []
     assert rows_of(log.matching(rows((1, "x"), (1, "y"), (5, "z")), ["id"])) == [(1, "a"), (5, None)]
 
 
-def test_extending_a_log_returns_only_the_groups_that_grew(store, rows, either_plan):
-    log = LogTable(store, "log", SCHEMA, ["id"])
-    with store.commit():
-        assert rows_of(log.extend_groups(rows((1, "a"), (2, "b"), (2, "b")), ["name"])) == [(1, "a"), (2, "b")]
-        assert rows_of(log.extend_groups(rows((2, "b"), (3, "a")), ["name"])) == [(1, "a"), (3, "a")]
+def test_appending_keeps_the_folders_of_a_partition_few(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    log = Table(store, "log", SCHEMA)
+    for number in range(5):
+        with store.commit():
+            assert rows_of(log.write(rows((number, "a"))).rows) == [(number, "a")]
+        assert len(log.folders()) <= 2
+    assert rows_of(log.read()) == [(number, "a") for number in range(5)]
 
 
-def test_folding_keeps_segments_few_and_deleted_keys_deleted(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_WIDTH", 2)
-    table, expected = KeyedTable(store, "names", SCHEMA, ["id"]), {}
-    writes = [{1: "a", 2: "b"}, {3: "c"}, {1: "A"}, {2: None}, {3: None}, {4: "d"}, {2: "back"}]
-    for number, write in enumerate(writes, start=1):
-        with store.commit():
-            table.upsert(rows(*write.items()), delete_if=F.isnull("name"))
-        expected |= write
-        assert dict(rows_of(table.read())) == {key: name for key, name in expected.items() if name}
-        assert len(table.folders()) == number.bit_count()
+def test_replacing_rows_neither_reads_nor_writes_other_partitions(store, rows):
+    table = Table(store, "names", SCHEMA, ["id"], store.id_block("id"))
+    with store.commit():
+        table.upsert(rows((0, None), (1, "old"), (2, "gone"), (3, "emptied"), (6, "joined"), (9, "apart")))
+    untouched = table.folders(["2", "3"])
+    with folders_read() as read, store.commit():
+        table.replace(rows((2, None), (3, None)), rows((7, "added")))
+        table.upsert(rows((1, "new")))
+    assert rows_of(table.read()) == [(0, None), (1, "new"), (6, "joined"), (7, "added"), (9, "apart")]
+    assert len(untouched) == 2 and set(untouched) <= set(table.folders()) - read
 
 
-def test_replace_writes_only_the_difference(spark, store, rows):
-    table = KeyedTable(store, "names", SCHEMA, ["id"])
-    old = rows((1, None), (2, "old"), (3, "gone"))
+def test_a_store_keeps_its_first_partitioning_and_bounds_its_partitions(spark, store):
     with store.commit():
-        table.upsert(old.union(rows((9, "apart"))))
-        table.replace(old, rows((1, None), (2, "new"), (4, "added")))
-    assert rows_of(table.read()) == [(1, None), (2, "new"), (4, "added"), (9, "apart")]
-    assert rows_of(spark.read.parquet(table.folders()[-1]), "id") == [(2,), (3,), (4,)]
+        pass
+    with scoped_settings(spark, {IDS_SETTING: "1000"}):
+        block = Store(spark, store.path).id_block("id")
+    ids = spark.createDataFrame([(2,), (3,), (3 * MAX_PARTITIONS,), (-1,), (-(2**63),)], "id BIGINT")
+    assert [number for (number,) in ids.select(block).collect()] == [0, 1, 0, MAX_PARTITIONS - 1, 1365]
 
 
 def test_months_are_replaced_or_emptied_one_by_one(spark, store):
     schema = "day DATE, n INT"
-    table = MonthlyTable(store, "counts", schema)
+    table = Table(store, "counts", schema, partition=month_label("day"))
     days = [date(2024, month, 1) for month in (1, 2, 3)]
     with store.commit():
-        first = spark.createDataFrame([(day, 1) for day in days], schema)
-        table.replace_months(["2024-01", "2024-02", "2024-03"], first, "day")
-        table.replace_months(["2024-02", "2024-03"], spark.createDataFrame([(d, 2) for d in days[:2]], schema), "day")
+        table.write(spark.createDataFrame([(day, 1) for day in days], schema))
+        table.write(spark.createDataFrame([(days[1], 2)], schema), replacing=["2024-02", "2024-03"])
     assert rows_of(table.read()) == [(days[0], 1), (days[1], 2)]

@@ -8,9 +8,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, at, change, comment, frame, member, rows_of, stopping_once, ticket
-from trackmill.sources.tables import stream_table, table_path
-from trackmill.streaming.intake_request_upsert import IntakeRequests
+from tests.support import arrow_table, at, change, comment, folders_read, frame, member, rows_of, stopping_once, ticket
+from trackmill.session import scoped_settings
+from trackmill.sources.tables import BATCH_BYTES_SETTING, stream_table, table_path
+from trackmill.streaming.intake_request_upsert import IntakeRequests, intake_request_upsert
 from trackmill.streaming.intake_stream_ingest import IntakeLog
 from trackmill.streaming.stream_assignment_replies import AssignmentReplies
 from trackmill.streaming.stream_board_activity import BoardActivity
@@ -70,18 +71,50 @@ def test_a_stop_around_the_commit_counts_no_change_twice(activity, moment):
     assert activity.resume() == [(None, at(), 2, 1, 1), (1, at(), 1, 1, 0)]
 
 
-def test_catching_up_streams_a_folder_in_place_and_then_only_its_new_files(activity):
+def test_catching_up_streams_a_folder_in_bounded_batches_and_then_only_its_new_files(spark, activity):
+    def n_micro_batches():
+        with scoped_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+            return len(list(Path(activity.job.catch_up(activity.data_dir).store.path).glob("_checkpoint/commits/[0-9]")))
+
     for change_id in range(3):
         activity.land(ticket_changes=[change(change_id, 1, at(), "open")])
-    assert activity.job.catch_up(activity.data_dir).store.manifest()["version"] == 3
+    assert n_micro_batches() == 3
 
     restored_from_backup = activity.land(ticket_changes=[change(3, 1, at(), "open")])
     os.utime(restored_from_backup, (1e9, 1e9))
-    assert activity.job.catch_up(activity.data_dir).store.manifest()["version"] == 4
+    assert n_micro_batches() == 4
     assert rows_of(activity.job.result(), "n_changes") == [(4,)]
 
 
-def test_a_table_may_outgrow_being_replayed(activity):
+def test_a_single_file_is_applied_in_several_batches_and_only_once(tmp_path, activity):
+    changes = [change(day, 1, at(day), "open") for day in range(3)]
+    pq.write_table(arrow_table("ticket_changes", changes), table_path(str(tmp_path), "ticket_changes"))
+    with stopping_once("after"):
+        activity.job.catch_up(str(tmp_path))
+    assert rows_of(activity.job.result(), "hour_start") == [(at(0),)]
+
+    version = activity.new_job().catch_up(str(tmp_path)).store.manifest()["version"]
+    assert rows_of(activity.job.result(), "hour_start", "n_changes") == [(at(day), 1) for day in range(3)]
+    assert activity.new_job().catch_up(str(tmp_path)).store.manifest()["version"] == version
+
+
+@pytest.mark.parametrize("job_type", [BoardActivity, EditSessions, StalledTickets, AssignmentReplies])
+def test_one_very_late_row_leaves_the_partitions_in_between_unread(spark, tmp_path, job_type):
+    def edit(change_id, age):
+        return change(change_id, age << 20, at(100 * age, minutes=change_id), "ada", "assignee", actor_id=7)
+
+    fixed = {BoardActivity: [frame(spark, "tickets")], AssignmentReplies: [frame(spark, "members", [member(7, "ada")])]}
+    feed = Feed(spark, tmp_path, job_type, *fixed.get(job_type, []))
+    feed.deliver(ticket_changes=[edit(1, 1), edit(2, 2)])
+    in_between = {str(folder) for folder in (tmp_path / "job").glob("*/*/part=*")}
+    feed.deliver(ticket_changes=[edit(3, 0), edit(4, 3)])
+    feed.land(ticket_changes=[edit(5, 0), edit(6, 3)])
+    with folders_read() as read:
+        feed.job.start(*feed.streams()).awaitTermination()
+    assert in_between and read and not read & in_between
+
+
+def test_a_table_may_grow_by_any_number_of_files(activity):
     for change_ids in ([0], [1, 2]):
         for change_id in change_ids:
             activity.land(ticket_changes=[change(change_id, 1, at(), "open")])
@@ -113,14 +146,24 @@ def test_late_edits_lengthen_and_join_stored_sessions(spark, tmp_path):
     assert feed.deliver(ticket_changes=edits(0, 100)) == [session(0, 151, 7)]
 
 
+def test_a_session_of_many_days_is_found_from_both_of_its_ends(spark, tmp_path):
+    def edits(half_hours):
+        return [change(number, 1, at(minutes=30 * number), "x", "tag", actor_id=7) for number in half_hours]
+
+    feed = Feed(spark, tmp_path, EditSessions)
+    feed.deliver(ticket_changes=edits(range(1, 4000)))
+    feed.deliver(ticket_changes=edits([0]))
+    assert feed.deliver(ticket_changes=edits([4000])) == [(7, at(), at(hours=2000), 4001, 0)]
+
+
 def test_stall_alerts_are_raised_corrected_and_withdrawn(spark, tmp_path):
     def tag(change_id, ticket_id, moment):
         return change(change_id, ticket_id, moment, "x", "tag")
 
     feed = Feed(spark, tmp_path, StalledTickets)
-    assert feed.deliver(ticket_changes=[change(1, 1, at(0), "blocked"), tag(2, 2, at(7))]) == []
+    assert feed.deliver(ticket_changes=[change(1, 1, at(0), "blocked"), tag(2, 2 << 20, at(7))]) == []
     with stopping_once("after"):
-        feed.deliver(ticket_changes=[tag(3, 2, at(7, micros=1))])
+        feed.deliver(ticket_changes=[tag(3, 2 << 20, at(7, micros=1))])
     assert feed.resume() == [(1, 1, "blocked", at(0), None)]
     assert spark.read.parquet(*feed.job.alerts.folders()).count() == 1
     assert feed.deliver(ticket_changes=[tag(4, 1, at(10))]) == [(1, 1, "blocked", at(0), at(10))]
@@ -164,3 +207,31 @@ def test_only_a_newer_upsert_revives_a_deleted_request(spark, tmp_path, boards):
     with stopping_once("before"):
         feed.deliver(intake_messages=[upsert(4, 8, 3)])
     assert feed.resume() == [("r", 3, 4, 1, "v3", None, at(1))]
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+def test_a_request_stays_deleted_after_its_messages_are_gone(spark, tmp_path, n_files):
+    def run(name, *versions):
+        folder = tmp_path / name / "intake_messages.parquet"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table("boards", [{"board_id": 1, "board_code": "AA"}]), folder.with_name("boards.parquet"))
+        messages = [message(n, n, ref="r", version=n, action=action, board="AA") for n, action in versions]
+        for index in range(n_files):
+            pq.write_table(arrow_table("intake_messages", messages[index::n_files]), folder / f"{index}.parquet")
+        return rows_of(intake_request_upsert(spark, str(tmp_path / name), str(tmp_path / "job")))
+
+    assert run("first", (2, "upsert"), (3, "delete")) == []
+    assert run("second", (1, "upsert")) == []
+
+
+def test_extra_fields_beyond_the_limits_of_sparks_parser_are_ignored(spark, tmp_path, boards):
+    extras = [
+        f'"x": {"[" * 1001}{"]" * 1001}',
+        f'"x": {"7" * 1100}',
+        f'"x": "{"y" * 21_000_000}"',
+        f'"{"x" * 60_000}": 1',
+    ]
+    payloads = [f'{{{extra}, "ref": "r", "version": 2, "action": "delete"}}' for extra in extras]
+    messages = [{"message_id": n, "received_at": at(), "payload": payload} for n, payload in enumerate(payloads)]
+    logged = Feed(spark, tmp_path, IntakeLog, boards).deliver(intake_messages=messages)
+    assert logged == [(n, at().date(), "accepted", "r", 2, "delete", None) for n in range(4)]

@@ -15,9 +15,15 @@ from trackmill.operators.skew import HOT_KEY_SETTING
 from trackmill.runtime.files import Folder
 from trackmill.runtime.sizes import SMALL_INPUT_SETTING
 from trackmill.session import scoped_settings
+from trackmill.sources.store import IDS_SETTING, Table
 from trackmill.sources.tables import SCHEMAS, table_path
 
-AT_SCALE = {SMALL_INPUT_SETTING: "0", HOT_KEY_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AT_SCALE = {
+    SMALL_INPUT_SETTING: "0",
+    HOT_KEY_SETTING: "3",
+    IDS_SETTING: "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 MONDAY = datetime(2024, 3, 4)
 
@@ -145,6 +151,15 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def folders_read():
+    """Yield a set that gathers the folders of stored tables which the block reads."""
+    scan, folders = Table._scan, set()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", lambda table, paths: folders.update(paths) or scan(table, paths))
+        yield folders
+
+
 @contextmanager
 def stopping_once(moment):
     """Expect the block to be cut short just "before" or just "after" it publishes a commit."""

@@ -35,7 +35,11 @@ def test_on_empty_tables(spark, tmp_path, job):
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "since" in inspect.signature(job).parameters])
 def test_after_merging_recent_rows_first_and_then_everything(spark, messy_dir, tmp_path, name):
-    job, work_dir = JOBS[name], str(tmp_path)
+    job, work_dir = JOBS[name], str(tmp_path / "work")
+    for unused_dir in (None, work_dir):
+        with pytest.raises(ValueError, match="needs the work folder"):
+            job(spark, messy_dir, unused_dir, since=datetime(2024, 9, 26))
+    job(spark, write_tables(tmp_path / "empty"), work_dir)
     expected = run_sql(messy_dir, sql_beside(job))
     assert rows_of(job(spark, messy_dir, work_dir, since=datetime(2024, 9, 26))) != rows_of(expected)
     assert_same_table(job(spark, messy_dir, work_dir), expected)

@@ -8,10 +8,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackmill.functions.timestamps import ntz
 from trackmill.plans.tracker import OPEN, status_events
 from trackmill.runtime.scratch import reusable, scratch_path
-from trackmill.sources.deliveries import EVER, split_by_arrival
-from trackmill.sources.store import LogTable, MonthlyTable, Store, month_label
+from trackmill.sources.deliveries import EVER, check_resumable, split_by_arrival
+from trackmill.sources.store import Store, Table, month_label
 from trackmill.sources.tables import read_tables
 
 REPORTING_YEAR = 2024
@@ -22,15 +23,19 @@ MOVE_SCHEMA = "board_id BIGINT, status STRING, day DATE, net BIGINT, entered BIG
 FLOW_SCHEMA = "board_id BIGINT, flow_date DATE, status STRING, n_tickets BIGINT, n_entered BIGINT"
 
 
-def new_day_ends(events: DataFrame, known: DataFrame, year: int) -> DataFrame:
-    """Each ticket's filing and last change of each day, of `DAY_END_SCHEMA`, unless `known` has it or a later one.
+def fold_days(events: DataFrame, year: int) -> DataFrame:
+    """Each ticket's filing and last change of each day, of `DAY_END_SCHEMA`.
 
     No other event can affect a count. All earlier years are folded into the eve of `year`, so even the busiest
     ticket leaves each input partition with at most 368 rows.
     """
     day = F.greatest(F.col("changed_at").cast("date"), F.lit(date(year - 1, 12, 31)))
     latest = F.max(F.struct("changed_at", "change_id", "status", "board_id")).alias("event")
-    day_ends = events.withColumn("day", day).where(F.year("day") <= year).groupBy(*DAY_END_KEY).agg(latest)
+    return events.withColumn("day", day).where(F.year("day") <= year).groupBy(*DAY_END_KEY).agg(latest)
+
+
+def new_day_ends(day_ends: DataFrame, known: DataFrame) -> DataFrame:
+    """The `day_ends` for which `known` has neither the same event nor a later one."""
     same_day = [F.col(f"new.{name}") == F.col(f"known.{name}") for name in DAY_END_KEY]
     outdated = F.col("new.event") <= F.col("known.event")
     return day_ends.alias("new").join(known.alias("known"), [*same_day, outdated], "left_anti")
@@ -92,9 +97,13 @@ class DailyFlow:
     def __init__(self, spark: SparkSession, folder: str, year: int = REPORTING_YEAR):
         self.year = year
         self.store = Store(spark, folder)
-        self.day_ends = LogTable(self.store, "day_ends", DAY_END_SCHEMA)
-        self.moves = LogTable(self.store, "moves", MOVE_SCHEMA)
-        self.counts = MonthlyTable(self.store, "counts", FLOW_SCHEMA)
+        self.day_ends = Table(self.store, "day_ends", DAY_END_SCHEMA, partition=self.store.id_block("ticket_id"))
+        self.moves = Table(self.store, "moves", MOVE_SCHEMA)
+        self.counts = Table(self.store, "counts", FLOW_SCHEMA, partition=month_label("flow_date"))
+
+    def unfiled(self, tickets: DataFrame) -> DataFrame:
+        """The `tickets` whose filing has not been merged yet."""
+        return tickets.join(self.day_ends.read().where(~F.col("is_change")), "ticket_id", "left_anti")
 
     def merge(self, events: DataFrame) -> list[str]:
         """Take in a batch of `status_events`, replace the months whose counts change, and return those.
@@ -105,13 +114,15 @@ class DailyFlow:
             stored_year = self.store.staged()["properties"].setdefault("year", self.year)
             if stored_year != self.year:
                 raise ValueError(f"{self.store.path} holds the counts of {stored_year}, not those of {self.year}")
-            old = reusable(self.day_ends.matching(events, ["ticket_id"]), "touched-tickets")
-            new = self.day_ends.append(new_day_ends(events, old, self.year))
-            corrections = self.moves.append(status_moves(old, new))
+            arrived = reusable(fold_days(events, self.year), "day-ends")
+            old = reusable(self.day_ends.matching(arrived, ["ticket_id"]), "touched-tickets")
+            new = self.day_ends.write(new_day_ends(arrived, old)).rows
+            corrections = self.moves.write(status_moves(old, new)).rows
             # At most the twelve month labels are collected.
             affected = daily_counts(corrections, self.year).select(month_label("flow_date")).distinct()
             months = sorted(month for (month,) in affected.collect())
-            self.counts.replace_months(months, daily_counts(self.moves.read(), self.year), "flow_date")
+            restated = daily_counts(self.moves.read(), self.year).where(month_label("flow_date").isin(months))
+            self.counts.write(restated, replacing=months)
         return months
 
 
@@ -124,8 +135,11 @@ def board_daily_flow(
     year: int = REPORTING_YEAR,
 ) -> DataFrame:
     """Publish daily counts per board and status, restate them after later arrivals, and read them back."""
-    events = status_events(*read_tables(spark, data_dir, "tickets", "ticket_changes"))
+    tickets, changes = read_tables(spark, data_dir, "tickets", "ticket_changes")
     flow = DailyFlow(spark, work_dir or scratch_path(spark, "daily-flow"), year)
-    for batch in split_by_arrival(events, "received_at", 2, since=since):
+    check_resumable(flow.store, since)
+    # Tickets carry no time of arrival, so `since` cannot tell which of them are new.
+    events = status_events(flow.unfiled(tickets), changes.where(F.col("received_at") >= ntz(since)))
+    for batch in split_by_arrival(events, "received_at", 2):
         flow.merge(batch)
     return flow.counts.read()

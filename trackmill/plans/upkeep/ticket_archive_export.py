@@ -1,7 +1,7 @@
 """An archive of long-closed tickets and their comment threads, as self-checking JSON documents.
 
-A ticket is one document. Only a thread too large for one row goes on in continuation documents, which repeat
-the `ticket_id` with a higher `page`, so that no task or later reader has to hold such a thread whole.
+A ticket is one document, which Spark cannot make larger than 2 GB. For threads beyond that, an export can be asked
+to go on in continuation documents, which repeat the `ticket_id` with a higher `page`.
 """
 
 from datetime import datetime
@@ -15,11 +15,12 @@ from trackmill.functions.timestamps import ntz
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import CLOSED_STATUSES, QUARTER_END, latest_statuses
 from trackmill.runtime.scratch import reusable, scratch_path
-from trackmill.sources.store import SnapshotTable, Store
+from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import SCHEMAS, read_tables
 
-# A task assembles up to 128 pages in memory at a time, so this also bounds its memory.
-PAGE_BYTES = 4 * 1024 * 1024
+# A long thread is put in order in parts of this size, in parallel, before the parts are joined.
+PART_BYTES = 4 * 1024 * 1024
+MAX_DOCUMENT_BYTES = 2**31 - 1
 # About what a comment takes in JSON besides its body.
 COMMENT_OVERHEAD_BYTES = 100
 
@@ -40,11 +41,26 @@ def closed_tickets(tickets: DataFrame, changes: DataFrame, before: datetime = QU
     return tickets.join(closings.where(long_closed), "ticket_id")
 
 
-def ticket_documents(closed: DataFrame, comments: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame:
+def ticket_documents(closed: DataFrame, comments: DataFrame, page_bytes: int | None = None) -> DataFrame:
     """Rows of `DOCUMENT_SCHEMA` for `closed_tickets`, with each thread in order and free of repeats.
 
-    A ticket's row leads its comments on one timeline, so the comment bodies are shuffled once.
+    There is one row per ticket, or with `page_bytes` one for about every so many bytes of its thread.
     """
+    documents = _pages(closed, comments, page_bytes or PART_BYTES)
+    if page_bytes is None:
+        too_long = F.format_string("the thread of ticket %d does not fit into one document; use pages", "ticket_id")
+        page = F.when(F.col("page") * PART_BYTES < MAX_DOCUMENT_BYTES, F.col("page")).otherwise(F.raise_error(too_long))
+        documents = documents.groupBy("ticket_id").agg(
+            F.min("page").alias("page"),
+            F.bool_and("continued").alias("continued"),
+            F.first("ticket", ignorenulls=True).alias("ticket"),
+            F.flatten(F.sort_array(F.collect_list(F.struct(page, "comments")))["comments"]).alias("comments"),
+        )
+    return documents.withColumn("checksum", _checksum())
+
+
+def _pages(closed: DataFrame, comments: DataFrame, page_bytes: int) -> DataFrame:
+    """A ticket's row leads its comments on one timeline, which spares a join of the two."""
     heads = closed.select("ticket_id", F.struct("*").alias("ticket"), F.lit(True).alias("is_head"))
     posts = comments.select("ticket_id", "posted_at", "comment_id", "author_id", "body")
     threads = heads.unionByName(posts, allowMissingColumns=True)
@@ -63,7 +79,6 @@ def ticket_documents(closed: DataFrame, comments: DataFrame, page_bytes: int = P
             F.first("ticket", ignorenulls=True).alias("ticket"),
             F.sort_array(F.collect_list(comment)).alias("comments"),
         )
-        .withColumn("checksum", _checksum())
     )
 
 
@@ -76,14 +91,14 @@ class TicketArchive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        self.documents = SnapshotTable(self.store, "documents", DOCUMENT_SCHEMA, "json", LOSSLESS_JSON)
+        self.documents = Table(self.store, "documents", DOCUMENT_SCHEMA, file_format="json", options=LOSSLESS_JSON)
 
-    def export(self, closed: DataFrame, comments: DataFrame, page_bytes: int = PAGE_BYTES) -> None:
+    def export(self, closed: DataFrame, comments: DataFrame, page_bytes: int | None = None) -> None:
         """Write the documents of `closed_tickets`, verify them, and publish them."""
         with self.store.commit():
             closed = reusable(closed, "closed-tickets")
             self.store.staged()["properties"]["n_tickets"] = closed.count()
-            self.documents.replace(ticket_documents(closed, comments, page_bytes))
+            self.documents.overwrite(ticket_documents(closed, comments, page_bytes))
             self.verify()
 
     def verify(self) -> None:

@@ -12,8 +12,8 @@ from trackmill.functions.text import clean, strict_date
 from trackmill.operators.skew import orphans
 from trackmill.plans.tracker import OPEN
 from trackmill.runtime.scratch import scratch_path
-from trackmill.sources.deliveries import EVER, split_by_arrival
-from trackmill.sources.store import KeyedTable, LogTable, Store
+from trackmill.sources.deliveries import EVER, check_resumable, split_by_arrival
+from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import SCHEMAS, read_tables
 
 FIELD_TYPES = {"status": "STRING", "priority": "STRING", "assignee": "STRING", "due_date": "DATE"}
@@ -32,24 +32,27 @@ class TicketState:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        self.changes = LogTable(self.store, "changes", SCHEMAS["ticket_changes"], ["change_id"])
-        self.quarantine = LogTable(self.store, "quarantine", SCHEMAS["ticket_changes"], ["change_id"])
-        self.state = KeyedTable(self.store, "state", STATE_SCHEMA, ["ticket_id"])
+        block, period = self.store.id_block("ticket_id"), self.store.period(F.col("received_at"))
+        self.changes = Table(self.store, "changes", SCHEMAS["ticket_changes"], ["change_id"], period)
+        self.quarantine = Table(self.store, "quarantine", SCHEMAS["ticket_changes"], ["change_id"], block)
+        self.state = Table(self.store, "state", STATE_SCHEMA, ["ticket_id"], block)
 
     def add_tickets(self, tickets: DataFrame) -> None:
         """Load the tickets that are not stored yet, with any quarantined changes that arrived before them."""
         with self.store.commit():
-            new = _as_filed(tickets.join(self.state.matching(tickets, ["ticket_id"]), "ticket_id", "left_anti"))
+            new = _as_filed(self.state.unseen(tickets))
             if self.quarantine.folders():
                 new = _with_changes(new, self.quarantine.read())
-            self.state.upsert(new)
+            self.state.write(new)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. Those of unknown tickets go to quarantine."""
         with self.store.commit():
-            fresh = self.changes.append_unseen(changes)
-            updated = self.state.upsert(_with_changes(self.state.matching(fresh, ["ticket_id"]), fresh))
-            self.quarantine.append(orphans(fresh, updated, ["ticket_id"]))
+            fresh = self.changes.append_unseen(changes).rows
+            touched = self.state.partitions_of(fresh)
+            before = self.state.read(touched)
+            self.state.write(_with_changes(before, fresh), replacing=touched)
+            self.quarantine.write(orphans(fresh, before, ["ticket_id"]))
 
     def current(self) -> DataFrame:
         """`(ticket_id, status, priority, assignee, due_date, n_changes, updated_at)`."""
@@ -115,6 +118,7 @@ def ticket_state_merge(
     """Load the tickets, merge their changes batch by batch as they arrived, and return the stored state."""
     tickets, changes = read_tables(spark, data_dir, "tickets", "ticket_changes")
     state = TicketState(spark, work_dir or scratch_path(spark, "ticket-state"))
+    check_resumable(state.store, since)
     state.add_tickets(tickets)
     for batch in split_by_arrival(changes, "received_at", since=since):
         state.merge(batch)

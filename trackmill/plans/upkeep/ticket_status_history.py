@@ -5,36 +5,45 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.functions.timestamps import ntz
+from trackmill.operators.skew import lookup
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import STATUS_EVENT_KEY, STATUS_EVENT_ORDER, STATUS_EVENT_SCHEMA, status_events
-from trackmill.runtime.scratch import scratch_path
-from trackmill.sources.deliveries import EVER, split_by_arrival
-from trackmill.sources.store import KeyedTable, LogTable, Store
+from trackmill.runtime.scratch import materialize, reusable, scratch_path
+from trackmill.sources.deliveries import EVER, check_resumable, split_by_arrival
+from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import read_tables
 
-PERIOD_SCHEMA = """ticket_id BIGINT, seq INT, status STRING, change_id BIGINT, valid_from TIMESTAMP_NTZ,
-    valid_to TIMESTAMP_NTZ"""
+# `start` and `end` are the places, in `STATUS_EVENT_ORDER`, of the events that began and ended a period.
+PLACE = "STRUCT<is_change: BOOLEAN, changed_at: TIMESTAMP_NTZ, change_id: BIGINT>"
+PERIOD_SCHEMA = f"""ticket_id BIGINT, seq INT, status STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ,
+    start {PLACE}, end {PLACE}"""
 
 
-def status_periods(events: DataFrame) -> DataFrame:
-    """The gapless periods, of `PERIOD_SCHEMA`, of each ticket whose filing is among the status `events`.
+def status_periods(events: DataFrame, resumed: DataFrame) -> DataFrame:
+    """The gapless periods, of `PERIOD_SCHEMA`, of each ticket from its filing or from its period in `resumed` on.
 
-    A change to the status already held starts no period. One dated before filing takes effect at filing.
+    `events` are the status events from there on. A change to the status already held starts no period. One dated
+    before filing takes effect at filing.
     """
-    filed_at = F.coalesce("filed_at", "earlier_filed_at")
+    filing = F.when(~F.col("is_change"), F.struct(F.lit(1).alias("seq"), F.col("changed_at").alias("valid_from")))
+    steps = events.select("ticket_id", F.struct(*STATUS_EVENT_ORDER).alias("start"), "status", filing.alias("first"))
+    steps = steps.union(resumed.select("ticket_id", "start", "status", F.struct("seq", "valid_from")))
+    first = F.coalesce("first", "earlier_first")
     return (
-        Timeline.of_runs(events, ["ticket_id"], STATUS_EVENT_ORDER, "status")
-        .with_columns(one=F.lit(1), filed_at=F.when(~F.col("is_change"), F.col("changed_at")))
-        .scan(n_earlier=sum_before("one"), earlier_filed_at=earlier("filed_at"), left_at=later("changed_at"))
+        Timeline.of_runs(steps, ["ticket_id"], ["start"], "status")
+        .with_columns(one=F.lit(1))
+        .scan(n_earlier=sum_before("one"), earlier_first=earlier("first"), end=later("start"))
         .rows()
-        .where(filed_at.isNotNull())
+        .where(first.isNotNull())
         .select(
             "ticket_id",
-            (F.col("n_earlier") + 1).cast("int").alias("seq"),
+            (first["seq"] + F.col("n_earlier")).alias("seq"),
             "status",
-            F.when(F.col("is_change"), F.col("change_id")).alias("change_id"),
-            F.greatest("changed_at", filed_at).alias("valid_from"),
-            F.when(F.col("left_at").isNotNull(), F.greatest("left_at", filed_at)).alias("valid_to"),
+            F.greatest("start.changed_at", first["valid_from"]).alias("valid_from"),
+            F.when(F.col("end").isNotNull(), F.greatest("end.changed_at", first["valid_from"])).alias("valid_to"),
+            "start",
+            "end",
         )
     )
 
@@ -42,29 +51,53 @@ def status_periods(events: DataFrame) -> DataFrame:
 class StatusHistory:
     """Stored status periods, corrected as late events arrive.
 
-    Every event is logged, also one that starts no period, because a late change before it may revive it.
+    Every event is logged, also one that starts no period, because a late change before it may revive it. Periods
+    that have `ended` are kept apart from each ticket's `current` one, so that changes in order only add to them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        self.events = LogTable(self.store, "events", STATUS_EVENT_SCHEMA, STATUS_EVENT_KEY)
-        self.periods = KeyedTable(self.store, "periods", PERIOD_SCHEMA, ["ticket_id", "seq"])
+        block = self.store.id_block("ticket_id")
+        self.events = Table(self.store, "events", STATUS_EVENT_SCHEMA, STATUS_EVENT_KEY, block)
+        self.ended = Table(self.store, "ended", PERIOD_SCHEMA, ["ticket_id", "seq"], block)
+        self.current = Table(self.store, "current", PERIOD_SCHEMA, ["ticket_id"], block)
 
     def merge(self, events: DataFrame) -> None:
-        """Take in a batch of `status_events`, in any order, and rebuild only the tickets that it touches.
+        """Take in a batch of `status_events`, in any order.
 
-        A further event never lowers a ticket's number of periods, so the new ones overwrite all old ones.
+        Each ticket is rebuilt from the period that holds its earliest new event. The periods before it stay.
         """
         with self.store.commit():
-            self.periods.upsert(status_periods(self.events.extend_groups(events, ["ticket_id"])))
+            fresh, touched = self.events.append_unseen(events)
+            place, restart = F.struct(*STATUS_EVENT_ORDER), F.col("restart")
+            restarts = reusable(fresh.groupBy("ticket_id").agg(F.min(place).alias("restart")), "restarts")
+            replayed = lookup(self.events.read(touched), restarts, ["ticket_id"]).where(place >= restart)
+            stale = lookup(self._stored(touched), restarts, ["ticket_id"]).where("end IS NULL OR end > restart")
+            stale = reusable(stale, "stale-periods")
+            rebuilt = status_periods(reusable(replayed, "replayed"), resumed=stale.where(F.col("start") < restart))
+            rebuilt = materialize(rebuilt, "periods")
+            has_ended = F.col("end").isNotNull()
+            self.ended.replace(stale.where(has_ended), rebuilt.where(has_ended))
+            self.current.replace(restarts, rebuilt.where(~has_ended), touched)
+
+    def periods(self) -> DataFrame:
+        """`(ticket_id, seq, status, change_id, valid_from, valid_to)` for every period."""
+        change_id = F.when(F.col("start.is_change"), F.col("start.change_id")).alias("change_id")
+        return self._stored().select("ticket_id", "seq", "status", change_id, "valid_from", "valid_to")
+
+    def _stored(self, partitions: list[str] | None = None) -> DataFrame:
+        return self.ended.read(partitions).unionByName(self.current.read(partitions))
 
 
 def ticket_status_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, since: datetime = EVER
 ) -> DataFrame:
     """Build the status history from early arrivals, merge the later ones, and return the stored periods."""
-    events = status_events(*read_tables(spark, data_dir, "tickets", "ticket_changes"))
+    tickets, changes = read_tables(spark, data_dir, "tickets", "ticket_changes")
     history = StatusHistory(spark, work_dir or scratch_path(spark, "status-history"))
-    for batch in split_by_arrival(events, "received_at", 2, since=since):
+    check_resumable(history.store, since)
+    # Tickets carry no time of arrival, so `since` cannot tell which of them are new.
+    events = status_events(history.current.unseen(tickets), changes.where(F.col("received_at") >= ntz(since)))
+    for batch in split_by_arrival(events, "received_at", 2):
         history.merge(batch)
-    return history.periods.read()
+    return history.periods()

@@ -11,8 +11,8 @@ from trackmill.functions.text import strict_date
 from trackmill.operators.skew import lookup, narrowed, with_group_values
 from trackmill.plans.tracker import ids_by_name
 from trackmill.runtime.scratch import materialize, reusable, scratch_path
-from trackmill.sources.store import KeyedTable, LogTable, Store
-from trackmill.sources.tables import read_tables
+from trackmill.sources.store import Store, Table
+from trackmill.sources.tables import SCHEMAS, read_tables
 
 HOURS_PATTERN = r"\A[0-9]+(\.[0-9]{1,2})?\z"
 MAX_HOURS = 24
@@ -28,6 +28,8 @@ RECORD_SCHEMA = {
 HEADER = ",".join(RECORD_SCHEMA)
 
 ACCEPTED = "accepted"
+# These verdicts last only until the member or the ticket has arrived.
+PROVISIONAL = ["unknown_member", "unknown_ticket"]
 BOOKING_KEY = ["work_date", "member_id", "ticket_id"]
 BOOKING_SCHEMA = """line_id BIGINT, member_id BIGINT, ticket_id BIGINT, work_date DATE, spent_minutes INT,
     note STRING, file_name STRING, raw_line STRING"""
@@ -73,14 +75,21 @@ class Timesheets:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        self.bookings = KeyedTable(self.store, "bookings", BOOKING_SCHEMA, BOOKING_KEY)
-        self.quarantine = LogTable(self.store, "quarantine", QUARANTINE_SCHEMA, ["line_id"])
+        block, period = self.store.id_block("line_id"), self.store.period(F.col("work_date"))
+        self.lines = Table(self.store, "lines", SCHEMAS["timesheet_lines"], ["line_id"], block)
+        self.bookings = Table(self.store, "bookings", BOOKING_SCHEMA, BOOKING_KEY, period)
+        self.quarantine = Table(self.store, "quarantine", QUARANTINE_SCHEMA, ["line_id"], block)
 
     def load(self, lines: DataFrame, members: DataFrame, tickets: DataFrame) -> None:
-        """Import lines in any order. A line is checked once, so loading it again writes nothing."""
+        """Import lines in any order, each once, and check again those that still wait for a member or a ticket."""
         with self.store.commit():
-            unseen = self.quarantine.unseen(self.bookings.unseen(lines, ["line_id"]), keys_from=lines)
-            checked = materialize(check_lines(unseen, members, tickets), "timesheet-lines")
+            waiting = self.quarantine.read().where(F.col("verdict").isin(PROVISIONAL))
+            candidates = self.lines.append_unseen(lines).rows.unionByName(
+                waiting.withColumnRenamed("verdict", "old_verdict"), allowMissingColumns=True
+            )
+            checked = check_lines(candidates, members, tickets).where(~F.col("verdict").eqNullSafe(F.col("old_verdict")))
+            checked = materialize(checked, "timesheet-lines")
+            released, checked = checked.where(F.col("old_verdict").isNotNull()), checked.drop("old_verdict")
             is_accepted = F.col("verdict") == ACCEPTED
             valid = checked.where(is_accepted).drop("verdict")
             rivals = with_group_values(
@@ -90,7 +99,7 @@ class Timesheets:
             )
             is_last = F.col("line_id") == F.col("last_line_id")
             superseded = rivals.where(~is_last).drop("last_line_id").withColumn("verdict", F.lit("superseded"))
-            self.quarantine.append(checked.where(~is_accepted).unionByName(superseded))
+            self.quarantine.replace(released, checked.where(~is_accepted).unionByName(superseded))
             self.bookings.upsert(rivals.where(is_last))
 
     def outcomes(self) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.strict_json import LOSSLESS_JSON
 from trackmill.operators.skew import lookup
-from trackmill.runtime.scratch import materialize, scratch_path
-from trackmill.sources.store import SnapshotTable, Store
+from trackmill.runtime.scratch import materialize, reusable, scratch_path
+from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import check_schemas, read_table
 
 AUDITED_TABLES = ("tickets", "boards", "ticket_changes", "ticket_comments", "ticket_links", "worklogs")
@@ -98,10 +98,9 @@ def _with_context(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     whole rows by ticket.
     """
     boards = tables["boards"].select("board_id", F.lit(True).alias("board_known"))
-    changes = tables["ticket_changes"]
     context = {name: rows.withColumn("n_copies", F.lit(1)) for name, rows in tables.items()}
     context["tickets"] = lookup(context["tickets"], boards, ["board_id"], "left")
-    context["ticket_changes"] = changes.groupBy(*changes.columns).agg(F.count("*").alias("n_copies"))
+    context["ticket_changes"] = _with_copies(tables["ticket_changes"])
 
     suspects = materialize(_suspect_tickets(tables), "suspect-tickets")
     for name, column in TICKET_POINTERS:
@@ -114,6 +113,14 @@ def _with_context(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return context
 
 
+def _with_copies(changes: DataFrame) -> DataFrame:
+    """Each change once, with its `n_copies`. Repeats are found from the ids alone, and are normally few."""
+    repeated = changes.groupBy("change_id").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    repeated = reusable(repeated, "repeated-changes")
+    single = lookup(changes, repeated, ["change_id"], "left_anti").withColumn("n_copies", F.lit(1))
+    return single.unionByName(lookup(changes, repeated, ["change_id"]).distinct())
+
+
 def _suspect_tickets(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`(ticket_id, created_at)` of the tickets that were changed before filing, or pointed at but never filed.
 
@@ -137,7 +144,7 @@ def tracker_integrity_audit(spark: SparkSession, data_dir: str, work_dir: str |
     check_schemas(spark, data_dir, AUDITED_TABLES)
     tables = {name: read_table(spark, data_dir, name) for name in AUDITED_TABLES}
     store = Store(spark, work_dir or scratch_path(spark, "audit"))
-    findings = SnapshotTable(store, "findings", FINDING_SCHEMA)
+    findings = Table(store, "findings", FINDING_SCHEMA)
     with store.commit():
-        findings.replace(find_violations(tables))
+        findings.overwrite(find_violations(tables))
     return count_violations(tables, findings.read())

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from trackmill.operators.skew import lookup, narrowed
 from trackmill.plans.tracker import MAX_ENTRY_MINUTES, latest_revisions
 from trackmill.runtime.scratch import reusable, scratch_path
-from trackmill.sources.deliveries import EVER, split_by_arrival
-from trackmill.sources.store import KeyedTable, LogTable, Store
+from trackmill.sources.deliveries import EVER, check_resumable, split_by_arrival
+from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import SCHEMAS, read_tables
 
 ENTRY_SCHEMA = """entry_id BIGINT, revision INT, ticket_id BIGINT, member_id BIGINT, started_at TIMESTAMP_NTZ,
@@ -41,18 +41,19 @@ class WorklogLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        self.revisions = LogTable(self.store, "revisions", SCHEMAS["worklogs"], ["entry_id", "revision"])
-        self.entries = KeyedTable(self.store, "entries", ENTRY_SCHEMA, ["entry_id"])
+        block = self.store.id_block("entry_id")
+        self.revisions = Table(self.store, "revisions", SCHEMAS["worklogs"], ["entry_id", "revision"], block)
+        self.entries = Table(self.store, "entries", ENTRY_SCHEMA, ["entry_id"], block)
 
     def merge(self, worklogs: DataFrame, tickets: DataFrame) -> None:
         """Apply a batch of revisions, all or nothing, and check the entries it touches against `tickets`."""
         with self.store.commit():
-            fresh = self.revisions.append_unseen(worklogs)
-            candidates = self.entries.matching(fresh, ["entry_id"]).unionByName(
+            fresh, touched = self.revisions.append_unseen(worklogs)
+            candidates = self.entries.matching(fresh, ["entry_id"], touched).unionByName(
                 fresh.withColumn("n_revisions", F.lit(1)), allowMissingColumns=True
             )
             winners = latest_revisions(candidates, F.sum("n_revisions").alias("n_revisions"))
-            self.entries.upsert(with_verdicts(reusable(winners, "winners"), tickets))
+            self.entries.upsert(with_verdicts(reusable(winners, "winners"), tickets), touched)
 
     def recheck(self, tickets: DataFrame) -> None:
         """Clear the entries that were merged before their ticket had reached `tickets`."""
@@ -74,6 +75,7 @@ def worklog_ledger_merge(
     """Merge the revisions of time entries batch by batch and return the stored ledger of live entries."""
     worklogs, tickets = read_tables(spark, data_dir, "worklogs", "tickets")
     ledger = WorklogLedger(spark, work_dir or scratch_path(spark, "worklog-ledger"))
+    check_resumable(ledger.store, since)
     ledger.recheck(tickets)
     for batch in split_by_arrival(worklogs, "recorded_at", since=since):
         ledger.merge(batch, tickets)

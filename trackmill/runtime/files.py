@@ -15,10 +15,13 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last name that matches a glob pattern, if any does."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in alphabetical order."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or ()]
+
+    def has_file(self, name: str) -> bool:
+        """Whether `name` exists and is no folder."""
+        return self._fs.isFile(self._child(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder named by `spark.checkpoint.dir`, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -34,19 +34,19 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_root.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts the lineage like `checkpoint()`, and also gives later plans true sizes and column pruning.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def reusable(rows: DataFrame, label: str) -> DataFrame:
+def reusable(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Prepare `rows` for being read several times: materialized, unless recomputing them is cheaper."""
-    return rows if is_small(rows) else materialize(rows, label)
+    return rows if is_small(rows) else materialize(rows, label, partition_by)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -21,8 +21,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def count_files(rows: DataFrame) -> int:
-    """How many files `rows` reads. Unlike `inputFiles()`, this does not bring their names into Python."""
-    return len(rows._jdf.inputFiles())

@@ -1,12 +1,13 @@
-"""Replaying a recorded table the way it once arrived: in several consecutive deliveries."""
+"""Cutting a backlog into consecutive deliveries, so that each is published before the next one is begun."""
 
-from datetime import datetime, timedelta
-from itertools import pairwise
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import ntz
+from trackmill.runtime.scratch import reusable
+from trackmill.sources.store import Store
 
 DELIVERIES = 3
 EVER = datetime.min
@@ -18,12 +19,21 @@ def split_by_arrival(
     """Cut the time spanned by the non-null column `arrival` into equal stretches and return their rows.
 
     Every row that has arrived `since` the given moment is in exactly one delivery, and a delivery may be empty.
+    Large inputs are staged with a folder per delivery, so reading one again costs only its own rows.
     """
     rows = rows.where(F.col(arrival) >= ntz(since))
+    if n_deliveries == 1:
+        return [reusable(rows, "deliveries")]
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
-        return [rows] * n_deliveries
-    tick = timedelta(microseconds=1)
-    starts = [first + (last - first) * index // n_deliveries for index in range(n_deliveries)]
-    stretches = [(start, following - tick) for start, following in pairwise(starts)] + [(starts[-1], last)]
-    return [rows.where(F.col(arrival).between(ntz(start), ntz(end))) for start, end in stretches]
+        return [rows.limit(0)] * n_deliveries
+    starts = [first + (last - first) * index // n_deliveries for index in range(1, n_deliveries)]
+    number = sum((F.col(arrival) >= ntz(start)).cast("int") for start in starts)
+    numbered = reusable(rows.withColumn("delivery", number), "deliveries", partition_by=["delivery"])
+    return [numbered.where(F.col("delivery") == index).drop("delivery") for index in range(n_deliveries)]
+
+
+def check_resumable(store: Store, since: datetime) -> None:
+    """Raise a `ValueError` if passing over the rows before `since` would leave them out for good."""
+    if since != EVER and store.manifest()["version"] == 0:
+        raise ValueError("`since` passes over earlier rows, so it needs the work folder of a run that has merged them")

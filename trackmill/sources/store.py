@@ -1,30 +1,39 @@
-"""The tables that a job maintains, as plain Parquet or JSON folders that are published together.
+"""The tables that a job maintains, as plain partitioned Parquet or JSON folders that are published together.
 
-Every write goes to a new folder, a segment. Readers see it only once a numbered commit file lists it, so a
-job that stops halfway leaves nothing visible. Nothing is overwritten or removed. A store has one writer at a
-time and any number of readers.
+A batch reads only the partitions that it touches. It adds rows to them, or writes them anew. Every write goes to a
+new folder, which readers see only once a numbered commit file lists it, so a job that stops halfway leaves nothing
+visible. No file is overwritten or removed. A store has one writer at a time and any number of readers.
 """
 
 import json
 import logging
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackmill.functions.numbers import floor_div
 from trackmill.operators.skew import lookup, narrowed
 from trackmill.runtime.files import Folder
 from trackmill.runtime.scratch import reusable, short_lived_scratch
-from trackmill.runtime.sizes import is_small
 
 log = logging.getLogger(__name__)
 
-# Whenever this many segments of one tier have piled up, they are folded into one of the next tier.
-FOLD_WIDTH = 8
+# How much one partition spans. A store keeps the values that were in force at its first commit.
+IDS_SETTING = "spark.trackmill.idsPerPartition"
+DAYS_SETTING = "spark.trackmill.daysPerPartition"
+DEFAULT_SPANS = {IDS_SETTING: 1 << 18, DAYS_SETTING: 28}
+# Partition numbers start over after this many, so that scattered ids or dates cannot make more.
+MAX_PARTITIONS = 4096
+# A partition with this many folders is written anew as one the next time that rows are added to its table.
+MAX_FOLDERS = 16
+
+PARTITION = "part"
 
 
 class _OpenCommit(threading.local):
@@ -41,6 +50,7 @@ class Store:
         self.path = path
         self._commits = Folder(spark, f"{path}/_commits")
         self._open = _OpenCommit()
+        self._known_version = 0
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -55,18 +65,19 @@ class Store:
         try:
             with short_lived_scratch(self.spark):
                 yield
-            self._commits.publish_text(f"{manifest['version']:012}.json", json.dumps(manifest))
+            self._commits.publish_text(_commit_name(manifest["version"]), json.dumps(manifest))
             log.info("published version %d of %s", manifest["version"], self.path)
         finally:
             self._open.manifest = None
 
     def manifest(self) -> dict:
-        """The `version`, `properties` and segments by table of the open commit, or else of the last one."""
+        """The `version`, `spans`, `properties` and folders by table of the open commit, or else of the last one."""
         if self._open.manifest is not None:
             return self._open.manifest
-        if latest := self._commits.last_name("[0-9]*.json"):
-            return json.loads(self._commits.read_text(latest))
-        return {"version": 0, "properties": {}, "tables": {}}
+        if version := self._last_version():
+            return json.loads(self._commits.read_text(_commit_name(version)))
+        spans = {name: int(self.spark.conf.get(name, str(default))) for name, default in DEFAULT_SPANS.items()}
+        return {"version": 0, "spans": spans, "properties": {}, "tables": {}}
 
     def staged(self) -> dict:
         """The manifest of the open commit, to be changed in place."""
@@ -74,209 +85,152 @@ class Store:
             raise RuntimeError("a store can only be changed inside `with store.commit()`")
         return self._open.manifest
 
+    def id_block(self, column: str) -> Column:
+        """A partition per range of ids."""
+        return self._ranged(F.col(column), IDS_SETTING)
+
+    def period(self, moment: Column) -> Column:
+        """A partition per range of days."""
+        return self._ranged(F.unix_date(moment.cast("date")), DAYS_SETTING)
+
+    def _ranged(self, number: Column, setting: str) -> Column:
+        span = self.manifest()["spans"][setting]
+        return floor_div(F.pmod(number, F.lit(span * MAX_PARTITIONS)), span)
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing all."""
+        version, step = self._known_version, 1
+        while step:
+            if self._commits.has_file(_commit_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._known_version = version
+        return version
+
+
+class Written(NamedTuple):
+    """Rows as they were stored, which are cheap to read again, and the partitions that they went to."""
+
+    rows: DataFrame
+    partitions: list[str]
 
-class _Table:
-    """A named list of segments with a declared schema."""
+
+class Table:
+    """A table of a store. `partition` computes a row's partition, never null, and `key` tells rows apart.
+
+    Where a method takes `partitions`, a caller who knows them already can spare it the job of `partitions_of`.
+    """
 
     def __init__(
-        self, store: Store, name: str, schema: str, file_format: str = "parquet", options: Mapping | None = None
+        self,
+        store: Store,
+        name: str,
+        schema: str,
+        key: Sequence[str] = (),
+        partition: Column | None = None,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
         self.store = store
         self.name = name
+        self.key = list(key)
         self._schema = StructType.fromDDL(schema)
+        self._is_partitioned = partition is not None
+        self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
         self._format = file_format
         self._options = dict(options or {})
 
-    def folders(self) -> list[str]:
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that make up the table now. Older ones may be removed once nobody reads them."""
-        return self._paths(self._segments())
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(self._segments())
+        stored = self._stored()
+        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
+        return [f"{self.store.path}/{folder}" for partition in sorted(wanted) for folder in stored[partition]]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions."""
+        return self._scan(self.folders(partitions))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The stored partitions to which some of `rows` belong."""
+        if not (stored := self._stored()):
+            return []
+        return [partition for (partition,) in rows.select(self._partition).distinct().collect() if partition in stored]
+
+    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> Written:
+        """Add `rows`, after emptying the partitions `replacing`. `rows` may be computed from those."""
+        added = self._save(rows)
+        stored = self.store.staged()["tables"].setdefault(self.name, {})
+        for partition in replacing:
+            stored.pop(partition, None)
+        if scattered := [partition for partition in added if len(stored.get(partition, ())) >= MAX_FOLDERS]:
+            stored |= {partition: [folder] for partition, folder in self._save(self.read(scattered)).items()}
+        for partition, folder in added.items():
+            stored.setdefault(partition, []).append(folder)
+        return Written(self._scan([f"{self.store.path}/{folder}" for folder in added.values()]), list(added))
+
+    def overwrite(self, rows: DataFrame) -> Written:
+        """Make `rows` the table's only content."""
+        return self.write(rows, replacing=list(self._stored()))
+
+    def unseen(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The `rows` whose key, which must not be null, is not in the table."""
+        partitions = self.partitions_of(rows) if partitions is None else partitions
+        return rows.join(narrowed(self.read(partitions).select(*self.key), rows, self.key), self.key, "left_anti")
+
+    def append_unseen(self, rows: DataFrame) -> Written:
+        """Add one copy of each row whose key is not in the table yet."""
+        return self.write(self.unseen(rows.select(*self._schema.names).dropDuplicates(self.key), self.partitions_of(rows)))
+
+    def matching(self, rows: DataFrame, columns: Sequence[str], partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows that agree with one of `rows` in `columns`, which must determine the partition."""
+        partitions = self.partitions_of(rows) if partitions is None else partitions
+        stored, wanted = self.read(partitions), rows.select(*columns).distinct()
+        # A whole key is stored once, so it cannot be hot.
+        if set(columns) == set(self.key) or not partitions:
+            return stored.join(wanted, list(columns), "left_semi")
+        return lookup(stored, wanted, columns, "left_semi")
 
-    def _segments(self) -> list[dict]:
-        return self.store.manifest()["tables"].get(self.name, [])
+    def replace(self, old: DataFrame, new: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Remove the rows with the keys of `old` and add `new`. Only the partitions of `old` are written anew."""
+        partitions = self.partitions_of(old) if partitions is None else partitions
+        staying = self.read(partitions).join(old.select(*self.key), self.key, "left_anti")
+        self.write(self._typed(new).unionByName(staying), replacing=partitions)
 
-    def _set_segments(self, segments: list[dict]) -> None:
-        self.store.staged()["tables"][self.name] = segments
+    def upsert(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Insert or update `rows`, whose keys must be distinct and not null."""
+        rows = reusable(rows, "upserts") if self.folders(partitions) else rows
+        self.replace(rows, rows, partitions)
 
-    def _paths(self, segments: Sequence[dict]) -> list[str]:
-        return [f"{self.store.path}/{segment['folder']}" for segment in segments]
+    def _stored(self) -> dict[str, list[str]]:
+        return self.store.manifest()["tables"].get(self.name, {})
 
-    def _scan(self, segments: Sequence[dict]) -> DataFrame:
-        if not segments:
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self.store.spark.range(0).select(*blanks).limit(0)
-        return self.store.spark.read.load(self._paths(segments), self._format, self._schema, **self._options)
+        return self.store.spark.read.load(paths, self._format, self._schema, **self._options)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
 
-    def _write(self, rows: DataFrame, **partitioning: Column) -> str:
+    def _save(self, rows: DataFrame) -> dict[str, str]:
+        """Write `rows`, sorted by key, and return the new folder of each partition that got some."""
         folder = f"{self.name}/{self.store.staged()['version']:012}-{uuid4().hex[:8]}"
-        typed = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._schema),
-            *(value.alias(name) for name, value in partitioning.items()),
-        )
+        placed = self._typed(rows).withColumn(PARTITION, self._partition)
+        if self._is_partitioned:
+            # This gives few files per partition, and still lets Spark split a large partition over many tasks.
+            placed = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.key)
         path = f"{self.store.path}/{folder}"
-        typed.write.save(path, self._format, partitionBy=list(partitioning), **self._options)
-        return folder
-
-
-class SnapshotTable(_Table):
-    """A table that is replaced as a whole."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's only content."""
-        self._set_segments([{"folder": self._write(rows)}])
-
-
-class MonthlyTable(_Table):
-    """A table with one folder per calendar month, each of which can be replaced on its own."""
-
-    def replace_months(self, months: Sequence[str], rows: DataFrame, date_column: str) -> None:
-        """Replace the given months (yyyy-MM) by the `rows` dated in them. Other months keep their folders."""
-        if not months:
-            return
-        month = month_label(date_column)
-        folder = self._write(rows.where(month.isin(list(months))), month=month)
-        written = Folder(self.store.spark, f"{self.store.path}/{folder}")
-        kept = [segment for segment in self._segments() if segment["month"] not in months]
-        filled = [label for label in months if written.last_name(f"month={label}")]
-        self._set_segments(kept + [{"folder": f"{folder}/month={label}", "month": label} for label in filled])
+        placed.write.save(path, self._format, partitionBy=PARTITION, **self._options)
+        names = Folder(self.store.spark, path).names(f"{PARTITION}=*")
+        return {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in names}
 
 
 def month_label(date_column: str) -> Column:
-    """The yyyy-MM label under which a `MonthlyTable` files a date."""
+    """A partition per calendar month, named yyyy-MM."""
     return F.date_format(date_column, "yyyy-MM")
 
 
-class _GrowingTable(_Table):
-    """A table that gains a segment per write, so that a write costs as much as its rows and no more.
-
-    Folding by tiers keeps the segments, and the times a row is rewritten, logarithmic in the writes.
-    """
-
-    def __init__(self, store: Store, name: str, schema: str, key: Sequence[str] = ()):
-        super().__init__(store, name, schema)
-        self.key = list(key)
-
-    def unseen(
-        self, rows: DataFrame, columns: Sequence[str] = (), *, keys_from: DataFrame | None = None
-    ) -> DataFrame:
-        """The `rows` that agree with no stored row, current or not, in `columns` (by default the key).
-
-        `keys_from` may name a DataFrame that holds all their values and is cheaper to read.
-        """
-        columns = list(columns or self.key)
-        wanted = (rows if keys_from is None else keys_from).select(*columns)
-        stored = _within_range(self._scan(self._segments()), wanted, columns[0]).select(*columns)
-        return rows.join(narrowed(stored, wanted, columns), columns, "left_anti")
-
-    def _scan_matching(
-        self, segments: Sequence[dict], rows: DataFrame, columns: Sequence[str], only: Column | None = None
-    ) -> DataFrame:
-        """What meets `only` and agrees with one of `rows` in `columns`, the first of which prunes the scan."""
-        stored = self._scan(segments) if only is None else self._scan(segments).where(only)
-        if not segments:
-            return stored
-        stored = _within_range(stored, rows, columns[0])
-        wanted = rows.select(*columns)
-        wanted = wanted if is_small(wanted) else wanted.distinct()
-        # A whole key is stored at most once per segment, so it cannot be hot.
-        if set(columns) == set(self.key):
-            return stored.join(wanted, list(columns), "left_semi")
-        return lookup(stored, wanted, columns, "left_semi")
-
-    def _add_segment(self, rows: DataFrame) -> DataFrame:
-        added = {"folder": self._write(rows), "tier": 0}
-        segments = [*self._segments(), added]
-        while len(segments) >= FOLD_WIDTH and segments[-FOLD_WIDTH]["tier"] == segments[-1]["tier"]:
-            folded = self._write(self._fold(self._scan(segments[-FOLD_WIDTH:])))
-            segments[-FOLD_WIDTH:] = [{"folder": folded, "tier": segments[-1]["tier"] + 1}]
-        self._set_segments(segments)
-        return self._scan([added])
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-
-class LogTable(_GrowingTable):
-    """A table whose rows never change.
-
-    The `key` tells repeated rows apart. Let it start with a column that grows over time, if there is one:
-    repeats are then searched for only in the segments that overlap the batch in that column.
-    """
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` and return them as written."""
-        return self._add_segment(rows)
-
-    def append_unseen(self, rows: DataFrame) -> DataFrame:
-        """Add one copy of each row whose key is not in the table yet, and return those rows as written."""
-        fresh = self.unseen(rows.select(*self._schema.names).dropDuplicates(self.key), keys_from=rows)
-        return self.append(fresh.sortWithinPartitions(self.key[0]))
-
-    def extend_groups(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Like `append_unseen`, but return all rows, old and new, of the groups by `columns` that gained one."""
-        older = self._segments()
-        fresh = self.append_unseen(rows)
-        return fresh.unionByName(reusable(self._scan_matching(older, fresh, columns), "touched-groups"))
-
-    def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with one of `rows` in `columns`."""
-        return self._scan_matching(self._segments(), rows, columns)
-
-
-class KeyedTable(_GrowingTable):
-    """A table with one current row per key. Writes add newer versions of rows, and reads pick the newest."""
-
-    def __init__(self, store: Store, name: str, schema: str, key: Sequence[str]):
-        super().__init__(store, name, f"{schema}, _version BIGINT, _deleted BOOLEAN", key)
-        self.columns = self._schema.names[:-2]
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        segments = self._segments()
-        return self._current(self._scan(segments), segments)
-
-    def matching(self, rows: DataFrame, columns: Sequence[str], only: Column | None = None) -> DataFrame:
-        """The current rows that agree with one of `rows` in `columns`, which must be part of the key.
-
-        `only` is applied at the scan, so once it holds for a row it must hold for all its later versions.
-        """
-        segments = self._segments()
-        return self._current(self._scan_matching(segments, rows, columns, only), segments)
-
-    def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
-        """Insert or update `rows`, or delete those that meet `delete_if`. Return their keys, which must be distinct."""
-        writes = self.store.staged()["properties"].setdefault("writes", {})
-        writes[self.name] = writes.get(self.name, 0) + 1
-        deleted = F.lit(False) if delete_if is None else delete_if
-        written = self._add_segment(rows.withColumns({"_version": F.lit(writes[self.name]), "_deleted": deleted}))
-        return written.select(*self.key)
-
-    def replace(self, old: DataFrame, new: DataFrame) -> None:
-        """Swap the stored rows `old` for `new`, writing only the difference."""
-        pairs = old.select(*self.key, F.struct(*self.columns).alias("old")).join(
-            new.select(*self.key, F.struct(*self.columns).alias("new")), self.key, "full"
-        )
-        changed = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
-        last_known = changed.select(F.coalesce("new", "old").alias("row"), "new").select("row.*", "new")
-        self.upsert(last_known, delete_if=F.col("new").isNull())
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        newest = F.max("_version").over(Window.partitionBy(*self.key))
-        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
-
-    def _current(self, versions: DataFrame, segments: Sequence[dict]) -> DataFrame:
-        newest = self._fold(versions) if len(segments) > 1 else versions
-        return newest.where(~F.col("_deleted")).select(*self.columns)
-
-
-def _within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Narrow `stored` to the range that `column` spans in `rows`, so that Parquet statistics skip the rest."""
-    if is_small(stored):
-        return stored
-    # The bounds travel as text, because Python timestamps would pass through the local time zone.
-    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    lowest, highest = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
-    return stored.where(F.col(column).between(lowest, highest))
+def _commit_name(version: int) -> str:
+    return f"{version:012}.json"

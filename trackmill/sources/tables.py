@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trackmill.runtime.files import Folder
+
 # All timestamps are in UTC and carry no zone.
 SCHEMAS = {
     "boards": """board_id BIGINT, board_code STRING, department STRING, utc_offset_minutes INT,
@@ -31,8 +33,9 @@ SCHEMAS = {
         o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING""",
 }
 
-# For the tables that can be streamed, the column that comes closest to when a row arrived.
-ARRIVAL_COLUMNS = {"ticket_changes": "received_at", "ticket_comments": "posted_at", "intake_messages": "received_at"}
+# A micro-batch takes whole files up to this many bytes, and at least one file. The others wait for the next.
+BATCH_BYTES_SETTING = "spark.trackmill.bytesPerBatch"
+BATCH_BYTES = 32 << 30
 
 
 class SchemaError(ValueError):
@@ -54,13 +57,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table's folder as a stream of the files that land in it."""
-    # By default Spark ignores a new file whose modification time is a week behind the newest one.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table as a stream of the files that land in it. A file is read once, so it must not change later."""
+    options = {
+        # By default Spark ignores a new file whose modification time is a week behind the newest one.
+        "maxFileAge": "36500d",
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)),
+    }
+    path = table_path(data_dir, name)
+    folder, _, last = path.rpartition("/")
+    # Spark streams folders and patterns, so a single file is given as a pattern that matches only itself.
+    pattern = f"{folder}/{{{last}}}" if Folder(spark, folder).has_file(last) else path
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:

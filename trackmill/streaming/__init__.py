@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Tracker events can be weeks late and must still count, so no job here sets a watermark, which would drop them.
-They merge each micro-batch into a `Store` instead, and rewrite only the keys that the batch touches.
+They merge each micro-batch into a `Store` instead, and read and write only the partitions that the batch touches.
 """

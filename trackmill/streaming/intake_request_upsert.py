@@ -7,56 +7,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.strict_json import LAST_FIELD_WINS
-from trackmill.runtime.scratch import scratch_path
-from trackmill.sources.store import KeyedTable
+from trackmill.runtime.scratch import materialize, scratch_path
+from trackmill.sources.store import Table
 from trackmill.sources.tables import read_table
-from trackmill.streaming.intake import ACCEPTED, DELETE, check_messages
+from trackmill.streaming.intake import ACCEPTED, UPSERT, check_messages
 from trackmill.streaming.job import StreamJob
 
-REQUEST_SCHEMA = """request_ref STRING, request_version INT, message_id BIGINT, board_id BIGINT, title STRING,
-    requester_email STRING, first_received_at TIMESTAMP_NTZ"""
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+REQUEST_SCHEMA = """request_ref STRING, request_version INT, message_id BIGINT, request_action STRING,
+    board_id BIGINT, title STRING, requester_email STRING, first_received_at TIMESTAMP_NTZ"""
+
+
+def winners(candidates: DataFrame) -> DataFrame:
+    """Per request among rows of `REQUEST_SCHEMA`: the greatest version, then id, and the earliest arrival of any."""
+    message = F.struct("request_version", "message_id", "request_action", "board_id", "title", "requester_email")
+    return (
+        candidates.groupBy("request_ref")
+        .agg(F.max(message).alias("winner"), F.min("first_received_at").alias("first_received_at"))
+        .select("request_ref", "winner.*", "first_received_at")
+    )
 
 
 class IntakeRequests(StreamJob):
-    """Keeps, per request, the message with the greatest version and then the greatest id.
+    """Keeps each request's winning message. A delete stays in the table, hidden, so no older upsert can revive it.
 
-    Request refs have no order that a table scan could be pruned by, so the winners live in Spark's keyed
-    state: one row per request, on disk. A deleted request stays there, so no older upsert can revive it.
-    The state belongs to the checkpoint: with a new one, the job must be given all messages again.
+    Refs have no order, so a batch finds its requests by scanning that one column. The table is partitioned by when
+    a request was first heard of, and only the periods that hold one of the batch's requests are written anew.
     """
 
     inputs = ("intake_messages",)
-    settings = LAST_FIELD_WINS | STATE_ON_DISK
+    settings = LAST_FIELD_WINS
 
     def __init__(self, spark: SparkSession, folder: str, boards: DataFrame):
         super().__init__(spark, folder)
         self.boards = boards
-        self.requests = KeyedTable(self.store, "requests", REQUEST_SCHEMA, ["request_ref"])
+        period = self.store.period(F.col("first_received_at"))
+        self.requests = Table(self.store, "requests", REQUEST_SCHEMA, ["request_ref"], period)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        message = F.struct(
-            "request_version", "message_id", "request_action", "board_id", "title", "requester_email"
-        )
-        return (
-            check_messages(messages, self.boards)
-            .where(F.col("verdict") == ACCEPTED)
-            .groupBy("request_ref")
-            .agg(F.max(message).alias("winner"), F.min("received_at").alias("first_received_at"))
-            .select("request_ref", "winner.*", "first_received_at")
-        )
+        return messages
 
     def merge(self, batch: DataFrame) -> None:
-        self.requests.upsert(batch, delete_if=F.col("request_action") == DELETE)
+        usable = check_messages(batch, self.boards).where(F.col("verdict") == ACCEPTED)
+        arrived = materialize(winners(usable.withColumnRenamed("received_at", "first_received_at")), "winners")
+        touched = self.requests.partitions_of(self.requests.read().join(arrived, "request_ref", "left_semi"))
+        self.requests.write(winners(arrived.unionByName(self.requests.read(touched))), replacing=touched)
 
     def result(self) -> DataFrame:
         """The requests whose winning message is an upsert, with the values of that message alone."""
-        return self.requests.read()
+        return self.requests.read().where(F.col("request_action") == UPSERT).drop("request_action")
 
 
 def intake_request_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.strict_json import LAST_FIELD_WINS
-from trackmill.runtime.scratch import reusable, scratch_path
-from trackmill.sources.store import LogTable
+from trackmill.runtime.scratch import materialize, scratch_path
+from trackmill.sources.store import Table
 from trackmill.sources.tables import read_table
 from trackmill.streaming.intake import ACCEPTED, check_messages
 from trackmill.streaming.job import StreamJob
@@ -16,8 +16,6 @@ from trackmill.streaming.job import StreamJob
 ACCEPTED_SCHEMA = """message_id BIGINT, received_date DATE, verdict STRING, request_ref STRING,
     request_version INT, request_action STRING, board_id BIGINT, title STRING, requester_email STRING"""
 QUARANTINE_SCHEMA = "message_id BIGINT, received_date DATE, verdict STRING, payload STRING"
-# A repeat carries the date of the first arrival, so only that day's messages need to be searched for it.
-MESSAGE_KEY = ["received_date", "message_id"]
 
 
 class IntakeLog(StreamJob):
@@ -29,19 +27,21 @@ class IntakeLog(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, boards: DataFrame):
         super().__init__(spark, folder)
         self.boards = boards
-        self.accepted = LogTable(self.store, "accepted", ACCEPTED_SCHEMA, MESSAGE_KEY)
-        self.quarantine = LogTable(self.store, "quarantine", QUARANTINE_SCHEMA, MESSAGE_KEY)
+        # A repeat carries the date of the first arrival, so only that period's messages need to be searched for it.
+        period = self.store.period(F.col("received_date"))
+        self.accepted = Table(self.store, "accepted", ACCEPTED_SCHEMA, ["message_id"], period)
+        self.quarantine = Table(self.store, "quarantine", QUARANTINE_SCHEMA, ["message_id"], period)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.select("message_id", F.col("received_at").cast("date").alias("received_date"), "payload")
+        return messages.withColumn("received_date", F.col("received_at").cast("date"))
 
     def merge(self, batch: DataFrame) -> None:
-        unseen = batch.dropDuplicates(MESSAGE_KEY)
+        unseen = batch.dropDuplicates(["message_id"])
         for table in (self.accepted, self.quarantine):
-            unseen = table.unseen(unseen, keys_from=batch)
-        checked = reusable(check_messages(unseen, self.boards), "checked-messages")
-        self.accepted.append(checked.where(F.col("verdict") == ACCEPTED))
-        self.quarantine.append(checked.where(F.col("verdict") != ACCEPTED))
+            unseen = table.unseen(unseen, table.partitions_of(batch))
+        checked = materialize(check_messages(unseen, self.boards), "checked-messages")
+        self.accepted.write(checked.where(F.col("verdict") == ACCEPTED))
+        self.quarantine.write(checked.where(F.col("verdict") != ACCEPTED))
 
     def result(self) -> DataFrame:
         """Every message with its verdict; the request's fields are filled in only where it was accepted."""

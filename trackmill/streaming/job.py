@@ -8,12 +8,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trackmill.runtime.scratch import scratch_path, short_lived_scratch
-from trackmill.runtime.sizes import count_files
+from trackmill.runtime.scratch import short_lived_scratch
 from trackmill.session import scoped_settings
 from trackmill.sources.deliveries import DELIVERIES, split_by_arrival
 from trackmill.sources.store import Store
-from trackmill.sources.tables import ARRIVAL_COLUMNS, read_table, stream_table, table_path
+from trackmill.sources.tables import stream_table
 
 # A stream copies the session's settings as it starts, so jobs with settings of their own start one at a time.
 _starting = threading.Lock()
@@ -22,8 +21,8 @@ _starting = threading.Lock()
 class StreamJob(ABC):
     """A stream that maintains tables in `folder`, where its checkpoint lives too.
 
-    After a stop Spark may hand over the last micro-batch again. A batch is published in one commit and
-    merging it twice changes nothing, so every row takes effect exactly once.
+    After a stop Spark may hand over the last micro-batch again. All that a job knows lies in its tables, and
+    merging a row twice changes nothing, so every row takes effect exactly once.
     """
 
     # The raw tables that the job streams, in the order in which `prepare` takes them.
@@ -37,59 +36,44 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the plan: from the raw streams to the rows that `merge` takes."""
+        """The streaming part of the plan: from the raw streams to the rows that `merge` takes, with `received_at`."""
 
     @abstractmethod
     def merge(self, batch: DataFrame) -> None:
-        """Write one prepared micro-batch to the tables, inside an open commit."""
+        """Write a batch of prepared rows to the tables, inside an open commit."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as of the last published batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None, checkpoint: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every: str | None = None, deliveries: int = 1) -> StreamingQuery:
         """Start or resume the job. It runs `every` interval ('1 minute'), or else until it has caught up.
 
-        A checkpoint belongs to its sources, so name another `checkpoint` to feed the tables from other ones.
+        Each micro-batch is published in so many `deliveries`, in order of arrival.
         """
+
+        def publish(batch: DataFrame, _batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                for delivery in split_by_arrival(batch, "received_at", deliveries):
+                    with self.store.commit():
+                        self.merge(delivery)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _starting, scoped_settings(self.spark, self.settings):
             return (
                 self.prepare(*streams)
-                .writeStream.outputMode("update")
-                .foreachBatch(self._publish)
-                .option("checkpointLocation", checkpoint or f"{self.store.path}/_checkpoint")
+                .writeStream.foreachBatch(publish)
+                .option("checkpointLocation", f"{self.store.path}/_checkpoint")
                 .trigger(**trigger)
                 .start()
             )
 
     def catch_up(self, data_dir: str) -> Self:
-        """Stream the job's raw tables in `data_dir` through it in several batches, then stop.
+        """Stream the files of the job's raw tables in `data_dir` that it has not read yet, then stop.
 
-        Tables that consist of several files are streamed where they lie, and a later call reads only the
-        files added since. Tables with fewer files are first cut into deliveries by arrival time.
+        A micro-batch holds whole files, and one file of a backlog may span months. Each micro-batch is
+        therefore published in several deliveries.
         """
-        tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        n_files = {name: count_files(rows) for name, rows in tables.items()}
-        if min(n_files.values()) < DELIVERIES:
-            self._replay(tables)
-        else:
-            streams = (stream_table(self.spark, data_dir, name, n_files[name] // DELIVERIES) for name in tables)
-            self.start(*streams).awaitTermination()
+        streams = (stream_table(self.spark, data_dir, name) for name in self.inputs)
+        self.start(*streams, deliveries=DELIVERIES).awaitTermination()
         return self
-
-    def _replay(self, tables: Mapping[str, DataFrame]) -> None:
-        """Land the tables in a scratch inbox delivery by delivery, stopping and resuming the job after each."""
-        checkpoint = scratch_path(self.spark, "replay-checkpoint")
-        feeds = (split_by_arrival(rows, ARRIVAL_COLUMNS[name]) for name, rows in tables.items())
-        with short_lived_scratch(self.spark):
-            inbox = scratch_path(self.spark, "inbox")
-            for delivery in zip(*feeds, strict=True):
-                for name, rows in zip(tables, delivery, strict=True):
-                    rows.write.parquet(table_path(inbox, name), mode="append")
-                streams = (stream_table(self.spark, inbox, name) for name in tables)
-                self.start(*streams, checkpoint=checkpoint).awaitTermination()
-
-    def _publish(self, batch: DataFrame, _batch_id: int) -> None:
-        with self.store.commit():
-            self.merge(batch)

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmill.functions.timestamps import slot_of
+from trackmill.functions.timestamps import slot_of, slot_start
 from trackmill.operators.timeline import Timeline, later, sum_before
 from trackmill.plans.tracker import assignments
 from trackmill.runtime.scratch import reusable, scratch_path
-from trackmill.sources.store import KeyedTable, LogTable
+from trackmill.sources.store import Table
 from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob
 
@@ -77,17 +77,20 @@ class AssignmentReplies(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame):
         super().__init__(spark, folder)
         self.members = members
-        self.events = LogTable(self.store, "events", EVENT_SCHEMA, ["day", "is_comment", "event_id"])
-        self.replies = KeyedTable(self.store, "replies", REPLY_SCHEMA, ["change_id"])
+        event_period = self.store.period(slot_start(F.col("day"), REPLY_WINDOW))
+        self.events = Table(self.store, "events", EVENT_SCHEMA, ["day", "is_comment", "event_id"], event_period)
+        self.replies = Table(self.store, "replies", REPLY_SCHEMA, ["change_id"], self.store.period(F.col("assigned_at")))
 
     def prepare(self, changes: DataFrame, comments: DataFrame) -> DataFrame:
-        handovers = changes.where(F.col("field_name") == "assignee").drop("actor_id", "received_at")
-        return handovers.unionByName(comments.drop("body"), allowMissingColumns=True)
+        handovers = changes.where(F.col("field_name") == "assignee").drop("actor_id")
+        posts = comments.drop("body").withColumn("received_at", F.col("posted_at"))
+        return handovers.unionByName(posts, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame) -> None:
         # The batch holds the rows of both streams. Each side's filter passes over the other's null columns.
         arrived = bucketed_events(assignments(batch, self.members), comments=batch)
-        self.replies.upsert(count_replies(self.events.extend_groups(reusable(arrived, "reply-events"), BUCKET)))
+        fresh, periods = self.events.append_unseen(reusable(arrived, "reply-events"))
+        self.replies.upsert(count_replies(self.events.matching(fresh, BUCKET, periods)), periods)
 
     def result(self) -> DataFrame:
         """Every assignment of a member, with the number of their replies and the time of the first."""

@@ -9,7 +9,7 @@ from trackmill.functions.timestamps import slot_of, slot_start
 from trackmill.operators.skew import lookup, narrowed
 from trackmill.plans.tracker import DONE, new_value_of
 from trackmill.runtime.scratch import scratch_path
-from trackmill.sources.store import KeyedTable, LogTable
+from trackmill.sources.store import Table
 from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob
 
@@ -27,20 +27,22 @@ class BoardActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tickets: DataFrame):
         super().__init__(spark, folder)
         self.ticket_boards = tickets.select("ticket_id", "board_id")
-        self.counted = LogTable(self.store, "counted", CHANGE_SCHEMA, ["change_id"])
-        self.hours = KeyedTable(self.store, "hours", COUNT_SCHEMA, ["hour_start", "board_id"])
+        period = self.store.period(F.col("hour_start"))
+        self.counted = Table(self.store, "counted", CHANGE_SCHEMA, ["change_id"], period)
+        self.hours = Table(self.store, "hours", COUNT_SCHEMA, ["hour_start", "board_id"], period)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return changes.select(
             "change_id",
             "ticket_id",
+            "received_at",
             slot_start(slot_of(F.col("changed_at"), HOUR), HOUR).alias("hour_start"),
             new_value_of("status").eqNullSafe(DONE).alias("is_done"),
             (F.col("received_at") - F.col("changed_at") > LATE_AFTER).alias("is_late"),
         )
 
     def merge(self, batch: DataFrame) -> None:
-        fresh = self.counted.append_unseen(batch)
+        fresh, periods = self.counted.append_unseen(batch)
         boards = narrowed(self.ticket_boards, fresh, ["ticket_id"])
         increments = lookup(fresh, boards, ["ticket_id"], "left").select(
             "board_id",
@@ -50,11 +52,11 @@ class BoardActivity(StreamJob):
             F.col("is_late").cast("long").alias("n_late"),
         )
         totals = (
-            increments.unionByName(self.hours.matching(fresh, ["hour_start"]))
+            increments.unionByName(self.hours.read(periods))
             .groupBy("board_id", "hour_start")
             .agg(*(F.sum(name).alias(name) for name in ("n_changes", "n_done", "n_late")))
         )
-        self.hours.upsert(totals)
+        self.hours.write(totals, replacing=periods)
 
     def result(self) -> DataFrame:
         """`(board_id, hour_start, n_changes, n_done, n_late)` for every hour with a change."""

@@ -5,20 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackmill.functions.timestamps import ntz, slot_of
+from trackmill.functions.timestamps import slot_of
 from trackmill.runtime.scratch import scratch_path
-from trackmill.sources.store import KeyedTable, LogTable
+from trackmill.sources.store import Table
 from trackmill.streaming.job import StreamJob
 
 MAX_GAP = timedelta(minutes=30)
 EDIT_SCHEMA = "change_id BIGINT, actor_id BIGINT, changed_at TIMESTAMP_NTZ, is_status BOOLEAN"
-# Spark skips Parquet row groups by dates but not by zoneless timestamps, hence the extra `end_date`.
 SESSION_SCHEMA = """actor_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_changes BIGINT,
-    n_status_changes BIGINT, end_date DATE"""
+    n_status_changes BIGINT"""
+# Sessions up to this length are filed by when they end. The few longer ones, of bots, have a partition to themselves.
+LONG_SESSION = timedelta(hours=23)
+LONG = "long"
 
 
 def extend_sessions(sessions: DataFrame, edits: DataFrame) -> DataFrame:
-    """The sessions that further distinct `edits` open or alter. Those that merged into another are `absorbed`.
+    """`sessions` after further distinct `edits`, which open new ones, lengthen them or join them.
 
     Edits within one slot of `MAX_GAP` always share a session, so they are folded before the shuffle. However
     busy an account is, its window then holds at most two rows per half hour.
@@ -32,27 +34,16 @@ def extend_sessions(sessions: DataFrame, edits: DataFrame) -> DataFrame:
     by_start = Window.partitionBy("actor_id").orderBy("session_start")
     active_until = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("session_start") - active_until > MAX_GAP, F.lit(True))
-    start, joined_start = F.col("session_start"), F.col("joined_start")
-    # A stored session whose start moves also stays behind under its old key, to be deleted there.
-    keys = F.array_distinct(F.array(joined_start, F.when(F.col("is_new"), joined_start).otherwise(start)))
     return (
-        sessions.drop("end_date")
-        .withColumn("is_new", F.lit(False))
-        .unionByName(bursts.drop("slot").withColumn("is_new", F.lit(True)))
-        .withColumn("opened_at", F.when(opens, start))
-        .withColumn("joined_start", F.max("opened_at").over(by_start))
-        .withColumn("session_start", F.explode(keys))
+        sessions.unionByName(bursts.drop("slot"))
+        .withColumn("opened_at", F.when(opens, F.col("session_start")))
+        .withColumn("session_start", F.max("opened_at").over(by_start))
         .groupBy("actor_id", "session_start")
         .agg(
             F.max("session_end").alias("session_end"),
             F.sum("n_changes").alias("n_changes"),
             F.sum("n_status_changes").alias("n_status_changes"),
-            F.bool_or(start != joined_start).alias("absorbed"),
-            F.bool_or("is_new").alias("altered"),
         )
-        .where(F.col("absorbed") | F.col("altered"))
-        .withColumn("end_date", F.col("session_end").cast("date"))
-        .drop("altered")
     )
 
 
@@ -66,26 +57,28 @@ class EditSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edits = LogTable(self.store, "edits", EDIT_SCHEMA, ["change_id"])
-        self.sessions = KeyedTable(self.store, "sessions", SESSION_SCHEMA, ["actor_id", "session_start"])
+        start, end = F.col("session_start"), F.col("session_end")
+        by_end = F.when(end - start > LONG_SESSION, LONG).otherwise(self.store.period(end).cast("string"))
+        self.edits = Table(self.store, "edits", EDIT_SCHEMA, ["change_id"], self.store.period(F.col("changed_at")))
+        self.sessions = Table(self.store, "sessions", SESSION_SCHEMA, ["actor_id", "session_start"], by_end)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return changes.where(F.col("actor_id").isNotNull()).select(
-            "change_id", "actor_id", "changed_at", (F.col("field_name") == "status").alias("is_status")
+            "change_id", "actor_id", "changed_at", "received_at", (F.col("field_name") == "status").alias("is_status")
         )
 
     def merge(self, batch: DataFrame) -> None:
-        fresh = self.edits.append_unseen(batch)
-        (earliest,) = fresh.agg(F.min("changed_at")).first()
-        if earliest is None:
-            return
-        within_reach = F.col("end_date") >= (ntz(earliest) - F.lit(MAX_GAP)).cast("date")
-        nearby = self.sessions.matching(fresh, ["actor_id"], only=within_reach)
-        self.sessions.upsert(extend_sessions(nearby, fresh), delete_if=F.col("absorbed"))
+        fresh = self.edits.append_unseen(batch).rows
+        # The earliest and latest end of a short session within reach of an edit. They lie a day apart, so no whole
+        # period can be between them.
+        ends = F.array(*(F.col("changed_at") + F.lit(shift) for shift in (-MAX_GAP, MAX_GAP + LONG_SESSION)))
+        extremes = fresh.select(F.explode(ends).alias("session_end")).withColumn("session_start", F.col("session_end"))
+        nearby = [LONG, *self.sessions.partitions_of(extremes)]
+        self.sessions.write(extend_sessions(self.sessions.read(nearby), fresh), replacing=nearby)
 
     def result(self) -> DataFrame:
         """`(actor_id, session_start, session_end, n_changes, n_status_changes)`, open sessions included."""
-        return self.sessions.read().drop("end_date")
+        return self.sessions.read()
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.timestamps import ntz, slot_of
 from trackmill.plans.tracker import STARTED_STATUSES, new_value_of
 from trackmill.runtime.scratch import reusable, scratch_path
-from trackmill.sources.store import KeyedTable, LogTable
+from trackmill.sources.store import Table
 from trackmill.streaming.job import StreamJob
 
 MAX_SILENCE = timedelta(hours=168)
@@ -30,32 +30,35 @@ def fold_weeks(weeks: DataFrame) -> DataFrame:
     )
 
 
-def find_stalls(weeks: DataFrame, now: datetime) -> DataFrame:
-    """The alerts, of `ALERT_SCHEMA`, that hold at `now` for tickets all of whose `weeks` are given."""
+def find_silences(weeks: DataFrame) -> DataFrame:
+    """The silences, of `ALERT_SCHEMA`, of started tickets that were too long or still last, from all their `weeks`."""
     by_week = Window.partitionBy("ticket_id").orderBy("week")
-    silences = fold_weeks(weeks).select(
+    silences = weeks.select(
         "last_edit.change_id",
         "ticket_id",
         F.last("last_status.status", ignorenulls=True).over(by_week).alias("status"),
         F.col("last_edit.changed_at").alias("silent_since"),
         F.lead("first_at").over(by_week).alias("resumed_at"),
     )
-    too_long = F.coalesce("resumed_at", ntz(now)) - F.col("silent_since") > MAX_SILENCE
-    return silences.where(F.col("status").isin(STARTED_STATUSES) & too_long)
+    was_too_long = F.col("resumed_at") - F.col("silent_since") > MAX_SILENCE
+    return silences.where(F.col("status").isin(STARTED_STATUSES) & (F.isnull("resumed_at") | was_too_long))
 
 
 class StalledTickets(StreamJob):
     """Raises, corrects and withdraws alerts. Its clock is the greatest `received_at` seen so far.
 
-    A batch revisits the tickets it changes, and those whose week of grace ran out as it moved the clock.
+    Silences that are not too long yet wait in `pending`. A batch revisits the partitions of the tickets that it
+    changes, and of those whose week of grace ran out as it moved the clock.
     """
 
     inputs = ("ticket_changes",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.weeks = LogTable(self.store, "weeks", WEEK_SCHEMA)
-        self.alerts = KeyedTable(self.store, "alerts", ALERT_SCHEMA, ["ticket_id", "change_id"])
+        block = self.store.id_block("ticket_id")
+        self.weeks = Table(self.store, "weeks", WEEK_SCHEMA, ["ticket_id", "week"], block)
+        self.alerts = Table(self.store, "alerts", ALERT_SCHEMA, ["ticket_id", "change_id"], block)
+        self.pending = Table(self.store, "pending", ALERT_SCHEMA, ["ticket_id"], block)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         status = F.col("status")
@@ -69,30 +72,27 @@ class StalledTickets(StreamJob):
         )
 
     def merge(self, batch: DataFrame) -> None:
-        fresh = self.weeks.append(fold_weeks(batch))
-        (latest,) = fresh.agg(F.max("received_at")).first()
-        if latest is None:
+        arrived = reusable(fold_weeks(batch), "weeks")
+        changed = self.weeks.partitions_of(arrived)
+        weeks, changed = self.weeks.write(fold_weeks(arrived.unionByName(self.weeks.read(changed))), replacing=changed)
+        if not changed:
             return
-        before, now = self._advance_clock(latest)
-        deadlines = [ntz(clock) - F.lit(MAX_SILENCE) for clock in (before, now)]
-        newly_due = self.weeks.read().where(
-            F.col("week").between(*(slot_of(deadline, MAX_SILENCE) for deadline in deadlines))
-            & F.col("last_edit.changed_at").between(*deadlines)
-        )
-        touched = reusable(fresh.unionByName(newly_due).select("ticket_id").distinct(), "touched-tickets")
-        stalls = find_stalls(self.weeks.matching(touched, ["ticket_id"]), now)
-        self.alerts.replace(self.alerts.matching(touched, ["ticket_id"]), stalls)
+        now = self._advance_clock(weeks.agg(F.max("received_at")).first()[0])
+        too_long = F.coalesce("resumed_at", ntz(now)) - F.col("silent_since") > MAX_SILENCE
+        revisited = {*changed, *self.pending.partitions_of(self.pending.read().where(too_long))}
+        silences = reusable(find_silences(self.weeks.read(revisited)), "silences")
+        self.alerts.write(silences.where(too_long), replacing=revisited)
+        self.pending.write(silences.where(~too_long), replacing=revisited)
 
     def result(self) -> DataFrame:
         """The standing alerts, each named after the change that the silence followed."""
         return self.alerts.read()
 
-    def _advance_clock(self, latest: datetime) -> tuple[datetime, datetime]:
+    def _advance_clock(self, latest: datetime) -> datetime:
         properties = self.store.staged()["properties"]
-        before = datetime.fromisoformat(properties["clock"]) if "clock" in properties else latest
-        now = max(before, latest)
+        now = max(latest, datetime.fromisoformat(properties.get("clock", latest.isoformat())))
         properties["clock"] = now.isoformat()
-        return before, now
+        return now
 
 
 def stream_stalled_tickets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
