@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trackmill.llm.arrays import chunks
 from trackmill.llm.corpus import split_by_keys, spread, stage, texts_of
 from trackmill.llm.tokenizing import TextEncoder
-from trackmill.sources.store import LogTable, SnapshotTable, Store
+from trackmill.sources.store import Store, Table
 
 GROUP = ["source", "lang", "tokenizer_version"]
 MEASURES = ["n_documents", "n_tokens", "n_bytes"]
@@ -37,9 +37,9 @@ class TokenRollup:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = Store(spark, folder)
-        self._journal = LogTable(self._store, "journal", JOURNAL)
-        self._batches = LogTable(self._store, "batches", "batch_id STRING, tokenizer_version STRING")
-        self._totals = SnapshotTable(self._store, "totals", TOTALS)
+        self._journal = Table(self._store, "journal", JOURNAL, ["doc_id"], self._store.id_block("doc_id"))
+        self._batches = Table(self._store, "batches", "batch_id STRING, tokenizer_version STRING")
+        self._totals = Table(self._store, "totals", TOTALS)
 
     def totals(self) -> DataFrame:
         """`source`, `lang`, `tokenizer_version`, `n_documents`, `n_tokens` and `n_bytes` as of the last batch."""
@@ -87,17 +87,17 @@ class TokenRollup:
 
     def _live(self, encoder: TextEncoder, documents: DataFrame | None = None) -> DataFrame:
         """The counts that have not been taken back, of all documents or of the given ones."""
-        entries = self._journal.read().where(F.col("tokenizer_version") == encoder.version)
-        return _netted(entries if documents is None else entries.join(documents, "doc_id", "left_semi"))
+        entries = self._journal.read() if documents is None else self._journal.matching(documents, ["doc_id"])
+        return _netted(entries.where(F.col("tokenizer_version") == encoder.version))
 
     def _post(self, batch_id: str, encoder: TextEncoder, added: DataFrame, taken_back: DataFrame) -> None:
         signed = added.select(*ENTRY, F.lit(1).alias("weight")).union(taken_back.select(*ENTRY, F.lit(-1)))
-        posted = self._journal.append(_netted(signed)).withColumn("n_documents", F.lit(1))
+        posted = self._journal.write(_netted(signed)).rows.withColumn("n_documents", F.lit(1))
         deltas = posted.select(*GROUP, *((F.col("weight") * F.col(name)).alias(name) for name in MEASURES))
         totals = self.totals().unionByName(deltas).groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in MEASURES))
-        self._totals.replace(totals.where("n_documents != 0"))
+        self._totals.overwrite(totals.where("n_documents != 0"))
         marker = F.lit(batch_id).alias("batch_id"), F.lit(encoder.version).alias("tokenizer_version")
-        self._batches.append(self._store.spark.range(0, 1, numPartitions=1).select(*marker))
+        self._batches.write(self._store.spark.range(0, 1, numPartitions=1).select(*marker))
 
 
 def _described(documents: DataFrame) -> DataFrame:
