@@ -2,19 +2,23 @@
 
 import math
 import random
+import re
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tests.support import at, change, frame, member, rows_of, run_sql, ticket
+from tests.support import at, change, frame, member, rows_of, run_sql, ticket, write_tables
 from trackmill.plans.learning.assignee_suggestions import (
     PRIOR_TICKETS,
     assignee_suggestions,
     suggest_assignees,
     suggest_for_new_tickets,
 )
+from trackmill.plans.learning.backlog_forecast import backlog_forecast, days_needed
 from trackmill.plans.learning.lead_time_model import backtest_lead_times, lead_time_model
+from trackmill.plans.learning.similar_earlier_tickets import best_matches, similar_earlier_tickets
 from trackmill.plans.learning.ticket_kind_classifier import classify_new_tickets, ticket_kind_classifier
 from trackmill.plans.tracker import QUARTER_END
 
@@ -52,6 +56,18 @@ class TestKindClassifier:
         assert (shouted[1], unlabelled[1]) == ("bug", "")
         assert blank[1:] == ("", pytest.approx(0.6, abs=0.01))
 
+    def test_any_number_of_kinds(self, classify):
+        examples = [ticket(n, kind=f"kind {n % 201}", title=f"word{n % 201}") for n in range(603)]
+        scored = [new_ticket(1000 + n, title=f"word{n}") for n in range(201)]
+        assert [kind for _, kind, _ in classify(examples + scored)] == [f"kind {n}" for n in range(201)]
+
+    def test_the_weakest_of_very_many_telling_words_still_counts(self, classify):
+        many_words = " ".join(f"w{n}" for n in range(56_000))
+        examples = [ticket(n, kind="wordy", description=many_words) for n in range(7)]
+        examples += [ticket(n, kind="terse", title="faint" if n < 16 else None) for n in range(10, 17)]
+        faint, blank = classify([*examples, new_ticket(100, title="faint"), new_ticket(101)])
+        assert faint[1] == "terse" and faint[2] > 0.9 > blank[2]
+
     def test_a_single_kind_without_any_text(self, classify):
         assert classify([ticket(1, kind="bug"), new_ticket(2, title="x")]) == [(2, "bug", 1.0)]
 
@@ -94,6 +110,10 @@ class TestLeadTimeModel:
         assert [row[2] for row in after] == [0.0, None]
         assert 0 <= before[0][1] < 5 and 50 < before[1][1] < 200
 
+    def test_a_lead_time_of_over_ten_years(self, backtest):
+        predictions = backtest([ticket(1, created_at=at(-5000)), new_ticket(2)], [change(1, 1, at(), "done")])
+        assert predictions == [(2, pytest.approx(5000 * 24), None)]
+
     def test_a_single_example(self, backtest):
         predictions = backtest([ticket(1), new_ticket(2)], [change(1, 1, at(hours=5), "done")])
         assert predictions == [(2, pytest.approx(5), None)]
@@ -148,3 +168,60 @@ class TestAssigneeSuggestions:
 
     def test_nothing_to_learn_from(self, suggest):
         assert suggest([]) == []
+
+
+class TestBacklogForecast:
+    @pytest.mark.parametrize(
+        ("backlog", "daily"),
+        [(1, [1] + [0] * 90), (40, [0] * 80 + [1] * 10 + [30]), (700, [n % 13 for n in range(91)]), (10, [5] * 91)],
+    )
+    def test_days_lie_within_two_points_of_the_exact_quantiles(self, backlog, daily):
+        short, chances = np.ones(1), [0.0]
+        while chances[-1] < 0.98:
+            short = np.convolve(short, np.bincount(daily) / len(daily))[:backlog]
+            chances.append(1 - short.sum())
+        for confidence, days in zip((0.5, 0.85, 0.95), days_needed(backlog, daily, (0.5, 0.85, 0.95))):
+            assert np.searchsorted(chances, confidence - 0.02) <= days <= np.searchsorted(chances, confidence + 0.02)
+
+    def test_only_the_last_status_and_the_last_91_days_count(self, spark, tmp_path):
+        first_day, next_year = QUARTER_END.replace(day=2), QUARTER_END.replace(2025, 1)
+        tickets = [*map(ticket, range(1, 5)), ticket(5, created_at=next_year), ticket(6, board_id=2), ticket(7, board_id=3)]
+        closings = [(1, first_day, " Done"), (2, QUARTER_END, "cancelled"), (3, next_year, "done"), (7, at(), "done")]
+        changes = [change(n, *closing) for n, closing in enumerate([*closings, (4, at(), "done"), (4, at(), "open")])]
+        data_dir = write_tables(tmp_path, tickets=tickets, ticket_changes=changes)
+        days = days_needed(2, [1] + [0] * 90, (0.5, 0.85, 0.95))
+        assert rows_of(backlog_forecast(spark, data_dir)) == [(1, 2, 1, *days), (2, 1, 0, None, None, None)]
+
+    def test_empty_tables(self, spark, tmp_path):
+        assert backlog_forecast(spark, write_tables(tmp_path)).collect() == []
+
+
+class TestSimilarTickets:
+    def test_the_sample_tickets_against_comparing_all_pairs(self, spark, sample_dir):
+        tickets = rows_of(run_sql(sample_dir, "SELECT ticket_id, board_id, created_at, title, description FROM tickets"))
+        counts = {row[0]: Counter(re.findall(r"[^\W_]+", " ".join(filter(None, row[3:])).lower())) for row in tickets}
+        holders = Counter(word for words in counts.values() for word in words)
+        vectors = {}
+        for key, words in counts.items():
+            weights = {word: n * math.log(len(tickets) / holders[word]) for word, n in words.items()}
+            vectors[key] = {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+
+        def cosine(one, other):
+            return sum(weight * vectors[other].get(word, 0) for word, weight in vectors[one].items())
+
+        expected = []
+        for key, board, created_at, *_ in tickets:
+            cosines = sorted((cosine(key, row[0]) for row in tickets if row[1] == board and row[2] < created_at), reverse=True)
+            expected += [(key, rank, pytest.approx(value)) for rank, value in enumerate(cosines[:3], 1) if value >= 0.3]
+        found = similar_earlier_tickets(spark, sample_dir).collect()
+        assert sorted((row.ticket_id, row.match_rank, row.similarity) for row in found) == expected
+        assert all(row.similarity == pytest.approx(cosine(*row[:2])) for row in found)
+
+    def test_a_flood_of_equal_tickets_points_at_its_first_three(self, spark, at_scale):
+        flood = [ticket(n, created_at=at(n // 2), title="Disk full", description="the") for n in range(40)]
+        others = [ticket(50, created_at=at(99), title="disk full the", board_id=2), ticket(51, title="THE")]
+        found = rows_of(best_matches(frame(spark, "tickets", flood + others)))
+        assert found == [(n, old, old + 1, pytest.approx(1)) for n in range(40) for old in range(3) if old // 2 < n // 2]
+
+    def test_no_tickets(self, spark):
+        assert best_matches(frame(spark, "tickets")).collect() == []

@@ -10,14 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, change, comment, frame, member, rows_of, stopping_once, ticket, worklog, write_tables
+from trackmill.catalog import JOBS
 from trackmill.plans.tracker import status_events
+from trackmill.plans.upkeep import activity_warehouse_load, ticket_archive_export
+from trackmill.plans.upkeep.activity_warehouse_load import SOURCES, ActivityWarehouse, ReconciliationError
 from trackmill.plans.upkeep.board_daily_flow import DailyFlow
 from trackmill.plans.upkeep.ticket_archive_export import ArchiveError, TicketArchive, closed_tickets
 from trackmill.plans.upkeep.ticket_state_merge import TicketState
 from trackmill.plans.upkeep.ticket_status_history import StatusHistory
 from trackmill.plans.upkeep.timesheet_import import Timesheets
 from trackmill.plans.upkeep.tracker_integrity_audit import tracker_integrity_audit
+from trackmill.plans.upkeep.watcher_daily_digest import DigestOutbox, watcher_daily_digest
 from trackmill.plans.upkeep.worklog_ledger_merge import WorklogLedger, worklog_ledger_merge
+from trackmill.plans.upkeep.worklog_month_close import TimeJournal
 from trackmill.sources.tables import SchemaError
 
 
@@ -57,7 +62,7 @@ def test_late_changes_split_and_join_status_periods(spark, tmp_path, events):
     history = StatusHistory(spark, str(tmp_path))
 
     def periods():
-        return [row[1:] for row in rows_of(history.periods.read(), "seq", "status", "change_id", "valid_to")]
+        return [row[1:] for row in rows_of(history.periods(), "seq", "status", "change_id", "valid_to")]
 
     history.merge(events(changes=[change(1, 1, at(2), "blocked"), change(2, 1, at(6), "blocked")]))
     assert periods() == []
@@ -67,6 +72,97 @@ def test_late_changes_split_and_join_status_periods(spark, tmp_path, events):
     assert periods() == [("open", None, at(0)), ("blocked", 4, at(4)), ("done", 3, at(6)), ("blocked", 2, None)]
 
 
+def test_the_newest_change_of_a_long_history_writes_two_periods(spark, tmp_path, events):
+    history = StatusHistory(spark, str(tmp_path))
+    flips = [change(n, 1, at(minutes=n), ["open", "blocked"][n % 2]) for n in range(1, 10_000)]
+    history.merge(events([ticket(1)], flips))
+    before = {*history.ended.folders(), *history.current.folders()}
+    history.merge(events(changes=[change(10_000, 1, at(30), "done")]))
+    written = spark.read.parquet(*{*history.ended.folders(), *history.current.folders()} - before)
+    assert rows_of(written, "seq", "status", "valid_to") == [(10_000, "blocked", at(30)), (10_001, "done", None)]
+    assert history.periods().count() == 10_001
+
+
+@pytest.mark.parametrize("name", ["ticket_status_history", "board_daily_flow", "ticket_state_merge", "timesheet_import"])
+def test_a_ticket_that_lands_between_two_runs_gives_what_a_fresh_run_gives(spark, tmp_path, name):
+    # The timesheet line is made up.
+    line = {"line_id": 1, "file_name": "hours.csv", "raw_line": "ada,T-2,2024-03-04,1,"}
+    fixed = {"members": [member(7, "ada")], "timesheet_lines": [line]}
+    changes = [change(1, 2, at(1), "blocked"), change(2, 2, at(60), "done")]
+    first = write_tables(tmp_path / "first", tickets=[ticket(1)], ticket_changes=changes[:1], **fixed)
+    second = write_tables(tmp_path / "second", tickets=[ticket(1), ticket(2)], ticket_changes=changes, **fixed)
+    job, work_dir = JOBS[name], str(tmp_path / "work")
+    earlier = rows_of(job(spark, first, work_dir))
+    options = {} if name == "timesheet_import" else {"since": at(50)}
+    assert earlier != rows_of(job(spark, second, work_dir, **options)) == rows_of(job(spark, second))
+
+
+def test_closed_months_never_change_and_nothing_is_posted_twice(spark, tmp_path):
+    march, april, may = (date(2024, month, 1) for month in (3, 4, 5))
+    journal, tickets = TimeJournal(spark, str(tmp_path)), frame(spark, "tickets", [ticket(1)])
+    known = [worklog(1, at(), 60), worklog(2, at(), 30)]
+    journal.close(frame(spark, "worklogs", known), tickets, march)
+    closed = journal.movements.folders()
+
+    known += [
+        worklog(1, at(), 45, revision=2, recorded_at=datetime(2024, 4, 1)),
+        worklog(2, None, None, revision=3, is_deleted=True, recorded_at=at(40)),
+        worklog(2, at(), 99, revision=2, recorded_at=at(70)),
+        worklog(3, at(), 10),
+    ]
+    with stopping_once("after"):
+        journal.close(frame(spark, "worklogs", known), tickets, may)
+    journal.close(frame(spark, "worklogs", known), tickets, may)
+    assert rows_of(journal.statements()) == [(march, 1, march, 90, 0, 90), (april, 1, march, 10, 45, 55)]
+    assert journal.movements.folders(["2024-03"]) == closed
+
+
+def test_digests_tell_what_others_did_after_watching_began(spark, tmp_path):
+    noon = at(hours=12)
+    data_dir = write_tables(
+        tmp_path / "raw",
+        members=[member(1, "ada"), member(2, "bo"), member(3, "bo"), member(4, "bot", True)],
+        tickets=[ticket(1, reporter_id=1), ticket(2, reporter_id=1)],
+        ticket_changes=[change(1, 2, noon, " Bo", "assignee", actor_id=4), *[change(2, 2, at(1), "done", actor_id=2)] * 2],
+        ticket_comments=[comment(1, 1, noon), comment(2, 2, noon, 1), comment(3, 99, noon, 1), comment(4, 99, at(1))],
+    )
+    first_day, second_day = at().date(), at(1).date()
+    for _ in range(2):
+        assert rows_of(watcher_daily_digest(spark, data_dir, str(tmp_path / "outbox"))) == [
+            (1, first_day, 1, 1, 2, 1),
+            (1, second_day, 1, 0, 1, 2),
+            (3, second_day, 1, 0, 1, 2),
+        ]
+    lines = DigestOutbox(spark, str(tmp_path / "outbox")).lines.read()
+    assert rows_of(lines)[:2] == [(1, first_day, 1, 0, 1), (1, first_day, 2, 1, 0)]
+
+
+class TestWarehouse:
+    PUBLISHED = [(at().date(), 99, None, None, None, None, 1, 1, 0)]
+
+    @pytest.fixture
+    def tables(self, spark):
+        rows = {"ticket_changes": [change(1, 99, at(), "done")] * 2, "ticket_comments": [comment(1, 99, at())]}
+        return {name: frame(spark, name, rows.get(name, [])) for name in SOURCES}
+
+    @pytest.fixture
+    def warehouse(self, spark, tmp_path, tables):
+        warehouse = ActivityWarehouse(spark, str(tmp_path))
+        warehouse.load(tables)
+        return warehouse
+
+    def test_a_doubled_dimension_row_is_not_published(self, spark, warehouse, tables):
+        with pytest.raises(ReconciliationError, match="'ticket_ref': 1"):
+            warehouse.load(tables | {"tickets": frame(spark, "tickets", [ticket(99)] * 2)})
+        assert rows_of(warehouse.report()) == self.PUBLISHED
+
+    def test_lost_facts_are_not_published(self, warehouse, tables, monkeypatch):
+        monkeypatch.setattr(activity_warehouse_load, "activity_facts", lambda *_: warehouse.facts.read([]))
+        with pytest.raises(ReconciliationError, match="'n_changes': -1"):
+            warehouse.load(tables)
+        assert rows_of(warehouse.report()) == self.PUBLISHED
+
+
 def test_daily_flow_replaces_only_the_months_that_change(spark, tmp_path, events):
     flow = DailyFlow(spark, str(tmp_path))
     first = events([ticket(1, created_at=datetime(2023, 6, 1))], [change(1, 1, datetime(2024, 6, 1), "done")])
@@ -163,6 +259,19 @@ class TestArchive:
         archive.export(closed_tickets(wordy, changes), frame(spark, "ticket_comments"))
         assert rows_of(archive.summary().select(F.length("description"))) == [(21_000_000,)]
 
+    def test_a_thread_of_six_megabytes_is_one_document(self, spark, archive, either_plan, monkeypatch):
+        monkeypatch.setattr(self, "THREAD", [comment(n, 1, at(1, micros=-n), body="x" * 60_000) for n in range(100)])
+        self.export(spark, archive)
+        (document,) = self.documents(archive)
+        assert document["ticket"]["ticket_key"] == "T-1"
+        assert [row["comment_id"] for row in document["comments"]] == list(range(99, -1, -1))
+
+    def test_a_thread_beyond_sparks_limit_is_refused_by_name(self, spark, archive, monkeypatch):
+        monkeypatch.setattr(ticket_archive_export, "PART_BYTES", 1000)
+        monkeypatch.setattr(ticket_archive_export, "MAX_DOCUMENT_BYTES", 2000)
+        with pytest.raises(Exception, match="the thread of ticket 1 does not fit"):
+            self.export(spark, archive)
+
     def test_an_oversized_thread_continues_on_further_pages(self, spark, archive, at_scale):
         self.export(spark, archive, page_bytes=1000)
         pages = [[row["comment_id"] for row in document["comments"]] for document in self.documents(archive)]

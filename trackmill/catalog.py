@@ -21,26 +21,33 @@ from trackmill.plans.flow.ticket_reopens import ticket_reopens
 from trackmill.plans.flow.ticket_survival import ticket_survival
 from trackmill.plans.flow.workflow_variants import workflow_variants
 from trackmill.plans.learning.assignee_suggestions import assignee_suggestions
+from trackmill.plans.learning.backlog_forecast import backlog_forecast
 from trackmill.plans.learning.lead_time_model import lead_time_model
+from trackmill.plans.learning.similar_earlier_tickets import similar_earlier_tickets
 from trackmill.plans.learning.ticket_kind_classifier import ticket_kind_classifier
 from trackmill.plans.links.blocker_critical_path import blocker_critical_path
 from trackmill.plans.links.cross_board_blocking import cross_board_blocking
 from trackmill.plans.links.duplicate_ticket_groups import duplicate_ticket_groups
+from trackmill.plans.links.epic_burnup import epic_burnup
 from trackmill.plans.links.ticket_tree_rollup import ticket_tree_rollup
 from trackmill.plans.people.approx_active_members import approx_active_members
 from trackmill.plans.people.assignee_handoffs import assignee_handoffs
 from trackmill.plans.people.key_person_risk import key_person_risk
 from trackmill.plans.people.member_workload import member_workload
 from trackmill.plans.people.mention_replies import mention_replies
+from trackmill.plans.people.working_groups import working_groups
 from trackmill.plans.region_order_totals import region_order_totals
 from trackmill.plans.ticket_search import ticket_search
+from trackmill.plans.upkeep.activity_warehouse_load import activity_warehouse_load
 from trackmill.plans.upkeep.board_daily_flow import board_daily_flow
 from trackmill.plans.upkeep.ticket_archive_export import ticket_archive_export
 from trackmill.plans.upkeep.ticket_state_merge import ticket_state_merge
 from trackmill.plans.upkeep.ticket_status_history import ticket_status_history
 from trackmill.plans.upkeep.timesheet_import import timesheet_import
 from trackmill.plans.upkeep.tracker_integrity_audit import tracker_integrity_audit
+from trackmill.plans.upkeep.watcher_daily_digest import watcher_daily_digest
 from trackmill.plans.upkeep.worklog_ledger_merge import worklog_ledger_merge
+from trackmill.plans.upkeep.worklog_month_close import worklog_month_close
 from trackmill.streaming.intake_request_upsert import intake_request_upsert
 from trackmill.streaming.intake_stream_ingest import intake_stream_ingest
 from trackmill.streaming.stream_assignment_replies import stream_assignment_replies
@@ -53,11 +60,13 @@ Job = Callable[..., DataFrame]
 JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
+        activity_warehouse_load,
         approx_active_members,
         approx_status_dwell,
         assignee_handoffs,
         assignee_suggestions,
         backlog_aging,
+        backlog_forecast,
         blocker_critical_path,
         board_daily_flow,
         board_lead_time,
@@ -66,6 +75,7 @@ JOBS: dict[str, Job] = {
         duplicate_ticket_groups,
         effort_by_status,
         effort_cost_rollup,
+        epic_burnup,
         estimate_accuracy,
         filing_surges,
         first_response_sla,
@@ -77,6 +87,7 @@ JOBS: dict[str, Job] = {
         member_workload,
         mention_replies,
         region_order_totals,
+        similar_earlier_tickets,
         stream_assignment_replies,
         stream_board_activity,
         stream_edit_sessions,
@@ -92,8 +103,11 @@ JOBS: dict[str, Job] = {
         timesheet_import,
         timesheet_reconciliation,
         tracker_integrity_audit,
+        watcher_daily_digest,
         workflow_variants,
+        working_groups,
         worklog_ledger_merge,
+        worklog_month_close,
     )
 }
 

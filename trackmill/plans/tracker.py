@@ -13,8 +13,9 @@ from trackmill.runtime.scratch import reusable
 
 OPEN = "open"
 DONE = "done"
+CANCELLED = "cancelled"
 STARTED_STATUSES = ["in_progress", "blocked", "in_review"]
-CLOSED_STATUSES = [DONE, "cancelled"]
+CLOSED_STATUSES = [DONE, CANCELLED]
 # The assignee of an unassigned ticket, wherever null would be mistaken for "not changed".
 NOBODY = ""
 
