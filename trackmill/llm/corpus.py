@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.runtime.scratch import materialize
+from trackmill.runtime.shipping import ship_library
 from trackmill.runtime.sizes import input_bytes
 from trackmill.session import scoped_settings
 from trackmill.sources.tables import table_path
@@ -35,7 +36,8 @@ def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
-    """`doc_id` and `text`, neither of them null, followed by `more`."""
+    """`doc_id` and `text`, neither of them null, followed by `more`, with the executors ready to work on them."""
+    ship_library(documents.sparkSession)
     return documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

@@ -19,6 +19,7 @@ from trackmill.llm.corpus import spread, texts_of
 from trackmill.llm.piece_model import PieceModel
 from trackmill.llm.piece_transducer import START, WORD, PieceTransducer
 from trackmill.llm.tokenizing import WordMemory, spaced_words
+from trackmill.runtime.shipping import ship_library
 
 # This byte, which UTF-8 never uses, marks a text's first word. The normaliser treats that one differently.
 FIRST_WORD = 0xFF
@@ -60,6 +61,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
             ids = Ragged(chunk["ids"].flatten().to_numpy(), offsets_of(chunk["ids"].value_lengths().to_numpy()))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "text": coder.decode(ids)})
 
+    ship_library(encoded.sparkSession)
     ids = F.coalesce(F.array_compact(F.col("ids").cast("array<bigint>")), F.array())
     return spread(encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))).mapInArrow(
         decode, "doc_id BIGINT, text STRING"
