@@ -14,9 +14,9 @@ class Boosting:
     n_trees: int = 60
     depth: int = 4
     learning_rate: float = 0.2
-    min_leaf_rows: int = 3
+    min_leaf_rows: int = 2
     l2: float = 1.0
-    min_gain: float = 4.0
+    min_gain: float = 0.5
     feature_share: float = 0.7
     n_bins: int = 128
     seed: int = 0

@@ -20,7 +20,6 @@ COUNTS = {
     "n_dup_lines": "lines that equal an earlier one",
     "n_repeat_words": "words in a sequence of three that occurs more than once",
     "n_lines": "lines",
-    "n_distinct_words": "different words",
     "n_top_word": "occurrences of the most frequent word",
     "n_short_words": "words of up to three characters that have a letter",
     "n_letterless_words": "words without a letter",
@@ -49,7 +48,6 @@ FEATURES = {
     "symbol_share": ("n_symbols", "word_chars"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_share": ("n_repeat_words", "n_words"),
-    "distinct_share": ("n_distinct_words", "n_words"),
     "top_word_share": ("n_top_word", "n_words"),
     "short_word_share": ("n_short_words", "n_words"),
     "letterless_share": ("n_letterless_words", "n_words"),
@@ -88,7 +86,6 @@ def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     occurrences = np.bincount(own_codes)
     text_of_code = np.empty(len(occurrences), np.int64)
     text_of_code[own_codes] = text_of
-    counts["n_distinct_words"] = np.bincount(text_of_code, minlength=size)
     counts["n_top_word"] = np.zeros(size, np.int64)
     np.maximum.at(counts["n_top_word"], text_of_code, occurrences)
     counts["n_repeat_words"] = summed(_in_repeated_triple(own_codes, occurrences, text_of))
