@@ -120,7 +120,12 @@ def test_deep_dense_layers_are_not_written_again_for_every_level(spark, monkeypa
     layers = [(40 * n + a, 40 * n + 40 + b) for n in range(31) for a in range(40) for b in range(40)]
     tail, ring = list(pairwise(range(1279, 1283))), [(600, 2000), (2000, 2001), (2001, 2000), (2001, 1250)]
     write, paths = DataFrameWriter.parquet, []
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, **more: paths.append(path) or write(self, path, **more))
+
+    def recording(writer, path, **options):
+        paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     check_longest_paths(spark, layers + tail + ring)
     assert sum(dataset(path).count_rows() for path in paths) < 3 * len(layers)
 

@@ -185,7 +185,8 @@ class TestBacklogForecast:
 
     def test_only_the_last_status_and_the_last_91_days_count(self, spark, tmp_path):
         first_day, next_year = QUARTER_END.replace(day=2), QUARTER_END.replace(2025, 1)
-        tickets = [*map(ticket, range(1, 5)), ticket(5, created_at=next_year), ticket(6, board_id=2), ticket(7, board_id=3)]
+        tickets = [*map(ticket, range(1, 5)), ticket(5, created_at=next_year)]
+        tickets += [ticket(6, board_id=2), ticket(7, board_id=3)]
         closings = [(1, first_day, " Done"), (2, QUARTER_END, "cancelled"), (3, next_year, "done"), (7, at(), "done")]
         changes = [change(n, *closing) for n, closing in enumerate([*closings, (4, at(), "done"), (4, at(), "open")])]
         data_dir = write_tables(tmp_path, tickets=tickets, ticket_changes=changes)
@@ -198,7 +199,8 @@ class TestBacklogForecast:
 
 class TestSimilarTickets:
     def test_the_sample_tickets_against_comparing_all_pairs(self, spark, sample_dir):
-        tickets = rows_of(run_sql(sample_dir, "SELECT ticket_id, board_id, created_at, title, description FROM tickets"))
+        query = "SELECT ticket_id, board_id, created_at, title, description FROM tickets"
+        tickets = rows_of(run_sql(sample_dir, query))
         counts = {row[0]: Counter(re.findall(r"[^\W_]+", " ".join(filter(None, row[3:])).lower())) for row in tickets}
         holders = Counter(word for words in counts.values() for word in words)
         vectors = {}
@@ -211,7 +213,8 @@ class TestSimilarTickets:
 
         expected = []
         for key, board, created_at, *_ in tickets:
-            cosines = sorted((cosine(key, row[0]) for row in tickets if row[1] == board and row[2] < created_at), reverse=True)
+            earlier = [row[0] for row in tickets if row[1] == board and row[2] < created_at]
+            cosines = sorted((cosine(key, other) for other in earlier), reverse=True)
             expected += [(key, rank, pytest.approx(value)) for rank, value in enumerate(cosines[:3], 1) if value >= 0.3]
         found = similar_earlier_tickets(spark, sample_dir).collect()
         assert sorted((row.ticket_id, row.match_rank, row.similarity) for row in found) == expected
@@ -221,7 +224,8 @@ class TestSimilarTickets:
         flood = [ticket(n, created_at=at(n // 2), title="Disk full", description="the") for n in range(40)]
         others = [ticket(50, created_at=at(99), title="disk full the", board_id=2), ticket(51, title="THE")]
         found = rows_of(best_matches(frame(spark, "tickets", flood + others)))
-        assert found == [(n, old, old + 1, pytest.approx(1)) for n in range(40) for old in range(3) if old // 2 < n // 2]
+        pairs = [(new, old) for new in range(40) for old in range(3) if old // 2 < new // 2]
+        assert found == [(new, old, old + 1, pytest.approx(1)) for new, old in pairs]
 
     def test_no_tickets(self, spark):
         assert best_matches(frame(spark, "tickets")).collect() == []

@@ -83,7 +83,9 @@ def test_the_newest_change_of_a_long_history_writes_two_periods(spark, tmp_path,
     assert history.periods().count() == 10_001
 
 
-@pytest.mark.parametrize("name", ["ticket_status_history", "board_daily_flow", "ticket_state_merge", "timesheet_import"])
+@pytest.mark.parametrize(
+    "name", ["ticket_status_history", "board_daily_flow", "ticket_state_merge", "timesheet_import"]
+)
 def test_a_ticket_that_lands_between_two_runs_gives_what_a_fresh_run_gives(spark, tmp_path, name):
     # The timesheet line is made up.
     line = {"line_id": 1, "file_name": "hours.csv", "raw_line": "ada,T-2,2024-03-04,1,"}
@@ -118,12 +120,12 @@ def test_closed_months_never_change_and_nothing_is_posted_twice(spark, tmp_path)
 
 
 def test_digests_tell_what_others_did_after_watching_began(spark, tmp_path):
-    noon = at(hours=12)
+    noon, finish = at(hours=12), change(2, 2, at(1), "done", actor_id=2)
     data_dir = write_tables(
         tmp_path / "raw",
         members=[member(1, "ada"), member(2, "bo"), member(3, "bo"), member(4, "bot", True)],
         tickets=[ticket(1, reporter_id=1), ticket(2, reporter_id=1)],
-        ticket_changes=[change(1, 2, noon, " Bo", "assignee", actor_id=4), *[change(2, 2, at(1), "done", actor_id=2)] * 2],
+        ticket_changes=[change(1, 2, noon, " Bo", "assignee", actor_id=4), finish, finish],
         ticket_comments=[comment(1, 1, noon), comment(2, 2, noon, 1), comment(3, 99, noon, 1), comment(4, 99, at(1))],
     )
     first_day, second_day = at().date(), at(1).date()

@@ -78,7 +78,7 @@ def test_a_null_department_stands_beside_the_total(run):
         boards=[{"board_id": 1}, {"board_id": 2, "department": "ops"}],
         tickets=[ticket(n, board_id=n) for n in (1, 2, 3)],
         member_rates=[{"rate_id": 1, "member_id": 1, "valid_from": at().date(), "hourly_cents": 90}],
-        worklogs=[worklog(1, at(), 1), worklog(2, at(-1), 20), *(worklog(n + 1, at(), 60, ticket_id=n) for n in (2, 3))],
+        worklogs=[worklog(1, at(), 1), worklog(2, at(-1), 20), *(worklog(-n, at(), 60, ticket_id=n) for n in (2, 3))],
     )
     assert found == [
         ("board", None, 1, 2, 21, 20, 2),

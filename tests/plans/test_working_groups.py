@@ -22,7 +22,7 @@ def test_each_ticket_counts_once_and_only_between_people(spark, tmp_path):
 def test_teams_that_are_loosely_tied_to_each_other_are_told_apart(spark):
     teams = [pair for first in range(0, 24, 6) for pair in permutations(range(first, first + 6), 2)]
     bridges = [pair for first in range(0, 18, 6) for pair in permutations((first, first + 7))]
-    bonds = spark.createDataFrame([(*pair, 1) for pair in teams + bridges], "source BIGINT, target BIGINT, weight BIGINT")
+    bonds = spark.createDataFrame([(*pair, 1) for pair in teams + bridges], ["source", "target", "weight"])
     found = rows_of(group_people(bonds), "member_id", "group_id", "group_size", "inner_strength")
     assert found == [(n, n - n % 6, 6, 5) for n in range(24)]
 

@@ -74,7 +74,8 @@ def test_a_stop_around_the_commit_counts_no_change_twice(activity, moment):
 def test_catching_up_streams_a_folder_in_bounded_batches_and_then_only_its_new_files(spark, activity):
     def n_micro_batches():
         with scoped_settings(spark, {BATCH_BYTES_SETTING: "1"}):
-            return len(list(Path(activity.job.catch_up(activity.data_dir).store.path).glob("_checkpoint/commits/[0-9]")))
+            activity.job.catch_up(activity.data_dir)
+        return len(list(Path(activity.job.store.path).glob("_checkpoint/commits/[0-9]")))
 
     for change_id in range(3):
         activity.land(ticket_changes=[change(change_id, 1, at(), "open")])

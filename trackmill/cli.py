@@ -3,23 +3,23 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from trackmill.catalog import JOBS, Job
 from trackmill.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the command in `argv`, by default that of the process."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in sorted(JOBS.items()):
+        for name, job in sorted(jobs.items()):
             print(f"{name:28}{inspect.getdoc(job)}")
         return
 
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
     if arguments.work_dir:
         if "work_dir" not in inspect.signature(job).parameters:
@@ -34,14 +34,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trackmill", description="Spark jobs over a ticket tracker's tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every job")
     run = commands.add_parser("run", help="run one job")
-    jobs = run.add_subparsers(dest="job", required=True, metavar="JOB", help="a name from 'trackmill list'")
-    for name, job in JOBS.items():
-        _add_arguments(jobs.add_parser(name, description=inspect.getdoc(inspect.getmodule(job))), job)
+    names = run.add_subparsers(dest="job", required=True, metavar="JOB", help="a name that 'list' prints")
+    for name, job in jobs.items():
+        _add_arguments(names.add_parser(name, description=inspect.getdoc(inspect.getmodule(job))), job)
     return parser
 
 

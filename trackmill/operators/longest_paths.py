@@ -71,7 +71,7 @@ def _first_bounds(edges: DataFrame) -> DataFrame:
 
 def _tighten(bounds: DataFrame) -> DataFrame:
     """Keep the strongest bound per node and via. Note on each row its node's vias, and how many are not fixed."""
-    strongest = bounds.groupBy("node", "via", "fixed").agg(F.max("hops").alias("hops"), F.max("length").alias("length"))
+    strongest = bounds.groupBy("node", "via", "fixed").agg(*_strongest())
     counts = {"n_vias": F.count("via"), "n_open": F.count_if(~F.col("fixed"))}
     return materialize(with_group_values(reusable(strongest, "paths"), ["node"], **counts), "paths")
 
@@ -116,5 +116,9 @@ def _settle_by_levels(bounds: DataFrame) -> DataFrame:
         arrivals = lookup(bounds, frontier, ["via"]).selectExpr(
             "node", "n_vias", "1L", "hops + to.hops", "length + to.length"
         )
-        reached = reached.where(~is_settled).union(arrivals).groupBy("node", "n_vias")
-        reached = reached.agg(F.sum("n_met").alias("n_met"), F.max("hops").alias("hops"), F.max("length").alias("length"))
+        by_node = reached.where(~is_settled).union(arrivals).groupBy("node", "n_vias")
+        reached = by_node.agg(F.sum("n_met").alias("n_met"), *_strongest())
+
+
+def _strongest() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("hops", "length")]

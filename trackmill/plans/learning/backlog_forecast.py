@@ -75,8 +75,9 @@ def forecast(throughput: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame
 
     def simulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            boards = zip(batch["n_backlog"].to_pylist(), batch["daily"].to_pylist(), strict=True)
-            days = [days_needed(n, daily + [0] * (recent_days - len(daily)), CONFIDENCES.values()) for n, daily in boards]
+            with_zeros = (daily + [0] * (recent_days - len(daily)) for daily in batch["daily"].to_pylist())
+            boards = zip(batch["n_backlog"].to_pylist(), with_zeros, strict=True)
+            days = [days_needed(backlog, daily, CONFIDENCES.values()) for backlog, daily in boards]
             result = batch.drop_columns("daily")
             for index, name in enumerate(CONFIDENCES):
                 result = result.append_column(name, pa.array([of_board[index] for of_board in days], pa.int64()))

@@ -51,8 +51,9 @@ def promising_pairs(vectors: DataFrame) -> DataFrame:
     other = F.struct("ticket_id", "created_at", "weight", "rest").alias("other")
     # The join yields far more rows than it reads, so it is spread over all partitions however small its input is.
     seekers = entries.repartition(shuffle_partitions(entries), "ticket_id")
+    sought = entries.where("wanted").select("board_id", "word", other)
     return (
-        lookup(seekers, entries.where("wanted").select("board_id", "word", other), ["board_id", "word"], keys_from=entries)
+        lookup(seekers, sought, ["board_id", "word"], keys_from=entries)
         .where((F.col("other.created_at") < F.col("created_at")) & (F.col("rest") * F.col("other.rest") >= unseen))
         .groupBy("ticket_id", F.col("other.ticket_id").alias("similar_ticket_id"))
         .agg(F.sum(F.col("weight") * F.col("other.weight")).alias("gained"))

@@ -5,6 +5,7 @@ therefore has a row in its dimension, and nothing is published until the facts a
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,9 +95,8 @@ class ActivityWarehouse:
             uses = facts.select(ref, F.lit(0).alias("n_rows")).union(dimension.read().select(ref, F.lit(1)))
             per_ref = uses.groupBy(ref).agg(F.sum("n_rows").alias("n_rows"))
             amounts.append(per_ref.agg(F.lit(ref), F.count_if(F.col("n_rows") != 1)))
-        totals = facts.agg(*(F.sum(name).alias(name) for name in MEASURES)).unpivot([], list(MEASURES), "name", "amount")
-        for amount in amounts:
-            totals = totals.union(amount)
+        loaded = facts.agg(*(F.sum(name).alias(name) for name in MEASURES))
+        totals = reduce(DataFrame.union, amounts, loaded.unpivot([], list(MEASURES), "name", "amount"))
         return dict(totals.groupBy("name").agg(F.sum("amount").alias("off")).where("off != 0").collect())
 
 

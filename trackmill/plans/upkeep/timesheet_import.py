@@ -87,7 +87,7 @@ class Timesheets:
             candidates = self.lines.append_unseen(lines).rows.unionByName(
                 waiting.withColumnRenamed("verdict", "old_verdict"), allowMissingColumns=True
             )
-            checked = check_lines(candidates, members, tickets).where(~F.col("verdict").eqNullSafe(F.col("old_verdict")))
+            checked = check_lines(candidates, members, tickets).where("verdict IS DISTINCT FROM old_verdict")
             checked = materialize(checked, "timesheet-lines")
             released, checked = checked.where(F.col("old_verdict").isNotNull()), checked.drop("old_verdict")
             is_accepted = F.col("verdict") == ACCEPTED

@@ -83,7 +83,8 @@ class DigestOutbox:
         """Replace the outbox by the digests of all days."""
         with self.store.commit():
             watchers = materialize(find_watchers(tickets, changes, comments, members), "watchers")
-            lines = self.lines.overwrite(digest_lines(watchers, materialize(ticket_events(changes, comments), "events")))
+            events = materialize(ticket_events(changes, comments), "events")
+            lines = self.lines.overwrite(digest_lines(watchers, events))
             busiest = F.min(F.struct(-F.col("n_changes") - F.col("n_comments"), "ticket_id"))["ticket_id"]
             sums = (F.sum(name).alias(name) for name in COUNTS)
             digests = lines.rows.groupBy(*DIGEST_KEY)

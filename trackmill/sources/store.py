@@ -180,7 +180,8 @@ class Table:
 
     def append_unseen(self, rows: DataFrame) -> Written:
         """Add one copy of each row whose key is not in the table yet."""
-        return self.write(self.unseen(rows.select(*self._schema.names).dropDuplicates(self.key), self.partitions_of(rows)))
+        distinct = rows.select(*self._schema.names).dropDuplicates(self.key)
+        return self.write(self.unseen(distinct, self.partitions_of(rows)))
 
     def matching(self, rows: DataFrame, columns: Sequence[str], partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows that agree with one of `rows` in `columns`, which must determine the partition."""

@@ -78,8 +78,9 @@ class AssignmentReplies(StreamJob):
         super().__init__(spark, folder)
         self.members = members
         event_period = self.store.period(slot_start(F.col("day"), REPLY_WINDOW))
+        reply_period = self.store.period(F.col("assigned_at"))
         self.events = Table(self.store, "events", EVENT_SCHEMA, ["day", "is_comment", "event_id"], event_period)
-        self.replies = Table(self.store, "replies", REPLY_SCHEMA, ["change_id"], self.store.period(F.col("assigned_at")))
+        self.replies = Table(self.store, "replies", REPLY_SCHEMA, ["change_id"], reply_period)
 
     def prepare(self, changes: DataFrame, comments: DataFrame) -> DataFrame:
         handovers = changes.where(F.col("field_name") == "assignee").drop("actor_id")
