@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpora import documents, odd_rows, sample_rows, with_ids
 from tests.support import final_plan, rows_of
@@ -23,11 +23,16 @@ AS_IT_IS = b""
 NO_PREFIX = bytes([0x1A, 2, 0x18, 0])
 COLLAPSED_SPACES = bytes([0x1A, 2, 0x20, 1])
 UNIGRAM = bytes([0x12, 2, 0x18, 1])
-CHARACTER_MAP = bytes([0x1A, 3, 0x12, 1, 0])
+WHOLE_WORDS = bytes([0x12, 2, 0x18, 3])
+NFKC = SentencePieceNormalizer(
+    rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+).serialized_model_proto()
 
-FRAGMENTS = [*"  \n\t\r;.-=aeinst1é語😀𝔘\x00\xa0", "    ", "the", "ing", "<s>", "<0x41>", "===="]
+FRAGMENTS = [*"  \n\t\r;.-=aeinst1é語😀𝔘\x00\x01\xa0\u0301\u200bﬁ①¨", "    ", "the", "ing", "<s>", "<0x41>", "===="]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), max_size=4)
-variants = pytest.mark.parametrize("change", [AS_IT_IS, NO_PREFIX, COLLAPSED_SPACES], ids=["plain", "bare", "collapsed"])
+variants = pytest.mark.parametrize(
+    "change", [AS_IT_IS, NO_PREFIX, COLLAPSED_SPACES, NFKC], ids=["plain", "bare", "collapsed", "nfkc"]
+)
 
 
 @cache
@@ -75,8 +80,8 @@ def test_decoding_control_pieces_spaces_and_broken_bytes(change, ids):
 
 def test_unsupported_models_are_refused(spark, tmp_path):
     path = tmp_path / "mapped.model"
-    path.write_bytes(Path(tokenizer_path(PIECE_MODEL)).read_bytes() + CHARACTER_MAP)
-    with pytest.raises(ValueError, match="character map"):
+    path.write_bytes(Path(tokenizer_path(PIECE_MODEL)).read_bytes() + WHOLE_WORDS)
+    with pytest.raises(ValueError, match="other than unigram or BPE"):
         encode_pieces(documents(spark, []), str(path))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trackmill.llm.arrays import Ragged, byte_strings, chunks, offsets_of
 from trackmill.llm.corpus import spread, texts_of
 from trackmill.llm.piece_model import PieceModel
-from trackmill.llm.piece_transducer import START, WORD, PieceTransducer
+from trackmill.llm.piece_transducer import START, WORD, CharacterMap, PieceTransducer
 from trackmill.llm.tokenizing import WordMemory, spaced_words
 from trackmill.runtime.shipping import ship_library
 
@@ -72,15 +72,18 @@ class _Coder:
     """A compiled transducer and the paths that it has found so far."""
 
     def __init__(self, model_file: bytes):
-        self._transducer = PieceTransducer(PieceModel.parse(model_file))
+        model = PieceModel.parse(model_file)
+        rules = CharacterMap(model.character_map) if model.character_map else None
+        self._rewrites = rules and WordMemory(lambda words: map(rules.rewrite, words))
+        self._transducer = PieceTransducer(model)
         self._separators = self._transducer.separators()
         self._memory = WordMemory(lambda words: map(self._encode_word, words))
         self._surfaces = pa.array(self._transducer.surfaces, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
-        data, offsets = Ragged.from_binary(texts)
-        marked = Ragged(np.insert(data, offsets[:-1], FIRST_WORD), offsets + np.arange(len(offsets))).as_binary()
-        ids = self._memory.encode(*spaced_words(marked, self._separators))
+        data, offsets = self._rewrites.encode(*spaced_words(texts)) if self._rewrites else Ragged.from_binary(texts)
+        marked = Ragged(np.insert(data.astype(np.uint8), offsets[:-1], FIRST_WORD), offsets + np.arange(len(offsets)))
+        ids = self._memory.encode(*spaced_words(marked.as_binary(), self._separators))
         return Ragged(ids.values.astype(np.int32), ids.offsets)
 
     def decode(self, ids: Ragged) -> list[str]:

@@ -35,6 +35,7 @@ class PieceModel:
     scores: list[float]
     kinds: list[Kind]
     merges: bool
+    character_map: bytes
     adds_prefix: bool
     collapses_spaces: bool
     space: str
@@ -45,12 +46,9 @@ class PieceModel:
         """Read a model file's content. Raises `ValueError` if the model needs something that is not supported."""
         fields = list(_fields(model_file))
         pieces = [dict(_fields(value)) for number, value in fields if number == PIECES]
-        trainer, normaliser = (
-            dict(_fields(b"".join(value for number, value in fields if number == part))) for part in (TRAINER, NORMALISER)
-        )
+        trainer, normaliser = _merged(fields, TRAINER), _merged(fields, NORMALISER)
         kinds = [Kind(piece.get(KIND, Kind.NORMAL)) for piece in pieces]
         unsupported = {
-            "a character map": normaliser.get(CHARACTER_MAP),
             "spaces as suffixes": trainer.get(SPACE_AS_SUFFIX),
             "an algorithm other than unigram or BPE": trainer.get(ALGORITHM, UNIGRAM) not in (UNIGRAM, BPE),
             "user-defined or unused pieces": Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds,
@@ -62,6 +60,7 @@ class PieceModel:
             scores=[struct.unpack("<f", piece.get(SCORE, bytes(4)))[0] for piece in pieces],
             kinds=kinds,
             merges=trainer.get(ALGORITHM) == BPE,
+            character_map=normaliser.get(CHARACTER_MAP, b""),
             adds_prefix=bool(normaliser.get(ADDS_PREFIX, True)),
             collapses_spaces=bool(normaliser.get(COLLAPSES_SPACES, True)),
             space=SPACE_MARK if normaliser.get(ESCAPES_SPACES, True) else " ",
@@ -69,6 +68,11 @@ class PieceModel:
         )
 
 
+def _merged(fields: list[tuple[int, int | bytes]], wanted: int) -> dict[int, int | bytes]:
+    """The fields of a nested message, which may come in several parts. Later values count."""
+    return dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of a message's fields. Wire type 0 is a number; 1, 5 and 2 are 8, 4 or counted bytes."""
     position = 0

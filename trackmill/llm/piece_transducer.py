@@ -1,6 +1,6 @@
 """A SentencePiece model as a weighted finite-state transducer from characters to piece ids.
 
-    input ∘ normaliser ∘ (pieces | byte fallback)* ∘ neighbours
+    input ∘ character map ∘ normaliser ∘ (pieces | byte fallback)* ∘ neighbours
 
 The parts are compiled once and composed with each input on the fly. The encoding is the shortest path in the
 tropical semiring, in which weights add up along a path and the least of several paths wins.
@@ -12,6 +12,7 @@ state is the last piece, and its arcs to any other next piece weigh infinity, th
 """
 
 import codecs
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import inf
@@ -39,8 +40,46 @@ class _Stage(NamedTuple):
     next_score: float
 
 
+class CharacterMap:
+    """A model's rewriting rules, such as NFKC, as a transducer over bytes that prefers the longest match.
+
+    The model file holds it compiled: the size of a double-array trie, the trie, and replacements that end in a zero.
+    Each 32-bit unit of the trie is an arc, with its byte in the low 8 bits, then a bit that says a rule ends here,
+    then the way to the next state. The unit at that state has its top bit set and tells where the replacement is.
+    """
+
+    def __init__(self, compiled: bytes):
+        (size,) = struct.unpack_from("<I", compiled)
+        self._units = struct.unpack_from(f"<{size // 4}I", compiled, 4)
+        self._replacements = compiled[4 + size :]
+
+    def rewrite(self, text: bytes) -> list[int]:
+        """The bytes of `text` with all rules applied."""
+        output, position = [], 0
+        while position < len(text):
+            position, replacement = self._longest_match(text, position)
+            output += replacement
+        return output
+
+    def _longest_match(self, text: bytes, start: int) -> tuple[int, bytes]:
+        found, state = (start + 1, text[start : start + 1]), self._follow(0)
+        for position in range(start, len(text)):
+            arc = state ^ text[position]
+            if self._units[arc] & 0x800000FF != text[position]:
+                break
+            state = self._follow(arc)
+            if self._units[arc] & 0x100:
+                first = self._units[state] & 0x7FFFFFFF
+                found = position + 1, self._replacements[first : self._replacements.index(0, first)]
+        return found
+
+    def _follow(self, arc: int) -> int:
+        unit = self._units[arc]
+        return arc ^ (unit >> 10 << (8 if unit & 0x200 else 0))
+
+
 class PieceTransducer:
-    """Encodes by the shortest path, and decodes by the inverse transducer."""
+    """All parts after the character map. Encodes by the shortest path, and decodes by the inverse transducer."""
 
     def __init__(self, model: PieceModel):
         self._model = model
@@ -161,5 +200,9 @@ def _compile_normaliser(model: PieceModel) -> dict[int, tuple[tuple[str, int], t
     """By state, two arcs of output and next state: for a character that is then copied, and for a space."""
     prefix = model.space if model.adds_prefix else ""
     if model.collapses_spaces:
-        return {START: ((prefix, WORD), ("", START)), WORD: (("", WORD), ("", GAP)), GAP: ((model.space, WORD), ("", GAP))}
+        return {
+            START: ((prefix, WORD), ("", START)),
+            WORD: (("", WORD), ("", GAP)),
+            GAP: ((model.space, WORD), ("", GAP)),
+        }
     return {START: ((prefix, WORD), (prefix + model.space, WORD)), WORD: (("", WORD), (model.space, WORD))}
