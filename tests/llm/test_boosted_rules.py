@@ -44,7 +44,8 @@ def test_flat_arrays_score_like_walking_each_tree():
 
     def walk(node, row):
         low, high = forest.children[node]
-        return forest.value[node] if low == node else walk(high if row[forest.feature[node]] > forest.threshold[node] else low, row)
+        onward = high if row[forest.feature[node]] > forest.threshold[node] else low
+        return forest.value[node] if onward == node else walk(onward, row)
 
     features, _ = wavy_sample(100, 1)
     margins = [forest.bias + sum(walk(root, row) for root in forest.roots) for row in features]

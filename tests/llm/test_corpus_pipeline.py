@@ -49,7 +49,8 @@ def test_junk_copies_and_passages_go_and_the_rest_is_packed(spark, data_dir, wor
 
 def test_each_stage_drops_its_own_cases_among_odd_rows(spark, data_dir):
     source = documents(spark, [*TEXTS.items(), *odd_rows()], clashing=True)
-    ids = [Counter(doc_id for (doc_id,) in docs.select("doc_id").collect()) for docs in after_each_stage(spark, source, data_dir)]
+    results = after_each_stage(spark, source, data_dir)
+    ids = [Counter(doc_id for (doc_id,) in docs.select("doc_id").collect()) for docs in results]
     assert set(TEXTS) - set(ids[0]) == {1002} and None not in ids[0]
     dropped = [sorted(key for key in (before - after).elements() if key >= 50) for before, after in zip(ids, ids[1:4])]
     assert dropped == [[50, 52, 1001], [1005], [1008]]

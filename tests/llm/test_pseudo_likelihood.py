@@ -42,9 +42,12 @@ def test_the_gradient_matches_finite_differences():
     generator, network = np.random.default_rng(0), WindowNetwork(1, 6, 2, 4, 3)
     weights = generator.normal(0, 0.7, len(network.initial_weights(np.ones(3), 0)))
     contexts, classes = generator.integers(0, 6, (20, 2)), generator.integers(0, 3, 20)
-    steps = 1e-3 * np.eye(len(weights))
-    losses = [[-network.log_probabilities(weights + sign * step, contexts, classes).mean() for step in steps] for sign in (1, -1)]
-    assert network.gradient(weights, contexts, classes) == pytest.approx(np.subtract(*losses) / 2e-3, abs=2e-3)
+
+    def loss(moved):
+        return -network.log_probabilities(moved, contexts, classes).mean()
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-3 for step in 1e-3 * np.eye(len(weights))]
+    assert network.gradient(weights, contexts, classes) == pytest.approx(slopes, abs=2e-3)
 
 
 def test_scores_equal_a_loop_over_tokens_with_exact_counts_of_rare_words(spark, either_plan):
@@ -72,7 +75,7 @@ def test_held_out_words_are_predicted_from_both_sides(spark):
     training = Training(epochs=3, mask_rate=0.5, batch_size=64, learning_rate=0.02)
     model = fit_masked_model(documents(spark, [(seed, " ".join(pairs(seed))) for seed in range(200)]), SMALL, training)
     held_out = [(0, " ".join(pairs(1000))), (1, " ".join(random.Random(0).sample(pairs(1000), 300)))]
-    (_, fluent), (_, shuffled) = rows_of(score_pseudo_likelihood(documents(spark, held_out), model), "doc_id", "perplexity")
+    (*_, fluent), (*_, shuffled) = rows_of(score_pseudo_likelihood(documents(spark, held_out), model))
     best_from_one_side = math.sqrt(10)
     assert fluent < 0.5 * best_from_one_side and shuffled > 20
 
@@ -80,7 +83,8 @@ def test_held_out_words_are_predicted_from_both_sides(spark):
 def test_odd_rows(spark):
     source = documents(spark, odd_rows(), clashing=True)
     scores = rows_of(score_pseudo_likelihood(source, fit_masked_model(source, SMALL)))
-    assert [score[:2] for score in scores] == sorted((key, len(text.encode().split())) for key, text in with_ids(odd_rows()))
+    sizes = sorted((doc_id, len(text.encode().split())) for doc_id, text in with_ids(odd_rows()))
+    assert [score[:2] for score in scores] == sizes
     for _, n_tokens, log_likelihood, perplexity in scores:
         assert -math.inf < log_likelihood < 0 if n_tokens else (log_likelihood, perplexity) == (0, 1)
     one, other = (score[2] for score in scores if score[0] == 50)

@@ -48,7 +48,8 @@ def test_the_lasso_reaches_its_optimum_and_drops_useless_rules():
 def test_few_rules_tell_unseen_junk_from_prose(spark, model):
     assert 0 < len(model.rules) <= 12
     rows = [(seed, (prose if seed < 1040 else junk)(seed, 150)) for seed in range(1000, 1060)]
-    assert rows_of(keep_good_documents(documents(spark, rows), model), "doc_id") == [(seed,) for seed in range(1000, 1040)]
+    kept = keep_good_documents(documents(spark, rows), model)
+    assert rows_of(kept, "doc_id") == [(seed,) for seed in range(1000, 1040)]
 
 
 def test_a_model_can_be_saved_and_read(model):
@@ -87,7 +88,8 @@ def test_the_job_is_accurate_on_held_out_sample_documents(spark, sample_dir):
     assert sorted(row.doc_id for row in scores) == sorted(doc_id for doc_id, _ in sample_rows(sample_dir))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scores)
     assert all(row.predicted == (row.score >= 0.7) for row in scores)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scores if row.held_out and row.doc_id in labels]) > 0.97
+    hits = [row.predicted == labels[row.doc_id] for row in scores if row.held_out and row.doc_id in labels]
+    assert np.mean(hits) > 0.97
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):

@@ -26,12 +26,13 @@ def brute_force(text):
     words, lines = word.findall(text), [line for line in text.split("\n") if word.search(line)]
     triples = list(zip(words, words[1:], words[2:]))
     repeats = Counter(triples)
+    covered = {at + step for at, triple in enumerate(triples) if repeats[triple] > 1 for step in range(3)}
     with_letter = [word for word in words if any(map(str.isalpha, word))]
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, triple in enumerate(triples) if repeats[triple] > 1 for step in range(3)}),
+        "n_repeat_words": len(covered),
         "n_lines": len(lines),
         "n_top_word": max(Counter(words).values(), default=0),
         "n_short_words": sum(len(word) <= 3 for word in with_letter),
@@ -39,7 +40,7 @@ def brute_force(text):
     } | {name: sum(map(text.count, members)) for name, members in CHARACTER_CLASSES.items()}
 
 
-fragments = st.sampled_from(["a ", "b ", "a\n", "A", "é", "語", "#", "|", "7", "!", ".", "\n", "\r", "\v", "\xa0", "\x1c"])
+fragments = st.sampled_from(["a ", "b ", "a\n", *"Aé語#|7!.\n\r\v\xa0\x1c"])
 
 
 @settings(deadline=None, max_examples=300, database=None)

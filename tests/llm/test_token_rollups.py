@@ -60,8 +60,8 @@ def test_tokenizer_versions_are_kept_apart(spark, rollup, byte_encoder, word_enc
 
 def test_an_old_batch_that_comes_again_changes_nothing(spark, rollup, byte_encoder):
     old, new = [(1, "old", "web", "en")], [(1, "a newer text", "web", "en")]
-    applied = [rollup.apply(name, byte_encoder, table(spark, rows)) for name, rows in [("z", old), ("a", new), ("z", old)]]
-    assert applied == [True, True, False]
+    batches = [("z", old), ("a", new), ("z", old)]
+    assert [rollup.apply(name, byte_encoder, table(spark, rows)) for name, rows in batches] == [True, True, False]
     assert rows_of(rollup.totals()) == recount(byte_encoder, new)
 
 

@@ -102,8 +102,8 @@ def pack_documents(documents: DataFrame, encoder: TextEncoder, end_id: int, plan
         return pa.Table.from_batches([filler.add(pieces), filler.drain()])
 
     pool_number = F.expr(f"shiftright(sequence_id, {COUNTER_BITS + 1}) DIV {TASKS_PER_POOL}")
-    pooled = packed.where("NOT finished").withColumn("pool", pool_number).groupBy("pool").applyInArrow(pack_pool, schema)
-    return packed.where("finished").unionByName(pooled).drop("finished")
+    pools = packed.where("NOT finished").withColumn("pool", pool_number).groupBy("pool")
+    return packed.where("finished").unionByName(pools.applyInArrow(pack_pool, schema)).drop("finished")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = Harmonic.capacity) -> DataFrame:

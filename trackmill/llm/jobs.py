@@ -1,5 +1,7 @@
 """Each operator with its production settings, as a job over the folder that holds `documents` and `labels`."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from trackmill.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likel
 from trackmill.llm.rule_ensemble import THRESHOLD, RuleEnsemble, fit_rule_ensemble, score_documents
 from trackmill.llm.suffix_dedup import find_repeated_spans
 from trackmill.llm.token_files import read_token_files, write_token_files
+from trackmill.llm.token_rollups import TokenRollup
 from trackmill.llm.tokenizing import TextEncoder, tokenizer_path
 from trackmill.runtime.scratch import scratch_path
 
@@ -74,6 +77,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def token_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Documents, tokens and bytes by source and language. With a work folder, only what changed is counted again."""
+    rollup = TokenRollup(spark, work_dir or scratch_path(spark, "token-rollup"))
+    encoder = TextEncoder.from_file(tokenizer_path(STREAM_VOCABULARY))
+    rollup.synchronise(uuid4().hex, encoder, read_documents(spark, data_dir))
+    return rollup.totals()
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are linked by sharing three quarters of their five-word shingles, and which of them stays."""
     return group_near_duplicates(read_documents(spark, data_dir))
@@ -95,8 +106,9 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
 def pack_for_training(documents: DataFrame) -> DataFrame:
     """The pieces of `documents` in sequences of 2048 tokens, each with its `ids` and their checksum."""
     pieces = pack_documents(documents, TextEncoder.from_file(tokenizer_path(PACKING_VOCABULARY)), PACKING_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class", "ids")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class", "ids"
+    )
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

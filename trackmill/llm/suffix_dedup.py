@@ -35,6 +35,7 @@ SLICES_PER_BATCH = 8192
 # The hash tells apart different texts that share an id.
 TEXT_KEY = ["doc_id", "text_hash"]
 PLACE = "doc_id BIGINT, text_hash INT, start INT"
+SEGMENT = f"{PLACE}, copies BIGINT, bucket BIGINT, bytes BINARY"
 REMOVAL = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
 
@@ -109,7 +110,8 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
             ]
             row = np.repeat(np.arange(len(runs)), [len(starts) for starts, _ in runs])
             start, end = (np.concatenate(edges) for edges in zip(*runs))
-            yield _placed(chunk, row, start, end=end.astype(np.int32), bytes=_slices(data, row, start, end + window - 1))
+            pieces = _slices(data, row, start, end + window - 1)
+            yield _placed(chunk, row, start, end=end.astype(np.int32), bytes=pieces)
 
     segments = spread(texts).mapInArrow(list_segments, f"{PLACE}, end INT, bucket BIGINT")
     place = (F.min(name).alias(name) for name in (*TEXT_KEY, "start", "end"))
@@ -132,7 +134,7 @@ def _bounded_buckets(stretches: DataFrame, window: int, bucket_segments: int) ->
 
     pending, bounded = stretches.withColumn("copies", F.lit(1).cast("long")), []
     for width in _anchor_widths(window):
-        segments = spread(pending).mapInArrow(partial(cut, width), f"{PLACE}, copies BIGINT, bucket BIGINT, bytes BINARY")
+        segments = spread(pending).mapInArrow(partial(cut, width), SEGMENT)
         place = (F.min(name).alias(name) for name in (*TEXT_KEY, "start"))
         segments = stage(segments.groupBy("bucket", "bytes").agg(F.sum("copies").alias("copies"), *place), "segments")
         sizes = segments.groupBy("bucket").count()
@@ -148,11 +150,10 @@ def _unique_runs(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     for segments in _whole_buckets(batches):
         data = Ragged.from_binary(segments["bytes"])
         firsts, n_windows = data.offsets[:-1], data.lengths - window + 1
-        suffixes = ranges(firsts, n_windows)
+        suffixes, row = ranges(firsts, n_windows), np.repeat(np.arange(segments.num_rows), n_windows)
         is_tied = np.zeros(len(data.values), bool)
-        is_tied[tied_suffixes(data.values, suffixes, np.repeat(segments["bucket"].to_numpy(), n_windows), window)] = True
+        is_tied[tied_suffixes(data.values, suffixes, segments["bucket"].to_numpy()[row], window)] = True
 
-        row = np.repeat(np.arange(segments.num_rows), n_windows)
         is_unique = ~is_tied[suffixes] & (segments["copies"].to_numpy() == 1)[row]
         row, suffixes = row[is_unique], suffixes[is_unique]
         runs = np.flatnonzero(np.diff(suffixes + row, prepend=-2) != 1)
