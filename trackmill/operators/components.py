@@ -20,33 +20,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
     stars = materialize(oriented.distinct(), "components")
-    while True:
+    while not _are_stars(stars):
         stars = materialize(_small_star(reusable(_large_star(stars), "components")), "components")
-        if stars.where("moved").isEmpty():
-            break
     leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return leaves.unionByName(centres)
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    return ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own smallest neighbour, if it has a smaller one."""
     onward = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return lookup(edges, onward, ["low"], "left").select(
-        "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
-    )
+    return lookup(edges, onward, ["low"], "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its edge to its smallest neighbour, and attach its other low ends there too."""
-    rewired = F.col("low") != F.col("smallest")
-    return (
-        with_group_values(edges, ["high"], smallest=F.min("low"))
-        .select(
-            F.when(rewired, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("smallest").alias("low"),
-            (F.col("moved") | rewired).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    high = F.when(F.col("low") != F.col("smallest"), F.col("low")).otherwise(F.col("high"))
+    rewired = with_group_values(edges, ["high"], smallest=F.min("low"))
+    return rewired.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
