@@ -28,8 +28,8 @@ def group_near_duplicates(documents: DataFrame, hashing: MinMaxHashing = MinMaxH
     """For every row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the smallest `doc_id` that a chain of near duplicates leads to, and that document is kept.
-    Null, empty and blank texts have no shingles and are linked with nothing. Rows that share a `doc_id` each get a
-    result, with the same component, and any of their texts can link it.
+    Null, empty and blank texts have no shingles and are linked with nothing. Repeated rows each get the same
+    result. Different texts that share a `doc_id` are one node, which is linked with the near duplicates of each.
     """
     texts = texts_of(documents)
     signed = stage(_signed(texts, hashing), "signatures")
@@ -38,19 +38,21 @@ def group_near_duplicates(documents: DataFrame, hashing: MinMaxHashing = MinMaxH
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
     distinct_sets = stage(distinct_sets, "distinct-sets")
-    copied = distinct_sets.where("copies > 1").select("set_digest", F.col("doc_id").alias("target"))
-    same_set = lookup(with_words.select("set_digest", F.col("doc_id").alias("source")), copied, ["set_digest"])
+    components = _components(texts, distinct_sets.select("doc_id", F.explode("buckets").alias("bucket")), hashing)
 
-    links = _links(texts, distinct_sets.select("doc_id", F.explode("buckets").alias("bucket")), hashing)
-    grouped = _with_components(signed, connected_components(links.unionByName(same_set.drop("set_digest"))))
-    is_kept = F.col("doc_id") == F.col("component")
-    return grouped.select("doc_id", "n_shingles", F.col("component").alias("component_id"), is_kept.alias("kept"))
+    copied = _with_components(distinct_sets.where("copies > 1"), components)
+    copied = stage(copied.select("set_digest", F.col("component").alias("of_original")), "copied-sets")
+    component = F.least("component", "of_original")
+    return lookup(_with_components(signed, components), copied, ["set_digest"], "left", keys_from=signed).select(
+        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, hashing: MinMaxHashing = MinMaxHashing()) -> DataFrame:
     """The rows that `group_near_duplicates` keeps, with their own columns. Of repeated rows, one stays."""
-    by_id = group_near_duplicates(documents, hashing).groupBy("doc_id", "kept").count()
-    affected = stage(by_id.where("NOT kept OR count > 1"), "affected")
+    by_id = group_near_duplicates(documents, hashing).groupBy("doc_id")
+    by_id = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = stage(by_id.where("NOT kept OR n_rows > 1"), "affected")
     doubtful, safe = split_by_keys(texts_of(documents, whole_row()), affected)
     doubtful = doubtful.select("doc_id", F.xxhash64("text").alias("text_hash"), "document")
     staying = doubtful.join(affected.where("NOT kept"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text_hash"])
@@ -68,8 +70,8 @@ def _signed(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     return spread(texts).mapInArrow(sign, "doc_id BIGINT, n_shingles BIGINT, set_digest BINARY, buckets ARRAY<BIGINT>")
 
 
-def _links(texts: DataFrame, entries: DataFrame, hashing: MinMaxHashing) -> DataFrame:
-    """`(source, target)` edges that connect all near duplicates which share a bucket in `entries`."""
+def _components(texts: DataFrame, entries: DataFrame, hashing: MinMaxHashing) -> DataFrame:
+    """`(node, component)`, such that all near duplicates which share a bucket in `entries` have one component."""
     shared = stage(entries.groupBy("bucket").count().where("count > 1"), "shared-buckets")
     candidates = lookup(split_by_keys(entries, shared, "bucket")[0], shared, ["bucket"]).groupBy("doc_id")
     candidates = candidates.agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
@@ -81,17 +83,19 @@ def _links(texts: DataFrame, entries: DataFrame, hashing: MinMaxHashing) -> Data
     leaders = stage(members.groupBy("bucket").agg(leader.alias("leader")), "leaders")
     followers = stage(lookup(members.drop("company"), leaders, ["bucket"]).where("doc_id != leader"), "followers")
     pairs = followers.select(F.col("doc_id").alias("source"), F.col("leader").alias("target"))
-    components = connected_components(_confirmed(pairs, sets, hashing.percent))
-    stars = components.select(F.col("node").alias("source"), F.col("component").alias("target"))
+    components = stage(connected_components(_confirmed(pairs, sets, hashing.percent)), "components")
 
     placed = _with_components(followers, components)
     is_mixed = F.min("component") != F.max("component")
     mixed = stage(placed.groupBy("bucket").agg(is_mixed.alias("mixed")).where("mixed"), "mixed-buckets")
     if mixed.isEmpty():
-        return stars
+        return components
     unsettled = lookup(followers, mixed, ["bucket"], "left_semi").select("doc_id").distinct()
     unsettled = stage(sets.join(_with_components(unsettled, components), "doc_id"), "unsettled")
-    return stars.unionByName(_confirmed(_prefix_pairs(unsettled, hashing.percent), unsettled, hashing.percent))
+    more_links = _confirmed(_prefix_pairs(unsettled, hashing.percent), unsettled, hashing.percent)
+    if more_links.isEmpty():
+        return components
+    return stage(connected_components(more_links.union(components)), "components")
 
 
 def _shingle_sets(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
