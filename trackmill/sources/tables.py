@@ -5,8 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trackmill.runtime.files import Folder
-
 # All timestamps are in UTC and carry no zone.
 SCHEMAS = {
     "boards": """board_id BIGINT, board_code STRING, department STRING, utc_offset_minutes INT,
@@ -63,11 +61,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # By default Spark ignores a new file whose modification time is a week behind the newest one.
         "maxFileAge": "36500d",
         "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)),
+        "recursiveFileLookup": "true",
     }
-    path = table_path(data_dir, name)
-    folder, _, last = path.rpartition("/")
-    # Spark streams folders and patterns, so a single file is given as a pattern that matches only itself.
-    pattern = f"{folder}/{{{last}}}" if Folder(spark, folder).has_file(last) else path
+    # Spark streams a plain path only if it is the same folder in every run. A pattern may match one file, or move.
+    folder, _, last = table_path(data_dir, name).rpartition("/")
+    pattern = f"{folder}/{{{last}}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
