@@ -18,6 +18,9 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # The tests write thousands of tiny tables, and checksum and marker files would be most of their files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
