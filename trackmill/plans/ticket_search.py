@@ -4,6 +4,7 @@ Teams keep searches for known problems so that each board sees its most relevant
 """
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -56,6 +57,9 @@ def search_tickets(
 
 def _occurrences(texts: DataFrame, terms: list[str]) -> DataFrame:
     """Replace each `text` by one `(position, term)` per word of it that is among `terms`."""
+    # Most texts hold no term, and are not split at all. Only the Greek sigma is lowered according to its neighbours.
+    lowered = F.replace(F.lower("text"), F.lit("ς"), F.lit("σ"))
+    texts = texts.where(lowered.rlike("|".join(re.escape(term.replace("ς", "σ")) for term in terms)))
     all_words = texts.select("*", F.posexplode(words("text")).alias("position", "term")).drop("text")
     return all_words.withColumn("term", F.lower("term")).where(F.col("term").isin(terms))
 
