@@ -127,7 +127,9 @@ def test_deep_dense_layers_are_not_written_again_for_every_level(spark, monkeypa
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     check_longest_paths(spark, layers + tail + ring)
-    assert sum(dataset(path).count_rows() for path in paths) < 3 * len(layers)
+    # The edges are staged, tightened and bypassed once before halving is seen to stall. Then only nodes are written.
+    sizes = [dataset(path).count_rows() for path in paths]
+    assert max(sizes[:3]) < 1.1 * len(layers) and sum(sizes[3:]) < 2 * 32 * 40
 
 
 def test_long_chains_ladders_and_cycles_take_few_passes(spark, passes):

@@ -105,7 +105,9 @@ def _settle_by_levels(bounds: DataFrame) -> DataFrame:
     """`(node, hops, length)` of all nodes that can be settled. A node is, once as many vias are as it has."""
     spark, path = bounds.sparkSession, scratch_path(bounds.sparkSession, "frontiers")
     is_settled = F.col("n_met") == F.col("n_vias")
-    reached = bounds.where(F.isnull("via")).selectExpr("node", "n_vias", "0L AS n_met", "hops", "length")
+    # A bound of zero says nothing about a node that has vias, so it need not be carried until one of those is settled.
+    absolute = bounds.where("via IS NULL AND (hops > 0 OR n_vias = 0)")
+    reached = absolute.selectExpr("node", "n_vias", "0L AS n_met", "hops", "length")
     reader = spark.read.schema(reached.schema)
     for level in count():
         reached.write.parquet(f"{path}/level={level}")
