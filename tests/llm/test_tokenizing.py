@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, library_ids, prose
 from trackmill.llm import tokenizing
-from trackmill.llm.tokenizing import WordMemory, spaced_words
+from trackmill.llm.arrays import Ragged
+from trackmill.llm.tokenizing import WordMemory, cut_words
 
-FRAGMENTS = [*" \n\t\r\v\f\x1c\x85\xa0 ᠎  　", *"aZ1.'éΣ́語😀", "'s", "<|endoftext|>", "  "]
+FRAGMENTS = [*" \n\t\r\v\f\x1c\x85\xa0 ᠎  　", *"aZ1.,=\u0338'éΣ́語😀", "'s", "<|endoftext|>", "  "]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5)
 
 
@@ -51,12 +52,19 @@ def test_the_end_id_follows_every_text(byte_encoder):
     assert found == [[7], [*library_ids(byte_encoder, "a b"), 7], [7]]
 
 
-@pytest.mark.parametrize("limit, expected_calls", [(1000, 20), (4, 36)])
+@pytest.mark.parametrize("limit, expected_calls", [(100_000, 20), (4, 40)])
 def test_memory_is_bounded_and_forgetting_changes_no_result(monkeypatch, limit, expected_calls):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", limit)
     asked = []
-    memory = WordMemory(lambda words: asked.extend(words) or [list(word) for word in words])
+    memory = WordMemory(lambda words: asked.extend(words) or Ragged.from_binary(words))
     text = " ".join(f"w{index}" for index in range(20))
     for _ in range(2):
-        assert bytes(memory.encode(*spaced_words(pa.array([text]))).values.tolist()) == text.encode()
+        assert bytes(memory.encode(*cut_words(pa.array([text]))).values.tolist()) == text.encode()
     assert len(asked) == expected_calls
+
+
+def test_words_with_the_same_hash_are_told_apart():
+    memory = WordMemory(Ragged.from_binary)
+    for digit in "1213":
+        word = f"{'a' * 10}{digit}{'z' * 50}"
+        assert bytes(memory.encode(*cut_words(pa.array([word]))).values.tolist()) == word.encode()

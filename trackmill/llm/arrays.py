@@ -27,6 +27,11 @@ class Ragged(NamedTuple):
         data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(data.view(dtype), (offsets - offsets[0]) // np.dtype(dtype).itemsize)
 
+    @classmethod
+    def from_lists(cls, column: pa.Array) -> Self:
+        """The numbers in an array column without nulls."""
+        return cls(column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy()))
+
     @property
     def lengths(self) -> np.ndarray:
         """The length of each row."""

@@ -1,31 +1,34 @@
 """Token ids of many texts at once. Words repeat, so each worker encodes a word once and remembers its ids."""
 
 import os
-from array import array
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from tokenizers import Tokenizer
 
-from trackmill.llm.arrays import Ragged, byte_strings
+from trackmill.llm.arrays import Ragged, byte_strings, scramble
 
 # How ids are laid out wherever a binary column holds them: as little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 64
-WORDS_PER_CALL = 4096
+# A worker forgets all its words when it has this many, or this many bytes of them. That bounds it to about 150 MB.
+REMEMBERED_WORDS = 1 << 21
+REMEMBERED_BYTES = 1 << 25
+SLOTS_PER_WORD = 4
+# The library's results are large objects, and it is fastest when only a few of them exist at a time.
+WORDS_PER_CALL = 64
 
 # A tokenizer is fed word by word only if that makes no difference on this text.
-PROBE = "It's one of the  2024 tests.\n\n  Of (a) \tnaïve\r\nkind:\n\n\n'll do, in the   END! \n"
+PROBE = "It's one of the  2024 tests.\n\n  Of (a) \tnaïve\r\nkind:\n\n\n'll do, in the   END! \n" + "x".join(string.punctuation)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,51 +36,58 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def spaced_words(texts: pa.Array, separators: bytes = b" \n") -> tuple[pa.Array, np.ndarray]:
+def cut_words(texts: pa.Array, spaces: bytes = b" \n", marks: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words that keep the white space before them. Also return where each text's words start.
 
-    A cut lies before one of `separators`, and only after a whole character that is surely no space of any kind.
-    Beyond ASCII, the UTF-8 form of all such spaces begins with C2, E1, E2 or E3.
+    A cut lies before one of `marks` that follows an ASCII letter, and before one of `spaces` that follows a whole
+    character which is surely no space of any kind. Beyond ASCII, all such spaces begin with C2, E1, E2 or E3.
     """
     data, offsets = Ragged.from_binary(texts)
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(spaces)], kinds[list(marks)] = 1, 2
+    kinds = np.frombuffer(data.tobytes().translate(kinds.tobytes()), np.uint8)
+    before = data[:-1]
     is_cut = np.zeros(len(data) + 1, bool)
-    for separator in separators:
-        is_cut[1:-1] |= data[1:] == separator
-    is_cut[1:] &= (data > 0x20) & (data < 0xC0)
-    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[1:-1] = (kinds[1:] == 1) & (before > 0x20) & (before < 0xC0)
+    is_cut[2:] &= before != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_cut[1:-1] |= (kinds[1:] == 2) & ((before | 0x20) - ord("a") < 26)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(data, cuts).as_binary(), np.searchsorted(cuts, offsets)
 
 
 class WordMemory:
-    """Remembers a bounded number of the results of `encode_words`, which gives the ids of each of some words."""
+    """Remembers the results of `encode_words`, which gives a row of ids for each of some words.
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[list[int]]]):
+    A word's hash leads to one slot, which names the last word that was stored there. That word is compared in full,
+    so a clash of hashes only means encoding a word again.
+    """
+
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, words: pa.Array, text_starts: np.ndarray) -> Ragged:
-        """The ids of the texts that are made of `words`."""
+        """The ids of the texts that are made of `words`, none of which is empty."""
+        if self._words.n_rows > REMEMBERED_WORDS or self._words.n_bytes > REMEMBERED_BYTES:
+            self._forget()
         distinct = words.dictionary_encode()
-        spellings = byte_strings(distinct.dictionary)
-        packed = list(map(self._known.get, spellings))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            some = unknown[start : start + WORDS_PER_CALL]
-            for index, ids in zip(some, self._encode_words([spellings[index] for index in some]), strict=True):
-                packed[index] = array("I", ids).tobytes()
-                self._remember(spellings[index], packed[index])
-        by_word = Ragged.from_binary(pa.array(packed, pa.large_binary()).take(distinct.indices), "=u4")
-        return Ragged(by_word.values.astype(ID_TYPE, copy=False), by_word.offsets[text_starts])
-
-    def _remember(self, word: bytes, ids: bytes) -> None:
-        if len(self._known) >= REMEMBERED_WORDS:
-            # Frequent words tend to be met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            self._known[word] = ids
+        slots = _rough_hashes(Ragged.from_binary(distinct.dictionary)) % len(self._slots)
+        entries = self._slots[slots]
+        differs = pc.not_equal(self._words.take(entries), distinct.dictionary)
+        new, new_words = pc.indices_nonzero(differs).to_numpy(), distinct.dictionary.filter(differs)
+        if len(new):
+            new_ids = self._encode_words(new_words)
+            entries[new] = self._slots[slots[new]] = self._words.n_rows + np.arange(len(new))
+            self._ids.extend(Ragged(new_ids.values.astype(ID_TYPE).view(np.uint8), new_ids.offsets * ID_BYTES))
+            self._words.extend(Ragged.from_binary(new_words))
+        by_word = Ragged.from_binary(self._ids.take(entries).take(distinct.indices), ID_TYPE)
+        return Ragged(by_word.values, by_word.offsets[text_starts])
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(SLOTS_PER_WORD * REMEMBERED_WORDS, np.int32)
+        self._words, self._ids = _ByteRows(), _ByteRows()
 
 
 @dataclass(frozen=True)
@@ -103,17 +113,52 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None, id_type: str = ID_TYPE) -> Ragged:
         """The library's ids for each text, with no special tokens added, followed by `end_id` if one is given."""
-        memory, separators = _worker_state(self)
-        ids, offsets = memory.encode(*spaced_words(texts, separators))
+        memory, cuts = _worker_state(self)
+        ids, offsets = memory.encode(*cut_words(texts, *cuts))
         ids = ids.astype(id_type, copy=False)
         if end_id is None:
             return Ragged(ids, offsets)
         return Ragged(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
 
+class _ByteRows:
+    """Byte strings in two growing buffers, without an object for each. The first string is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(16)
+
+    @property
+    def n_rows(self) -> int:
+        return len(self._offsets) // 8 - 1
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self._data)
+
+    def extend(self, rows: Ragged) -> None:
+        self._offsets += (rows.offsets[1:].astype(np.int64) + self.n_bytes).tobytes()
+        self._data += rows.values.tobytes()
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), self.n_rows, buffers).take(rows)
+
+
+def _rough_hashes(words: Ragged) -> np.ndarray:
+    """A hash of each word's length and of the eight bytes at its start, middle and end."""
+    padded = np.append(words.values, np.zeros(8, np.uint8))
+    eight_bytes = np.ndarray(len(words.values), "<u8", padded, strides=(1,))
+    starts, lengths = words.offsets[:-1], words.lengths
+    spare, unused_bits = np.maximum(lengths - 8, 0), (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    hashes = lengths.astype(np.uint64)
+    for place in (starts, starts + spare // 2, starts + spare):
+        hashes = scramble(hashes + (eight_bytes[place] << unused_bits))
+    return hashes.view(np.int64)
+
+
 @lru_cache(maxsize=1)
-def _worker_state(encoder: TextEncoder) -> tuple[WordMemory, bytes]:
-    """The words that this process has encoded, and the bytes before which the tokenizer's input may be cut."""
+def _worker_state(encoder: TextEncoder) -> tuple[WordMemory, tuple[bytes, bytes]]:
+    """The words that this process has encoded, and the spaces and marks before which a text may be cut."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(encoder.definition)
@@ -121,10 +166,20 @@ def _worker_state(encoder: TextEncoder) -> tuple[WordMemory, bytes]:
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = encoder.plain_specials
 
-    def encode_words(words: list[bytes]) -> list[list[int]]:
-        decoded = [word.decode(errors="replace") for word in words]
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-
-    memory = WordMemory(encode_words)
-    by_words = memory.encode(*spaced_words(pa.array([PROBE]))).values.tolist()
-    return memory, b" \n" if [by_words] == encode_words([PROBE.encode()]) else b""
+    def encode_words(words: pa.Array) -> Ragged:
+        decoded = [word.decode(errors="replace") for word in byte_strings(words)]
+        calls = (decoded[start : start + WORDS_PER_CALL] for start in range(0, len(decoded), WORDS_PER_CALL))
+        ids, offsets = [], [0]
+        for some in calls:
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                offsets.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
+
+    memory, probe = WordMemory(encode_words), pa.array([PROBE])
+    in_added_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    spaces, marks = ("".join(set(some) - set(in_added_tokens)).encode() for some in (" \n", string.punctuation))
+    for cuts in ((spaces, marks), (spaces, b"")):
+        if np.array_equal(memory.encode(*cut_words(probe, *cuts)).values, encode_words(probe).values):
+            return memory, cuts
+    return memory, (b"", b"")
