@@ -14,16 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.llm.arrays import Ragged, byte_strings, chunks, offsets_of
+from trackmill.llm.arrays import Ragged, byte_strings, chunks
 from trackmill.llm.corpus import spread, texts_of
 from trackmill.llm.piece_model import PieceModel
-from trackmill.llm.piece_transducer import START, WORD, CharacterMap, PieceTransducer
-from trackmill.llm.tokenizing import WordMemory, spaced_words
+from trackmill.llm.piece_transducer import TEXT_START, CharacterMap, PieceTransducer
+from trackmill.llm.tokenizing import WordMemory, cut_words
 from trackmill.runtime.shipping import ship_library
 
-# This byte, which UTF-8 never uses, marks a text's first word. The normaliser treats that one differently.
-FIRST_WORD = 0xFF
-
 
 def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """For every row: `doc_id` and `ids`, the array that the SentencePiece library gives for its text.
@@ -58,8 +55,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model_file)
         for chunk in chunks(batches, "ids"):
-            ids = Ragged(chunk["ids"].flatten().to_numpy(), offsets_of(chunk["ids"].value_lengths().to_numpy()))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "text": coder.decode(ids)})
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "text": coder.decode(Ragged.from_lists(chunk["ids"]))})
 
     ship_library(encoded.sparkSession)
     ids = F.coalesce(F.array_compact(F.col("ids").cast("array<bigint>")), F.array())
@@ -73,17 +69,16 @@ class _Coder:
 
     def __init__(self, model_file: bytes):
         model = PieceModel.parse(model_file)
-        rules = CharacterMap(model.character_map) if model.character_map else None
-        self._rewrites = rules and WordMemory(lambda words: map(rules.rewrite, words))
+        self._rewrites = WordMemory(CharacterMap(model.character_map).rewrite) if model.character_map else None
         self._transducer = PieceTransducer(model)
-        self._separators = self._transducer.separators()
-        self._memory = WordMemory(lambda words: map(self._encode_word, words))
+        self._cuts = self._transducer.cuts()
+        self._memory = WordMemory(self._transducer.encode)
         self._surfaces = pa.array(self._transducer.surfaces, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
-        data, offsets = self._rewrites.encode(*spaced_words(texts)) if self._rewrites else Ragged.from_binary(texts)
-        marked = Ragged(np.insert(data.astype(np.uint8), offsets[:-1], FIRST_WORD), offsets + np.arange(len(offsets)))
-        ids = self._memory.encode(*spaced_words(marked.as_binary(), self._separators))
+        data, offsets = self._rewrites.encode(*cut_words(texts)) if self._rewrites else Ragged.from_binary(texts)
+        marked = Ragged(np.insert(data.astype(np.uint8), offsets[:-1], TEXT_START), offsets + np.arange(len(offsets)))
+        ids = self._memory.encode(*cut_words(marked.as_binary(), *self._cuts))
         return Ragged(ids.values.astype(np.int32), ids.offsets)
 
     def decode(self, ids: Ragged) -> list[str]:
@@ -96,10 +91,6 @@ class _Coder:
         by_text = (runs[first:end] for first, end in pairwise(np.searchsorted(cuts, ids.offsets)))
         return [self._transducer.restore(*text) for text in zip(known.rows(), by_text, strict=True)]
 
-    def _encode_word(self, word: bytes) -> list[int]:
-        is_first = word[0] == FIRST_WORD
-        return self._transducer.encode(word[is_first:].decode(), START if is_first else WORD)
-
 
 @lru_cache(maxsize=1)
 def _coder(model_file: bytes) -> _Coder:

@@ -1,9 +1,9 @@
-"""A SentencePiece model as a weighted finite-state transducer from characters to piece ids.
+"""A SentencePiece model as a weighted finite-state transducer from bytes to piece ids.
 
     input ∘ character map ∘ normaliser ∘ (pieces | byte fallback)* ∘ neighbours
 
-The parts are compiled once and composed with each input on the fly. The encoding is the shortest path in the
-tropical semiring, in which weights add up along a path and the least of several paths wins.
+The parts are compiled once into arrays, and composed with many inputs side by side. The encoding is the shortest path
+in the tropical semiring, in which weights add up along a path and the least of several paths wins.
 
 In a unigram model a piece weighs its negated score. The scores of a BPE model are only an order of merges, and
 their least sum is not what merging gives. There the last part does the work: a sequence of pieces is the result of
@@ -12,21 +12,30 @@ state is the last piece, and its arcs to any other next piece weigh infinity, th
 """
 
 import codecs
+import re
+import string
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from itertools import pairwise
 from math import inf
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from trackmill.llm.arrays import Ragged, byte_strings, offsets_of, scramble
 from trackmill.llm.piece_model import Kind, PieceModel
 
+# This byte, which UTF-8 never uses, marks the start of a text. An input without it goes on after a word.
+TEXT_START = 0xFF
+SPACE = 0x20
 # The normaliser's states: nothing written yet, inside a word, and after spaces that are held back.
 START, WORD, GAP = range(3)
 # In a unigram model, a character without a piece weighs this much more than the heaviest piece.
 FALLBACK_PENALTY = 10.0
-# The state of the neighbours part at the start and after a fallback, from which any piece may follow.
-NO_PIECE = -1
-REMEMBERED_PAIRS = 1 << 18
+# The neighbours part is too large to build whole. Its arcs are worked out when needed, and this many are kept.
+REMEMBERED_PAIRS = 1 << 22
 
 # SentencePiece writes one replacement character for every byte that is no valid UTF-8.
 codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
@@ -40,6 +49,15 @@ class _Stage(NamedTuple):
     next_score: float
 
 
+class _Arcs(NamedTuple):
+    """Ways from one position of the input to a later one, each of which writes one id."""
+
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    weight: np.ndarray
+
+
 class CharacterMap:
     """A model's rewriting rules, such as NFKC, as a transducer over bytes that prefers the longest match.
 
@@ -53,13 +71,15 @@ class CharacterMap:
         self._units = struct.unpack_from(f"<{size // 4}I", compiled, 4)
         self._replacements = compiled[4 + size :]
 
-    def rewrite(self, text: bytes) -> list[int]:
-        """The bytes of `text` with all rules applied."""
-        output, position = [], 0
+    def rewrite(self, inputs: pa.Array) -> Ragged:
+        """The bytes of each input with all rules applied."""
+        return Ragged.from_binary(pa.array([b"".join(self._matches(text)) for text in byte_strings(inputs)]))
+
+    def _matches(self, text: bytes) -> Iterator[bytes]:
+        position = 0
         while position < len(text):
             position, replacement = self._longest_match(text, position)
-            output += replacement
-        return output
+            yield replacement
 
     def _longest_match(self, text: bytes, start: int) -> tuple[int, bytes]:
         found, state = (start + 1, text[start : start + 1]), self._follow(0)
@@ -83,62 +103,46 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._normaliser = _compile_normaliser(model)
-        normal = [piece for piece, kind in enumerate(model.kinds) if kind == Kind.NORMAL]
-        self._scores = {model.spellings[piece]: model.scores[piece] for piece in normal}
-        self._stages = {piece: self._merge_stages(piece) for piece in normal if model.merges}
-
-        # The pieces are a trie. A state that spells a piece also has an arc, under "", that writes it and starts anew.
-        self._trie: dict = {}
-        for piece in normal:
-            if model.merges and not self._stages[piece]:
-                continue
-            state = self._trie
-            for character in model.spellings[piece]:
-                state = state.setdefault(character, {})
-            state[""] = piece
-
-        bytes_by_id = {
-            piece: int(model.spellings[piece][1:-1], 16) for piece, kind in enumerate(model.kinds) if kind == Kind.BYTE
-        }
-        self._byte_ids = {byte: piece for piece, byte in bytes_by_id.items()}
+        self._spaces_written, self._after_space = _compile_normaliser(model)
+        self._is_normal = np.array(model.kinds) == Kind.NORMAL
+        self._weights = -np.array(model.scores)
         self.unknown_id = model.kinds.index(Kind.UNKNOWN)
+        normal = np.flatnonzero(self._is_normal).tolist()
+        spellings = {piece: model.spellings[piece].replace(model.space, " ") for piece in normal}
+        self._scores = {spelling: model.scores[piece] for piece, spelling in spellings.items()}
+        self._stages = {piece: self._merge_stages(spelling) for piece, spelling in spellings.items() if model.merges}
+        self._known_pairs = np.full(REMEMBERED_PAIRS, -1)
+        reachable = {piece: spelling for piece, spelling in spellings.items() if self._stages.get(piece) != []}
+        self._next_state, self._piece_at = _compile_trie(reachable)
+
         self._fallback_weight = FALLBACK_PENALTY - min(self._scores.values())
-        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-
-        surfaces = {piece: model.spellings[piece].replace(model.space, " ").encode() for piece in normal}
-        surfaces |= {piece: bytes([byte]) for piece, byte in bytes_by_id.items()}
-        surfaces[self.unknown_id] = model.unknown_surface.encode()
-        self.surfaces = [surfaces.get(piece, b"") for piece in range(len(model.kinds))]
-
-    def separators(self) -> bytes:
-        """White space that no piece joins to the word before it. All paths meet there, so inputs can be cut."""
-        inner = {character for spelling in self._scores for character in spelling.lstrip(self._model.space)}
-        # Without byte fallback, neighbouring unknown characters share one id.
-        line_break = b"\n" if self._byte_ids and "\n" not in inner else b""
-        return line_break if self._model.space in inner or self._model.space not in self._scores else b" " + line_break
-
-    def encode(self, text: str, state: int = START) -> list[int]:
-        """The ids on the shortest path for `text`, with the normaliser starting in `state`."""
-        symbols = "".join(self._normalise(text, state))
-        # For each position and last piece: the least weight, the position and last piece before, and the ids between.
-        best: list[dict[int, tuple]] = [{} for _ in range(len(symbols) + 1)]
-        best[0][NO_PIECE] = (0.0, 0, NO_PIECE, ())
-        for start in range(len(symbols)):
-            for end, piece, weight, ids in self._arcs(symbols, start):
-                following = piece if self._model.merges else NO_PIECE
-                for last, (distance, *_) in best[start].items():
-                    if last != NO_PIECE != following and not self._may_follow(last, following):
-                        continue
-                    if distance + weight < best[end].get(following, (inf,))[0]:
-                        best[end][following] = (distance + weight, start, last, ids)
-
-        position, last, backwards = len(symbols), min(best[-1], key=lambda piece: best[-1][piece][0]), []
-        while position:
-            _, position, last, ids = best[position][last]
-            if not backwards or not backwards[-1] == ids[-1] == self.unknown_id:
-                backwards += reversed(ids)
-        return backwards[::-1]
+        self._fallback_ids = np.full(256, self.unknown_id)
+        self.surfaces = [spellings.get(piece, "").encode() for piece in range(len(model.kinds))]
+        self.surfaces[self.unknown_id] = model.unknown_surface.encode()
+        for piece in np.flatnonzero(np.array(model.kinds) == Kind.BYTE):
+            byte = int(model.spellings[piece][1:-1], 16)
+            self._fallback_ids[byte], self.surfaces[piece] = piece, bytes([byte])
+
+    def cuts(self) -> tuple[bytes, bytes]:
+        """The spaces that no piece has after a word, and the marks that none has after a letter. Paths meet there."""
+        spellings = "\0".join(self._scores)
+
+        def never_after(pattern: str, characters: str) -> bytes:
+            joined = set(re.findall(f"(?<={pattern}).", spellings, re.DOTALL))
+            # Without byte fallback, neighbouring unknown characters share one id.
+            known = (c for c in characters if c in self._scores or self._fallback_ids[ord(c)] != self.unknown_id)
+            return "".join(set(known) - joined).encode()
+
+        return never_after("[^ \0]", " \n"), never_after("[A-Za-z]", string.punctuation)
+
+    def encode(self, inputs: pa.Array) -> Ragged:
+        """The ids on the shortest path for each of `inputs`, none of which is empty."""
+        symbols = self._normalise(Ragged.from_binary(inputs))
+        ends, pieces = self._shortest_paths(self._lattice(symbols), len(symbols.values))
+        is_unknown, firsts = pieces == self.unknown_id, np.searchsorted(ends, symbols.offsets, "right")
+        repeats = is_unknown & np.roll(is_unknown, 1)
+        repeats[firsts[firsts < len(pieces)]] = False
+        return Ragged(pieces[~repeats], offsets_of(~repeats)[firsts])
 
     def restore(self, ids: Iterable[int], runs: list[bytes]) -> str:
         """The text for `ids`, given runs of their `surfaces`: without the space that the normaliser put first."""
@@ -149,30 +153,92 @@ class PieceTransducer:
                 break
         return "".join(run.decode(errors="replace_each_byte") for run in runs)[n_spaces:]
 
-    def _normalise(self, text: str, state: int) -> Iterator[str]:
-        for character in text:
-            is_space = character == " "
-            output, state = self._normaliser[state][is_space]
-            yield output if is_space else output + character
-
-    def _arcs(self, symbols: str, start: int) -> list[tuple[int, int, float, tuple[int, ...]]]:
-        """The ways through the pieces or the fallback from `start`: their end, piece, weight and ids."""
-        arcs, state, scores = [], self._trie, self._model.scores
-        for end in range(start, len(symbols)):
-            if (state := state.get(symbols[end])) is None:
-                break
-            if (piece := state.get("")) is not None:
-                arcs.append((end + 1, piece, -scores[piece], (piece,)))
-        if not arcs or arcs[0][0] != start + 1:
-            ids = [self._byte_ids[byte] for byte in symbols[start].encode()] if self._byte_ids else [self.unknown_id]
-            arcs.append((start + 1, NO_PIECE, self._fallback_weight, tuple(ids)))
-        return arcs
-
-    def _merge_stages(self, piece: int) -> list[_Stage]:
-        """How merging builds `piece` from its characters: best score first, leftmost on ties. Empty if it cannot."""
-        symbols, stages = list(self._model.spellings[piece]), []
+    def _normalise(self, inputs: Ragged) -> Ragged:
+        """Run the normaliser. Only a run of spaces carries a state on, so the states of all bytes are found at once."""
+        data = inputs.values
+        before = np.roll(data, 1)
+        before[inputs.offsets[:-1]] = 0
+        run_start = np.maximum.accumulate(np.where(before == SPACE, 0, np.arange(len(data))))
+        states = np.where(before[run_start] == TEXT_START, START, WORD)
+        states = np.where(before == SPACE, self._after_space[states], states)
+
+        is_space, is_input = data == SPACE, data != TEXT_START
+        is_copied = is_input & ~is_space
+        written = offsets_of(is_input * self._spaces_written[states, is_space.astype(int)] + is_copied)
+        output = np.full(written[-1], SPACE, np.uint8)
+        output[written[1:][is_copied] - 1] = data[is_copied]
+        outputs = Ragged(output, written[inputs.offsets]).as_binary()
+        return Ragged.from_binary(pc.replace_substring(outputs, self._model.space, " "))
+
+    def _lattice(self, symbols: Ragged) -> _Arcs:
+        """The inputs composed with the pieces, and with the fallback for each character that is no piece."""
+        data, limits = symbols.values, np.repeat(symbols.offsets[1:], symbols.lengths)
+        leads = data & 0xC0 != 0x80
+        starts = ends = np.flatnonzero(leads)
+        states, found = np.zeros(len(starts), int), [np.empty((3, 0), int)]
+        while len(starts):
+            states, ends = self._next_state[states, data[ends]], ends + 1
+            pieces = self._piece_at[states]
+            spelled = np.flatnonzero(pieces >= 0)
+            found.append([starts[spelled], ends[spelled], pieces[spelled]])
+            going_on = np.flatnonzero((states != 0) & (ends < limits[starts]))
+            starts, ends, states = starts[going_on], ends[going_on], states[going_on]
+
+        start, end, piece = np.concatenate(found, axis=1)
+        character = np.cumsum(leads)
+        is_piece = np.zeros(len(data) + 1, bool)
+        is_piece[character[start[character[start] == character[end - 1]]]] = True
+        bare = np.flatnonzero(~is_piece[character])
+        fallback = bare, bare + 1, self._fallback_ids[data[bare]], self._fallback_weight * leads[bare]
+        return _Arcs(*map(np.append, (start, end, piece, self._weights[piece]), fallback))
+
+    def _shortest_paths(self, arcs: _Arcs, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ends and ids of the arcs on the shortest paths, in order.
+
+        All paths meet at the positions that no arc passes over, so the stretches between those advance side by side.
+        A position needs one state only: in a BPE model, just one last piece reaches it with a finite weight.
+        """
+        passing = np.cumsum(np.bincount(arcs.start + 1, minlength=size + 1) - np.bincount(arcs.end, minlength=size + 1))
+        positions = np.arange(size + 1)
+        depth = positions - np.maximum.accumulate(np.where(passing == 0, positions, 0))
+        steps = depth.astype(np.min_scalar_type(depth.max()))[arcs.start]
+        order = np.argsort(steps, kind="stable")
+
+        distance, last_piece, previous = np.full(size + 1, inf), np.zeros(size + 1, int), np.zeros(size + 1, int)
+        for step, (first, stop) in enumerate(pairwise(offsets_of(np.bincount(steps)))):
+            start, end, piece, weight = (column[order[first:stop]] for column in arcs)
+            if step:
+                weight += distance[start] + self._neighbour_weights(last_piece[start], piece)
+            better = np.flatnonzero(weight < distance[end])
+            end = end[better]
+            distance[end], last_piece[end], previous[end] = weight[better], piece[better], start[better]
+
+        on_path, cursors = np.zeros(size + 1, bool), np.flatnonzero(depth == 0)[1:]
+        while len(cursors):
+            on_path[cursors] = True
+            cursors = previous[cursors]
+            cursors = cursors[depth[cursors] > 0]
+        return np.flatnonzero(on_path), last_piece[on_path]
+
+    def _neighbour_weights(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray | float:
+        """Zero where a piece may follow another, else infinity. A known pair is kept with that verdict as last bit."""
+        if not self._model.merges:
+            return 0.0
+        n_pieces = len(self._is_normal)
+        pairs = lefts * n_pieces + rights
+        slots = scramble(pairs.view(np.uint64)).view(np.int64) & (REMEMBERED_PAIRS - 1)
+        known = self._known_pairs[slots]
+        if len(new := np.flatnonzero(known >> 1 != pairs)):
+            distinct, of_pair = np.unique(pairs[new], return_inverse=True)
+            verdicts = np.array([self._stay_apart(*divmod(pair, n_pieces)) for pair in distinct.tolist()])
+            known[new] = self._known_pairs[slots[new]] = (distinct << 1 | verdicts)[of_pair]
+        return np.where(known & 1, 0.0, inf)
+
+    def _merge_stages(self, spelling: str) -> list[_Stage]:
+        """How merging builds a piece from its characters: best score first, leftmost on ties. Empty if it cannot."""
+        symbols, stages = list(spelling), []
         while len(symbols) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in zip(symbols, symbols[1:])]
+            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]
             if max(scores) == -inf:
                 return []
             stages.append(_Stage(symbols[0], symbols[-1], max(scores)))
@@ -181,7 +247,9 @@ class PieceTransducer:
         return [*stages, _Stage(symbols[0], symbols[0], -inf)]
 
     def _stay_apart(self, left_piece: int, right_piece: int) -> bool:
-        """Whether both pieces are built before any merge across the boundary between them is the best one."""
+        """Whether both pieces are built before any merge across their boundary is the best one. Bytes never merge."""
+        if not (self._stages.get(left_piece) and self._stages.get(right_piece)):
+            return True
         lefts, rights = iter(self._stages[left_piece]), iter(self._stages[right_piece])
         left, right = next(lefts), next(rights)
         while True:
@@ -196,13 +264,21 @@ class PieceTransducer:
                 right = next(rights)
 
 
-def _compile_normaliser(model: PieceModel) -> dict[int, tuple[tuple[str, int], tuple[str, int]]]:
-    """By state, two arcs of output and next state: for a character that is then copied, and for a space."""
-    prefix = model.space if model.adds_prefix else ""
+def _compile_normaliser(model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+    """By state: the spaces written before a byte that is copied and for a space, and the state after a space."""
+    prefix = int(model.adds_prefix)
     if model.collapses_spaces:
-        return {
-            START: ((prefix, WORD), ("", START)),
-            WORD: (("", WORD), ("", GAP)),
-            GAP: ((model.space, WORD), ("", GAP)),
-        }
-    return {START: ((prefix, WORD), (prefix + model.space, WORD)), WORD: (("", WORD), (model.space, WORD))}
+        return np.array([[prefix, 0], [0, 0], [1, 0]]), np.array([START, GAP, GAP])
+    return np.array([[prefix, prefix + 1], [0, 1]]), np.array([WORD, WORD])
+
+
+def _compile_trie(spellings: dict[int, str]) -> tuple[np.ndarray, np.ndarray]:
+    """By state, the next state for each byte, and the piece that it spells or -1. State 0 is the start, and no way."""
+    encoded = {piece: spelling.encode() for piece, spelling in spellings.items()}
+    prefixes = sorted({spelling[:length] for spelling in encoded.values() for length in range(len(spelling) + 1)})
+    states = {prefix: state for state, prefix in enumerate(prefixes)}
+    next_state, piece_at = np.zeros((len(states), 256), np.min_scalar_type(len(states))), np.full(len(states), -1)
+    for prefix in prefixes[1:]:
+        next_state[states[prefix[:-1]], prefix[-1]] = states[prefix]
+    piece_at[[states[spelling] for spelling in encoded.values()]] = list(encoded)
+    return next_state, piece_at
