@@ -23,7 +23,7 @@ FACT_SCHEMA = """activity_date DATE, ticket_ref STRING, member_ref STRING, n_cha
     logged_minutes BIGINT"""
 TICKET_SCHEMA = "ticket_ref STRING, ticket_id BIGINT, ticket_key STRING, department STRING"
 MEMBER_SCHEMA = "member_ref STRING, member_id BIGINT, login STRING"
-# The reference that stands for a null id. Any other is the id as text.
+# Facts meet their dimensions by a `_ref` column, which holds the id as text, or this for a null id.
 NO_ID = "none"
 
 
@@ -83,7 +83,7 @@ class ActivityWarehouse:
         return joined.select("activity_date", "ticket_id", "member_id", "ticket_key", "department", "login", *MEASURES)
 
     def _differences(self, changes: DataFrame, comments: DataFrame, entries: DataFrame) -> dict[str, int]:
-        """By measure, the facts' total less the sources'; by reference, its values without exactly one row."""
+        """By measure, the facts' total less the sources'; by `_ref` column, its values without exactly one row."""
         facts = self.facts.read()
         amounts = [
             changes.agg(F.lit("n_changes"), -F.count_distinct("change_id")),
