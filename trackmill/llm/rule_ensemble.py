@@ -1,7 +1,7 @@
 """A quality classifier made of a few weighted rules (Friedman and Popescu, "Predictive Learning via Rule Ensembles").
 
 Boosted trees only propose the rules: the path to each of their nodes is a conjunction of limits on statistics.
-A logistic regression with a lasso penalty keeps the few that matter. Those can be read and reviewed, and are
+A logistic regression with a lasso penalty keeps the few that matter. A person can read those, and they are
 scored by Spark itself, as one column expression.
 """
 
