@@ -28,7 +28,8 @@ SLOTS_PER_WORD = 4
 WORDS_PER_CALL = 64
 
 # A tokenizer is fed word by word only if that makes no difference on this text.
-PROBE = "It's one of the  2024 tests.\n\n  Of (a) \tnaïve\r\nkind:\n\n\n'll do, in the   END! \n" + "x".join(string.punctuation)
+PROBE = "It's one of the  2024 tests.\n\n  Of (a) \tnaïve\r\nkind:\n\n\n'll do, in the   END! \n"
+PROBE += "x".join(string.punctuation)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
