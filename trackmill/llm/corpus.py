@@ -12,6 +12,9 @@ from trackmill.sources.tables import table_path
 # Texts cost so much per byte that every core should work, even if it gets less than this.
 BYTES_PER_CORE = 4 << 20
 
+# Tasks work on a megabyte at a time, and Spark and Python each hold copies of a batch. Larger ones only take memory.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 STAGING_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a table is written, nothing needs the shuffle files that led to it.
@@ -35,9 +38,16 @@ def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and make the batches for Python small unless the session sets their size."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     """`doc_id` and `text`, neither of them null, followed by `more`, with the executors ready to work on them."""
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import Ragged, byte_strings, chunks
-from trackmill.llm.corpus import spread, texts_of
+from trackmill.llm.corpus import prepare_workers, spread, texts_of
 from trackmill.llm.piece_model import PieceModel
 from trackmill.llm.piece_transducer import TEXT_START, CharacterMap, PieceTransducer
 from trackmill.llm.tokenizing import WordMemory, cut_words
-from trackmill.runtime.shipping import ship_library
 
 
 def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
@@ -57,7 +56,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         for chunk in chunks(batches, "ids"):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "text": coder.decode(Ragged.from_lists(chunk["ids"]))})
 
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     ids = F.coalesce(F.array_compact(F.col("ids").cast("array<bigint>")), F.array())
     return spread(encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))).mapInArrow(
         decode, "doc_id BIGINT, text STRING"

@@ -21,9 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackmill.llm import simple8b
 from trackmill.llm.arrays import Ragged, chunks, offsets_of
-from trackmill.llm.corpus import STAGING_SETTINGS, texts_of
+from trackmill.llm.corpus import STAGING_SETTINGS, prepare_workers, texts_of
 from trackmill.llm.tokenizing import ID_TYPE, TextEncoder
-from trackmill.runtime.shipping import ship_library
 from trackmill.session import scoped_settings
 
 FRAMES = pa.schema(
@@ -136,7 +135,7 @@ def _encode_shard(encoder: TextEncoder, end_id: int, batches: Iterable[pa.Record
 
 
 def _frames(spark: SparkSession, path: str) -> DataFrame:
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.read.schema(from_arrow_schema(FRAMES)).parquet(f"{path}/frames")
 
 
