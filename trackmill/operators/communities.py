@@ -6,10 +6,10 @@ each community is contracted to one node and the passes begin again on that smal
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import lookup
+from trackmill.operators.skew import lookup, with_group_values
 from trackmill.runtime.scratch import materialize
 
 # If all nodes moved at once, neighbours would swap places forever. So one in this many sits out each pass.
@@ -40,33 +40,38 @@ def find_communities(edges: DataFrame) -> DataFrame:
 
 
 def _move_nodes(edges: DataFrame, total: int, level: int) -> DataFrame:
-    nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-    nodes = materialize(nodes.withColumn("community", F.col("node")), "community-nodes")
+    edges = materialize(with_group_values(edges, ["source"], strength=F.sum("weight")), "community-edges")
+    nodes = edges.select(F.col("source").alias("node"), "strength", F.col("source").alias("community")).distinct()
     for number in range(PASSES_PER_LEVEL):
-        choices = _best_choices(edges, nodes, total)
-        sits_out = F.pmod(F.xxhash64("node", F.lit(level), F.lit(number)), F.lit(SITTING_OUT)) == 0
+        # The share is taken while the pass is written, which spares reading it again.
+        restless, wants_to_move = Observation(), F.col("choice") != F.col("community")
+        choices = _best_choices(edges, nodes, total).observe(restless, F.avg(wants_to_move.cast("int")).alias("share"))
+        sits_out = F.pmod(F.xxhash64("node", F.lit(f"{level}.{number}")), F.lit(SITTING_OUT)) == 0
         community = F.when(sits_out, F.col("community")).otherwise(F.col("choice")).alias("community")
-        restless = (F.col("choice") != F.col("community")).alias("restless")
-        nodes = materialize(choices.select("node", "strength", community, restless), "community-nodes")
-        if nodes.agg(F.avg(F.col("restless").cast("int"))).first()[0] <= RESTLESS_SHARE:
+        nodes = materialize(choices.select("node", "strength", community), "community-nodes")
+        if restless.get["share"] <= RESTLESS_SHARE:
             break
     return nodes.select("node", "community")
 
 
 def _best_choices(edges: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """`(node, strength, community, choice)`: where each node would best be if all others stayed."""
-    homes = nodes.select(F.col("node").alias("target"), F.col("community").alias("choice"))
-    pulls = lookup(edges.where("source != target"), homes, ["target"]).selectExpr("source AS node", "choice", "weight")
-    pulls = pulls.union(nodes.select("node", "community", F.lit(0)))
-    pulls = pulls.groupBy("node", "choice").agg(F.sum("weight").alias("pull"))
+    """`(node, strength, community, choice)`: where each node would best be if all others stayed.
+
+    Each of `edges` carries the `strength` of its source.
+    """
+    homes = nodes.selectExpr("node AS target", "community AS choice")
+    pulls = lookup(edges.where("source != target"), homes, ["target"])
+    pulls = pulls.selectExpr("source AS node", "strength", "choice", "weight", "false AS stays")
+    pulls = pulls.union(nodes.selectExpr("node", "strength", "community", "0", "true"))
+    by_choice = pulls.groupBy("node", "strength", "choice")
+    pulls = by_choice.agg(F.sum("weight").alias("pull"), F.bool_or("stays").alias("stays"))
     volumes = nodes.groupBy(F.col("community").alias("choice")).agg(F.sum("strength").alias("volume"))
     options = lookup(pulls, volumes, ["choice"], keys_from=homes)
-    options = lookup(options, nodes, ["node"], keys_from=edges.withColumnRenamed("source", "node"))
 
-    stays, strength = F.col("choice") == F.col("community"), F.col("strength")
+    stays, strength = F.col("stays"), F.col("strength")
     gain = F.col("pull") - strength / total * (F.col("volume") - F.when(stays, strength).otherwise(0))
-    best = F.max(F.struct(gain, stays, "choice"))["choice"]
-    return options.groupBy("node", "strength", "community").agg(best.alias("choice"))
+    best, home = F.max(F.struct(gain, stays, "choice"))["choice"], F.max(F.when(stays, F.col("choice")))
+    return options.groupBy("node", "strength").agg(home.alias("community"), best.alias("choice"))
 
 
 def _contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
