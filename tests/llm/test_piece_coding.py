@@ -34,6 +34,18 @@ variants = pytest.mark.parametrize(
     "change", [AS_IT_IS, NO_PREFIX, COLLAPSED_SPACES, NFKC], ids=["plain", "bare", "collapsed", "nfkc"]
 )
 
+# Made-up user-defined pieces: they nest, overlap, hold a space, and hold a ligature that NFKC would take apart.
+MARKERS = ["<turn>", "<turn>>", "rn><t", "q▁q", "▁<x", "\n\n", "<ﬁ>"]
+FIRST_MARKER_ID = 32_000
+
+
+def user_defined_piece(spelling):
+    fields = bytes([0x0A, len(spelling.encode()), *spelling.encode(), 0x18, 4])
+    return bytes([0x0A, len(fields)]) + fields
+
+
+WITH_MARKERS = b"".join(map(user_defined_piece, MARKERS))
+
 
 @cache
 def coders(change=AS_IT_IS):
@@ -78,6 +90,24 @@ def test_decoding_control_pieces_spaces_and_broken_bytes(change, ids):
     assert coder.decode(Ragged(np.array(ids, int), np.array([0, len(ids)]))) == [library.decode(ids) if ids else ""]
 
 
+@pytest.mark.parametrize("change", [AS_IT_IS, NFKC], ids=["plain", "nfkc"])
+@settings(deadline=None, max_examples=500, database=None)
+@given(text=st.lists(st.sampled_from([*MARKERS, *"<>qx \nﬁé😀", "<tu", "urn>", "the"]), max_size=20).map("".join))
+def test_user_defined_pieces_are_neither_rewritten_nor_merged(change, text):
+    coder, library = coders(change + WITH_MARKERS)
+    text = text.replace("▁", " ")
+    ids = coder.encode(pa.array([text]))
+    assert ids.values.tolist() == library.encode(text)
+    assert coder.decode(ids) == [library.decode(library.encode(text)) or ""]
+
+
+def test_a_unigram_model_prefers_user_defined_pieces():
+    coder, library = coders(UNIGRAM + WITH_MARKERS)
+    (ids,) = encoded(coder, ["a<turn>a"])
+    assert ids == library.encode("a<turn>a")
+    assert FIRST_MARKER_ID in ids
+
+
 def test_unsupported_models_are_refused(spark, tmp_path):
     path = tmp_path / "mapped.model"
     path.write_bytes(Path(tokenizer_path(PIECE_MODEL)).read_bytes() + WHOLE_WORDS)

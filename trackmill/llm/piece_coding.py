@@ -68,14 +68,19 @@ class _Coder:
 
     def __init__(self, model_file: bytes):
         model = PieceModel.parse(model_file)
-        self._rewrites = WordMemory(CharacterMap(model.character_map).rewrite) if model.character_map else None
+        self._rewrites = None
+        if model.character_map:
+            self._rewrites = WordMemory(CharacterMap(model.character_map, model.user_defined).rewrite)
         self._transducer = PieceTransducer(model)
         self._cuts = self._transducer.cuts()
         self._memory = WordMemory(self._transducer.encode)
         self._surfaces = pa.array(self._transducer.surfaces, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
-        data, offsets = self._rewrites.encode(*cut_words(texts)) if self._rewrites else Ragged.from_binary(texts)
+        if self._rewrites:
+            data, offsets = self._rewrites.encode(*cut_words(texts, spaces=self._cuts[0]))
+        else:
+            data, offsets = Ragged.from_binary(texts)
         marked = Ragged(np.insert(data.astype(np.uint8), offsets[:-1], TEXT_START), offsets + np.arange(len(offsets)))
         ids = self._memory.encode(*cut_words(marked.as_binary(), *self._cuts))
         return Ragged(ids.values.astype(np.int32), ids.offsets)

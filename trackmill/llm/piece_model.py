@@ -26,6 +26,11 @@ class Kind(IntEnum):
     UNUSED = 5
     BYTE = 6
 
+    @property
+    def is_spelled(self) -> bool:
+        """Whether a piece of this kind stands for its own spelling in a text."""
+        return self in (Kind.NORMAL, Kind.USER_DEFINED)
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -41,6 +46,11 @@ class PieceModel:
     space: str
     unknown_surface: str
 
+    @property
+    def user_defined(self) -> list[str]:
+        """The spellings, such as markers of chat turns, that were put into the vocabulary by hand."""
+        return [spelling for spelling, kind in zip(self.spellings, self.kinds) if kind == Kind.USER_DEFINED]
+
     @classmethod
     def parse(cls, model_file: bytes) -> Self:
         """Read a model file's content. Raises `ValueError` if the model needs something that is not supported."""
@@ -51,7 +61,7 @@ class PieceModel:
         unsupported = {
             "spaces as suffixes": trainer.get(SPACE_AS_SUFFIX),
             "an algorithm other than unigram or BPE": trainer.get(ALGORITHM, UNIGRAM) not in (UNIGRAM, BPE),
-            "user-defined or unused pieces": Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds,
+            "unused pieces": Kind.UNUSED in kinds,
         }
         if needs := [feature for feature, needed in unsupported.items() if needed]:
             raise ValueError(f"models with {' or '.join(needs)} are not supported")

@@ -9,6 +9,9 @@ In a unigram model a piece weighs its negated score. The scores of a BPE model a
 their least sum is not what merging gives. There the last part does the work: a sequence of pieces is the result of
 merging exactly if each two neighbours, merged on their own, stay those two (Berglund and van der Merwe, 2023). Its
 state is the last piece, and its arcs to any other next piece weigh infinity, the semiring's zero.
+
+User-defined pieces are never rewritten. In a unigram model they weigh next to nothing. In a BPE model they are
+matched from the left, longest first, and every other arc over their bytes is taken out.
 """
 
 import codecs
@@ -34,6 +37,7 @@ SPACE = 0x20
 START, WORD, GAP = range(3)
 # In a unigram model, a character without a piece weighs this much more than the heaviest piece.
 FALLBACK_PENALTY = 10.0
+USER_DEFINED_WEIGHT = 0.1
 # The neighbours part is too large to build whole. Its arcs are worked out when needed, and this many are kept.
 REMEMBERED_PAIRS = 1 << 22
 
@@ -64,12 +68,15 @@ class CharacterMap:
     The model file holds it compiled: the size of a double-array trie, the trie, and replacements that end in a zero.
     Each 32-bit unit of the trie is an arc, with its byte in the low 8 bits, then a bit that says a rule ends here,
     then the way to the next state. The unit at that state has its top bit set and tells where the replacement is.
+    The `protected` strings go before all rules, and are copied as they are.
     """
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, protected: Iterable[str] = ()):
         (size,) = struct.unpack_from("<I", compiled)
         self._units = struct.unpack_from(f"<{size // 4}I", compiled, 4)
         self._replacements = compiled[4 + size :]
+        longest_first = sorted((spelling.encode() for spelling in protected), key=len, reverse=True)
+        self._protected = re.compile(b"|".join(map(re.escape, longest_first))) if longest_first else None
 
     def rewrite(self, inputs: pa.Array) -> Ragged:
         """The bytes of each input with all rules applied."""
@@ -82,6 +89,8 @@ class CharacterMap:
             yield replacement
 
     def _longest_match(self, text: bytes, start: int) -> tuple[int, bytes]:
+        if self._protected and (match := self._protected.match(text, start)):
+            return match.end(), match.group()
         found, state = (start + 1, text[start : start + 1]), self._follow(0)
         for position in range(start, len(text)):
             arc = state ^ text[position]
@@ -104,13 +113,14 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         self._model = model
         self._spaces_written, self._after_space = _compile_normaliser(model)
-        self._is_normal = np.array(model.kinds) == Kind.NORMAL
-        self._weights = -np.array(model.scores)
+        self._is_user_defined = np.array(model.kinds) == Kind.USER_DEFINED
+        self._weights = np.where(self._is_user_defined, USER_DEFINED_WEIGHT, -np.array(model.scores))
         self.unknown_id = model.kinds.index(Kind.UNKNOWN)
-        normal = np.flatnonzero(self._is_normal).tolist()
-        spellings = {piece: model.spellings[piece].replace(model.space, " ") for piece in normal}
+        spelled = (piece for piece, kind in enumerate(model.kinds) if kind.is_spelled)
+        spellings = {piece: model.spellings[piece].replace(model.space, " ") for piece in spelled}
         self._scores = {spelling: model.scores[piece] for piece, spelling in spellings.items()}
-        self._stages = {piece: self._merge_stages(spelling) for piece, spelling in spellings.items() if model.merges}
+        merged = (piece for piece in spellings if model.merges and not self._is_user_defined[piece])
+        self._stages = {piece: self._merge_stages(spellings[piece]) for piece in merged}
         self._known_pairs = np.full(REMEMBERED_PAIRS, -1)
         reachable = {piece: spelling for piece, spelling in spellings.items() if self._stages.get(piece) != []}
         self._next_state, self._piece_at = _compile_trie(reachable)
@@ -138,7 +148,10 @@ class PieceTransducer:
     def encode(self, inputs: pa.Array) -> Ragged:
         """The ids on the shortest path for each of `inputs`, none of which is empty."""
         symbols = self._normalise(Ragged.from_binary(inputs))
-        ends, pieces = self._shortest_paths(self._lattice(symbols), len(symbols.values))
+        arcs = self._lattice(symbols)
+        if self._model.merges and self._is_user_defined.any():
+            arcs = _forced_through(arcs, self._is_user_defined[arcs.piece], len(symbols.values))
+        ends, pieces = self._shortest_paths(arcs, len(symbols.values))
         is_unknown, firsts = pieces == self.unknown_id, np.searchsorted(ends, symbols.offsets, "right")
         repeats = is_unknown & np.roll(is_unknown, 1)
         repeats[firsts[firsts < len(pieces)]] = False
@@ -148,7 +161,7 @@ class PieceTransducer:
         """The text for `ids`, given runs of their `surfaces`: without the space that the normaliser put first."""
         model, n_spaces = self._model, 0
         for piece in ids if model.adds_prefix or model.collapses_spaces else ():
-            n_spaces += model.kinds[piece] == Kind.NORMAL and model.spellings[piece].startswith(model.space)
+            n_spaces += model.kinds[piece].is_spelled and model.spellings[piece].startswith(model.space)
             if self.surfaces[piece] and not (model.collapses_spaces and model.spellings[piece] == model.space):
                 break
         return "".join(run.decode(errors="replace_each_byte") for run in runs)[n_spaces:]
@@ -224,7 +237,7 @@ class PieceTransducer:
         """Zero where a piece may follow another, else infinity. A known pair is kept with that verdict as last bit."""
         if not self._model.merges:
             return 0.0
-        n_pieces = len(self._is_normal)
+        n_pieces = len(self._weights)
         pairs = lefts * n_pieces + rights
         slots = scramble(pairs.view(np.uint64)).view(np.int64) & (REMEMBERED_PAIRS - 1)
         known = self._known_pairs[slots]
@@ -264,6 +277,19 @@ class PieceTransducer:
                 right = next(rights)
 
 
+def _forced_through(arcs: _Arcs, is_forced: np.ndarray, size: int) -> _Arcs:
+    """Choose the leftmost, then longest, of the forced arcs, and take out all arcs that overlap a chosen one."""
+    candidates = np.flatnonzero(is_forced)
+    is_chosen, is_taken, reached = np.zeros(len(is_forced), bool), np.zeros(size, bool), 0
+    for arc in candidates[np.lexsort((-arcs.end[candidates], arcs.start[candidates]))]:
+        if arcs.start[arc] >= reached:
+            reached = arcs.end[arc]
+            is_chosen[arc] = is_taken[arcs.start[arc] : reached] = True
+    taken_before = offsets_of(is_taken)
+    stays = is_chosen | (taken_before[arcs.start] == taken_before[arcs.end])
+    return _Arcs(*(column[stays] for column in arcs))
+
+
 def _compile_normaliser(model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
     """By state: the spaces written before a byte that is copied and for a space, and the state after a space."""
     prefix = int(model.adds_prefix)
