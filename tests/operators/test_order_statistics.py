@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of
 from trackmill.operators.percentiles import exact_percentiles
-from trackmill.operators.ranking import top_per_group, with_rank_and_share
+from trackmill.operators.ranking import top_per_group, with_positions, with_rank_and_share
+from trackmill.session import scoped_settings
 
 
 def test_exact_percentiles_agree_with_numpy(spark, either_plan):
@@ -42,3 +43,13 @@ def test_ties_share_a_rank_and_null_is_a_group(spark, either_plan):
         *[("a", 1, 0.1, 3)] * 2,
         *[("a", 4, 0.4, 1)] * 2,
     ]
+
+
+def test_positions_are_gapless_in_groups_that_span_many_ranges(spark, either_plan):
+    rows = [(None if value % 7 == 0 else min(value % 5, 2), value) for value in range(600)]
+    frame = spark.createDataFrame(rows, "team INT, value INT")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        by_team = rows_of(with_positions(frame, ["team"], [F.desc("value")], "position"))
+        overall = rows_of(with_positions(frame, [], ["value"], "position"))
+    assert by_team == rows_of((team, value, sum(t == team and v > value for t, v in rows)) for team, value in rows)
+    assert overall == rows_of((team, value, value) for team, value in rows)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.operators.skew import lookup
+from trackmill.runtime.scratch import materialize
 
 
 def top_per_group(
@@ -20,6 +21,22 @@ def top_per_group(
     return ranked.where(F.col(rank_column) <= limit)
 
 
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str) -> DataFrame:
+    """Number each group's rows from 0 in `order`. Null keys form a group, and without `keys` all rows are one.
+
+    The rows are sorted in ranges, over which a large group spreads. Each range is numbered on its own and then
+    shifted by the group's rows in the ranges before it, so the only window runs over one row per range.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    marks = {"_group": F.struct(F.lit(0), *keys), "_range": F.spark_partition_id()}
+    ranges = materialize(ranges.withColumns(marks | {"_serial": F.monotonically_increasing_id()}), "sorted-ranges")
+    parts = ranges.groupBy(*marks).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("_group").orderBy("_range")) - F.col("size")
+    shifts = materialize(parts.select(*marks, (before - F.col("first")).alias("_shift")), "range-shifts")
+    position = (F.col("_serial") + F.col("_shift")).alias(column)
+    return lookup(ranges, shifts, list(marks)).select(*rows.columns, position)
+
+
 def with_rank_and_share(
     rows: DataFrame, keys: Sequence[str], count: str, rank_column: str, share_column: str
 ) -> DataFrame:
