@@ -18,6 +18,7 @@ SMALL_WORDS = ["the", "of", "and", "a", "to", "in"]
 CLASHING_COLUMNS = [
     *("document", "kept", "score", "counts", "count", "ids", "start", "length", "serial", "bucket", "text_hash"),
     *("normalised", "spans", "n_bytes", "n_tokens", "digest", "component", "_word", "_bits", "_salt", "odd.name"),
+    *("shard", "slot", "size", "place", "term", "rank", "query_id", "file", "row", "bitmap", "_metadata"),
 ]
 
 ODD_TEXTS = [
@@ -118,10 +119,10 @@ def sample_rows(sample_dir, table="documents", column="text"):
 
 
 def corpus_sql(data_dir, module, name):
-    """Run the DuckDB query `name` that lies beside `module` on the folder's documents."""
-    path = Path(table_path(data_dir, "documents"))
+    """Run the DuckDB query `name` that lies beside `module` on the folder's tables."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(Path(module.__file__).with_name(f"{name}.sql").read_text()))
 
 

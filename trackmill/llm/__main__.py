@@ -4,6 +4,7 @@ from trackmill.cli import main
 from trackmill.llm import jobs
 
 JOBS = (
+    jobs.benchmark_matches,
     jobs.exact_duplicates,
     jobs.near_duplicates,
     jobs.packed_pieces,
@@ -12,8 +13,10 @@ JOBS = (
     jobs.quality_scores,
     jobs.quality_verdicts,
     jobs.repeated_passages,
+    jobs.shard_placements,
     jobs.token_stream_index,
     jobs.token_totals,
+    jobs.whitened_embeddings,
 )
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Views of Arrow batches as flat numpy arrays, so that tasks work on many texts at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -32,6 +32,11 @@ class Ragged(NamedTuple):
         """The numbers in an array column without nulls."""
         return cls(column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy()))
 
+    @classmethod
+    def from_rows(cls, rows: Sequence[np.ndarray]) -> Self:
+        """One or more arrays, end to end."""
+        return cls(np.concatenate(rows), offsets_of([len(row) for row in rows]))
+
     @property
     def lengths(self) -> np.ndarray:
         """The length of each row."""
@@ -47,10 +52,11 @@ class Ragged(NamedTuple):
 
     def sums(self) -> np.ndarray:
         """The sum of each row."""
-        filled = self.lengths > 0
-        sums = np.zeros(len(filled), np.result_type(self.values, np.int64))
-        sums[filled] = np.add.reduceat(self.values, self.offsets[:-1][filled], dtype=sums.dtype)
-        return sums
+        return self._reduced(np.add)
+
+    def maxima(self) -> np.ndarray:
+        """The greatest value of each row, or 0 for an empty one."""
+        return self._reduced(np.maximum)
 
     def as_binary(self) -> pa.Array:
         """A binary column that holds the bytes of each row."""
@@ -62,6 +68,12 @@ class Ragged(NamedTuple):
         """An array column that holds each row."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def _reduced(self, operation: np.ufunc) -> np.ndarray:
+        filled = self.lengths > 0
+        results = np.zeros(len(filled), np.result_type(self.values, np.int64))
+        results[filled] = operation.reduceat(self.values, self.offsets[:-1][filled], dtype=results.dtype)
+        return results
+
 
 class Words(NamedTuple):
     """The words of some texts. `codes` has a row per text, and points into the distinct words in `vocabulary`."""
@@ -95,6 +107,21 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             start = stop
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int, max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join and cut batches so that each has about `size` bytes of `text`, and at most `max_rows` rows."""
+    held, n_bytes, n_rows = [], 0, 0
+    for chunk in chunks(batches, size=min(size, CHUNK_SIZE)):
+        while chunk.num_rows:
+            held.append(chunk.slice(0, max_rows - n_rows))
+            chunk = chunk.slice(held[-1].num_rows)
+            n_bytes, n_rows = n_bytes + held[-1]["text"].nbytes, n_rows + held[-1].num_rows
+            if n_bytes >= size or n_rows == max_rows:
+                yield pa.concat_batches(held)
+                held, n_bytes, n_rows = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, followed by their total length."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -1,5 +1,7 @@
 """Reading a corpus, staging intermediate tables, and picking out documents without shuffling the others."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# Parquet looks at its buffers only every hundred rows, and Spark reads up to a whole row group at once.
+BLOCK_SETTINGS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 << 20)}
+
 # The Bloom filter of `split_by_keys` has at most this many 64-bit words, whatever the number of keys.
 FILTER_WORDS = 1 << 21
 FILTER_KEYS_PER_WORD = 4
@@ -38,6 +43,16 @@ def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `benchmark`: `item_id` and `text`."""
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `embeddings`: `vec_id`, `embedding` and whatever else it holds."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and make the batches for Python small unless the session sets their size."""
     ship_library(spark)
@@ -66,10 +81,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * BYTES_PER_CORE else rows
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to the shared folder, where they outlive executors, and free the shuffle files behind them."""
     with scoped_settings(rows.sparkSession, STAGING_SETTINGS):
-        return materialize(rows, label)
+        return materialize(rows, label, partition_by)
+
+
+def stage_blocks(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `stage`, for rows that hold megabytes each."""
+    with scoped_settings(rows.sparkSession, BLOCK_SETTINGS):
+        return stage(rows, label, partition_by)
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, column: str = "doc_id") -> tuple[DataFrame, DataFrame]:

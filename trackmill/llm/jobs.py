@@ -1,4 +1,4 @@
-"""Each operator with its production settings, as a job over the folder that holds `documents` and `labels`."""
+"""Each operator with its production settings, as a job over the folder that holds the corpus's tables."""
 
 from uuid import uuid4
 
@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.llm.boosted_rules import fit_quality_trees, judge_documents
-from trackmill.llm.corpus import read_documents, read_quality_labels
+from trackmill.llm.corpus import read_benchmark, read_documents, read_embeddings, read_quality_labels, stage
 from trackmill.llm.exact_dedup import mark_exact_duplicates
 from trackmill.llm.harmonic_packing import pack_documents
+from trackmill.llm.kd_sharding import plan_shards
+from trackmill.llm.lexical_search import build_index, search
 from trackmill.llm.near_dedup import group_near_duplicates
 from trackmill.llm.piece_coding import encode_pieces
 from trackmill.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
@@ -17,6 +19,7 @@ from trackmill.llm.suffix_dedup import find_repeated_spans
 from trackmill.llm.token_files import read_token_files, write_token_files
 from trackmill.llm.token_rollups import TokenRollup
 from trackmill.llm.tokenizing import TextEncoder, tokenizer_path
+from trackmill.llm.whitening import fit_whitening, identity_error, whiten
 from trackmill.runtime.scratch import scratch_path
 
 # Vocabulary files in the folder named by TOKENIZER_DIR, and the ids that end a document.
@@ -98,6 +101,43 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
+def shard_placements(spark: SparkSession, data_dir: str, *, shards: int = 8) -> DataFrame:
+    """Each document's place in shards of near-equal bytes, which group languages, sources and lengths."""
+    return plan_shards(read_documents(spark, data_dir), n_shards=shards).placements.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        # Balanced shards are all cut anew when one is added, so no document has a shard to move to.
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int = 8) -> DataFrame:
+    """Each vector's whitened value along each leading component, and how close to white the result is."""
+    embeddings = read_embeddings(spark, data_dir)
+    model = fit_whitening(embeddings, components)
+    whitened = stage(whiten(embeddings, model), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(identity_error(whitened, len(model.components))).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+    """The documents that match each benchmark item best under BM25, to show where it may have leaked."""
+    items = read_benchmark(spark, data_dir).select(F.col("item_id").alias("query_id"), "text")
+    index = build_index(read_documents(spark, data_dir), query_log=items)
+    return search(index, items, limit).withColumnRenamed("query_id", "item_id")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     """The rules learned from the folder's labelled documents, apart from those that are held out."""
     return fit_rule_ensemble(read_documents(spark, data_dir), _training_labels(spark, data_dir))
