@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,8 @@ from trackmill.operators.skew import HOT_KEY_SETTING
 from trackmill.runtime.files import Folder
 from trackmill.runtime.sizes import SMALL_INPUT_SETTING
 from trackmill.session import scoped_settings
-from trackmill.sources.store import IDS_SETTING, Table
+from trackmill.sources.spans import IDS_SETTING
+from trackmill.sources.store import Table
 from trackmill.sources.tables import SCHEMAS, table_path
 
 AT_SCALE = {
@@ -151,6 +153,24 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def work_done(spark):
+    """Yield a dict that ends up with the `jobs` that the block ran, and the `rows` and `bytes` that it shuffled."""
+    context, group, work = spark.sparkContext, uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first, and those shuffle nothing.
+    stages = map(context._jsc.sc().statusStore().lastStageAttempt, filter(context.statusTracker().getStageInfo, stages))
+    written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+    work.update(jobs=len(jobs), rows=sum(rows for rows, _ in written), bytes=sum(size for _, size in written))
+
+
 @contextmanager
 def folders_read():
     """Yield a set that gathers the folders of stored tables which the block reads."""

@@ -1,6 +1,6 @@
-"""What Spark knows about a DataFrame's size without running a job. Sizes pick plans, never results."""
+"""What Spark knows about a DataFrame without running a job. It picks plans, and changes results by rounding at most."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_SETTING = "spark.trackmill.smallInputBytes"
 SMALL_INPUT_BYTES = 8 * 1024 * 1024
@@ -17,7 +17,21 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether the estimated size of `rows` is within the `broadcast_limit`."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(rows.sparkSession)
+
+
+def is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether `rows` come straight from Parquet files, through nothing but projections and filters."""
+    plan = rows._jdf.queryExecution().analyzed()
+    hidden = plan.metadataOutput()
+    has_row_numbers = hidden.size() == 1 and "row_index" in hidden.head().dataType().sql()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return has_row_numbers and plan.nodeName() == "LogicalRelation"
