@@ -1,4 +1,4 @@
-"""The masked model is a proper distribution, learns from context, and scores like a plain loop over tokens."""
+"""The masked model is a proper distribution, learns from context, and scores like a plain loop in any layout."""
 
 import math
 import random
@@ -7,73 +7,112 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_ids
 from tests.support import rows_of
+from trackmill.llm import corpus
+from trackmill.llm.corpus import texts_of
 from trackmill.llm.jobs import pseudo_likelihood_scores
-from trackmill.llm.pseudo_likelihood import UNSEEN_COUNT, Training, fit_masked_model, score_pseudo_likelihood
-from trackmill.llm.window_network import WindowNetwork
-
-SMALL = WindowNetwork(reach=2, n_inputs=128, embedding_size=8, hidden_size=32, n_classes=24)
-
-
-def token_by_token(model, corpus_counts, text):
-    network, lexicon, words = model.network, model.lexicon, text.encode().lower().split()
-    hashes = [int(np.uint64(xxhash.xxh3_64_intdigest(word)).view(np.int64)) for word in words]
-    entry_of = {word_hash: entry for entry, word_hash in enumerate(lexicon.hashes.tolist())}
-    half = network.n_inputs // 2
-
-    def embedding(position):
-        if not 0 <= position < len(words):
-            return 0
-        rank = lexicon.ranks[entry_of[hashes[position]]] if hashes[position] in entry_of else half
-        return 1 + rank if rank < half - 1 else half + hashes[position] % half
-
-    total = 0.0
-    for position, word in enumerate(words):
-        context = np.array([[embedding(position + step) for step in (-2, -1, 1, 2)]])
-        word_class = lexicon.classes[entry_of.get(hashes[position], -1)]
-        total += float(network.log_probabilities(model.weights, context, np.array([word_class]))[0])
-        total += math.log(corpus_counts.get(word, UNSEEN_COUNT) / lexicon.class_counts[word_class])
+from trackmill.llm.pseudo_likelihood import Training, fit_masked_model, score_corpus, score_pseudo_likelihood
+from trackmill.llm.window_network import WindowNetwork, _slots
+from trackmill.llm.word_ranks import count_vocabulary, rank_words, read_blocks
+from trackmill.llm.word_tree import UNSEEN_COUNT, WordTree
+
+SMALL = WindowNetwork(reach=2, n_inputs=128, n_nodes=256)
+BRIEF = Training(rounds=3, mask_rate=0.5)
+TREE = WordTree.of(np.array([90, 20, 3, 1]), np.array([1, 4, 30, 300]))
+
+
+def ranked(rows):
+    """Each word's rank, and the counts by rank, those of unseen words last."""
+    counts = Counter(word for _, text in rows for word in text.encode().lower().split())
+    hashes = {word: np.uint64(xxhash.xxh3_64_intdigest(word)).view(np.int64) for word in counts}
+    words = sorted(counts, key=lambda word: (-counts[word], hashes[word]))
+    return {word: rank for rank, word in enumerate(words, 1)}, [0, *map(counts.get, words), UNSEEN_COUNT]
+
+
+def word_by_word(model, ranks, counts, text):
+    layers, total = model.network.layers(model.weights, model.vocabulary.tree), 0.0
+    padded = [0, 0, *(ranks.get(word, len(ranks) + 1) for word in text.encode().lower().split()), 0, 0]
+    for position, rank in enumerate(padded[2:-2]):
+        neighbours = np.array(padded[position : position + 2] + padded[position + 3 : position + 5])
+        hidden = np.tanh(layers.embeddings[_slots(neighbours, SMALL.n_inputs)].ravel() @ layers.hidden)
+        tilted = [sum(counts[2**n : 2 ** (n + 1)]) * math.exp(row @ hidden) for n, row in enumerate(layers.octaves)]
+        octave = rank.bit_length() - 1
+        total += math.log(tilted[octave] / sum(tilted))
+        for height in range(octave):
+            parent = rank >> height + 1
+            left, right = (sum(counts[child << height : child + 1 << height]) for child in (2 * parent, 2 * parent + 1))
+            right *= math.exp(layers.nodes[_slots(np.array([2**octave + parent]), SMALL.n_nodes)[0]] @ hidden)
+            total += math.log((right if rank >> height & 1 else left) / (left + right))
     return total
 
 
 def test_the_gradient_matches_finite_differences():
-    generator, network = np.random.default_rng(0), WindowNetwork(1, 6, 2, 4, 3)
-    weights = generator.normal(0, 0.7, len(network.initial_weights(np.ones(3), 0)))
-    contexts, classes = generator.integers(0, 6, (20, 2)), generator.integers(0, 3, 20)
+    generator, network = np.random.default_rng(0), WindowNetwork(1, 6, 2, 3, 16)
+    weights = generator.normal(0, 0.7, len(network.initial_weights(TREE, 0)))
+    windows, gradient = generator.integers(1, TREE.unseen_rank + 1, (40, 3)) >> generator.integers(0, 5), 0 * weights
+    windows[:, 0] |= 1
+
+    def total(moved):
+        return network.log_probabilities(moved, TREE, windows).sum()
+
+    network.add_gradient(weights, TREE, windows, gradient)
+    slopes = [(total(weights + step) - total(weights - step)) / 2e-5 for step in 1e-5 * np.eye(len(weights))]
+    assert gradient == pytest.approx(slopes, abs=1e-6)
 
-    def loss(moved):
-        return -network.log_probabilities(moved, contexts, classes).mean()
 
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-3 for step in 1e-3 * np.eye(len(weights))]
-    assert network.gradient(weights, contexts, classes) == pytest.approx(slopes, abs=2e-3)
+def test_every_word_has_its_own_probability_in_every_context_and_they_add_up_to_one():
+    untrained = SMALL.initial_weights(TREE, 0)
+    trained = np.random.default_rng(0).normal(0, 0.5, len(untrained))
 
+    def chances(weights, *context):
+        windows = np.array([(rank, *context) for rank in range(1, TREE.unseen_rank + 1)])
+        return np.exp(SMALL.log_probabilities(weights, TREE, windows))
 
-def test_scores_equal_a_loop_over_tokens_with_exact_counts_of_rare_words(spark, either_plan):
+    counts = np.repeat([90, 20, 3, 1, UNSEEN_COUNT], [1, 4, 30, 300, 1])
+    assert chances(untrained, 1, 2, 3, 4) == pytest.approx(counts / counts.sum(), rel=1e-5)
+    here, there = chances(trained, 1, 2, 3, 4), chances(trained, 0, 300, 7, 7)
+    assert (here.sum(), there.sum()) == pytest.approx((1, 1))
+    assert len(np.unique(np.log(here / there).round(9))) == len(counts)
+
+
+def test_rare_words_get_their_ranks_by_the_join(spark, at_scale):
     rows = [(seed, prose(seed, 5 * seed)) for seed in range(30)]
-    model = fit_masked_model(documents(spark, rows), SMALL, Training(epochs=1, frequent_words=100))
-    counts = Counter(word for _, text in rows for word in text.encode().lower().split())
+    ranks, _ = ranked(rows)
+    vocabulary = count_vocabulary(texts_of(documents(spark, rows)))
+    rows.append((99, "THE unseen"))
+    blocks = read_blocks(rank_words(texts_of(documents(spark, rows)), vocabulary, known_ranks=5).toArrow().to_batches())
+    found = {key: row.tolist() for block in blocks for key, row in zip(block.doc_ids, block.ranks.rows())}
+    assert found == {key: [ranks.get(w, len(ranks) + 1) for w in text.encode().lower().split()] for key, text in rows}
+
+
+def test_scores_equal_a_loop_over_words_and_their_paths(spark, either_plan):
+    rows = [(seed, prose(seed, 5 * seed)) for seed in range(20)]
+    model, vocabulary = fit_masked_model(documents(spark, rows), SMALL, BRIEF), ranked(rows)
     rows.append((99, "THE unseen of words"))
-    scores = rows_of(score_pseudo_likelihood(documents(spark, rows), model))
-    assert [score[2] for score in scores] == pytest.approx([token_by_token(model, counts, text) for _, text in rows])
+    scores = [score[2] for score in rows_of(score_pseudo_likelihood(documents(spark, rows), model))]
+    assert scores == pytest.approx([word_by_word(model, *vocabulary, text) for _, text in rows], rel=1e-5)
 
 
-def test_probabilities_of_all_words_add_up_to_one(spark):
-    rows = [(seed, prose(seed, 200)) for seed in range(10)]
-    model = fit_masked_model(documents(spark, rows), SMALL, Training(epochs=1, frequent_words=100))
-    vocabulary = {word for _, text in rows for word in text.split()} | {"unseen"}
-    scores = score_pseudo_likelihood(documents(spark, enumerate(vocabulary)), model).collect()
-    assert sum(math.exp(score.log_likelihood) for score in scores) == pytest.approx(1, abs=1e-4)
+def test_neither_partitions_nor_an_unused_column_change_a_score(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BYTES_PER_CORE", 0)
+    source = documents(spark, [(seed, prose(seed, 100)) for seed in range(200)])
+    layouts = source.repartition(1), source.repartition(4).withColumn("unused", F.rand()), source.repartition(64)
+    first, *others = (np.array(rows_of(score_corpus(layout, SMALL, BRIEF))) for layout in layouts)
+    for scores in others:
+        assert scores == pytest.approx(first, rel=1e-5)
 
 
-def test_held_out_words_are_predicted_from_both_sides(spark):
+def test_equally_frequent_words_are_told_apart_from_both_sides(spark):
     def pairs(seed):
-        """Random pairs such as "a3 b3": only its right neighbour tells an "a" word, and only its left a "b" word."""
-        return [f"{side}{number}" for number in random.Random(seed).choices(range(10), k=150) for side in "ab"]
+        """Pairs such as "a3 b3": only its right neighbour tells an "a" word, and only its left a "b" word."""
+        return [f"{side}{number % 10}" for number in random.Random(seed).sample(range(150), 150) for side in "ab"]
 
-    training = Training(epochs=3, mask_rate=0.5, batch_size=64, learning_rate=0.02)
-    model = fit_masked_model(documents(spark, [(seed, " ".join(pairs(seed))) for seed in range(200)]), SMALL, training)
+    network, training = WindowNetwork(1, 64, 32, 32, 64), Training(epochs=2, rounds=8, mask_rate=0.5)
+    source = documents(spark, [(seed, " ".join(pairs(seed))) for seed in range(200)])
+    model = fit_masked_model(source, network, training)
     held_out = [(0, " ".join(pairs(1000))), (1, " ".join(random.Random(0).sample(pairs(1000), 300)))]
     (*_, fluent), (*_, shuffled) = rows_of(score_pseudo_likelihood(documents(spark, held_out), model))
     best_from_one_side = math.sqrt(10)
@@ -81,8 +120,7 @@ def test_held_out_words_are_predicted_from_both_sides(spark):
 
 
 def test_odd_rows(spark):
-    source = documents(spark, odd_rows(), clashing=True)
-    scores = rows_of(score_pseudo_likelihood(source, fit_masked_model(source, SMALL)))
+    scores = rows_of(score_corpus(documents(spark, odd_rows(), clashing=True), SMALL, BRIEF))
     sizes = sorted((doc_id, len(text.encode().split())) for doc_id, text in with_ids(odd_rows()))
     assert [score[:2] for score in scores] == sizes
     for _, n_tokens, log_likelihood, perplexity in scores:
@@ -92,14 +130,15 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_table_and_one_without_words(spark):
-    model = fit_masked_model(documents(spark, []))
+    model = fit_masked_model(documents(spark, []), training=BRIEF)
     assert score_pseudo_likelihood(documents(spark, []), model).collect() == []
     assert rows_of(score_pseudo_likelihood(documents(spark, [(1, None)]), model)) == [(1, 0, 0.0, 1.0)]
 
 
-def test_the_job_on_the_sample_documents_beats_word_frequencies(spark, sample_dir):
+def test_the_job_on_the_sample_documents_beats_word_counts_by_a_third_of_a_nat(spark, sample_dir):
     counts = Counter(word for _, text in sample_rows(sample_dir) for word in text.encode().lower().split())
     n_tokens = counts.total()
     scores = pseudo_likelihood_scores(spark, sample_dir).collect()
     assert sum(score.n_tokens for score in scores) == n_tokens
-    assert sum(score.log_likelihood for score in scores) > sum(n * math.log(n / n_tokens) for n in counts.values())
+    by_counts = sum(n * math.log(n / n_tokens) for n in counts.values())
+    assert sum(score.log_likelihood for score in scores) > by_counts + n_tokens / 3

@@ -1,115 +1,64 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring", 2020).
 
-Every token is masked in turn and predicted from both sides, and a document's score is the sum of the logarithms:
+Every word is masked in turn and predicted from both sides by a `WindowNetwork`, out of the whole vocabulary of the
+corpus. A document's score is the sum of the logarithms.
 
-    P(word | neighbours) = P(class of word | neighbours) * count(word) / count(class of word)
-
-The first factor comes from `window_network`. The second comes from exact counts of all words in the corpus, so
-no word is ever replaced by an "unknown" token. The most frequent words travel with the tasks; the counts of all
-others stay in a table and are joined in. Tokens are runs of characters other than ASCII white space, with A to Z
-in lower case, and are told apart by 64-bit hashes.
-
-Training reads every document in every epoch. Each task improves its own copy of the weights on a random share of
-masked tokens, and the copies are averaged (McDonald, Hall and Mann, 2010).
+Training is synchronous. An epoch reads every document once. A hash of the seed, the epoch, `doc_id` and the position
+decides whether a word is masked, and in which round. In a round, all tasks compute gradients at the same weights, and
+their sum makes one step. So the model does not depend on how the documents are laid out, apart from rounding, and
+more executors train the same model sooner.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.llm.arrays import Ragged, Words, chunks
-from trackmill.llm.corpus import spread, stage, texts_of
-from trackmill.llm.window_network import Adam, WindowNetwork
-from trackmill.operators.skew import lookup, shuffle_partitions
+from trackmill.llm.arrays import Ragged, ranges, scramble
+from trackmill.llm.corpus import stage_blocks, texts_of
+from trackmill.llm.window_network import EDGE, Adam, WindowNetwork
+from trackmill.llm.word_ranks import Vocabulary, count_vocabulary, rank_words, read_blocks
+from trackmill.llm.word_tree import WordTree
+from trackmill.operators.skew import shuffle_partitions
 
-# A word that the corpus lacks is scored as if it had this count.
-UNSEEN_COUNT = 0.5
-# The embedding for positions before the start and after the end of a text.
-EDGE = 0
+# A task holds the windows of this many words at a time, however long a text is.
+WINDOWS_AT_A_TIME = 1 << 18
+# Gradients are added up in this many pieces, so that no task receives all of everyone's.
+GRADIENT_PIECES = 256
+PIECE = "piece BIGINT, slopes BINARY"
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. `frequent_words` bounds only what is sent to every task, not what is counted."""
+    """How the model is fitted. Each epoch has `rounds` steps, and the rate falls evenly over all of them."""
 
-    epochs: int = 2
+    epochs: int = 1
+    rounds: int = 10
     mask_rate: float = 0.15
-    batch_size: int = 1024
-    learning_rate: float = 0.01
-    frequent_words: int = 1 << 16
+    learning_rate: float = 0.4
     seed: int = 0
 
 
-class Lexicon(NamedTuple):
-    """The frequent words in the order of their hashes. Each other array ends with an entry for all rare words."""
-
-    hashes: np.ndarray
-    ranks: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-    class_counts: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray, counts: np.ndarray, total: int, n_classes: int) -> Self:
-        """Classes for words given by falling count. Each takes an even part of what is left; the last, the rare."""
-        classes = np.full(len(counts) + 1, n_classes - 1)
-        start = 0
-        for word_class in range(n_classes - 1):
-            covered = np.cumsum(counts[start:])
-            if len(covered):
-                size = np.searchsorted(covered, covered[-1] / (n_classes - 1 - word_class)) + 1
-                classes[start : start + size] = word_class
-                start += size
-        class_counts = np.bincount(classes, np.append(counts, total - counts.sum() + UNSEEN_COUNT), n_classes)
-        order = np.append(np.argsort(hashes), len(counts))
-        log_shares = np.log(np.append(counts, 1) / class_counts[classes])
-        return cls(np.sort(hashes), order, classes[order], log_shares[order], class_counts)
-
-    def entries(self, hashes: np.ndarray) -> np.ndarray:
-        """Where to find each word in the arrays."""
-        found = np.searchsorted(self.hashes, hashes)
-        return np.where(np.append(self.hashes, 0)[found] == hashes, found, len(self.hashes))
-
-
 @dataclass(frozen=True)
 class MaskedModel:
-    """A fitted model. `rare_counts` is the table `(word, count)` of the words that `lexicon` may lack."""
+    """A fitted model."""
 
     network: WindowNetwork
     weights: np.ndarray
-    lexicon: Lexicon
-    rare_counts: DataFrame
+    vocabulary: Vocabulary
 
 
 def fit_masked_model(
     documents: DataFrame, network: WindowNetwork = WindowNetwork(), training: Training = Training()
 ) -> MaskedModel:
     """Count the words of all `documents` and train the network on all of them. Repeated rows count each time."""
-    texts = spread(texts_of(documents).select("text"))
-    counts = texts.mapInArrow(_count_words, "word BIGINT, count BIGINT").groupBy("word")
-    counts = stage(counts.agg(F.sum("count").alias("count")), "word-counts")
-    frequent = counts.orderBy(F.desc("count"), "word").limit(training.frequent_words).toArrow()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    lexicon = Lexicon.of(frequent["word"].to_numpy(), frequent["count"].to_numpy(), total, network.n_classes)
-
-    weights = network.initial_weights(lexicon.class_counts, training.seed)
-    trainers = texts.coalesce(shuffle_partitions(texts))
-    for epoch in range(training.epochs):
-        train = partial(_train_task, network, weights, lexicon, training, epoch)
-        moves = trainers.mapInArrow(train, "position INT, move FLOAT, n_masked BIGINT").groupBy("position")
-        mean = moves.agg((F.sum(F.col("move") * F.col("n_masked")) / F.sum("n_masked")).alias("move")).toArrow()
-        weights = weights.copy()
-        weights[mean["position"].to_numpy()] += mean["move"].to_numpy()
-    rare_counts = counts.where(F.col("count") <= (pc.min(frequent["count"]).as_py() or 0))
-    return MaskedModel(network, weights, lexicon, rare_counts)
+    vocabulary = count_vocabulary(texts_of(documents))
+    return _fitted(rank_words(texts_of(documents), vocabulary), vocabulary, network, training)
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -118,92 +67,106 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
     A null, empty or blank text has no tokens, a `log_likelihood` of 0 and a `perplexity` of 1, the values of an
     empty sum. Long texts are scored whole. Repeated rows are scored once each, and alike.
     """
-    score = partial(_score_task, model.network, model.weights, model.lexicon)
-    schema = "doc_id BIGINT, n_tokens BIGINT, partial_sum DOUBLE, rare_words ARRAY<BIGINT>"
-    scored = spread(texts_of(documents)).mapInArrow(score, schema)
-    scored = stage(scored.withColumn("serial", F.monotonically_increasing_id()), "partial-scores")
-
-    rare = lookup(scored.select("serial", F.explode("rare_words").alias("word")), model.rare_counts, ["word"], "left")
-    rare_sums = rare.groupBy("serial").agg(F.sum(F.log(F.coalesce("count", F.lit(UNSEEN_COUNT)))).alias("rare_sum"))
-    log_likelihood = F.col("partial_sum") + F.coalesce("rare_sum", F.lit(0.0))
-    return scored.join(rare_sums, "serial", "left").select(
-        "doc_id",
-        "n_tokens",
-        log_likelihood.alias("log_likelihood"),
-        F.exp(-log_likelihood / F.greatest("n_tokens", F.lit(1))).alias("perplexity"),
-    )
-
-
-class _Tokens:
-    """The tokens of some texts, as the network and the lexicon see them."""
-
-    def __init__(self, texts: pa.Array, network: WindowNetwork, lexicon: Lexicon):
-        words, self._hashes = _hashed_words(texts)
-        self._codes, self.offsets = words.codes
-        entries = lexicon.entries(self._hashes)
-        self.entries = entries[self._codes]
-
-        # The most frequent words have embeddings of their own. All others share the other half by hash.
-        ranks, half = lexicon.ranks[entries], network.n_inputs // 2
-        has_own = ranks < min(half - 1, len(lexicon.hashes))
-        embeddings = np.where(has_own, EDGE + 1 + ranks, half + self._hashes % half)
-        self._positions = np.arange(len(self._codes)) + network.reach * (words.codes.owners() + 1)
-        self._padded = np.full(len(self._codes) + network.reach * len(self.offsets), EDGE)
-        self._padded[self._positions] = embeddings[self._codes]
-        self._neighbours = np.r_[-network.reach : 0, 1 : network.reach + 1]
-
-    def contexts(self, masked: np.ndarray | slice) -> np.ndarray:
-        """For each of the `masked` tokens, the embeddings of its neighbours within its text."""
-        return self._padded.take(self._positions[masked, None] + self._neighbours)
-
-    def hashes(self, chosen: np.ndarray) -> Ragged:
-        """The hashes of the tokens at the ascending positions `chosen`, with a row per text."""
-        return Ragged(self._hashes[self._codes[chosen]], np.searchsorted(chosen, self.offsets))
-
-
-def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    words = Words.of(pc.ascii_lower(texts))
-    return words, words.vocabulary_hashes().view(np.int64)
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words, hashes = _hashed_words(chunk["text"])
-        counts = np.bincount(words.codes.values, minlength=len(hashes))
-        yield pa.record_batch({"word": hashes[counts > 0], "count": counts[counts > 0]})
-
-
-def _train_task(
-    network: WindowNetwork,
-    weights: np.ndarray,
-    lexicon: Lexicon,
-    training: Training,
-    epoch: int,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    random = np.random.default_rng([training.seed, epoch, TaskContext.get().partitionId()])
-    optimiser, n_masked = Adam(weights, training.learning_rate / (1 + epoch) ** 0.5), 0
-    for chunk in chunks(batches):
-        tokens = _Tokens(chunk["text"], network, lexicon)
-        masked = random.permutation(np.flatnonzero(random.random(len(tokens.entries)) < training.mask_rate))
-        for start in range(0, len(masked), training.batch_size):
-            some = masked[start : start + training.batch_size]
-            classes = lexicon.classes[tokens.entries[some]]
-            optimiser.step(network.gradient(optimiser.weights, tokens.contexts(some), classes))
-        n_masked += len(masked)
-    if n_masked:
-        positions, moves = np.arange(len(weights), dtype=np.int32), optimiser.weights - weights
-        yield pa.record_batch({"position": positions, "move": moves, "n_masked": np.full(len(weights), n_masked)})
-
-
-def _score_task(
-    network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, batches: Iterable[pa.RecordBatch]
+    return _scored(rank_words(texts_of(documents), model.vocabulary), model)
+
+
+def score_corpus(
+    documents: DataFrame, network: WindowNetwork = WindowNetwork(), training: Training = Training()
+) -> DataFrame:
+    """`score_pseudo_likelihood` under a model of the same `documents`, whose words are ranked only once for both."""
+    vocabulary = count_vocabulary(texts_of(documents))
+    blocks = rank_words(texts_of(documents), vocabulary)
+    return _scored(blocks, _fitted(blocks, vocabulary, network, training))
+
+
+class _Windows:
+    """The words of some texts, each with its neighbours within its own text."""
+
+    def __init__(self, ranks: Ragged, reach: int):
+        self._positions = np.arange(len(ranks.values)) + reach * (ranks.owners() + 1)
+        self._padded = np.full(len(ranks.values) + reach * len(ranks.offsets), EDGE)
+        self._padded[self._positions] = ranks.values
+        self._steps = np.r_[0, -reach:0, 1 : reach + 1]
+
+    def __getitem__(self, masked: np.ndarray | slice) -> np.ndarray:
+        return self._padded.take(self._positions[masked, None] + self._steps)
+
+
+def _fitted(blocks: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, training: Training) -> MaskedModel:
+    optimiser = Adam(network, vocabulary.tree, training.seed)
+    for epoch in range(training.epochs):
+        mask = partial(_masked_windows, network.reach, _rank_type(vocabulary.tree), training, epoch)
+        windows = blocks.coalesce(shuffle_partitions(blocks)).mapInArrow(mask, "windows BINARY, step BIGINT")
+        windows = stage_blocks(windows, "masked-windows", partition_by=["step"])
+        for step in range(training.rounds):
+            gradient = _gradient(windows.where(F.col("step") == step), network, vocabulary.tree, optimiser.weights)
+            optimiser.step(gradient, training.learning_rate * (1 - (epoch + step / training.rounds) / training.epochs))
+    return MaskedModel(network, optimiser.weights, vocabulary)
+
+
+def _masked_windows(
+    reach: int, rank_type: np.dtype, training: Training, epoch: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Sum all logarithms but those of the rare words' counts, and list those words."""
-    for chunk in chunks(batches):
-        tokens = _Tokens(chunk["text"], network, lexicon)
-        of_class = network.log_probabilities(weights, tokens.contexts(slice(None)), lexicon.classes[tokens.entries])
-        terms = Ragged(of_class + lexicon.log_shares[tokens.entries], tokens.offsets)
-        rare_words = tokens.hashes(np.flatnonzero(tokens.entries == len(lexicon.hashes))).as_lists()
-        columns = [chunk["doc_id"], terms.lengths, terms.sums(), rare_words]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", "partial_sum", "rare_words"])
+    key = np.random.SeedSequence([training.seed, epoch]).generate_state(1, np.uint64)
+    for doc_ids, ranks in read_blocks(batches):
+        origins = scramble(doc_ids.view(np.uint64) ^ key).view(np.int64)
+        draws = scramble(ranges(origins, ranks.lengths).view(np.uint64)) / 2.0**64
+        masked = np.flatnonzero(draws < training.mask_rate)
+        steps, windows = (draws[masked] / training.mask_rate * training.rounds).astype(int), _Windows(ranks, reach)
+        for step in np.unique(steps).tolist():
+            some = windows[masked[steps == step]].astype(rank_type)
+            yield pa.record_batch({"windows": [some.tobytes()], "step": [step]})
+
+
+def _gradient(windows: DataFrame, network: WindowNetwork, tree: WordTree, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the log-likelihood of all `windows`."""
+    shared = windows.sparkSession.sparkContext.broadcast((weights, tree))
+    rank_type, size = _rank_type(tree), len(weights)
+
+    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gradient = np.zeros(size)
+        for batch in batches:
+            rows = Ragged.from_binary(batch["windows"], rank_type).values.reshape(-1, 2 * network.reach + 1)
+            network.add_gradient(*shared.value, rows, gradient)
+        if gradient.any():
+            yield _pieces(dict(enumerate(np.array_split(gradient, GRADIENT_PIECES))))
+
+    pieces = windows.mapInArrow(differentiate, PIECE).repartition("piece").mapInArrow(_add_pieces, PIECE).toArrow()
+    shared.destroy()
+    if pieces.num_rows == 0:
+        return np.zeros(size)
+    return Ragged.from_binary(pieces.sort_by("piece")["slopes"].combine_chunks(), "<f4").values
+
+
+def _add_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = defaultdict(np.float64)
+    for batch in batches:
+        for piece, slopes in zip(batch["piece"].to_pylist(), Ragged.from_binary(batch["slopes"], "<f4").rows()):
+            sums[piece] += slopes
+    if sums:
+        yield _pieces(sums)
+
+
+def _pieces(slopes: dict[int, np.ndarray]) -> pa.RecordBatch:
+    rows = Ragged.from_rows([row.astype("<f4") for row in slopes.values()])
+    return pa.record_batch({"piece": list(slopes), "slopes": rows.as_binary()})
+
+
+def _scored(blocks: DataFrame, model: MaskedModel) -> DataFrame:
+    predict, reach = partial(model.network.log_probabilities, model.weights, model.vocabulary.tree), model.network.reach
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ranks in read_blocks(batches):
+            windows, terms = _Windows(ranks, reach), np.empty(len(ranks.values))
+            for start in range(0, len(terms), WINDOWS_AT_A_TIME):
+                some = slice(start, start + WINDOWS_AT_A_TIME)
+                terms[some] = predict(windows[some])
+            sums = Ragged(terms, ranks.offsets).sums()
+            yield pa.record_batch({"doc_id": doc_ids, "n_tokens": ranks.lengths, "log_likelihood": sums})
+
+    scored = blocks.mapInArrow(score, "doc_id BIGINT, n_tokens BIGINT, log_likelihood DOUBLE")
+    return scored.withColumn("perplexity", F.exp(-F.col("log_likelihood") / F.greatest("n_tokens", F.lit(1))))
+
+
+def _rank_type(tree: WordTree) -> np.dtype:
+    return np.min_scalar_type(tree.unseen_rank)

@@ -1,6 +1,8 @@
-"""A small network that predicts the class of a masked word from the words on both sides of it.
+"""A small network that predicts a masked word from the words on both sides of it.
 
-The neighbours' embeddings, side by side, pass through one layer of rectified units and a softmax.
+The neighbours' embeddings, side by side, pass through one hidden layer. Its output tilts every choice on the word's
+path through a `WordTree` away from the corpus counts, down to the choice between two single words. Words are given by
+their ranks. Frequent words and their nodes have vectors of their own, and all others share some by hash.
 """
 
 from dataclasses import dataclass
@@ -10,109 +12,150 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Rows are scored this many at a time, which keeps all layers in the processor's cache.
-SCORING_BATCH = 2048
-ADAM_DECAYS = (0.9, 0.99)
+from trackmill.llm.arrays import offsets_of, scramble
+from trackmill.llm.word_tree import Level, WordTree, octaves_of
+
+# The rank that stands for the positions before the start and after the end of a text.
+EDGE = 0
+# Windows are taken this many at a time, which keeps all layers in the processor's cache.
+BATCH = 1 << 14
+# Training takes few, large steps, so Adam's memory is short.
+ADAM_DECAYS = (0.5, 0.9)
+# Gradients are sums over windows. One much smaller than this rests on little evidence and moves its weight less.
+DAMPING = 1.0
+# Every window passes through the dense layers, so they move at this share of the rate.
+DENSE_RATE = 0.1
 
 
 class Layers(NamedTuple):
-    """Views of the parts of one flat vector, which is the form in which weights are updated and averaged."""
+    """Views of the parts of one flat vector, which is the form in which weights and gradients travel."""
 
     embeddings: np.ndarray
     hidden: np.ndarray
-    hidden_bias: np.ndarray
-    output: np.ndarray
-    output_bias: np.ndarray
+    octaves: np.ndarray
+    nodes: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The network's shape. It sees `reach` words on each side, each as one of `n_inputs` embeddings."""
-
-    reach: int = 2
-    n_inputs: int = 4096
-    embedding_size: int = 16
-    hidden_size: int = 32
-    n_classes: int = 64
-
-    def initial_weights(self, class_counts: np.ndarray, seed: int) -> np.ndarray:
-        """Weights that predict every class by its frequency alone."""
-        weights = np.zeros(sum(map(prod, self._shapes())), np.float32)
-        layers, random = self._layers(weights), np.random.default_rng(seed)
-        layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
-        layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
-        layers.output_bias[:, 0] = np.log((class_counts + 0.01) / (class_counts.sum() + 1))
+    """The network's shape. A window is a row of ranks: the masked word's, then those of `reach` words on each side."""
+
+    reach: int = 3
+    n_inputs: int = 1 << 13
+    embedding_size: int = 8
+    hidden_size: int = 8
+    n_nodes: int = 1 << 16
+
+    def initial_weights(self, tree: WordTree, seed: int) -> np.ndarray:
+        """Weights that predict every word by its count alone. All neighbours start out with the same effect."""
+        weights = np.zeros(sum(map(prod, self._shapes(tree))), np.float32)
+        layers, random = self.layers(weights, tree), np.random.default_rng(seed)
+        # Rare words get few updates, so they start with little noise to unlearn.
+        spreads = 3 / np.sqrt(100 + np.arange(self.n_inputs // 2))[:, None]
+        layers.embeddings[: len(spreads)] = random.normal(0, spreads, (len(spreads), self.embedding_size))
+        shared = np.tile(np.eye(self.embedding_size, self.hidden_size), (2 * self.reach, 1))
+        layers.hidden[:] = random.normal(shared, 0.1)
         return weights
 
-    def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """For each row of `contexts`, the natural logarithm of the probability of its class."""
-        layers, result = self._layers(weights), np.empty(len(classes), np.float32)
-        for start in range(0, len(classes), SCORING_BATCH):
-            rows = slice(start, start + SCORING_BATCH)
-            logits = _forward(layers, contexts[rows])[2]
-            chosen = logits[classes[rows], np.arange(logits.shape[1])]
-            result[rows] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-        return result
-
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The gradient of the mean of the negated `log_probabilities`."""
-        layers, gradient = self._layers(weights), np.empty_like(weights)
-        inputs, hidden, logits = _forward(layers, contexts)
-        errors = np.exp(logits, out=logits)
-        errors /= errors.sum(axis=0) * len(classes)
-        errors[classes, np.arange(len(classes))] -= 1 / len(classes)
-        hidden_errors = (errors.T @ layers.output) * (hidden > 0)
-
-        parts = self._layers(gradient)
-        parts.output[:], parts.output_bias[:, 0] = errors @ hidden, errors.sum(axis=1)
-        parts.hidden[:], parts.hidden_bias[:] = inputs.T @ hidden_errors, hidden_errors.sum(axis=0)
-        cells = contexts.reshape(-1, 1) * self.embedding_size + np.arange(self.embedding_size)
-        summed = np.bincount(cells.ravel(), (hidden_errors @ layers.hidden.T).ravel(), parts.embeddings.size)
-        parts.embeddings[:] = summed.reshape(parts.embeddings.shape)
-        return gradient
-
-    def _shapes(self) -> list[tuple[int, ...]]:
+    def layers(self, weights: np.ndarray, tree: WordTree) -> Layers:
+        """The parts of `weights`."""
+        shapes = self._shapes(tree)
+        parts = np.split(weights, list(accumulate(map(prod, shapes[:-1]))))
+        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
+
+    def log_probabilities(self, weights: np.ndarray, tree: WordTree, windows: np.ndarray) -> np.ndarray:
+        """For each of the `windows`, the natural logarithm of the probability of its masked word."""
+        return self._evaluate(self.layers(weights, tree), tree, windows, None)
+
+    def add_gradient(self, weights: np.ndarray, tree: WordTree, windows: np.ndarray, gradient: np.ndarray) -> None:
+        """Add to `gradient` that of the sum of the `log_probabilities`."""
+        self._evaluate(self.layers(weights, tree), tree, windows, self.layers(gradient, tree))
+
+    def _evaluate(self, layers: Layers, tree: WordTree, windows: np.ndarray, gradient: Layers | None) -> np.ndarray:
+        # In the order of their words, the windows of a batch share most of their nodes.
+        order, results = np.argsort(windows[:, 0]), np.empty(len(windows), layers.hidden.dtype)
+        for start in range(0, len(order), BATCH):
+            some = order[start : start + BATCH]
+            results[some] = _evaluate_sorted(layers, tree, windows.take(some, axis=0).astype(np.int64), gradient)
+        return results
+
+    def _shapes(self, tree: WordTree) -> list[tuple[int, int]]:
         return [
             (self.n_inputs, self.embedding_size),
             (2 * self.reach * self.embedding_size, self.hidden_size),
-            (self.hidden_size,),
-            (self.n_classes, self.hidden_size),
-            (self.n_classes, 1),
+            (tree.unseen_rank.bit_length(), self.hidden_size),
+            (self.n_nodes, self.hidden_size),
         ]
 
-    def _layers(self, weights: np.ndarray) -> Layers:
-        shapes = self._shapes()
-        parts = np.split(weights, list(accumulate(map(prod, shapes[:-1]))))
-        return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)))
-
 
 class Adam:
-    """The Adam optimiser (Kingma and Ba, 2015), working on its own copy of `weights`."""
+    """The Adam optimiser (Kingma and Ba, 2015), which starts from the network's initial `weights`."""
 
-    def __init__(self, weights: np.ndarray, rate: float):
-        self.weights = weights.copy()
-        self._rate = rate
-        self._mean = np.zeros_like(weights)
-        self._square = np.zeros_like(weights)
+    def __init__(self, network: WindowNetwork, tree: WordTree, seed: int):
+        self.weights = network.initial_weights(tree, seed)
+        self._mean, self._square = np.zeros((2, len(self.weights)))
         self._steps = 0
+        self._rates = np.ones(len(self.weights))
+        rates = network.layers(self._rates, tree)
+        rates.hidden[:] = rates.octaves[:] = DENSE_RATE
 
-    def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against `gradient`."""
+    def step(self, gradient: np.ndarray, rate: float) -> None:
+        """Move the weights along `gradient`."""
         first, second = ADAM_DECAYS
         self._steps += 1
-        # The offset keeps the averages of unused embeddings from decaying into subnormal numbers, which are slow.
-        gradient = gradient + 1e-15
         self._mean += (1 - first) * (gradient - self._mean)
         self._square += (1 - second) * (gradient * gradient - self._square)
-        rate = self._rate * (1 - second**self._steps) ** 0.5 / (1 - first**self._steps)
-        self.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
-
-
-def _forward(layers: Layers, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inputs and hidden units with a row per context, and the logits, less their maximum, with a column each."""
-    inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = np.maximum(inputs @ layers.hidden + layers.hidden_bias, 0)
-    logits = layers.output @ hidden.T
-    logits += layers.output_bias
-    logits -= logits.max(axis=0)
-    return inputs, hidden, logits
+        mean, square = self._mean / (1 - first**self._steps), self._square / (1 - second**self._steps)
+        self.weights += rate * self._rates * mean / (np.sqrt(square) + DAMPING)
+
+
+def _evaluate_sorted(layers: Layers, tree: WordTree, windows: np.ndarray, gradient: Layers | None) -> np.ndarray:
+    ranks, neighbours = windows[:, 0].copy(), _slots(windows[:, 1:].ravel(), len(layers.embeddings))
+    inputs = layers.embeddings.take(neighbours, axis=0).reshape(len(windows), -1)
+    hidden = np.tanh(inputs @ layers.hidden)
+
+    chosen = octaves_of(ranks), np.arange(len(ranks))
+    octaves = np.exp(layers.octaves @ hidden.T)
+    octaves *= (tree.octave_counts() / tree.tokens_before[-1]).astype(hidden.dtype)[:, None]
+    totals = octaves.sum(axis=0)
+    results = np.log(octaves[chosen] / totals)
+    if gradient:
+        octaves /= -totals
+        octaves[chosen] += 1
+        gradient.octaves[:] += octaves @ hidden
+        slopes = octaves.T @ layers.octaves
+
+    # The inverse of a path's probability is the product of one plus the odds against each step.
+    inverse = np.ones(len(ranks))
+    for level in tree.levels(ranks):
+        slots, states = _slots(level.nodes, len(layers.nodes)), hidden[level.first :]
+        vectors = np.repeat(layers.nodes.take(slots, axis=0) * level.signs[:, None], level.takers, axis=0)
+        odds = np.repeat(level.odds.astype(hidden.dtype), level.takers) / np.exp(np.einsum("ij,ij->i", vectors, states))
+        inverse[level.first :] *= 1 + odds
+        if gradient:
+            misses = (odds / (1 + odds))[:, None]
+            slopes[level.first :] += misses * vectors
+            _add_rows(gradient.nodes, slots, _branch_sums(misses * states, level))
+
+    if gradient:
+        slopes *= 1 - hidden * hidden
+        gradient.hidden[:] += inputs.T @ slopes
+        _add_rows(gradient.embeddings, neighbours, slopes @ layers.hidden.T)
+    return results - np.log(inverse)
+
+
+def _slots(numbers: np.ndarray, n_slots: int) -> np.ndarray:
+    """Numbers in the lower half of the slots have their own. All others share the upper half by hash."""
+    half, slots = n_slots // 2, numbers.copy()
+    sharing = np.flatnonzero(numbers >= half)
+    slots[sharing] = half + (scramble(numbers[sharing].view(np.uint64)) % half).view(np.int64)
+    return slots
+
+
+def _branch_sums(rows: np.ndarray, level: Level) -> np.ndarray:
+    return np.add.reduceat(rows, offsets_of(level.takers)[:-1]) * level.signs[:, None]
+
+
+def _add_rows(table: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
+    cells = slots[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.ravel(), cells.ravel(), rows.ravel().astype(table.dtype))
