@@ -17,7 +17,7 @@ SMALL_WORDS = ["the", "of", "and", "a", "to", "in"]
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_COLUMNS = [
     *("document", "kept", "score", "counts", "count", "ids", "start", "length", "serial", "bucket", "text_hash"),
-    *("normalised", "spans", "n_bytes", "n_tokens", "digest", "component", "_word", "_bits", "_salt", "odd.name"),
+    *("normalised", "spans", "n_bytes", "n_tokens", "digest", "component", "_file", "_page", "_salt", "odd.name"),
     *("shard", "slot", "size", "place", "term", "rank", "query_id", "file", "row", "bitmap", "_metadata"),
 ]
 
@@ -70,14 +70,20 @@ def long_text():
     return prose(-1, 190_000)
 
 
+def unbroken_text(size):
+    """A single word of so many bytes."""
+    return "".join(random.Random(size).choices("acgt", k=size))
+
+
 def odd_rows():
-    """`(doc_id, text)` with null ids and texts, extreme ids, a very long text, repeated rows and a shared id."""
+    """`(doc_id, text)` with null ids and texts, extreme ids, very long texts, repeated rows and a shared id."""
     repeated, copied = (50, prose(50, 80)), prose(51, 80)
     return [
         *enumerate(ODD_TEXTS),
         *(repeated, repeated, (51, copied), (52, copied)),
         *((53, prose(53, 70)), (53, prose(54, 90))),
         *((None, prose(55, 60)), (None, None)),
+        (20, unbroken_text(150_000)),
         *((-(2**63), prose(56, 60)), (2**63 - 1, long_text())),
     ]
 

@@ -1,12 +1,8 @@
 """The helpers that all corpus operators share."""
 
 import pyarrow as pa
-import pytest
 
-from tests.support import final_plan, rows_of
-from trackmill.llm import corpus
-from trackmill.llm.arrays import Ragged, Words, chunks
-from trackmill.llm.corpus import split_by_keys
+from trackmill.llm.arrays import Ragged, Words, chunks, gathered
 
 
 def test_chunks_are_bounded_and_lose_no_row():
@@ -22,18 +18,7 @@ def test_views_of_a_slice_hold_only_its_rows():
     assert [words.vocabulary.take(row).to_pylist() for row in words.codes.rows()] == [["a", "b", "a"], [], [], ["é b"]]
 
 
-@pytest.mark.parametrize("filter_words", [corpus.FILTER_WORDS, 1], ids=["bloom_filter", "joins"])
-def test_splitting_by_keys_finds_all_keys_and_few_others(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(corpus, "FILTER_WORDS", filter_words)
-    rows = spark.range(-5000, 5000).toDF("doc_id")
-    keys = spark.range(-5000, 5000, 20).toDF("doc_id")
-    wanted, rest = (rows_of(part) for part in split_by_keys(rows, keys.union(keys)))
-    assert sorted(wanted + rest) == rows_of(rows)
-    assert set(rows_of(keys)) <= set(wanted)
-    assert len(wanted) < 600
-
-
-def test_splitting_by_few_keys_shuffles_only_the_filter(spark):
-    _, rest = split_by_keys(spark.range(1000).toDF("doc_id"), spark.range(10).toDF("doc_id"))
-    plan = final_plan(rest)
-    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+def test_gathered_batches_are_bounded_in_rows_and_bytes():
+    batches = [pa.record_batch({"text": texts}) for texts in (["a"], ["b", "c", "d", "e" * 100], ["f"])]
+    found = [batch["text"].to_pylist() for batch in gathered(batches, size=50, max_rows=3)]
+    assert found == [["a", "b", "c"], ["d", "e" * 100], ["f"]]

@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus_sql, documents, odd_rows, prose, with_ids
-from tests.support import assert_same_table, rows_of
-from trackmill.llm import exact_dedup, golomb, jobs
-from trackmill.llm.corpus import texts_of
+from tests.support import assert_same_table, rows_of, work_done
+from trackmill.llm import corpus, exact_dedup, golomb, jobs
+from trackmill.llm.corpus import stage
 from trackmill.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
+from trackmill.llm.row_bitmaps import ADDRESS, BUDGET_SETTING, addressed_texts
+from trackmill.session import scoped_settings
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -62,12 +64,23 @@ def test_a_large_group_and_colliding_fingerprints(spark, at_scale, fingerprints_
 
 
 def test_few_unique_texts_become_suspects(spark):
-    texts = texts_of(documents(spark, [(doc_id, f"text {min(doc_id, 2990)}") for doc_id in range(3000)]))
-    suspects = {doc_id for (doc_id,) in exact_dedup._suspect_ids(texts, F.trim, 1024).collect()}
+    texts = addressed_texts(documents(spark, [(doc_id, f"text {min(doc_id, 2990)}") for doc_id in range(3000)]))
+    suspects = {row.doc_id for row in texts.join(exact_dedup._suspects(texts, F.trim, 1024), ADDRESS).collect()}
     assert suspects >= set(range(2990, 3000))
     assert len(suspects) < 25
 
 
+def test_only_the_texts_of_suspects_are_shuffled_even_with_a_tiny_budget_for_bitmaps(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(corpus, "BYTES_PER_CORE", 0)
+    size, n_suspects = 20_000, 20
+    rows = [(doc_id, np.random.default_rng(doc_id % 590).bytes(size // 2).hex()) for doc_id in range(600)]
+    source = stage(documents(spark, rows).repartition(3), "source")
+    with scoped_settings(spark, {BUDGET_SETTING: "1"}), work_done(spark) as work:
+        kept = drop_exact_duplicates(source).toArrow()
+    assert sorted(kept["doc_id"].to_pylist()) == list(range(590))
+    assert n_suspects * size < work["bytes"] < 5 * n_suspects * size
+
+
 def test_another_normalisation(spark):
     kept = drop_exact_duplicates(documents(spark, [(1, "a b"), (2, "A B"), (3, "ab")]), normalise=F.lower)
     assert rows_of(kept, "doc_id") == [(1,), (3,)]

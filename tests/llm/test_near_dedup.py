@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus_sql, documents, edited, odd_rows, prose, with_ids
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, largest_partition_share, rows_of
 from trackmill.llm import jobs, near_dedup
 from trackmill.llm.corpus import texts_of
 from trackmill.llm.minmax_hashing import MinMaxHashing
@@ -53,6 +53,12 @@ def tangled_rows():
     return list(zip(np.random.default_rng(0).permutation(len(texts)).tolist(), texts))
 
 
+def templated_rows(count):
+    """Texts of 400 words in which every tenth is one of two, so that most pairs lie just below the threshold."""
+    choices = np.random.default_rng(0).integers(0, 2, (count, 400)) * (np.arange(400) % 10 == 5)
+    return [(doc_id, " ".join(f"w{n}x{pick}" for n, pick in enumerate(row))) for doc_id, row in enumerate(choices)]
+
+
 def test_signatures_estimate_similarity_without_bias_and_with_less_variance():
     sets = MinMaxHashing().shingle_sets(pa.array([counting(0, 7), counting(1, 8)]))
     signatures = [MinMaxHashing(n_bands=2, seed=seed).signatures(sets) for seed in range(3000)]
@@ -77,7 +83,8 @@ def test_families_chains_and_boilerplate(spark, either_plan):
 
 def prefix_pairs(spark, rows, component):
     sets = near_dedup._shingle_sets(texts_of(documents(spark, rows)), MinMaxHashing())
-    return set(rows_of(near_dedup._prefix_pairs(sets.withColumn("component", component), 75)))
+    lanes = near_dedup._in_lanes(near_dedup._prefixes(sets, 75).withColumn("component", component), len(rows))
+    return set(rows_of(near_dedup._lane_pairs(lanes, sets, 75)))
 
 
 def test_the_prefix_filter_loses_no_pair(spark):
@@ -90,6 +97,25 @@ def test_the_prefix_filter_pairs_neither_boilerplate_nor_a_family_with_itself(sp
     assert prefix_pairs(spark, family + pages, F.greatest("doc_id", F.lit(0))) == set()
 
 
+def test_few_pairs_of_templated_texts_are_compared_in_full(spark, monkeypatch):
+    confirmed, compared = near_dedup._confirmed, []
+
+    def counting_pairs(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting_pairs)
+    rows = templated_rows(400)
+    assert rows_of(group_near_duplicates(documents(spark, rows))) == brute_force(rows)
+    with_leaders, *in_rounds = compared
+    assert with_leaders < 48 * len(rows) and 0 < sum(in_rounds) < 0.02 * len(rows) ** 2 / 2
+
+
+def test_a_bucket_with_a_third_of_all_documents_is_split(spark, at_scale):
+    entries = spark.range(0, 9000, 1, 16).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id DIV 3) AS bucket")
+    assert largest_partition_share(near_dedup._in_company(entries)) < 0.25
+
+
 def test_odd_rows(spark):
     source = documents(spark, odd_rows(), clashing=True)
     assert rows_of(group_near_duplicates(source)) == brute_force(odd_rows())

@@ -4,11 +4,14 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import documents, library_ids, odd_rows, prose
 from tests.support import rows_of, stopping_once
+from trackmill.llm.jobs import token_totals
 from trackmill.llm.token_rollups import TokenRollup
+from trackmill.sources.tables import table_path
 
 
 @pytest.fixture
@@ -89,3 +92,16 @@ def test_an_empty_table(spark, rollup, byte_encoder):
     assert rollup.totals().collect() == []
     assert rollup.synchronise("nothing", byte_encoder, documents(spark, []))
     assert rollup.totals().collect() == []
+
+
+def test_the_job_follows_the_sample_documents_through_inserts_revisions_and_deletes(
+    spark, sample_dir, tmp_path, byte_encoder
+):
+    rows = rows_of(pq.read_table(table_path(sample_dir, "documents"), columns=["doc_id", "text", "source", "lang"]))
+    work_dir = str(tmp_path / "totals")
+    assert rows_of(token_totals(spark, sample_dir, work_dir)) == recount(byte_encoder, rows)
+
+    revised = [(doc_id, text[:20], source, "revised") for doc_id, text, source, _ in rows[100:200]]
+    later = [(-1, "a new text", "web", "en"), *revised, *rows[200:]]
+    table(spark, later).write.parquet(table_path(str(tmp_path), "documents"))
+    assert rows_of(token_totals(spark, str(tmp_path), work_dir)) == recount(byte_encoder, later)

@@ -1,4 +1,4 @@
-"""Reading a corpus, staging intermediate tables, and picking out documents without shuffling the others."""
+"""Reading a corpus, and staging intermediate tables."""
 
 from collections.abc import Sequence
 
@@ -23,14 +23,13 @@ STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-# Parquet looks at its buffers only every hundred rows, and Spark reads up to a whole row group at once.
-BLOCK_SETTINGS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(8 << 20)}
-
-# The Bloom filter of `split_by_keys` has at most this many 64-bit words, whatever the number of keys.
-FILTER_WORDS = 1 << 21
-FILTER_KEYS_PER_WORD = 4
-FILTER_MOST_KEYS_PER_WORD = 24
-FILTER_BITS_PER_KEY = 4
+# A row group is written and read in one piece. Parquet would look at its size only every hundred rows or more.
+BLOCK_SETTINGS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,22 +90,3 @@ def stage_blocks(rows: DataFrame, label: str, partition_by: Sequence[str] = ())
     """Like `stage`, for rows that hold megabytes each."""
     with scoped_settings(rows.sparkSession, BLOCK_SETTINGS):
         return stage(rows, label, partition_by)
-
-
-def split_by_keys(rows: DataFrame, keys: DataFrame, column: str = "doc_id") -> tuple[DataFrame, DataFrame]:
-    """Split `rows` in two: a part with all rows whose `column` is in `keys` and a few others, and the rest.
-
-    A Bloom filter of bounded size does this at the scan, so that only the first part need ever be shuffled.
-    With more keys than the filter can tell apart, joins do it. `keys` is read repeatedly.
-    """
-    keys = keys.select(column)
-    n_keys = keys.count()
-    if n_keys > FILTER_WORDS * FILTER_MOST_KEYS_PER_WORD:
-        keys = keys.distinct()
-        return rows.join(keys, column, "left_semi"), rows.join(keys, column, "left_anti")
-
-    word = F.pmod(F.xxhash64(column), F.lit(min(FILTER_WORDS, n_keys // FILTER_KEYS_PER_WORD + 1)))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({column}, {seed}) & 63)" for seed in range(FILTER_BITS_PER_KEY)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    hit = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), hit, "left_semi"), rows.join(F.broadcast(bloom), hit, "left_anti")

@@ -3,8 +3,8 @@
 1. Each partition, a sender, sorts short fingerprints of its texts and sends each range of them to that range's
    owner as one Golomb-coded message. A fingerprint is sent at most twice, however many copies the sender has.
 2. An owner answers every message with a bitmap of the fingerprints that it received more than once.
-3. Only the rows behind those bits, the suspects, are shuffled and compared byte by byte. A false match of
-   fingerprints costs a comparison, never a document.
+3. The rows behind those bits, the suspects, are marked in bitmaps of their files. Only they are shuffled and compared
+   byte by byte. A false match of fingerprints costs a comparison, never a document.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackmill.llm import golomb
 from trackmill.llm.arrays import Ragged, byte_strings, offsets_of, run_starts
-from trackmill.llm.corpus import split_by_keys, spread, stage, texts_of, whole_row
+from trackmill.llm.corpus import spread, stage, texts_of, whole_row
+from trackmill.llm.row_bitmaps import ADDRESS, RowBitmaps, addressed_texts
 from trackmill.operators.skew import lookup, shuffle_partitions
 
 # There are this many possible fingerprints per row, so one unique text in as many becomes a suspect.
@@ -29,7 +30,8 @@ ROWS_PER_OWNER = 1 << 21
 # `slots` says which of the sender's sent fingerprints, counted through all messages, stands for each row.
 OUTBOX = pa.schema(
     {
-        "doc_ids": pa.list_(pa.int64()),
+        "file": pa.list_(pa.int64()),
+        "row": pa.list_(pa.int64()),
         "slots": pa.list_(pa.int32()),
         "messages": pa.list_(pa.struct({"owner": pa.int64(), "coded": pa.binary()})),
     }
@@ -48,16 +50,33 @@ def without_white_space(text: Column) -> Column:
 def mark_exact_duplicates(
     documents: DataFrame, normalise: Normaliser = without_white_space, fingerprints_per_row: int = FINGERPRINTS_PER_ROW
 ) -> DataFrame:
-    """For every row: `doc_id`, `keep_id`, `group_size`, `kept`, its `normalised` text, and itself as `document`.
+    """For every row: `doc_id`, `keep_id`, `group_size`, `kept`, and `text_sha256` of its normalised text.
 
     Rows with equal normalised texts form a group, so null, empty and by default blank texts are one group. The row
     with the most code points in its original text is kept, and of those the one with the smallest `doc_id`.
     Repeated rows all count towards `group_size`, and still exactly one row of a group is `kept`.
     """
-    rows = texts_of(documents, whole_row())
-    suspect_ids = _suspect_ids(rows.select("doc_id", "text"), normalise, fingerprints_per_row)
-    suspects, unique = split_by_keys(rows, suspect_ids)
+    rows = addressed_texts(documents.select("doc_id", "text"), whole_row())
+    suspects = RowBitmaps.of(_suspects(rows, normalise, fingerprints_per_row))
+    verified = _verified(suspects.marked(rows, "document"), normalise)
+    verified = verified.withColumn("text_sha256", F.sha2("normalised", 256))
+    digest = F.sha2(normalise(F.col("text")), 256).alias("text_sha256")
+    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
+    unique = suspects.unmarked(rows, "doc_id", digest).withColumns(alone)
+    columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
+    return verified.select(columns).unionByName(unique.select(columns))
+
+
+def drop_exact_duplicates(documents: DataFrame, normalise: Normaliser = without_white_space) -> DataFrame:
+    """The rows that `mark_exact_duplicates` keeps, with their own columns."""
+    rows = addressed_texts(documents, whole_row())
+    suspects = RowBitmaps.of(_suspects(rows, normalise, FINGERPRINTS_PER_ROW))
+    kept = _verified(suspects.marked(rows, "document"), normalise).where("kept")
+    return kept.select("document.*").union(suspects.unmarked(rows, "document.*"))
+
 
+def _verified(suspects: DataFrame, normalise: Normaliser) -> DataFrame:
+    """The suspects' `document`, compared by its `normalised` text, with `keep_id`, `group_size` and `kept`."""
     suspects = stage(suspects.select("document", F.monotonically_increasing_id().alias("serial")), "suspects")
     suspects = texts_of(suspects.select("document.doc_id", "document.text", "*"), "document", "serial")
     suspects = suspects.withColumn("normalised", normalise(F.col("text")))
@@ -67,26 +86,16 @@ def mark_exact_duplicates(
         "normalised", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.serial").alias("keep_serial")
     )
     verified = lookup(suspects, stage(groups, "equal-texts"), ["normalised"])
-    verified = verified.withColumn("kept", F.col("serial") == F.col("keep_serial"))
-
-    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-    unique = unique.withColumns(alone | {"normalised": normalise(F.col("text"))})
-    columns = ["doc_id", "keep_id", "group_size", "kept", "normalised", "document"]
-    return verified.select(columns).unionByName(unique.select(columns))
-
-
-def drop_exact_duplicates(documents: DataFrame, normalise: Normaliser = without_white_space) -> DataFrame:
-    """The rows that `mark_exact_duplicates` keeps, with their own columns."""
-    return mark_exact_duplicates(documents, normalise).where("kept").select("document.*")
+    return verified.withColumn("kept", F.col("serial") == F.col("keep_serial"))
 
 
-def _suspect_ids(texts: DataFrame, normalise: Normaliser, fingerprints_per_row: int) -> DataFrame:
-    """The `doc_id` of every row that shares its fingerprint with another."""
+def _suspects(texts: DataFrame, normalise: Normaliser, fingerprints_per_row: int) -> DataFrame:
+    """The `ADDRESS` of every row that shares its fingerprint with another."""
     n_rows = max(texts.count(), 1)
     n_owners = max(texts.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_OWNER))
     owner_range = -(-n_rows * fingerprints_per_row // n_owners)
     fingerprint = F.pmod(F.xxhash64(normalise(F.col("text"))), F.lit(n_owners * owner_range).cast("long"))
-    fingerprints = spread(texts).select("doc_id", fingerprint.alias("fingerprint"))
+    fingerprints = spread(texts).select(*ADDRESS, fingerprint.alias("fingerprint"))
     # Many small senders would each have only a few fingerprints for an owner, which is too few to compress.
     senders = fingerprints.coalesce(max(shuffle_partitions(texts), n_rows // ROWS_PER_SENDER))
     outboxes = senders.mapInArrow(partial(_fill_outboxes, owner_range), from_arrow_schema(OUTBOX))
@@ -96,7 +105,7 @@ def _suspect_ids(texts: DataFrame, normalise: Normaliser, fingerprints_per_row:
     replies = messages.groupBy("owner").applyInArrow(_reply, "sender BIGINT, owner BIGINT, count BIGINT, bitmap BINARY")
     in_order = F.sort_array(F.collect_list(F.struct("owner", "count", "bitmap")))
     answered = outboxes.drop("messages").join(replies.groupBy("sender").agg(in_order.alias("replies")), "sender")
-    return stage(answered.mapInArrow(_read_replies, "doc_id BIGINT"), "suspect-ids")
+    return answered.mapInArrow(_read_replies, "file BIGINT, row BIGINT")
 
 
 def _fill_outboxes(owner_range: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +130,7 @@ def _outbox(rows: pa.Table, owner_range: int) -> pa.RecordBatch:
         for owner, values in zip(owners[firsts].tolist(), np.split(within_range, firsts[1:]), strict=True)
     ]
     slots = offsets_of(times_sent)[of_row].astype(np.int32)
-    return pa.record_batch([[rows["doc_id"].to_numpy()], [slots], [messages]], schema=OUTBOX)
+    return pa.record_batch([*([rows[name].to_numpy()] for name in ADDRESS), [slots], [messages]], schema=OUTBOX)
 
 
 def _reply(messages: pa.Table) -> pa.Table:
@@ -139,4 +148,4 @@ def _read_replies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             bitmaps = zip(byte_strings(replies.field("bitmap")), replies.field("count").to_pylist(), strict=True)
             repeated = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=n) for bits, n in bitmaps])
             is_suspect = repeated[sender["slots"].values.to_numpy()] == 1
-            yield pa.record_batch({"doc_id": np.unique(sender["doc_ids"].values.to_numpy()[is_suspect])})
+            yield pa.record_batch({name: sender[name].values.filter(is_suspect) for name in ADDRESS})

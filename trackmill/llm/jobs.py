@@ -13,7 +13,7 @@ from trackmill.llm.kd_sharding import plan_shards
 from trackmill.llm.lexical_search import build_index, search
 from trackmill.llm.near_dedup import group_near_duplicates
 from trackmill.llm.piece_coding import encode_pieces
-from trackmill.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
+from trackmill.llm.pseudo_likelihood import score_corpus
 from trackmill.llm.rule_ensemble import THRESHOLD, RuleEnsemble, fit_rule_ensemble, score_documents
 from trackmill.llm.suffix_dedup import find_repeated_spans
 from trackmill.llm.token_files import read_token_files, write_token_files
@@ -33,8 +33,7 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each document's words are predicted from their neighbours, by a model of the whole corpus."""
-    documents = read_documents(spark, data_dir)
-    return score_pseudo_likelihood(documents, fit_masked_model(documents))
+    return score_corpus(read_documents(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +68,7 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are equal apart from white space, and which of each group stays."""
-    marked = mark_exact_duplicates(read_documents(spark, data_dir))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2("normalised", 256).alias("text_sha256"))
+    return mark_exact_duplicates(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 from trackmill.llm.arrays import Ragged, Words, offsets_of, ranges, run_starts, scramble
 
+PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class MinMaxHashing:
@@ -79,3 +81,13 @@ class MinMaxHashing:
         for index in range(self.band_size):
             hashes = scramble(hashes + bands[:, :, index])
         return Ragged(hashes.ravel().view(np.int64), np.arange(len(bands) + 1) * self.n_bands)
+
+
+def parity_bitmaps(sets: Ragged) -> Ragged:
+    """For each set `PARITY_WORDS` words, in which each of its elements flips one bit (Sandes, Teodoro and Melo, 2020).
+
+    Common elements flip the same bits, so two sets differ in at least as many elements as their bitmaps do in bits.
+    """
+    words = np.zeros(len(sets.lengths) * PARITY_WORDS, np.int64)
+    np.bitwise_xor.at(words, sets.owners() * PARITY_WORDS + (sets.values >> 6) % PARITY_WORDS, 1 << (sets.values & 63))
+    return Ragged(words, np.arange(len(sets.offsets)) * PARITY_WORDS)

@@ -6,6 +6,8 @@
    which in a family of edited copies tends to be the original.
 3. If a bucket's other members now lie in one component, no comparison among them could change the result.
    The members of the remaining buckets are settled by an exact prefix filter, so no bucket is ever capped.
+4. That filter works in rounds of more and more partners, up to all. Pairs that earlier rounds have put in one
+   component are never formed, and a bound from small bitmaps rejects most others before their sets are fetched.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -18,10 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import chunks
-from trackmill.llm.corpus import split_by_keys, spread, stage, texts_of, whole_row
-from trackmill.llm.minmax_hashing import MinMaxHashing
+from trackmill.llm.corpus import spread, stage, whole_row
+from trackmill.llm.minmax_hashing import PARITY_WORDS, MinMaxHashing, parity_bitmaps
+from trackmill.llm.row_bitmaps import RowBitmaps, addressed_texts
 from trackmill.operators.components import connected_components
-from trackmill.operators.skew import lookup
+from trackmill.operators.skew import lookup, with_group_values
+
+# At each shingle of its prefix, a document meets about this many others in the first round of the prefix filter.
+FIRST_PARTNERS = 4
+PARTNER_GROWTH = 16
 
 
 def group_near_duplicates(documents: DataFrame, hashing: MinMaxHashing = MinMaxHashing()) -> DataFrame:
@@ -31,8 +38,8 @@ def group_near_duplicates(documents: DataFrame, hashing: MinMaxHashing = MinMaxH
     Null, empty and blank texts have no shingles and are linked with nothing. Repeated rows each get the same
     result. Different texts that share a `doc_id` are one node, which is linked with the near duplicates of each.
     """
-    texts = texts_of(documents)
-    signed = stage(_signed(texts, hashing), "signatures")
+    texts = addressed_texts(documents)
+    signed = stage(_signed(texts.select("doc_id", "text"), hashing), "signatures")
     with_words = signed.where("n_shingles > 0")
     distinct_sets = with_words.groupBy("set_digest", "buckets").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
@@ -53,10 +60,13 @@ def drop_near_duplicates(documents: DataFrame, hashing: MinMaxHashing = MinMaxHa
     by_id = group_near_duplicates(documents, hashing).groupBy("doc_id")
     by_id = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     affected = stage(by_id.where("NOT kept OR n_rows > 1"), "affected")
-    doubtful, safe = split_by_keys(texts_of(documents, whole_row()), affected)
-    doubtful = doubtful.select("doc_id", F.xxhash64("text").alias("text_hash"), "document")
-    staying = doubtful.join(affected.where("NOT kept"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text_hash"])
-    return staying.select("document.*").union(safe.select("document.*"))
+    rows, repeated = addressed_texts(documents, whole_row()), affected.where("kept")
+    safe = RowBitmaps.of_documents(rows, affected).unmarked(rows, "document.*")
+    if repeated.isEmpty():
+        return safe
+    key = F.struct("doc_id", F.xxhash64("text")).alias("key")
+    repeats = RowBitmaps.of_documents(rows, repeated).marked(rows, key, "document")
+    return repeats.dropDuplicates(["key"]).select("document.*").union(safe)
 
 
 def _signed(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
@@ -72,11 +82,10 @@ def _signed(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
 
 def _components(texts: DataFrame, entries: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """`(node, component)`, such that all near duplicates which share a bucket in `entries` have one component."""
-    shared = stage(entries.groupBy("bucket").count().where("count > 1"), "shared-buckets")
-    candidates = lookup(split_by_keys(entries, shared, "bucket")[0], shared, ["bucket"]).groupBy("doc_id")
+    candidates = _in_company(entries).groupBy("doc_id")
     candidates = candidates.agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
     candidates = stage(candidates, "candidates")
-    sets = _shingle_sets(split_by_keys(texts, candidates)[0].distinct(), hashing)
+    sets = _shingle_sets(RowBitmaps.of_documents(texts, candidates).marked(texts, "doc_id", "text").distinct(), hashing)
 
     members = candidates.select("doc_id", "company", F.explode("buckets").alias("bucket"))
     leader = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"]
@@ -91,26 +100,39 @@ def _components(texts: DataFrame, entries: DataFrame, hashing: MinMaxHashing) ->
     if mixed.isEmpty():
         return components
     unsettled = lookup(followers, mixed, ["bucket"], "left_semi").select("doc_id").distinct()
-    unsettled = stage(sets.join(_with_components(unsettled, components), "doc_id"), "unsettled")
-    more_links = _confirmed(_prefix_pairs(unsettled, hashing.percent), unsettled, hashing.percent)
-    if more_links.isEmpty():
-        return components
-    return stage(connected_components(more_links.union(components)), "components")
+    unsettled = stage(sets.join(unsettled, "doc_id"), "unsettled")
+
+    prefixes, partners = _prefixes(unsettled, hashing.percent), FIRST_PARTNERS
+    while not prefixes.isEmpty():
+        lanes = _in_lanes(_with_components(prefixes, components), partners)
+        links = _confirmed(_lane_pairs(lanes, unsettled, hashing.percent), unsettled, hashing.percent)
+        if not links.isEmpty():
+            components = stage(connected_components(links.union(components)), "components")
+        prefixes, partners = lanes.where("n_lanes > 1").select(prefixes.columns), partners * PARTNER_GROWTH
+    return components
+
+
+def _in_company(entries: DataFrame) -> DataFrame:
+    """The `entries` that are not alone in their bucket, with its `count` of them."""
+    return with_group_values(entries, ["bucket"], count=F.count("*")).where("count > 1")
 
 
 def _shingle_sets(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = hashing.shingle_sets(chunk["text"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "size": sets.lengths, "shingles": sets.as_lists()})
+            columns = [chunk["doc_id"], sets.lengths, sets.as_lists(), parity_bitmaps(sets).as_lists()]
+            yield pa.record_batch(columns, ["doc_id", "size", "shingles", "parities"])
 
-    sets = texts.mapInArrow(shingle, "doc_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>")
+    sets = texts.mapInArrow(shingle, "doc_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>, parities ARRAY<BIGINT>")
     return stage(sets.withColumn("set_id", F.monotonically_increasing_id()), "shingle-sets")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those `(source, target)` pairs whose full sets are similar enough."""
     joined = pairs = stage(pairs.distinct(), "pairs")
+    if pairs.isEmpty():
+        return pairs
     for end in ("source", "target"):
         of_end = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
         joined = lookup(joined, of_end, [end], keys_from=pairs)
@@ -119,13 +141,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stage(joined.where((100 + percent) * common >= percent * both).select("source", "target"), "links")
 
 
-def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """`(source, target)` for at least all similar `sets` in different components (Xiao et al., 2008).
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """An entry for each shingle at which one of `sets` may first meet a similar one (Xiao et al., 2008).
 
     With every set ordered from its rarest shingle on, two similar sets meet early: from their first common shingle
     on, each must have enough left to make up the overlap. Boilerplate comes last and so brings no pairs. An
-    entry's `reach` is the largest partner for which enough is left. Only entries outside the largest component
-    at their shingle look for partners, so a large family of copies is never paired with itself.
+    entry's `reach` is the largest partner for which enough is left.
     """
     elements = sets.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = stage(elements.groupBy("shingle").count().where("count > 1"), "shared-shingles")
@@ -133,26 +154,44 @@ def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     ordered = by_set.agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
     prefix_length = F.expr(f"CAST(greatest(size(shared) - ({percent} * size + 99) DIV 100 + 1, 0) AS INT)")
     entries = ordered.join(sets.drop("shingles"), "set_id").select(
+        "set_id",
         "doc_id",
-        "component",
         "size",
         F.size("shared").cast("long").alias("n_shared"),
         F.posexplode(F.slice("shared", 1, prefix_length)).alias("position", "shingle"),
     )
     reach = F.expr(f"(n_shared - position) * {100 + percent} DIV {percent} - size")
-    entries = stage(entries.select("shingle", "doc_id", "component", "size", reach.alias("reach")), "prefixes")
+    return stage(entries.select("shingle", "set_id", "doc_id", "size", reach.alias("reach")), "prefixes")
+
 
+def _in_lanes(entries: DataFrame, partners: int) -> DataFrame:
+    """Deal each shingle's `entries` out to `n_lanes` lanes with about so many `partners` to be met in each.
+
+    Only an entry outside the largest component at its shingle `seeks` partners, so a large family of copies is never
+    paired with itself. A shingle with a single lane is settled by this round.
+    """
     parties = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
     meetings = parties.groupBy("shingle").agg(
-        F.count("*").alias("n_parties"),
+        F.ceil((F.sum("n") - F.max("n")) / partners).alias("n_lanes"),
         F.max(F.struct("n", "component"))["component"].alias("largest"),
         F.min("size").alias("least_size"),
     )
-    seekers = lookup(entries, stage(meetings.where("n_parties > 1"), "meetings"), ["shingle"])
-    seekers = seekers.where("component != largest AND reach >= least_size")
-    seekers = seekers.select("shingle", F.struct("doc_id", "component", "size", "reach").alias("seeker"))
-    met = lookup(entries, stage(seekers, "seekers"), ["shingle"])
-    met = met.where("component != seeker.component AND size <= seeker.reach AND seeker.size <= reach")
+    meetings = stage(meetings.where("n_lanes > 0"), "meetings")
+    entries = lookup(entries, meetings, ["shingle"]).where("reach >= least_size")
+    lane = F.pmod(F.xxhash64("doc_id", "shingle", F.lit(partners)), "n_lanes")
+    return stage(entries.withColumns({"lane": lane, "seeks": F.col("component") != F.col("largest")}), "lanes")
+
+
+def _lane_pairs(lanes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """`(source, target)` for the sets of different components that share a lane and that no bound tells apart."""
+    sought = lookup(lanes, lanes.where("seeks").select("shingle").distinct(), ["shingle"], "left_semi")
+    entries = stage(sought.join(sets.select("set_id", "parities"), "set_id"), "entries")
+    seeker = F.struct("doc_id", "component", "size", "reach", "parities").alias("seeker")
+    met = lookup(entries, entries.where("seeks").select("shingle", "lane", seeker), ["shingle", "lane"])
+    met = met.where("component != seeker.component AND (NOT seeks OR doc_id < seeker.doc_id)")
+    met = met.where("size <= seeker.reach AND seeker.size <= reach")
+    differing = " + ".join(f"bit_count(parities[{word}] ^ seeker.parities[{word}])" for word in range(PARITY_WORDS))
+    met = met.where(f"{100 + percent} * ({differing}) <= {100 - percent} * (size + seeker.size)")
     ends = ("doc_id", "seeker.doc_id")
     return met.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
 

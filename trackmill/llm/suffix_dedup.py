@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from trackmill.llm.arrays import Ragged, byte_strings, chunks, ranges
-from trackmill.llm.corpus import split_by_keys, spread, stage, texts_of, whole_row
+from trackmill.llm.corpus import spread, stage, texts_of, whole_row
+from trackmill.llm.row_bitmaps import RowBitmaps, addressed_texts
 from trackmill.llm.suffix_sort import cut_segments, tied_suffixes
 from trackmill.operators.skew import lookup
 
@@ -51,7 +52,7 @@ def find_repeated_spans(
     """
     if window < 1:
         raise ValueError("the window must be at least one byte")
-    rows = texts_of(documents, whole_row()).withColumn("text_hash", F.hash("text"))
+    rows = addressed_texts(documents, whole_row()).withColumn("text_hash", F.hash("text"))
     stretches = _shared_stretches(rows.select(*TEXT_KEY, "text"), window)
     in_buckets = _bounded_buckets(stretches, window, bucket_segments).repartition("bucket")
     unique = in_buckets.sortWithinPartitions("bucket").mapInArrow(partial(_unique_runs, window), f"{PLACE}, end INT")
@@ -67,7 +68,8 @@ def find_repeated_spans(
         pairs = zip(byte_strings(texts), runs, strict=True)
         return pa.array([_removal(text, *run, window, whole_characters) for text, run in pairs], REMOVAL)
 
-    touched, untouched = split_by_keys(rows, repeats)
+    bitmaps = RowBitmaps.of_documents(rows, repeats)
+    touched, untouched = bitmaps.marked(rows, "*"), texts_of(bitmaps.unmarked(rows, "document.*"), whole_row())
     touched = touched.join(repeats, TEXT_KEY, "left").withColumn("removal", remove("text", "starts", "ends"))
     untouched = untouched.withColumn("removal", F.struct(F.array(), "text").cast(from_arrow_type(REMOVAL)))
     columns = ["doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "removal.*", "document"]

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import chunks
-from trackmill.llm.corpus import split_by_keys, spread, stage, texts_of
+from trackmill.llm.corpus import spread, stage
+from trackmill.llm.row_bitmaps import RowBitmaps, addressed_texts
 from trackmill.llm.tokenizing import TextEncoder
 from trackmill.sources.store import Store, Table
 
@@ -77,7 +78,7 @@ class TokenRollup:
                 return True
             wanted = stage(rows.groupBy("doc_id").agg(F.max("digest").alias("digest")), "digests")
             fresh = stage(wanted.join(live, ["doc_id", "digest"], "left_anti"), "fresh-digests")
-            counts = _count_tokens(split_by_keys(rows, fresh)[0], encoder).join(fresh, "doc_id", "left_semi")
+            counts = _count_tokens(RowBitmaps.of_documents(rows, fresh).marked(rows, "*"), encoder)
             self._post(batch_id, encoder, counts, live.join(wanted, ["doc_id", "digest"], "left_anti"))
         return True
 
@@ -102,7 +103,7 @@ class TokenRollup:
 
 def _described(documents: DataFrame) -> DataFrame:
     """The texts with their groups, and a `digest` that changes when either does."""
-    rows = texts_of(documents, *(F.col(name).cast("string").alias(name) for name in ("source", "lang")))
+    rows = addressed_texts(documents, *(F.col(name).cast("string").alias(name) for name in ("source", "lang")))
     # Hashing skips nulls, so their places are hashed too.
     digest = F.xxhash64("text", F.isnull("source"), "source", F.isnull("lang"), "lang")
     return rows.withColumns({"digest": digest, "n_bytes": F.octet_length("text").cast("long")})
