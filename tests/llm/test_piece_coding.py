@@ -1,5 +1,6 @@
 """The transducer gives what the SentencePiece library gives."""
 
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -10,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from tests.llm.corpora import documents, odd_rows, sample_rows, with_ids
+from tests.llm.corpora import documents, odd_rows, sample_rows, unbroken_text, with_ids
 from tests.support import final_plan, rows_of
-from trackmill.llm import corpus
+from trackmill.llm import corpus, piece_transducer
 from trackmill.llm.arrays import Ragged
 from trackmill.llm.jobs import PIECE_MODEL, piece_encodings
 from trackmill.llm.piece_coding import _Coder, decode_pieces, encode_pieces
@@ -108,6 +109,33 @@ def test_a_unigram_model_prefers_user_defined_pieces():
     assert FIRST_MARKER_ID in ids
 
 
+@pytest.mark.parametrize("change", [WITH_MARKERS, UNIGRAM + WITH_MARKERS], ids=["merges", "unigram"])
+@settings(deadline=None, max_examples=150, database=None)
+@given(some=st.lists(st.lists(st.sampled_from(FRAGMENTS + MARKERS), min_size=1, max_size=20).map("".join), min_size=1))
+def test_tiny_windows_give_the_same_paths(change, some):
+    transducer = coders(change)[0]._transducer
+    whole = transducer.encode(pa.array(some))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(piece_transducer, "WINDOW", 5)
+        patch.setattr(piece_transducer, "SHARED_STEPS", 2)
+        assert transducer.encode(pa.array(some)).as_lists() == whole.as_lists()
+
+
+@pytest.mark.parametrize("make_text", [lambda size: "-" * size, unbroken_text], ids=["ruler", "letters"])
+def test_megabytes_without_a_break(make_text):
+    coder, library = coders()
+    assert encoded(coder, [make_text(2_000_003)]) == [library.encode(make_text(2_000_003))]
+
+
+def test_the_lattice_of_a_long_text_is_never_held_whole():
+    transducer, symbols = coders()[0]._transducer, Ragged.from_binary(pa.array(["-" * 2_000_000]))
+    tracemalloc.start()
+    n_arcs = sum(len(arcs.start) for _, arcs in transducer._lattices(symbols))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_arcs > 10_000_000 and peak < 200 << 20
+
+
 def test_unsupported_models_are_refused(spark, tmp_path):
     path = tmp_path / "mapped.model"
     path.write_bytes(Path(tokenizer_path(PIECE_MODEL)).read_bytes() + WHOLE_WORDS)

@@ -19,9 +19,10 @@ import re
 import string
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from math import inf
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,10 @@ FALLBACK_PENALTY = 10.0
 USER_DEFINED_WEIGHT = 0.1
 # The neighbours part is too large to build whole. Its arcs are worked out when needed, and this many are kept.
 REMEMBERED_PAIRS = 1 << 22
+# The lattice is built for this many bytes at a time. Only the best way to each position is carried on.
+WINDOW = 1 << 16
+# Stretches advance side by side through this many bytes. Longer ones are too few for that, and go on arc by arc.
+SHARED_STEPS = 64
 
 # SentencePiece writes one replacement character for every byte that is no valid UTF-8.
 codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
@@ -61,6 +66,47 @@ class _Arcs(NamedTuple):
     piece: np.ndarray
     weight: np.ndarray
 
+    def take(self, which: np.ndarray) -> Self:
+        return type(self)(*(column[which] for column in self))
+
+
+class _Paths:
+    """The best way to each position so far, from the last position before it at which all paths meet.
+
+    A position needs one state only: in a BPE model, just one last piece reaches it with a finite weight.
+    """
+
+    def __init__(self, size: int):
+        self.distance = np.full(size + 1, inf)
+        self.last_piece = np.zeros(size + 1, np.int32)
+        self.previous = np.zeros(size + 1, np.min_scalar_type(size))
+        self._is_meeting = np.ones(size + 1, bool)
+        self._last_meeting = 0
+
+    def depths(self, window: range, arcs: _Arcs) -> np.ndarray:
+        """For the `arcs` of the next window, how far each starts from the last position that no arc passes over."""
+        size = arcs.end.max(initial=window.stop) - window.start + 1
+        opened, closed = (np.bincount(edge - window.start, minlength=size) for edge in (arcs.start + 1, arcs.end))
+        is_meeting = self._is_meeting[window.start : window.start + size]
+        is_meeting &= np.cumsum(opened - closed) == 0
+        positions = np.arange(window.start, window.stop)
+        meetings = np.maximum.accumulate(np.where(is_meeting[: len(window)], positions, self._last_meeting))
+        self._last_meeting = meetings[-1]
+        return arcs.start - meetings[arcs.start - window.start]
+
+    def shortest(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ends and ids of the arcs on the shortest paths, in order."""
+        on_path, cursors = np.zeros(len(self.previous), bool), np.flatnonzero(self._is_meeting)[1:]
+        for _ in range(SHARED_STEPS):
+            on_path[cursors] = True
+            cursors = self.previous[cursors]
+            cursors = cursors[~self._is_meeting[cursors]]
+        previous, is_meeting = memoryview(self.previous), memoryview(self._is_meeting)
+        for cursor in cursors.tolist():
+            while not is_meeting[cursor]:
+                on_path[cursor], cursor = True, previous[cursor]
+        return np.flatnonzero(on_path), self.last_piece[on_path]
+
 
 class CharacterMap:
     """A model's rewriting rules, such as NFKC, as a transducer over bytes that prefers the longest match.
@@ -122,6 +168,8 @@ class PieceTransducer:
         merged = (piece for piece in spellings if model.merges and not self._is_user_defined[piece])
         self._stages = {piece: self._merge_stages(spellings[piece]) for piece in merged}
         self._known_pairs = np.full(REMEMBERED_PAIRS, -1)
+        self._may_follow = lru_cache(WINDOW)(self._stay_apart)
+        self._longest = max(len(spelling.encode()) for spelling in spellings.values())
         reachable = {piece: spelling for piece, spelling in spellings.items() if self._stages.get(piece) != []}
         self._next_state, self._piece_at = _compile_trie(reachable)
 
@@ -148,10 +196,13 @@ class PieceTransducer:
     def encode(self, inputs: pa.Array) -> Ragged:
         """The ids on the shortest path for each of `inputs`, none of which is empty."""
         symbols = self._normalise(Ragged.from_binary(inputs))
-        arcs = self._lattice(symbols)
-        if self._model.merges and self._is_user_defined.any():
-            arcs = _forced_through(arcs, self._is_user_defined[arcs.piece], len(symbols.values))
-        ends, pieces = self._shortest_paths(arcs, len(symbols.values))
+        paths = _Paths(len(symbols.values))
+        for window, arcs in self._lattices(symbols):
+            depths = paths.depths(window, arcs)
+            is_shallow = depths < SHARED_STEPS
+            self._advance_side_by_side(paths, arcs.take(is_shallow), depths[is_shallow])
+            self._advance_one_by_one(paths, arcs.take(~is_shallow))
+        ends, pieces = paths.shortest()
         is_unknown, firsts = pieces == self.unknown_id, np.searchsorted(ends, symbols.offsets, "right")
         repeats = is_unknown & np.roll(is_unknown, 1)
         repeats[firsts[firsts < len(pieces)]] = False
@@ -183,11 +234,23 @@ class PieceTransducer:
         outputs = Ragged(output, written[inputs.offsets]).as_binary()
         return Ragged.from_binary(pc.replace_substring(outputs, self._model.space, " "))
 
-    def _lattice(self, symbols: Ragged) -> _Arcs:
+    def _lattices(self, symbols: Ragged) -> Iterator[tuple[range, _Arcs]]:
+        """Windows of whole characters, each with the arcs that start in it."""
+        size, leads = len(symbols.values), np.flatnonzero(symbols.values & 0xC0 != 0x80)
+        firsts = leads[leads.searchsorted(np.arange(0, size, WINDOW), "right") - 1]
+        windows = [range(first, stop) for first, stop in pairwise([*np.unique(firsts), size])]
+        lattices = ((window, self._lattice(symbols, window)) for window in windows)
+        if not (self._model.merges and self._is_user_defined.any()):
+            return lattices
+        forced = _ForcedArcs((arcs.take(self._is_user_defined[arcs.piece]) for _, arcs in lattices), size)
+        return ((window, forced.cleared(self._lattice(symbols, window))) for window in windows)
+
+    def _lattice(self, symbols: Ragged, window: range) -> _Arcs:
         """The inputs composed with the pieces, and with the fallback for each character that is no piece."""
-        data, limits = symbols.values, np.repeat(symbols.offsets[1:], symbols.lengths)
-        leads = data & 0xC0 != 0x80
-        starts = ends = np.flatnonzero(leads)
+        data = symbols.values[window.start : window.stop + self._longest]
+        offsets = np.clip(symbols.offsets - window.start, 0, len(data))
+        limits, leads = np.repeat(offsets[1:], np.diff(offsets)), data & 0xC0 != 0x80
+        starts = ends = np.flatnonzero(leads[: len(window)])
         states, found = np.zeros(len(starts), int), [np.empty((3, 0), int)]
         while len(starts):
             states, ends = self._next_state[states, data[ends]], ends + 1
@@ -201,44 +264,34 @@ class PieceTransducer:
         character = np.cumsum(leads)
         is_piece = np.zeros(len(data) + 1, bool)
         is_piece[character[start[character[start] == character[end - 1]]]] = True
-        bare = np.flatnonzero(~is_piece[character])
+        bare = np.flatnonzero(~is_piece[character[: len(window)]])
         fallback = bare, bare + 1, self._fallback_ids[data[bare]], self._fallback_weight * leads[bare]
-        return _Arcs(*map(np.append, (start, end, piece, self._weights[piece]), fallback))
-
-    def _shortest_paths(self, arcs: _Arcs, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and ids of the arcs on the shortest paths, in order.
-
-        All paths meet at the positions that no arc passes over, so the stretches between those advance side by side.
-        A position needs one state only: in a BPE model, just one last piece reaches it with a finite weight.
-        """
-        passing = np.cumsum(np.bincount(arcs.start + 1, minlength=size + 1) - np.bincount(arcs.end, minlength=size + 1))
-        positions = np.arange(size + 1)
-        depth = positions - np.maximum.accumulate(np.where(passing == 0, positions, 0))
-        steps = depth.astype(np.min_scalar_type(depth.max()))[arcs.start]
-        order = np.argsort(steps, kind="stable")
-
-        distance, last_piece, previous = np.full(size + 1, inf), np.zeros(size + 1, int), np.zeros(size + 1, int)
-        for step, (first, stop) in enumerate(pairwise(offsets_of(np.bincount(steps)))):
-            start, end, piece, weight = (column[order[first:stop]] for column in arcs)
-            if step:
-                weight += distance[start] + self._neighbour_weights(last_piece[start], piece)
-            better = np.flatnonzero(weight < distance[end])
-            end = end[better]
-            distance[end], last_piece[end], previous[end] = weight[better], piece[better], start[better]
-
-        on_path, cursors = np.zeros(size + 1, bool), np.flatnonzero(depth == 0)[1:]
-        while len(cursors):
-            on_path[cursors] = True
-            cursors = previous[cursors]
-            cursors = cursors[depth[cursors] > 0]
-        return np.flatnonzero(on_path), last_piece[on_path]
+        start, end, piece, weight = map(np.append, (start, end, piece, self._weights[piece]), fallback)
+        return _Arcs(start + window.start, end + window.start, piece, weight)
+
+    def _advance_side_by_side(self, paths: _Paths, arcs: _Arcs, depths: np.ndarray) -> None:
+        """Take the arcs of all stretches between meeting points together, one depth at a time."""
+        order = np.argsort(depths.astype(np.uint8), kind="stable")
+        for depth, (first, stop) in enumerate(pairwise(offsets_of(np.bincount(depths)))):
+            start, end, piece, weight = arcs.take(order[first:stop])
+            if depth:
+                weight += paths.distance[start] + self._neighbour_weights(paths.last_piece[start], piece)
+            start, end, piece, weight = _Arcs(start, end, piece, weight).take(weight < paths.distance[end])
+            paths.distance[end], paths.last_piece[end], paths.previous[end] = weight, piece, start
+
+    def _advance_one_by_one(self, paths: _Paths, arcs: _Arcs) -> None:
+        distance, last_piece, previous = map(memoryview, (paths.distance, paths.last_piece, paths.previous))
+        for start, end, piece, weight in zip(*map(memoryview, arcs.take(np.argsort(arcs.start, kind="stable")))):
+            weight += distance[start]
+            if weight < distance[end] and self._may_follow(last_piece[start], piece):
+                distance[end], last_piece[end], previous[end] = weight, piece, start
 
     def _neighbour_weights(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray | float:
         """Zero where a piece may follow another, else infinity. A known pair is kept with that verdict as last bit."""
         if not self._model.merges:
             return 0.0
         n_pieces = len(self._weights)
-        pairs = lefts * n_pieces + rights
+        pairs = lefts.astype(np.int64) * n_pieces + rights
         slots = scramble(pairs.view(np.uint64)).view(np.int64) & (REMEMBERED_PAIRS - 1)
         known = self._known_pairs[slots]
         if len(new := np.flatnonzero(known >> 1 != pairs)):
@@ -277,17 +330,22 @@ class PieceTransducer:
                 right = next(rights)
 
 
-def _forced_through(arcs: _Arcs, is_forced: np.ndarray, size: int) -> _Arcs:
-    """Choose the leftmost, then longest, of the forced arcs, and take out all arcs that overlap a chosen one."""
-    candidates = np.flatnonzero(is_forced)
-    is_chosen, is_taken, reached = np.zeros(len(is_forced), bool), np.zeros(size, bool), 0
-    for arc in candidates[np.lexsort((-arcs.end[candidates], arcs.start[candidates]))]:
-        if arcs.start[arc] >= reached:
-            reached = arcs.end[arc]
-            is_chosen[arc] = is_taken[arcs.start[arc] : reached] = True
-    taken_before = offsets_of(is_taken)
-    stays = is_chosen | (taken_before[arcs.start] == taken_before[arcs.end])
-    return _Arcs(*(column[stays] for column in arcs))
+class _ForcedArcs:
+    """The leftmost, then longest, of some arcs that are given window by window. Every path must take these."""
+
+    def __init__(self, candidates: Iterable[_Arcs], size: int):
+        self._end_from, is_taken, reached = np.zeros(size, int), np.zeros(size, bool), 0
+        for arcs in candidates:
+            for start, end, _, _ in zip(*arcs.take(np.lexsort((-arcs.end, arcs.start)))):
+                if start >= reached:
+                    self._end_from[start] = reached = end
+                    is_taken[start:end] = True
+        self._taken_before = offsets_of(is_taken)
+
+    def cleared(self, arcs: _Arcs) -> _Arcs:
+        """`arcs` without those that overlap a forced one."""
+        is_free = self._taken_before[arcs.start] == self._taken_before[arcs.end]
+        return arcs.take(is_free | (self._end_from[arcs.start] == arcs.end))
 
 
 def _compile_normaliser(model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
