@@ -39,7 +39,7 @@ def by_traces(matrix):
 
 
 @settings(database=None, deadline=None, max_examples=60)
-@given(st.lists(st.lists(st.one_of(st.integers(-1, 1), st.integers(-(2**70), 2**70)), min_size=5, max_size=5), min_size=1))
+@given(st.lists(st.tuples(*[st.integers(-1, 1) | st.integers(-(2**70), 2**70)] * 5), min_size=1))
 def test_the_polynomial_is_exact(rows):
     matrix = np.array(rows, object).T @ np.array(rows, object)
     assert polynomial_of(matrix) == by_traces(matrix)

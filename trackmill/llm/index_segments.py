@@ -95,8 +95,8 @@ def postings_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def build_segment(doc_ids: np.ndarray, words: Words, norms: np.ndarray, pairs: TermPairs) -> pa.RecordBatch:
     """One row of `SEGMENT` for documents with these `words`."""
     keys, counts = postings_of(words)
-    documents = keys & MAX_DOCUMENTS
-    impacts = Ragged(_impacts(counts, norms[documents]), offsets_of(np.bincount(keys >> 16, None, len(words.vocabulary))))
+    documents, lengths = keys & MAX_DOCUMENTS, np.bincount(keys >> 16, minlength=len(words.vocabulary))
+    impacts = Ragged(_impacts(counts, norms[documents]), offsets_of(lengths))
 
     # Each pair's first term is the rarer, so its postings are looked for among those of the second.
     ends = _places(pairs.terms, words.vocabulary)[pairs.ends]

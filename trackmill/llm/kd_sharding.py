@@ -177,7 +177,8 @@ def _median_cuts(points: DataFrame, ends: Mapping[int, int], n_dimensions: int)
                 searches.append(_Search(first, dimension, low, high, wanted))
             else:
                 # The point on the median goes to the side that has most of it.
-                cuts.append(Cut(first, (first + ends[first]) // 2, ends[first], dimension, low + (2 * wanted >= weight)))
+                key = low + (2 * wanted >= weight)
+                cuts.append(Cut(first, (first + ends[first]) // 2, ends[first], dimension, key))
     return sorted(cuts)
 
 

@@ -122,12 +122,14 @@ def _weighted_queries(queries: DataFrame, weights: DataFrame) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             codes, vocabulary = terms_of(chunk["text"])
-            yield pa.record_batch({"query_id": chunk["doc_id"].take(codes.owners()), "term": vocabulary.take(codes.values)})
+            query_ids = chunk["doc_id"].take(codes.owners())
+            yield pa.record_batch({"query_id": query_ids, "term": vocabulary.take(codes.values)})
 
     texts = texts_of(queries.select(F.col("query_id").alias("doc_id"), "text"))
     terms = stage(texts.mapInArrow(split, "query_id BIGINT, term STRING"), "query-terms")
     weighted = lookup(terms, narrowed(weights, terms, ["term"]), ["term"]).where("weight > 0")
-    return weighted.groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct("weight", "term")), False).alias("terms"))
+    rarest_first = F.sort_array(F.collect_set(F.struct("weight", "term")), asc=False)
+    return weighted.groupBy("query_id").agg(rarest_first.alias("terms"))
 
 
 def _frequent_pairs(log: DataFrame, max_pairs: int) -> TermPairs:
