@@ -80,6 +80,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * BYTES_PER_CORE else rows
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """Merge partitions down to one per core, for a step in which each task has a high fixed cost or little to do."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to the shared folder, where they outlive executors, and free the shuffle files behind them."""
     with scoped_settings(rows.sparkSession, STAGING_SETTINGS):

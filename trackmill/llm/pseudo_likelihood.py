@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import Ragged, ranges, scramble
-from trackmill.llm.corpus import stage_blocks, texts_of
+from trackmill.llm.corpus import per_core, stage_blocks, texts_of
 from trackmill.llm.window_network import EDGE, Adam, WindowNetwork
 from trackmill.llm.word_ranks import Vocabulary, count_vocabulary, rank_words, read_blocks
 from trackmill.llm.word_tree import WordTree
@@ -131,7 +131,8 @@ def _gradient(windows: DataFrame, network: WindowNetwork, tree: WordTree, weight
         if gradient.any():
             yield _pieces(dict(enumerate(np.array_split(gradient, GRADIENT_PIECES))))
 
-    pieces = windows.mapInArrow(differentiate, PIECE).repartition("piece").mapInArrow(_add_pieces, PIECE).toArrow()
+    pieces = per_core(windows).mapInArrow(differentiate, PIECE).repartition("piece")
+    pieces = per_core(pieces).mapInArrow(_add_pieces, PIECE).toArrow()
     shared.destroy()
     if pieces.num_rows == 0:
         return np.zeros(size)
