@@ -107,8 +107,8 @@ def test_few_pairs_of_templated_texts_are_compared_in_full(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_confirmed", counting_pairs)
     rows = templated_rows(400)
     assert rows_of(group_near_duplicates(documents(spark, rows))) == brute_force(rows)
-    with_leaders, *in_rounds = compared
-    assert with_leaders < 48 * len(rows) and 0 < sum(in_rounds) < 0.02 * len(rows) ** 2 / 2
+    with_leaders, *in_passes = compared
+    assert with_leaders < 2 * len(rows) and 0 < sum(in_passes) < 0.02 * len(rows) ** 2 / 2
 
 
 def test_a_bucket_with_a_third_of_all_documents_is_split(spark, at_scale):

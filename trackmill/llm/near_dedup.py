@@ -6,17 +6,17 @@
    which in a family of edited copies tends to be the original.
 3. If a bucket's other members now lie in one component, no comparison among them could change the result.
    The members of the remaining buckets are settled by an exact prefix filter, so no bucket is ever capped.
-4. That filter works in rounds of more and more partners, up to all. Pairs that earlier rounds have put in one
-   component are never formed, and a bound from small bitmaps rejects most others before their sets are fetched.
+4. That filter works in passes with more and more partners, up to all. Pairs that earlier passes have put in one
+   component are never formed.
 
-Every link is confirmed on the full shingle sets.
+A bound from small bitmaps rejects most pairs that are no links. Every link is confirmed on the full shingle sets.
 """
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import chunks
@@ -26,8 +26,8 @@ from trackmill.llm.row_bitmaps import RowBitmaps, addressed_texts
 from trackmill.operators.components import connected_components
 from trackmill.operators.skew import lookup, with_group_values
 
-# At each shingle of its prefix, a document meets about this many others in the first round of the prefix filter.
-FIRST_PARTNERS = 4
+# At each shingle of its prefix, a document meets about this many others in the first pass of the prefix filter.
+FIRST_PARTNERS = 16
 PARTNER_GROWTH = 16
 
 
@@ -92,6 +92,7 @@ def _components(texts: DataFrame, entries: DataFrame, hashing: MinMaxHashing) ->
     leaders = stage(members.groupBy("bucket").agg(leader.alias("leader")), "leaders")
     followers = stage(lookup(members.drop("company"), leaders, ["bucket"]).where("doc_id != leader"), "followers")
     pairs = followers.select(F.col("doc_id").alias("source"), F.col("leader").alias("target"))
+    pairs = _with_ends(stage(pairs.distinct(), "pairs"), sets, "size", "parities").where(_may_link(hashing.percent))
     components = stage(connected_components(_confirmed(pairs, sets, hashing.percent)), "components")
 
     placed = _with_components(followers, components)
@@ -130,15 +131,27 @@ def _shingle_sets(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those `(source, target)` pairs whose full sets are similar enough."""
-    joined = pairs = stage(pairs.distinct(), "pairs")
+    pairs = stage(pairs.select("source", "target").distinct(), "pairs")
     if pairs.isEmpty():
         return pairs
+    common = F.size(F.array_intersect("of_source.shingles", "of_target.shingles")).cast("long")
+    is_link = (100 + percent) * common >= percent * (F.col("of_source.size") + F.col("of_target.size"))
+    return stage(_with_ends(pairs, sets, "size", "shingles").where(is_link).select(pairs.columns), "links")
+
+
+def _with_ends(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Add the structs `of_source` and `of_target` with these `columns` of the two sets."""
+    joined = pairs
     for end in ("source", "target"):
-        of_end = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
+        of_end = sets.select(F.col("doc_id").alias(end), F.struct(*columns).alias(f"of_{end}"))
         joined = lookup(joined, of_end, [end], keys_from=pairs)
-    common = F.size(F.array_intersect("source_set", "target_set")).cast("long")
-    both = F.size("source_set").cast("long") + F.size("target_set")
-    return stage(joined.where((100 + percent) * common >= percent * both).select("source", "target"), "links")
+    return joined
+
+
+def _may_link(percent: int) -> Column:
+    """Whether `of_source` and `of_target` differ in so few of their `parities` that their sets may be similar."""
+    words = (f"bit_count(of_source.parities[{word}] ^ of_target.parities[{word}])" for word in range(PARITY_WORDS))
+    return F.expr(f"{100 + percent} * ({' + '.join(words)}) <= {100 - percent} * (of_source.size + of_target.size)")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -168,7 +181,7 @@ def _in_lanes(entries: DataFrame, partners: int) -> DataFrame:
     """Deal each shingle's `entries` out to `n_lanes` lanes with about so many `partners` to be met in each.
 
     Only an entry outside the largest component at its shingle `seeks` partners, so a large family of copies is never
-    paired with itself. A shingle with a single lane is settled by this round.
+    paired with itself. A shingle with a single lane is settled by this pass.
     """
     parties = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
     meetings = parties.groupBy("shingle").agg(
@@ -186,13 +199,12 @@ def _lane_pairs(lanes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """`(source, target)` for the sets of different components that share a lane and that no bound tells apart."""
     sought = lookup(lanes, lanes.where("seeks").select("shingle").distinct(), ["shingle"], "left_semi")
     entries = stage(sought.join(sets.select("set_id", "parities"), "set_id"), "entries")
-    seeker = F.struct("doc_id", "component", "size", "reach", "parities").alias("seeker")
-    met = lookup(entries, entries.where("seeks").select("shingle", "lane", seeker), ["shingle", "lane"])
-    met = met.where("component != seeker.component AND (NOT seeks OR doc_id < seeker.doc_id)")
-    met = met.where("size <= seeker.reach AND seeker.size <= reach")
-    differing = " + ".join(f"bit_count(parities[{word}] ^ seeker.parities[{word}])" for word in range(PARITY_WORDS))
-    met = met.where(f"{100 + percent} * ({differing}) <= {100 - percent} * (size + seeker.size)")
-    ends = ("doc_id", "seeker.doc_id")
+    end = F.struct("doc_id", "component", "size", "reach", "parities")
+    seekers = entries.where("seeks").select("shingle", "lane", end.alias("of_source"))
+    met = lookup(entries.select("shingle", "lane", "seeks", end.alias("of_target")), seekers, ["shingle", "lane"])
+    met = met.where("of_source.component != of_target.component AND (NOT seeks OR of_source.doc_id > of_target.doc_id)")
+    met = met.where("of_source.size <= of_target.reach AND of_target.size <= of_source.reach").where(_may_link(percent))
+    ends = ("of_source.doc_id", "of_target.doc_id")
     return met.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
 
 
