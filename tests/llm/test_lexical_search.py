@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, corpus_sql, documents, odd_rows, prose, with_ids
 from tests.support import assert_same_table, rows_of
-from trackmill.llm import jobs
+from trackmill.llm import corpus, jobs
 from trackmill.llm.corpus import read_benchmark, read_documents
 from trackmill.llm.lexical_search import build_index, search, task_hits
 
@@ -59,14 +59,24 @@ def test_logged_and_new_queries_find_the_exact_best_with_ties(spark, either_plan
         assert rows_of(found) == score_everything(rows, asked, limit)
 
 
-def test_pair_bounds_skip_more_than_the_maxima_of_single_terms(spark, sample_dir):
+def visited(index, asked, limit):
+    return task_hits(index, asked, limit).agg(F.sum("n_visited")).first()[0]
+
+
+def test_pair_bounds_skip_more_than_the_maxima_of_single_terms(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(corpus, "BYTES_PER_CORE", 0)
     items = read_benchmark(spark, sample_dir).withColumnRenamed("item_id", "query_id")
     plain, paired = (build_index(read_documents(spark, sample_dir), log) for log in (items.limit(0), items))
+    assert visited(paired, items, 1) < visited(plain, items, 1) < 0.25 * visited(plain, items, 1000)
 
-    def visited(index, limit):
-        return task_hits(index, items, limit).agg(F.sum("n_visited")).first()[0]
 
-    assert visited(paired, 1) < 0.95 * visited(plain, 1) < 0.5 * visited(plain, 1000)
+def test_the_lists_of_two_terms_that_hardly_ever_meet_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BYTES_PER_CORE", 0)
+    rows = list(enumerate(["rare x"] * 3 + ["left right"] + ["left x", "right x"] * 100 + ["other x"] * 9000))
+    source, asked = documents(spark, rows).coalesce(1), queries(spark, [(1, "rare left right")])
+    plain, paired = (build_index(source, log) for log in (asked.limit(0), asked))
+    assert visited(paired, asked, 2) < 20 < 100 < visited(plain, asked, 2)
+    assert rows_of(search(paired, asked, 2), "rank", "doc_id") == [(1, 3), (2, 0)]
 
 
 def test_odd_rows(spark):

@@ -66,6 +66,13 @@ class Query(NamedTuple):
     pairs: Sequence[int | None]
 
 
+class _PairList(NamedTuple):
+    """The highest joint score of two terms in a segment, and the documents that have both."""
+
+    maximum: int
+    documents: np.ndarray
+
+
 class Hits(NamedTuple):
     """Documents with their scores, best first, and how many entries of lists were read or probed to find them."""
 
@@ -132,37 +139,39 @@ class Segment:
         self._ends = self._starts + np.append(arrays["list_lengths"], 0)[places]
         self._max_impacts = np.append(arrays["max_impacts"], 0)[places]
         shared = Ragged(arrays["pair_documents"], offsets_of(arrays["pair_lengths"])).rows()
-        self._pairs = dict(zip(arrays["pair_numbers"].tolist(), zip(arrays["pair_maxima"].tolist(), shared)))
+        pair_lists = map(_PairList, arrays["pair_maxima"].tolist(), shared)
+        self._pairs = dict(zip(arrays["pair_numbers"].tolist(), pair_lists, strict=True))
 
     def search(self, query: Query, best: Hits, limit: int) -> Hits:
         """The `limit` best of this segment's documents and those in `best`, which set the first threshold."""
         maxima = (query.weights * self._max_impacts[query.terms]).tolist()
         pairs = [self._pairs.get(number) for number in query.pairs]
         bounds = _remaining_bounds(maxima, pairs)
-        lists = map(slice, self._starts[query.terms].tolist(), self._ends[query.terms].tolist())
         scores, racing, n_visited = np.zeros(len(self._doc_ids), np.int64), None, 0
         threshold = _raised(1, best.scores, limit)
 
-        for index, postings in enumerate(lists):
+        for index, (start, end) in enumerate(zip(self._starts[query.terms], self._ends[query.terms], strict=True)):
             if maxima[index] == 0:
                 continue
-            documents, counts = self._documents[postings], self._counts[postings]
-            if bounds[index] >= threshold:
-                n_visited += len(documents)
-            else:
-                racing = np.flatnonzero(scores).astype(documents.dtype) if racing is None else racing
+            documents, counts = self._documents[start:end], self._counts[start:end]
+            if racing is None and bounds[index] < threshold:
+                racing = np.flatnonzero(scores).astype(documents.dtype)
+            elif racing is None and (pair := pairs[index]):
+                # If an unseen document needs both terms of this pair, its list holds the last ones to join the race.
+                needs_both = max(maxima[index : index + 2]) + bounds[index + 2] < threshold
+                if needs_both and 2 * len(pair.documents) + np.count_nonzero(scores) < len(documents):
+                    racing = np.union1d(np.flatnonzero(scores).astype(documents.dtype), pair.documents)
+                    n_visited += len(pair.documents)
+            if racing is not None:
                 racing = racing[scores[racing] >= threshold - bounds[index]]
-                if pairs[index]:
-                    # Those who need more than one of the two terms can give must be on the pair's list.
-                    stays = scores[racing] >= threshold - max(maxima[index : index + 2]) - bounds[index + 2]
-                    n_visited += len(racing) - np.count_nonzero(stays)
-                    stays[~stays] = _probe(pairs[index][1], racing[~stays])[1]
-                    racing = racing[stays]
                 if len(racing) == 0:
                     break
+            if racing is not None and len(racing) < len(documents):
                 n_visited += len(racing)
                 places, is_held = _probe(documents, racing)
                 documents, counts = racing[is_held], counts[places[is_held]]
+            else:
+                n_visited += len(documents)
             scores[documents] += query.weights[index] * _impacts(counts, self._norms[documents])
             contenders = scores if racing is None else scores[racing]
             threshold = _raised(threshold, np.concatenate([best.scores, contenders[contenders > threshold]]), limit)
@@ -172,13 +181,13 @@ class Segment:
         return best.merged(Hits(self._doc_ids[found], scores[found], n_visited), limit)
 
 
-def _remaining_bounds(maxima: list[int], pairs: Sequence[tuple | None]) -> list[int]:
+def _remaining_bounds(maxima: list[int], pairs: Sequence[_PairList | None]) -> list[int]:
     """The most that the terms from each one on can add, under the cheapest way to cover them by pairs and singles."""
     bounds = [0] * (len(maxima) + 1)
     for index in reversed(range(len(maxima))):
         bounds[index] = maxima[index] + bounds[index + 1]
-        if pairs[index]:
-            bounds[index] = min(bounds[index], max(pairs[index][0], *maxima[index : index + 2]) + bounds[index + 2])
+        if pair := pairs[index]:
+            bounds[index] = min(bounds[index], max(pair.maximum, *maxima[index : index + 2]) + bounds[index + 2])
     return bounds
 
 
@@ -195,7 +204,7 @@ def _raised(threshold: int, scores: np.ndarray, limit: int) -> int:
 def _probe(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each of `wanted` belongs in `ascending`, and whether it is there."""
     places = ascending.searchsorted(wanted)
-    return places, ascending.take(places, mode="clip") == wanted if len(ascending) else np.zeros(len(wanted), bool)
+    return places, ascending.take(places, mode="clip") == wanted
 
 
 def _places(wanted: pa.Array, terms: pa.Array) -> np.ndarray:
