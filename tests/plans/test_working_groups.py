@@ -1,10 +1,15 @@
 """Bonds are counted exactly, and the groups found have a high modularity."""
 
+import random
 from collections import Counter
 from itertools import permutations
 
-from tests.support import at, change, comment, member, rows_of, ticket, write_tables
+import pytest
+
+from tests.support import at, change, comment, member, rows_of, ticket, work_done, write_tables
+from trackmill.operators import communities
 from trackmill.plans.people.working_groups import group_people, working_groups
+from trackmill.runtime.scratch import materialize
 
 
 def test_each_ticket_counts_once_and_only_between_people(spark, tmp_path):
@@ -19,7 +24,7 @@ def test_each_ticket_counts_once_and_only_between_people(spark, tmp_path):
     assert rows_of(working_groups(spark, data_dir)) == [(1, 1, 2, 2, 2), (2, 1, 2, 2, 2)]
 
 
-def test_teams_that_are_loosely_tied_to_each_other_are_told_apart(spark):
+def test_teams_that_are_loosely_tied_to_each_other_are_told_apart(spark, either_plan):
     teams = [pair for first in range(0, 24, 6) for pair in permutations(range(first, first + 6), 2)]
     bridges = [pair for first in range(0, 18, 6) for pair in permutations((first, first + 7))]
     bonds = spark.createDataFrame([(*pair, 1) for pair in teams + bridges], ["source", "target", "weight"])
@@ -27,8 +32,36 @@ def test_teams_that_are_loosely_tied_to_each_other_are_told_apart(spark):
     assert found == [(n, n - n % 6, 6, 5) for n in range(24)]
 
 
+def test_a_level_takes_the_passes_it_needs_and_the_last_ones_see_few_edges(spark, monkeypatch):
+    generator = random.Random(0)
+    ties = [(n, n // 40 * 40 + generator.randrange(40)) for n in range(400) for _ in range(6)]
+    ties += [(n, generator.randrange(400)) for n in range(0, 400, 2)]
+    weights = Counter(pair for one, other in ties if one != other for pair in permutations((one, other)))
+    run_pass, passes = communities._Level._pass, []
+
+    def recorded(level, nodes, edges, number):
+        passes.append((run_pass(level, nodes, edges, number), edges))
+        return passes[-1][0]
+
+    monkeypatch.setattr(communities._Level, "_pass", recorded)
+    edges = spark.createDataFrame([(*pair, n) for pair, n in weights.items()], ["source", "target", "weight"])
+    found = dict(communities.find_communities(materialize(edges, "edges")).collect())
+    assert len({(node // 40, community) for node, community in found.items()}) == len(set(found.values())) == 10
+
+    first_level = [(done, edges) for done, edges in passes if done.n_nodes == 400]
+    last, active_edges = first_level[-1]
+    assert len(first_level) > 8 and active_edges.count() < len(weights) / 2
+    homes, volumes = dict(rows_of(last.nodes, "node", "community")), Counter()
+    for (source, _), weight in weights.items():
+        volumes[homes[source]] += weight / weights.total()
+    inner = sum(weight for (one, other), weight in weights.items() if homes[one] == homes[other]) / weights.total()
+    assert last.modularity == pytest.approx(inner - sum(volume**2 for volume in volumes.values()))
+
+
 def test_modularity_on_the_sample_tables(spark, sample_dir):
-    people, volumes = working_groups(spark, sample_dir).collect(), Counter()
+    with work_done(spark) as work:
+        people, volumes = working_groups(spark, sample_dir).collect(), Counter()
+    assert work["jobs"] < 90
     for person in people:
         volumes[person.group_id] += person.strength
     inner_share = sum(person.inner_strength for person in people) / volumes.total()

@@ -1,89 +1,153 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) in parallel passes.
 
-In a pass, nodes move to the neighbouring community that raises modularity most. When few want to move any more,
-each community is contracted to one node and the passes begin again on that smaller graph.
+In a pass, active nodes move to the neighbouring community that raises modularity most. Once few nodes move, only
+they and their neighbours stay active (Ozaki, Tezuka and Inaba, 2016), and no other edge is shuffled. When the gain
+falls below a tolerance, each community is contracted to one node and the passes begin again on that smaller graph.
 """
 
+from dataclasses import replace
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import lookup, with_group_values
+from trackmill.operators.skew import find_hot_keys, join_around, lookup, shuffle_partitions, with_group_values
 from trackmill.runtime.scratch import materialize
+from trackmill.runtime.sizes import broadcast_limit, input_bytes
+from trackmill.session import scoped_settings
 
+# A gain in modularity below this is not worth another pass or level.
+TOLERANCE = 1e-3
 # If all nodes moved at once, neighbours would swap places forever. So one in this many sits out each pass.
-SITTING_OUT = 3
-# A level ends after this many passes, or once at most this share of its nodes wants to move.
-PASSES_PER_LEVEL = 8
-RESTLESS_SHARE = 0.03
+SITTING_OUT = 5
+# Moves made at once may cancel out, so a level is given up only after this many passes in a row without gain.
+PATIENCE = 2
+# Stored edges take about three bytes each, and a broadcast node about this many.
+EDGE_BYTES_PER_TASK, NODE_BYTES = 1 << 20, 16
 
 
-def find_communities(edges: DataFrame) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """`(node, community)` for the nodes of `edges(source, target, weight)`, which lists each edge in both directions.
 
-    Weights must be positive. The result depends only on the edges.
+    Weights and `tolerance` must be positive. No number of passes or levels is fixed: both end when they gain less
+    modularity than `tolerance`. The result depends only on the edges.
     """
-    total = edges.agg(F.sum("weight")).first()[0]
-    members = edges.select(F.col("source").alias("node"), F.col("source").alias("community")).distinct()
-    modularity = float("-inf")
-    for level in count() if total else ():
-        groups = _move_nodes(edges, total, level)
-        edges = materialize(_contracted(edges, groups), "community-edges")
-        before, modularity = modularity, _modularity(edges, total)
-        if modularity <= before + 1e-6:
-            break
-        onward = groups.select(F.col("node").alias("community"), F.col("community").alias("onward"))
-        members = lookup(members, onward, ["community"]).select("node", F.col("onward").alias("community"))
-        members = materialize(members, "communities")
-    return members
-
-
-def _move_nodes(edges: DataFrame, total: int, level: int) -> DataFrame:
-    edges = materialize(with_group_values(edges, ["source"], strength=F.sum("weight")), "community-edges")
-    nodes = edges.select(F.col("source").alias("node"), "strength", F.col("source").alias("community")).distinct()
-    for number in range(PASSES_PER_LEVEL):
-        # The share is taken while the pass is written, which spares reading it again.
-        restless, wants_to_move = Observation(), F.col("choice") != F.col("community")
-        choices = _best_choices(edges, nodes, total).observe(restless, F.avg(wants_to_move.cast("int")).alias("share"))
-        sits_out = F.pmod(F.xxhash64("node", F.lit(f"{level}.{number}")), F.lit(SITTING_OUT)) == 0
-        community = F.when(sits_out, F.col("community")).otherwise(F.col("choice")).alias("community")
-        nodes = materialize(choices.select("node", "strength", community), "community-nodes")
-        if restless.get["share"] <= RESTLESS_SHARE:
-            break
-    return nodes.select("node", "community")
-
-
-def _best_choices(edges: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """`(node, strength, community, choice)`: where each node would best be if all others stayed.
-
-    Each of `edges` carries the `strength` of its source.
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
+    members = None
+    for number in count():
+        # All passes of a level are alike in size, so they are sized once rather than replanned after every stage.
+        partitions = min(shuffle_partitions(edges), input_bytes(edges) // EDGE_BYTES_PER_TASK + 1)
+        fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+        with scoped_settings(edges.sparkSession, fixed_plans):
+            level = _Level(edges, number)
+            groups, gain = level.settle(tolerance)
+            if members is None:
+                members = groups
+            elif gain > 0:
+                onward = lookup(members, groups.toDF("community", "onward"), ["community"])
+                members = materialize(onward.select("node", F.col("onward").alias("community")), "communities")
+            if gain < tolerance:
+                return members
+            edges = level.contracted(groups)
+
+
+class _Pass(NamedTuple):
+    """The `nodes` in their `community`, which has this `modularity`, each with its best `choice` and `next` community.
+
+    `promised` is the gain if every choice were taken alone, and `n_stirred` bounds the nodes that those concern.
     """
-    homes = nodes.selectExpr("node AS target", "community AS choice")
-    pulls = lookup(edges.where("source != target"), homes, ["target"])
-    pulls = pulls.selectExpr("source AS node", "strength", "choice", "weight", "false AS stays")
-    pulls = pulls.union(nodes.selectExpr("node", "strength", "community", "0", "true"))
-    by_choice = pulls.groupBy("node", "strength", "choice")
-    pulls = by_choice.agg(F.sum("weight").alias("pull"), F.bool_or("stays").alias("stays"))
-    volumes = nodes.groupBy(F.col("community").alias("choice")).agg(F.sum("strength").alias("volume"))
-    options = lookup(pulls, volumes, ["choice"], keys_from=homes)
-
-    stays, strength = F.col("stays"), F.col("strength")
-    gain = F.col("pull") - strength / total * (F.col("volume") - F.when(stays, strength).otherwise(0))
-    best, home = F.max(F.struct(gain, stays, "choice"))["choice"], F.max(F.when(stays, F.col("choice")))
-    return options.groupBy("node", "strength").agg(home.alias("community"), best.alias("choice"))
-
-
-def _contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The edges between the groups. Those within a group become its loop."""
-    joined = edges
-    for end in ("source", "target"):
-        joined = lookup(joined, groups.toDF(end, f"{end}_group"), [end], keys_from=edges)
-    return joined.groupBy("source_group", "target_group").agg(F.sum("weight")).toDF("source", "target", "weight")
-
-
-def _modularity(edges: DataFrame, total: int) -> float:
-    """The modularity of every node being a community of its own."""
-    loop = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-    terms = edges.groupBy("source").agg((F.sum(loop) / total - F.pow(F.sum("weight") / total, 2)).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]
+
+    nodes: DataFrame
+    modularity: float
+    promised: float
+    n_stirred: int
+    n_nodes: int
+
+
+class _Level:
+    """A graph, with what all passes over it share: its total weight, each source's `strength`, and its hubs."""
+
+    def __init__(self, edges: DataFrame, number: int):
+        totals = Observation()
+        edges = with_group_values(edges, ["source"], strength=F.sum("weight"))
+        self._edges = materialize(edges.observe(totals, F.sum("weight").alias("weight")), "community-edges")
+        self._total, self._number = totals.get["weight"], number
+        self._hubs = find_hot_keys(self._edges, ["source"])
+
+    def settle(self, tolerance: float) -> tuple[DataFrame, float]:
+        """The best `(node, community)` that the passes reach, and its gain over every node being alone."""
+        nodes = self._edges.selectExpr("source AS node", "strength", "source AS community", "0 * weight AS inner_pull")
+        if not self._total:
+            return nodes.select("node", "community"), 0.0
+        first = best = last = self._pass(nodes.distinct(), self._edges, 0)
+        n_idle = 0
+        for number in count(1):
+            if last.promised < tolerance or n_idle == PATIENCE:
+                return best.nodes.select("node", "community"), best.modularity - first.modularity
+            last = self._pass(last.nodes.withColumn("community", F.col("next")), self._active_edges(last), number)
+            n_idle = 0 if last.modularity >= best.modularity + tolerance else n_idle + 1
+            best = max(best, last, key=lambda done: done.modularity)
+
+    def contracted(self, groups: DataFrame) -> DataFrame:
+        """The edges between the groups. Those within a group become its loop."""
+        joined = self._edges
+        for end in ("source", "target"):
+            joined = self._join(joined, groups.toDF(end, f"{end}_group"), end)
+        return joined.groupBy("source_group", "target_group").agg(F.sum("weight")).toDF("source", "target", "weight")
+
+    def _active_edges(self, last: _Pass) -> DataFrame:
+        """The edges from the nodes that wanted to move and from their neighbours, unless that may be all nodes."""
+        if last.n_stirred >= last.n_nodes:
+            return self._edges
+        restless = last.nodes.where("choice != community").select(F.col("node").alias("target"))
+        are_few = last.n_stirred * NODE_BYTES <= broadcast_limit(restless.sparkSession)
+        neighbours = self._join(self._edges, restless, "target", "left_semi", are_few).select("source")
+        return self._join(self._edges, neighbours.union(restless).distinct(), "source", "left_semi", are_few)
+
+    def _pass(self, nodes: DataFrame, edges: DataFrame, number: int) -> _Pass:
+        """Find where each source of `edges` would best be if all others stayed. Other nodes keep what they knew."""
+        homes = with_group_values(nodes, ["community"], volume=F.sum("strength"))
+        places = homes.selectExpr("node AS target", "community AS choice", "volume")
+        pulls = self._join(edges.where("source != target"), places, "target")
+        pulls = pulls.selectExpr("source AS node", "strength", "choice", "volume", "weight", "null AS inner_pull")
+        pulls = pulls.union(homes.selectExpr("node", "strength", "community", "volume", "null", "inner_pull"))
+        options = pulls.groupBy("node", "strength", "choice", "volume").agg(
+            F.expr("coalesce(sum(weight), 0) AS pull"),
+            F.expr("count(weight) AS degree"),
+            F.expr("max(inner_pull) AS known_pull"),
+        )
+        options = options.withColumn("stays", F.isnotnull("known_pull")).withColumn(
+            "gain", F.expr(f"(pull - strength / {self._total}D * (volume - if(stays, strength, 0))) / {self._total}D")
+        )
+        choices = options.groupBy("node", "strength").agg(
+            F.expr("max(struct(gain, stays, choice, volume)) AS best"),
+            F.expr("max(if(stays, struct(gain, choice, volume, pull, known_pull), null)) AS home"),
+            F.expr("sum(degree) AS degree"),
+        )
+        choices = choices.withColumn("inner_pull", F.expr("if(degree > 0, home.pull, home.known_pull)"))
+
+        # The figures are taken while the pass is written. The modularity leaves out the loops, which never change.
+        figures = Observation()
+        choices = choices.observe(
+            figures,
+            F.expr(f"sum(inner_pull - strength / {self._total}D * home.volume) / {self._total}D AS modularity"),
+            F.expr("2 * sum(best.gain - home.gain) AS promised"),
+            F.expr("sum(if(best.stays, 0, degree + 1)) AS n_stirred"),
+            F.expr("count(1) AS n_nodes"),
+        )
+        moves = f"pmod(xxhash64(node, '{self._number}.{number}'), {SITTING_OUT}) > 0"
+        if number == 0:
+            # While all nodes are alone, many choose each other. Only the greater of the two moves.
+            moves = "best.choice < home.choice"
+        columns = "home.choice AS community", "best.choice", f"if({moves}, best.choice, home.choice) AS next"
+        nodes = materialize(choices.selectExpr("node", "strength", "inner_pull", *columns), "community-nodes")
+        return _Pass(nodes, **figures.get)
+
+    def _join(
+        self, edges: DataFrame, nodes: DataFrame, end: str, how: str = "inner", are_few: bool = False
+    ) -> DataFrame:
+        if are_few:
+            return edges.join(F.broadcast(nodes), end, how)
+        return join_around(self._hubs and replace(self._hubs, columns=[end]), edges, nodes.hint("merge"), [end], how)

@@ -108,11 +108,16 @@ def lookup(
     if rows.isStreaming:
         return _salted_join(rows, table, keys, how, F.lit(STREAM_SALTS))
     hot_keys = find_hot_keys(rows if keys_from is None else keys_from, keys)
-    if hot_keys is None:
-        return rows.join(table, keys, how)
-    if repeatable:
+    if hot_keys and repeatable:
         is_hot = hot_keys.is_hot()
         rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+    return join_around(hot_keys, rows, table, keys, how)
+
+
+def join_around(hot_keys: HotKeys | None, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The shuffled join of `lookup`, for a caller who has found the hot keys of `rows` once for many joins."""
+    if hot_keys is None:
+        return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how, hot_keys.pieces_per_key())
 
 
