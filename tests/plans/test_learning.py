@@ -18,7 +18,7 @@ from trackmill.plans.learning.assignee_suggestions import (
 )
 from trackmill.plans.learning.backlog_forecast import backlog_forecast, days_needed
 from trackmill.plans.learning.lead_time_model import backtest_lead_times, lead_time_model
-from trackmill.plans.learning.similar_earlier_tickets import best_matches, similar_earlier_tickets
+from trackmill.plans.learning.similar_earlier_tickets import TicketIndex, best_matches, similar_earlier_tickets
 from trackmill.plans.learning.ticket_kind_classifier import classify_new_tickets, ticket_kind_classifier
 from trackmill.plans.tracker import QUARTER_END
 
@@ -227,5 +227,21 @@ class TestSimilarTickets:
         pairs = [(new, old) for new in range(40) for old in range(3) if old // 2 < new // 2]
         assert found == [(new, old, old + 1, pytest.approx(1)) for new, old in pairs]
 
+    def test_long_near_copies_meet_and_the_share_falls_for_matches_made_of_many_light_words(self, spark):
+        def text(*starts):
+            return " ".join(f"w{start + n}" for start in starts for n in range(40))
+
+        texts = [text(0, 100), text(0, 100) + " again", text(200, 300), text(200, 400), *map(text, range(500, 900, 50))]
+        texts = [f"{text} {f'a{n // 2}{n // 3} b{n // 2}{n // 3} ' * 2}" for n, text in enumerate(texts)]
+        tickets = [ticket(n, created_at=at(n), title=text) for n, text in enumerate(texts)]
+        index = TicketIndex(frame(spark, "tickets", [*tickets, ticket(99, board_id=2, title="a10 b10 a11 b11")]))
+        assert {(1, 0), (3, 2)} & set(rows_of(index.candidates(0.3), "ticket_id", "similar_ticket_id")) == {(1, 0)}
+        assert (3, 2, True) in rows_of(index.candidates(index.measure_share()))
+
+    def test_thresholds_rise_once_three_earlier_tickets_are_sure_to_match(self, spark):
+        tickets = [ticket(n, created_at=at(n), title=f"{'outage ' * 9 * (n < 5)} own{n}") for n in range(30)]
+        (fourth, risen), (fifth, _) = rows_of(TicketIndex(frame(spark, "tickets", tickets)).thresholds)
+        assert (fourth, fifth) == (3, 4) and 0.7 < risen < 0.95
+
     def test_no_tickets(self, spark):
         assert best_matches(frame(spark, "tickets")).collect() == []

@@ -1,93 +1,178 @@
 """For every ticket, the earlier tickets of its board that read most like it, so that known answers are reused.
 
-Similarity is the cosine of TF-IDF weights. With a ticket's words ordered from the rarest on, its `rest` at a word is
-the length of its vector from there on, and two tickets can gain at most the product of their rests from there.
-Tickets therefore meet only at words where that product is still large, which leaves out the common words, and only
-the pairs that have gained enough there are compared in full. No match is missed.
+Similarity is the cosine of TF-IDF weights, a sum of one product per common word. Most pairs of a board have some word
+in common, but the best matches nearly always owe a good share of their similarity to a single one. So:
+
+1. Each word's postings are put in bands by weight. A ticket's threshold rises from the least similarity to what
+   enough earlier tickets are sure to reach by one word alone, which the bands' first filing times tell.
+2. Tickets meet only at a word whose product is a given share of that threshold. Those with the same leading words meet
+   too, so that near copies of long texts are found.
+3. The share is measured, not assumed: a bounded sample of the tickets is searched exactly, and the share is the
+   greatest that finds the wanted part of their matches.
+
+Every ticket is searched for, and every pair that meets is compared in full, so all similarities are exact.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.text import words
 from trackmill.operators.ranking import top_per_group
 from trackmill.operators.skew import lookup, shuffle_partitions
-from trackmill.operators.timeline import Timeline, sum_before
 from trackmill.runtime.scratch import materialize
 from trackmill.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MIN_SIMILARITY = 0.3
 MATCHES = 3
-# The part of `MIN_SIMILARITY` that may come from words at which tickets do not meet.
-UNSEEN_SHARE = 0.6
-ROUNDING = 1e-9
+RECALL = 0.99
+SAMPLED_TICKETS = 1000
+# No more of a threshold is asked of one word, however few matches the sample has to show otherwise.
+MAX_SHARE = 0.3
+# A band holds the weights from a power of this down to the next.
+BAND_RATIO = 0.8
+LEADING_WORDS = 4
+# Any three of them are one more entry of the index, which is told from words by weighing more than they can.
+LEADING_WEIGHT = 2.0
+
+PAIR = ["ticket_id", "similar_ticket_id"]
 
 
 def word_vectors(tickets: DataFrame) -> DataFrame:
-    """`(ticket_id, board_id, created_at, vector)`: a ticket's `(rarity, word, weight)` of length one, rarest first."""
+    """`(ticket_id, board_id, created_at, vector)`: each `(weight, word)` of a unit vector, heaviest first.
+
+    A word that no other ticket has counts towards the length, but is not listed.
+    """
     in_text = F.explode(words(F.concat_ws(" ", "title", "description"))).alias("word")
     place = ["ticket_id", "board_id", "created_at"]
     counts = tickets.select(*place, in_text).groupBy(*place, F.xxhash64(F.lower("word")).alias("word")).count()
     counts = materialize(counts, "word-counts")
-    rarities = counts.groupBy("word").agg(F.log(tickets.count() / F.count("*")).alias("rarity")).where("rarity > 0")
-    weight = (F.col("count") * F.col("rarity")).alias("weight")
-    vectors = lookup(counts, rarities, ["word"]).groupBy(*place)
-    vectors = vectors.agg(F.sort_array(F.collect_list(F.struct("rarity", "word", weight)), asc=False).alias("vector"))
-    length = F.sqrt(F.aggregate("vector.weight", F.lit(0.0), lambda total, weight: total + weight * weight))
+    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    weight = F.col("count") * F.log(tickets.count() / F.col("holders"))
+    vectors = lookup(counts, holders, ["word"]).withColumn("weight", weight).where("weight > 0").groupBy(*place)
+    shared = F.collect_list(F.when(F.col("holders") > 1, F.struct("weight", "word")))
+    # Decimals add up alike in any order, so equal texts get equal vectors.
+    length = F.sqrt(F.sum(F.pow("weight", 2).cast("decimal(38, 18)")))
+    vectors = vectors.agg(F.sort_array(shared, asc=False).alias("vector"), length.alias("length")).where("length > 0")
     scaled = F.transform("vector", lambda entry: entry.withField("weight", entry["weight"] / F.col("length")))
-    return vectors.withColumn("length", length).select(*place, "length", scaled.alias("vector"))
-
-
-def promising_pairs(vectors: DataFrame) -> DataFrame:
-    """`(ticket_id, similar_ticket_id)` for at least each ticket's best matches, given which vectors are `wanted`."""
-    entries = vectors.select("ticket_id", "board_id", "created_at", "wanted", F.posexplode("vector"))
-    entries = entries.select("*", "col.word", "col.weight", F.pow("col.weight", 2).alias("square")).drop("col")
-    rest = F.sqrt(F.greatest(1 - F.col("before"), F.lit(0.0))).alias("rest")
-    entries = Timeline.of(entries, ["ticket_id"], ["pos"]).scan(before=sum_before("square")).rows()
-    unseen = UNSEEN_SHARE * MIN_SIMILARITY
-    entries = entries.select("board_id", "word", "wanted", "ticket_id", "created_at", "weight", rest)
-    entries = materialize(entries.where(F.col("rest") >= unseen), "rare-words")
-
-    other = F.struct("ticket_id", "created_at", "weight", "rest").alias("other")
-    # The join yields far more rows than it reads, so it is spread over all partitions however small its input is.
-    seekers = entries.repartition(shuffle_partitions(entries), "ticket_id")
-    sought = entries.where("wanted").select("board_id", "word", other)
-    return (
-        lookup(seekers, sought, ["board_id", "word"], keys_from=entries)
-        .where((F.col("other.created_at") < F.col("created_at")) & (F.col("rest") * F.col("other.rest") >= unseen))
-        .groupBy("ticket_id", F.col("other.ticket_id").alias("similar_ticket_id"))
-        .agg(F.sum(F.col("weight") * F.col("other.weight")).alias("gained"))
-        .where(F.col("gained") >= MIN_SIMILARITY - unseen - ROUNDING)
-        .drop("gained")
-    )
-
-
-def best_matches(tickets: DataFrame, limit: int = MATCHES) -> DataFrame:
-    """`(ticket_id, similar_ticket_id, match_rank, similarity)` for up to `limit` matches; older ones win ties.
-
-    Of tickets with the very same wording, only the first `limit` can be anyone's match, so only they are looked for.
-    """
-    vectors = materialize(word_vectors(tickets), "vectors")
-    wordings = vectors.select("ticket_id", "board_id", "created_at", F.xxhash64("vector").alias("wording"))
-    firsts = top_per_group(wordings, ["board_id", "wording"], [F.asc("created_at"), F.asc("ticket_id")], limit, "nth")
-    marked = vectors.join(firsts.select("ticket_id", "nth"), "ticket_id", "left")
-    pairs = materialize(promising_pairs(marked.withColumn("wanted", F.isnotnull("nth"))), "pairs")
+    return vectors.select(*place, scaled.alias("vector"))
 
-    weights = F.map_from_arrays("vector.word", "vector.weight").alias("weights")
-    others = vectors.select(F.col("ticket_id").alias("similar_ticket_id"), "created_at", weights)
-    both = lookup(pairs, others, ["similar_ticket_id"])
-    both = lookup(both, vectors.select("ticket_id", "vector"), ["ticket_id"], keys_from=pairs)
 
-    def add_product(total, entry):
-        return total + entry["weight"] * F.coalesce(F.try_element_at("weights", entry["word"]), F.lit(0.0))
+class TicketIndex:
+    """All tickets' vectors and postings, for finding up to `limit` matches of each.
 
-    similarity = F.least(F.aggregate("vector", F.lit(0.0), add_product), F.lit(1.0)).alias("similarity")
-    scored = both.select("ticket_id", "similar_ticket_id", "created_at", similarity)
-    best_first = [F.desc("similarity"), F.asc("created_at"), F.asc("similar_ticket_id")]
-    best = top_per_group(scored, ["ticket_id"], best_first, limit, "match_rank")
-    return best.where(F.col("similarity") >= MIN_SIMILARITY).select(*pairs.columns, "match_rank", "similarity")
+    Of tickets with equal vectors, only the first `limit` can be anyone's match, so only they are `wanted`.
+    """
+
+    def __init__(self, tickets: DataFrame, limit: int = MATCHES):
+        self._limit = limit
+        self._vectors = vectors = materialize(word_vectors(tickets), "vectors")
+        wordings = vectors.select("ticket_id", "board_id", "created_at", F.xxhash64("vector").alias("wording"))
+        oldest_first = [F.asc("created_at"), F.asc("ticket_id")]
+        firsts = top_per_group(wordings, ["board_id", "wording"], oldest_first, limit, "nth")
+        marked = vectors.join(firsts.select("ticket_id", "nth"), "ticket_id", "left")
+        entries = F.inline(F.concat("vector", _leading_words("vector")))
+        postings = marked.select("ticket_id", "board_id", "created_at", F.isnotnull("nth").alias("wanted"), entries)
+        self._postings = materialize(postings.withColumn("band", _band(F.col("weight"))), "postings")
+        self.thresholds = materialize(self._risen_thresholds(), "thresholds")
+
+    def measure_share(self, recall: float = RECALL, n_sampled: int = SAMPLED_TICKETS) -> float:
+        """The greatest share under which `recall` of the true matches of `n_sampled` tickets would meet."""
+        sample = self._vectors.select("ticket_id").orderBy(F.xxhash64("ticket_id"), "ticket_id").limit(n_sampled)
+        matches = self._with_thresholds(self.best_of(self.exact_candidates(materialize(sample, "sample"))))
+        shares = sorted(share for (share,) in matches.select(F.col("best_product") / F.col("threshold")).collect())
+        share = min([MAX_SHARE, *shares[math.floor(len(shares) * (1 - recall)) :]])
+        log.info("%d sampled matches give a share of %.3f", len(shares), share)
+        return share * (1 - 1e-9)
+
+    def exact_candidates(self, some: DataFrame) -> DataFrame:
+        """At least all pairs in which one of `some(ticket_id)` has a match."""
+        own = self._postings.join(some, "ticket_id", "left_semi").where(F.col("weight") < LEADING_WEIGHT)
+        gained = self._meetings(own, ["board_id", "word"]).groupBy(*PAIR).agg(F.sum("product").alias("gained"))
+        return gained.where(F.col("gained") >= MIN_SIMILARITY - 1e-9).select(PAIR)
+
+    def candidates(self, share: float) -> DataFrame:
+        """A row for each word at which a ticket meets an earlier one in the bands that `share` calls for."""
+        least_weight = share * F.col("threshold") / F.col("weight")
+        own = self._with_thresholds(self._postings).where(least_weight <= 1)
+        own = own.withColumn("band", F.explode(F.sequence(F.lit(0), _band(least_weight))))
+        met = self._meetings(own, ["board_id", "word", "band"])
+        return met.select(*PAIR, (F.col("product") >= share * F.col("threshold")).alias("is_enough"))
+
+    def best_of(self, pairs: DataFrame) -> DataFrame:
+        """The best of some distinct `pairs`, with `match_rank`, `similarity` and the `best_product` of one word."""
+        pairs = materialize(pairs, "pairs")
+        others = self._vectors.selectExpr("ticket_id AS similar_ticket_id", "created_at", "vector AS other")
+        both = lookup(pairs, others, ["similar_ticket_id"])
+        both = lookup(both, self._vectors.select("ticket_id", "vector"), ["ticket_id"], keys_from=pairs)
+
+        def product(word: Column) -> Column:
+            ours, theirs = (F.array_position(f"{side}.word", word).cast("int") - 1 for side in ("vector", "other"))
+            return F.col("vector")[ours]["weight"] * F.col("other")[theirs]["weight"]
+
+        both = both.withColumn("products", F.transform(F.array_intersect("vector.word", "other.word"), product))
+        leads_alike = F.arrays_overlap(_leading_words("vector")["word"], _leading_words("other")["word"])
+        cosine = F.aggregate("products", F.lit(0.0), lambda total, term: total + term)
+        scored = both.select(
+            *PAIR,
+            "created_at",
+            F.least(cosine, F.lit(1.0)).alias("similarity"),
+            F.when(leads_alike, 1.0).otherwise(F.array_max("products")).alias("best_product"),
+        )
+        best_first = [F.desc("similarity"), F.asc("created_at"), F.asc("similar_ticket_id")]
+        best = top_per_group(scored, ["ticket_id"], best_first, self._limit, "match_rank")
+        return best.where(F.col("similarity") >= MIN_SIMILARITY)
+
+    def _meetings(self, own: DataFrame, keys: list[str]) -> DataFrame:
+        """`own` postings beside the wanted, earlier ones that agree with them in `keys`, and the weights' `product`."""
+        # The join yields far more rows than it reads, so it is spread over all partitions however small its input is.
+        own = own.repartition(shuffle_partitions(own), "ticket_id")
+        other = F.struct("ticket_id", "created_at", "weight").alias("other")
+        met = lookup(own, self._postings.where("wanted").select(*keys, other), keys, keys_from=self._postings)
+        return met.where("other.created_at < created_at").withColumns(
+            {"similar_ticket_id": F.col("other.ticket_id"), "product": F.col("weight") * F.col("other.weight")}
+        )
+
+    def _risen_thresholds(self) -> DataFrame:
+        """`(ticket_id, threshold)` where one word gives `limit` earlier tickets more than the least similarity."""
+        heavy = self._postings.where((F.col("weight") > MIN_SIMILARITY) & (F.col("weight") < LEADING_WEIGHT))
+        firsts = top_per_group(heavy, ["board_id", "word", "band"], [F.asc("created_at")], self._limit, "nth")
+        full_at, floor = F.col("created_at").alias("full_at"), F.pow(BAND_RATIO, F.col("band") + 1).alias("floor")
+        full = firsts.where(F.col("nth") == self._limit).select("board_id", "word", full_at, floor)
+        sure = lookup(heavy, full, ["board_id", "word"]).where("full_at < created_at").groupBy("ticket_id")
+        sure = sure.agg(F.max(F.col("weight") * F.col("floor")).alias("threshold"))
+        return sure.where(F.col("threshold") > MIN_SIMILARITY)
+
+    def _with_thresholds(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.thresholds, ["ticket_id"], "left").fillna({"threshold": MIN_SIMILARITY})
+
+
+def best_matches(tickets: DataFrame, limit: int = MATCHES, recall: float = RECALL) -> DataFrame:
+    """`(ticket_id, similar_ticket_id, match_rank, similarity)` for about `recall` of each ticket's `limit` matches.
+
+    Older tickets win ties.
+    """
+    index = TicketIndex(tickets, limit)
+    pairs = index.candidates(index.measure_share(recall)).where("is_enough").select(PAIR).distinct()
+    return index.best_of(pairs).select(*PAIR, "match_rank", "similarity")
 
 
 def similar_earlier_tickets(spark: SparkSession, data_dir: str, *, limit: int = MATCHES) -> DataFrame:
     """List for each ticket the earlier tickets of its board with the most similar wording."""
     return best_matches(read_table(spark, data_dir, "tickets"), limit)
+
+
+def _band(weight: Column) -> Column:
+    return F.greatest(F.floor(F.log(weight) / math.log(BAND_RATIO)), F.lit(0))
+
+
+def _leading_words(vector: str) -> Column:
+    """An entry for each way to leave out one of the leading words."""
+    leading = F.slice(f"{vector}.word", 1, F.when(F.size(vector) > LEADING_WORDS, LEADING_WORDS).otherwise(0))
+    together = F.aggregate(leading, F.lit(0).cast("long"), lambda mixed, word: mixed.bitwiseXOR(word))
+    weight = F.lit(LEADING_WEIGHT).alias("weight")
+    return F.transform(leading, lambda word: F.struct(weight, together.bitwiseXOR(word).alias("word")))
