@@ -9,7 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, change, comment, frame, member, rows_of, stopping_once, ticket, worklog, write_tables
+from tests.support import (
+    at,
+    change,
+    comment,
+    frame,
+    member,
+    rows_of,
+    stopping_once,
+    ticket,
+    work_done,
+    worklog,
+    write_tables,
+)
 from trackmill.catalog import JOBS
 from trackmill.plans.tracker import status_events
 from trackmill.plans.upkeep import activity_warehouse_load, ticket_archive_export
@@ -48,6 +60,19 @@ def test_ticket_state_survives_late_repeated_and_interrupted_batches(spark, tmp_
     assert rows_of(state.current()) == [(1, "done", "high", None, None, 4, at(4))]
 
 
+def test_one_change_shuffles_neither_the_states_nor_the_periods_of_other_tickets(spark, tmp_path, events):
+    tickets, one_change = [ticket(n) for n in range(2000)], [change(1, 4, at(1), "done")]
+    state, history = TicketState(spark, str(tmp_path / "state")), StatusHistory(spark, str(tmp_path / "history"))
+    state.add_tickets(frame(spark, "tickets", tickets))
+    history.merge(events(tickets))
+    with work_done(spark) as work:
+        state.merge(frame(spark, "ticket_changes", one_change))
+        history.merge(events(changes=one_change))
+    assert work["rows"] < 50
+    assert rows_of(state.current().groupBy("status").count()) == [("done", 1), ("open", 1999)]
+    assert history.periods().count() == 2001
+
+
 def test_quarantined_changes_apply_when_their_ticket_arrives(spark, tmp_path):
     state = TicketState(spark, str(tmp_path))
     state.merge(frame(spark, "ticket_changes", [change(1, 1, at(1), "blocked"), change(2, 2, at(1), "done")]))

@@ -3,10 +3,13 @@ from datetime import date
 
 import pytest
 
-from tests.support import folders_read, rows_of
+from tests.support import folders_read, rows_of, work_done
+from trackmill.runtime.scratch import materialize
+from trackmill.runtime.sizes import input_bytes
 from trackmill.session import scoped_settings
 from trackmill.sources import store as store_module
-from trackmill.sources.store import IDS_SETTING, MAX_PARTITIONS, Store, Table, month_label
+from trackmill.sources.spans import BUCKETS_SETTING, BYTES_SETTING, DAYS_SETTING, IDS_SETTING, MAX_PARTITIONS, Load
+from trackmill.sources.store import KEPT_COMMITS_SETTING, Store, Table, month_label
 
 SCHEMA = "id INT, name STRING"
 
@@ -112,3 +115,43 @@ def test_months_are_replaced_or_emptied_one_by_one(spark, store):
         table.write(spark.createDataFrame([(day, 1) for day in days], schema))
         table.write(spark.createDataFrame([(days[1], 2)], schema), replacing=["2024-02", "2024-03"])
     assert rows_of(table.read()) == [(days[0], 1), (days[1], 2)]
+
+
+def test_spans_follow_the_bytes_of_the_first_load_unless_the_session_sets_them(spark, tmp_path, at_scale):
+    rows = spark.range(40_000).selectExpr("if(id = 0, 1L << 60, id) AS id", "date '2024-01-01' + int(id / 100) AS day")
+    load = Load(materialize(rows, "load"), "day", "id")
+    with scoped_settings(spark, {BYTES_SETTING: str(input_bytes(load.rows) // 20)}):
+        assert load.spans() == pytest.approx({IDS_SETTING: 2000, DAYS_SETTING: 20, BUCKETS_SETTING: 20}, rel=0.1)
+        assert Store(spark, str(tmp_path), load).manifest()["spans"] == load.spans() | {IDS_SETTING: 40}
+
+
+def test_untouched_rows_are_copied_without_a_shuffle(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    table = Table(store, "names", SCHEMA, ["id"], store.id_block("id"))
+    with store.commit():
+        table.write(spark.range(5000).selectExpr("id", "'old' AS name"))
+    with work_done(spark) as work, store.commit():
+        table.upsert(spark.sql("SELECT 7 AS id, 'new' AS name"))
+    assert work["rows"] < 10 and rows_of(table.read().groupBy("name").count()) == [("new", 1), ("old", 4999)]
+
+
+def test_expiry_bounds_the_files_over_many_batches_and_spares_those_of_earlier_runs(spark, tmp_path):
+    def upsert(table, number):
+        with table.store.commit():
+            table.upsert(spark.sql(f"SELECT {number % 20} AS id, '{number}' AS name"), ["0"])
+
+    def open_table():
+        store = Store(spark, str(tmp_path))
+        return Table(store, "names", SCHEMA, ["id"], store.id_block("id"))
+
+    upsert(open_table(), 0)
+    of_earlier_run = set(tmp_path.rglob("*.parquet"))
+    with scoped_settings(spark, {KEPT_COMMITS_SETTING: "2"}):
+        table = open_table()
+    for number in range(50):
+        last_published = table.read()
+        upsert(table, number)
+        assert len(list(tmp_path.glob("names/*"))) <= 3
+    assert rows_of(table.read()) == sorted((number % 20, str(number)) for number in range(30, 50))
+    assert last_published.count() == 20
+    assert of_earlier_run < set(files := list(tmp_path.rglob("*.parquet"))) and len(files) < 40

@@ -8,7 +8,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, at, change, comment, folders_read, frame, member, rows_of, stopping_once, ticket
+from tests.support import (
+    arrow_table,
+    at,
+    change,
+    comment,
+    folders_read,
+    frame,
+    member,
+    rows_of,
+    stopping_once,
+    ticket,
+    work_done,
+)
+from trackmill.functions.strict_json import LAST_FIELD_WINS
 from trackmill.session import scoped_settings
 from trackmill.sources.tables import BATCH_BYTES_SETTING, stream_table, table_path
 from trackmill.streaming.intake_request_upsert import IntakeRequests, intake_request_upsert
@@ -115,6 +128,32 @@ def test_one_very_late_row_leaves_the_partitions_in_between_unread(spark, tmp_pa
     assert in_between and read and not read & in_between
 
 
+def merge(job, table, records):
+    with scoped_settings(job.spark, LAST_FIELD_WINS), job.store.commit():
+        job.merge(job.prepare(frame(job.spark, table, records)))
+
+
+@pytest.mark.parametrize("job_type", [EditSessions, StalledTickets])
+def test_one_change_shuffles_no_rows_of_other_keys(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path))
+    merge(job, "ticket_changes", [change(n, n, at(n % 2 * 9), "blocked", actor_id=n) for n in range(2000)])
+    before = set(rows_of(job.result()))
+    with work_done(spark) as work:
+        merge(job, "ticket_changes", [change(-1, 4, at(minutes=1), "blocked", actor_id=4)])
+    assert work["rows"] < 50 and len(before ^ set(rows_of(job.result()))) == 2
+
+
+def test_a_batch_of_requests_leaves_the_other_buckets_unread(spark, tmp_path, boards):
+    job = IntakeRequests(spark, str(tmp_path), boards)
+    upserts = [message(n, 0, ref=f"r{n}", version=1, action="upsert", board="AA") for n in range(800)]
+    merge(job, "intake_messages", upserts)
+    buckets = set(job.requests.folders())
+    with folders_read() as read, work_done(spark) as work:
+        merge(job, "intake_messages", [message(-1, 1, ref="r5", version=2, action="delete")])
+    assert len(buckets) == 8 and len(buckets & read) == 1 and work["rows"] < 20
+    assert job.result().count() == 799
+
+
 def test_a_table_may_grow_by_any_number_of_files(activity):
     for change_ids in ([0], [1, 2]):
         for change_id in change_ids:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from trackmill.functions.text import clean, strict_date
 from trackmill.operators.skew import orphans
 from trackmill.plans.tracker import OPEN
-from trackmill.runtime.scratch import scratch_path
-from trackmill.sources.deliveries import EVER, check_resumable, split_by_arrival
+from trackmill.runtime.scratch import materialize, scratch_path
+from trackmill.sources.deliveries import DELIVERIES, EVER, check_resumable, split_by_arrival
+from trackmill.sources.spans import Load
 from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import SCHEMAS, read_tables
 
@@ -30,8 +31,8 @@ class TicketState:
     Together with the log of merged changes, this makes the order and repetition of batches irrelevant.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.store = Store(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, first_load: Load | None = None):
+        self.store = Store(spark, folder, first_load)
         block, period = self.store.id_block("ticket_id"), self.store.period(F.col("received_at"))
         self.changes = Table(self.store, "changes", SCHEMAS["ticket_changes"], ["change_id"], period)
         self.quarantine = Table(self.store, "quarantine", SCHEMAS["ticket_changes"], ["change_id"], block)
@@ -46,12 +47,12 @@ class TicketState:
             self.state.write(new)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes. Those of unknown tickets go to quarantine."""
+        """Apply a batch of changes to the tickets that it names. Those of unknown tickets go to quarantine."""
         with self.store.commit():
             fresh = self.changes.append_unseen(changes).rows
             touched = self.state.partitions_of(fresh)
-            before = self.state.read(touched)
-            self.state.write(_with_changes(before, fresh), replacing=touched)
+            before = materialize(self.state.matching(fresh, ["ticket_id"], touched), "touched-states")
+            self.state.replace(before, _with_changes(before, fresh), touched)
             self.quarantine.write(orphans(fresh, before, ["ticket_id"]))
 
     def current(self) -> DataFrame:
@@ -113,13 +114,19 @@ def _with_changes(states: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def ticket_state_merge(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, since: datetime = EVER
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    since: datetime = EVER,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Load the tickets, merge their changes batch by batch as they arrived, and return the stored state."""
     tickets, changes = read_tables(spark, data_dir, "tickets", "ticket_changes")
-    state = TicketState(spark, work_dir or scratch_path(spark, "ticket-state"))
+    load = Load(changes, "received_at", "ticket_id")
+    state = TicketState(spark, work_dir or scratch_path(spark, "ticket-state"), load)
     check_resumable(state.store, since)
     state.add_tickets(tickets)
-    for batch in split_by_arrival(changes, "received_at", since=since):
+    for batch in split_by_arrival(changes, "received_at", deliveries, since=since):
         state.merge(batch)
     return state.current()

@@ -11,6 +11,7 @@ from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import STATUS_EVENT_KEY, STATUS_EVENT_ORDER, STATUS_EVENT_SCHEMA, status_events
 from trackmill.runtime.scratch import materialize, reusable, scratch_path
 from trackmill.sources.deliveries import EVER, check_resumable, split_by_arrival
+from trackmill.sources.spans import Load
 from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import read_tables
 
@@ -55,8 +56,8 @@ class StatusHistory:
     that have `ended` are kept apart from each ticket's `current` one, so that changes in order only add to them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.store = Store(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, first_load: Load | None = None):
+        self.store = Store(spark, folder, first_load)
         block = self.store.id_block("ticket_id")
         self.events = Table(self.store, "events", STATUS_EVENT_SCHEMA, STATUS_EVENT_KEY, block)
         self.ended = Table(self.store, "ended", PERIOD_SCHEMA, ["ticket_id", "seq"], block)
@@ -68,17 +69,19 @@ class StatusHistory:
         Each ticket is rebuilt from the period that holds its earliest new event. The periods before it stay.
         """
         with self.store.commit():
-            fresh, touched = self.events.append_unseen(events)
-            place, restart = F.struct(*STATUS_EVENT_ORDER), F.col("restart")
-            restarts = reusable(fresh.groupBy("ticket_id").agg(F.min(place).alias("restart")), "restarts")
-            replayed = lookup(self.events.read(touched), restarts, ["ticket_id"]).where(place >= restart)
-            stale = lookup(self._stored(touched), restarts, ["ticket_id"]).where("end IS NULL OR end > restart")
-            stale = reusable(stale, "stale-periods")
-            rebuilt = status_periods(reusable(replayed, "replayed"), resumed=stale.where(F.col("start") < restart))
-            rebuilt = materialize(rebuilt, "periods")
-            has_ended = F.col("end").isNotNull()
+            is_first = not self.events.folders()
+            replayed, touched = self.events.append_unseen(events)
+            stale = resumed = self._stored([])
+            if not is_first:
+                place, restart = F.struct(*STATUS_EVENT_ORDER), F.col("restart")
+                restarts = materialize(replayed.groupBy("ticket_id").agg(F.min(place).alias("restart")), "restarts")
+                replayed = lookup(self.events.read(touched), restarts, ["ticket_id"]).where(place >= restart)
+                stale = lookup(self._stored(touched), restarts, ["ticket_id"]).where("end IS NULL OR end > restart")
+                replayed, stale = reusable(replayed, "replayed"), materialize(stale, "stale-periods")
+                resumed = stale.where(F.col("start") < restart)
+            rebuilt, has_ended = materialize(status_periods(replayed, resumed), "periods"), F.col("end").isNotNull()
             self.ended.replace(stale.where(has_ended), rebuilt.where(has_ended))
-            self.current.replace(restarts, rebuilt.where(~has_ended), touched)
+            self.current.replace(stale.where(~has_ended), rebuilt.where(~has_ended), touched)
 
     def periods(self) -> DataFrame:
         """`(ticket_id, seq, status, change_id, valid_from, valid_to)` for every period."""
@@ -94,7 +97,8 @@ def ticket_status_history(
 ) -> DataFrame:
     """Build the status history from early arrivals, merge the later ones, and return the stored periods."""
     tickets, changes = read_tables(spark, data_dir, "tickets", "ticket_changes")
-    history = StatusHistory(spark, work_dir or scratch_path(spark, "status-history"))
+    load = Load(changes, "received_at", "ticket_id")
+    history = StatusHistory(spark, work_dir or scratch_path(spark, "status-history"), load)
     check_resumable(history.store, since)
     # Tickets carry no time of arrival, so `since` cannot tell which of them are new.
     events = status_events(history.current.unseen(tickets), changes.where(F.col("received_at") >= ntz(since)))

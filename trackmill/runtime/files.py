@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -59,5 +60,17 @@ class Folder:
         finally:
             self._fs.delete(self._child(name), True)
 
+    def new_subfolder(self, prefix: str) -> "OwnFolder":
+        """A uniquely named subfolder, which its first write creates."""
+        return OwnFolder(self._spark, f"{self.path}/{prefix}-{uuid4().hex[:12]}")
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class OwnFolder(Folder):
+    """A folder that this process has made, and so may remove."""
+
+    def remove(self, name: str = "") -> None:
+        """Remove the subfolder `name`, or else the whole folder."""
+        self._fs.delete(self._child(name), True)

@@ -2,7 +2,8 @@
 
 A batch reads only the partitions that it touches. It adds rows to them, or writes them anew. Every write goes to a
 new folder, which readers see only once a numbered commit file lists it, so a job that stops halfway leaves nothing
-visible. No file is overwritten or removed. A store has one writer at a time and any number of readers.
+visible. No file is overwritten, and none is removed unless the session asks for that. A store has one writer at a time
+and any number of readers.
 """
 
 import json
@@ -10,28 +11,27 @@ import logging
 import threading
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackmill.functions.numbers import floor_div
 from trackmill.operators.skew import lookup, narrowed
-from trackmill.runtime.files import Folder
+from trackmill.runtime.files import Folder, OwnFolder
 from trackmill.runtime.scratch import reusable, short_lived_scratch
+from trackmill.runtime.sizes import input_bytes
+from trackmill.sources.spans import BUCKETS_SETTING, DAYS_SETTING, IDS_SETTING, MAX_PARTITIONS, Load, choose_spans
 
 log = logging.getLogger(__name__)
 
-# How much one partition spans. A store keeps the values that were in force at its first commit.
-IDS_SETTING = "spark.trackmill.idsPerPartition"
-DAYS_SETTING = "spark.trackmill.daysPerPartition"
-DEFAULT_SPANS = {IDS_SETTING: 1 << 18, DAYS_SETTING: 28}
-# Partition numbers start over after this many, so that scattered ids or dates cannot make more.
-MAX_PARTITIONS = 4096
+# If set, a store removes the folders that it wrote itself once this many commits in a row have not listed them.
+KEPT_COMMITS_SETTING = "spark.trackmill.keptCommits"
 # A partition with this many folders is written anew as one the next time that rows are added to its table.
 MAX_FOLDERS = 16
+SMALL_FILE_BYTES = 16 << 20
 
 PARTITION = "part"
 
@@ -43,11 +43,18 @@ class _OpenCommit(threading.local):
 
 
 class Store:
-    """A folder of tables, plus a few JSON `properties`, that change together or not at all."""
+    """A folder of tables, plus a few JSON `properties`, that change together or not at all.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A new store sizes its partitions for `first_load`, if it is given, and keeps those spans from then on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, first_load: Load | None = None):
         self.spark = spark
         self.path = path
+        self._first_load = first_load
+        self._kept_commits = int(spark.conf.get(KEPT_COMMITS_SETTING, "0"))
+        # For each folder that this object has written, the last version that listed each of its partitions.
+        self._last_listed: dict[OwnFolder, dict[str, int]] = {}
         self._commits = Folder(spark, f"{path}/_commits")
         self._open = _OpenCommit()
         self._known_version = 0
@@ -67,6 +74,7 @@ class Store:
                 yield
             self._commits.publish_text(_commit_name(manifest["version"]), json.dumps(manifest))
             log.info("published version %d of %s", manifest["version"], self.path)
+            self._expire(manifest)
         finally:
             self._open.manifest = None
 
@@ -76,8 +84,7 @@ class Store:
             return self._open.manifest
         if version := self._last_version():
             return json.loads(self._commits.read_text(_commit_name(version)))
-        spans = {name: int(self.spark.conf.get(name, str(default))) for name, default in DEFAULT_SPANS.items()}
-        return {"version": 0, "spans": spans, "properties": {}, "tables": {}}
+        return {"version": 0, "spans": self._first_spans, "properties": {}, "tables": {}}
 
     def staged(self) -> dict:
         """The manifest of the open commit, to be changed in place."""
@@ -93,6 +100,43 @@ class Store:
         """A partition per range of days."""
         return self._ranged(F.unix_date(moment.cast("date")), DAYS_SETTING)
 
+    def hash_bucket(self, column: str) -> Column:
+        """A partition per hash of a key that has no useful order."""
+        if BUCKETS_SETTING not in (spans := self.manifest()["spans"]):
+            raise ValueError(f"{self.path} was written without hash buckets, and must be rebuilt in a new folder")
+        return F.pmod(F.xxhash64(column), F.lit(spans[BUCKETS_SETTING]))
+
+    def save(self, table: str, writer: DataFrameWriter) -> dict[str, str]:
+        """Write rows by their `PARTITION` to a new folder, and return the subfolder of each partition that got some."""
+        version = self.staged()["version"]
+        folder = Folder(self.spark, f"{self.path}/{table}").new_subfolder(f"{version:012}")
+        writer.save(folder.path, partitionBy=PARTITION)
+        names = folder.names(f"{PARTITION}=*")
+        if self._kept_commits > 0:
+            self._last_listed[folder] = dict.fromkeys(names, version - 1)
+        return {name.removeprefix(f"{PARTITION}="): self._listed_name(folder, name) for name in names}
+
+    @cached_property
+    def _first_spans(self) -> dict[str, int]:
+        return choose_spans(self.spark, self._first_load)
+
+    def _expire(self, manifest: dict) -> None:
+        """Remove this object's own folders that recent commits have not listed. Those of earlier runs always stay."""
+        listed = {name for table in manifest["tables"].values() for names in table.values() for name in names}
+        for folder, versions in list(self._last_listed.items()):
+            for name, version in list(versions.items()):
+                if self._listed_name(folder, name) in listed:
+                    versions[name] = manifest["version"]
+                elif manifest["version"] - version >= self._kept_commits:
+                    folder.remove(name)
+                    del versions[name]
+            if not versions:
+                folder.remove()
+                del self._last_listed[folder]
+
+    def _listed_name(self, folder: Folder, name: str) -> str:
+        return f"{folder.path}/{name}".removeprefix(f"{self.path}/")
+
     def _ranged(self, number: Column, setting: str) -> Column:
         span = self.manifest()["spans"][setting]
         return floor_div(F.pmod(number, F.lit(span * MAX_PARTITIONS)), span)
@@ -135,9 +179,9 @@ class Table:
         self.store = store
         self.name = name
         self.key = list(key)
-        self._schema = StructType.fromDDL(schema)
+        self.partition = F.lit("all") if partition is None else partition.cast("string")
         self._is_partitioned = partition is not None
-        self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
+        self._schema = StructType.fromDDL(schema)
         self._format = file_format
         self._options = dict(options or {})
 
@@ -155,11 +199,17 @@ class Table:
         """The stored partitions to which some of `rows` belong."""
         if not (stored := self._stored()):
             return []
-        return [partition for (partition,) in rows.select(self._partition).distinct().collect() if partition in stored]
+        return [partition for (partition,) in rows.select(self.partition).distinct().collect() if partition in stored]
 
-    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> Written:
-        """Add `rows`, after emptying the partitions `replacing`. `rows` may be computed from those."""
-        added = self._save(rows)
+    def write(self, rows: DataFrame, replacing: Collection[str] = (), copied: DataFrame | None = None) -> Written:
+        """Add `rows`, after emptying the partitions `replacing`. `rows` may be computed from those.
+
+        `copied` are the rows of those partitions that stay as they are. They go from file to file without a shuffle,
+        until the files have become so many and so small that they are gathered again.
+        """
+        if copied is not None and self._is_fragmented(replacing):
+            rows, copied = self._typed(rows).unionByName(copied), None
+        added = self._save(rows, copied)
         stored = self.store.staged()["tables"].setdefault(self.name, {})
         for partition in replacing:
             stored.pop(partition, None)
@@ -175,34 +225,48 @@ class Table:
 
     def unseen(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The `rows` whose key, which must not be null, is not in the table."""
-        partitions = self.partitions_of(rows) if partitions is None else partitions
+        partitions = self._worth_reading(rows) if partitions is None else partitions
         return rows.join(narrowed(self.read(partitions).select(*self.key), rows, self.key), self.key, "left_anti")
 
     def append_unseen(self, rows: DataFrame) -> Written:
         """Add one copy of each row whose key is not in the table yet."""
         distinct = rows.select(*self._schema.names).dropDuplicates(self.key)
-        return self.write(self.unseen(distinct, self.partitions_of(rows)))
+        return self.write(self.unseen(distinct, self._worth_reading(rows)))
 
     def matching(self, rows: DataFrame, columns: Sequence[str], partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows that agree with one of `rows` in `columns`, which must determine the partition."""
-        partitions = self.partitions_of(rows) if partitions is None else partitions
-        stored, wanted = self.read(partitions), rows.select(*columns).distinct()
-        # A whole key is stored once, so it cannot be hot.
-        if set(columns) == set(self.key) or not partitions:
-            return stored.join(wanted, list(columns), "left_semi")
-        return lookup(stored, wanted, columns, "left_semi")
+        partitions = self._worth_reading(rows) if partitions is None else partitions
+        return self._agreeing(rows, columns, partitions, "left_semi")
+
+    def replace_matching(
+        self, rows: DataFrame, columns: Sequence[str], new: DataFrame, partitions: Collection[str]
+    ) -> Written:
+        """Put `new` in place of what is `matching` the `rows`. The other rows of `partitions` are only copied."""
+        staying = self._agreeing(rows, columns, partitions, "left_anti")
+        return self.write(new, replacing=partitions, copied=staying)
 
     def replace(self, old: DataFrame, new: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Remove the rows with the keys of `old` and add `new`. Only the partitions of `old` are written anew."""
         partitions = self.partitions_of(old) if partitions is None else partitions
         staying = self.read(partitions).join(old.select(*self.key), self.key, "left_anti")
-        self.write(self._typed(new).unionByName(staying), replacing=partitions)
+        self.write(new, replacing=partitions, copied=staying)
 
     def upsert(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Insert or update `rows`, whose keys must be distinct and not null."""
         rows = reusable(rows, "upserts") if self.folders(partitions) else rows
         self.replace(rows, rows, partitions)
 
+    def _worth_reading(self, rows: DataFrame) -> list[str]:
+        """At least `partitions_of` the `rows`. With a single stored partition, finding out would save nothing."""
+        return list(stored) if len(stored := self._stored()) == 1 else self.partitions_of(rows)
+
+    def _agreeing(self, rows: DataFrame, columns: Sequence[str], partitions: Collection[str], how: str) -> DataFrame:
+        stored, wanted = self.read(partitions), rows.select(*columns).distinct()
+        # A whole key is stored once, so it cannot be hot.
+        if set(columns) == set(self.key) or not partitions:
+            return stored.join(wanted, list(columns), how)
+        return lookup(stored, wanted, columns, how)
+
     def _stored(self) -> dict[str, list[str]]:
         return self.store.manifest()["tables"].get(self.name, {})
 
@@ -215,17 +279,21 @@ class Table:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
 
-    def _save(self, rows: DataFrame) -> dict[str, str]:
+    def _is_fragmented(self, partitions: Collection[str]) -> bool:
+        stored = self.read(partitions)
+        return len(stored.inputFiles()) >= MAX_FOLDERS * len(partitions) + input_bytes(stored) // SMALL_FILE_BYTES
+
+    def _save(self, rows: DataFrame, copied: DataFrame | None = None) -> dict[str, str]:
         """Write `rows`, sorted by key, and return the new folder of each partition that got some."""
-        folder = f"{self.name}/{self.store.staged()['version']:012}-{uuid4().hex[:8]}"
-        placed = self._typed(rows).withColumn(PARTITION, self._partition)
+        placed = self._typed(rows).withColumn(PARTITION, self.partition)
         if self._is_partitioned:
             # This gives few files per partition, and still lets Spark split a large partition over many tasks.
-            placed = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.key)
-        path = f"{self.store.path}/{folder}"
-        placed.write.save(path, self._format, partitionBy=PARTITION, **self._options)
-        names = Folder(self.store.spark, path).names(f"{PARTITION}=*")
-        return {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in names}
+            placed = placed.hint("rebalance", PARTITION)
+        if copied is not None:
+            placed = placed.union(self._typed(copied).withColumn(PARTITION, self.partition))
+        if self._is_partitioned:
+            placed = placed.sortWithinPartitions(PARTITION, *self.key)
+        return self.store.save(self.name, placed.write.format(self._format).options(**self._options))
 
 
 def month_label(date_column: str) -> Column:

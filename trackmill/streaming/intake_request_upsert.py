@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.strict_json import LAST_FIELD_WINS
 from trackmill.runtime.scratch import materialize, scratch_path
+from trackmill.sources.deliveries import DELIVERIES
+from trackmill.sources.spans import Load
 from trackmill.sources.store import Table
-from trackmill.sources.tables import read_table
+from trackmill.sources.tables import read_tables
 from trackmill.streaming.intake import ACCEPTED, UPSERT, check_messages
 from trackmill.streaming.job import StreamJob
 
@@ -30,18 +32,17 @@ def winners(candidates: DataFrame) -> DataFrame:
 class IntakeRequests(StreamJob):
     """Keeps each request's winning message. A delete stays in the table, hidden, so no older upsert can revive it.
 
-    Refs have no order, so a batch finds its requests by scanning that one column. The table is partitioned by when
-    a request was first heard of, and only the periods that hold one of the batch's requests are written anew.
+    The table is partitioned by a hash of the ref. A batch reads only its own buckets, and judges only its own requests.
     """
 
     inputs = ("intake_messages",)
     settings = LAST_FIELD_WINS
 
-    def __init__(self, spark: SparkSession, folder: str, boards: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, boards: DataFrame, first_load: Load | None = None):
+        super().__init__(spark, folder, first_load)
         self.boards = boards
-        period = self.store.period(F.col("first_received_at"))
-        self.requests = Table(self.store, "requests", REQUEST_SCHEMA, ["request_ref"], period)
+        bucket = self.store.hash_bucket("request_ref")
+        self.requests = Table(self.store, "requests", REQUEST_SCHEMA, ["request_ref"], bucket)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages
@@ -49,15 +50,19 @@ class IntakeRequests(StreamJob):
     def merge(self, batch: DataFrame) -> None:
         usable = check_messages(batch, self.boards).where(F.col("verdict") == ACCEPTED)
         arrived = materialize(winners(usable.withColumnRenamed("received_at", "first_received_at")), "winners")
-        touched = self.requests.partitions_of(self.requests.read().join(arrived, "request_ref", "left_semi"))
-        self.requests.write(winners(arrived.unionByName(self.requests.read(touched))), replacing=touched)
+        touched = self.requests.partitions_of(arrived)
+        stored = self.requests.matching(arrived, ["request_ref"], touched)
+        self.requests.replace(arrived, winners(arrived.unionByName(stored)), touched)
 
     def result(self) -> DataFrame:
         """The requests whose winning message is an upsert, with the values of that message alone."""
         return self.requests.read().where(F.col("request_action") == UPSERT).drop("request_action")
 
 
-def intake_request_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def intake_request_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Stream the intake messages into a table of the requests that are current."""
-    boards = read_table(spark, data_dir, "boards")
-    return IntakeRequests(spark, work_dir or scratch_path(spark, "requests"), boards).catch_up(data_dir).result()
+    boards, messages = read_tables(spark, data_dir, "boards", "intake_messages")
+    requests = IntakeRequests(spark, work_dir or scratch_path(spark, "requests"), boards, Load(messages, "received_at"))
+    return requests.catch_up(data_dir, deliveries).result()

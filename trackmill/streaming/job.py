@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackmill.runtime.scratch import short_lived_scratch
 from trackmill.session import scoped_settings
 from trackmill.sources.deliveries import DELIVERIES, split_by_arrival
+from trackmill.sources.spans import Load
 from trackmill.sources.store import Store
 from trackmill.sources.tables import stream_table
 
@@ -30,9 +31,9 @@ class StreamJob(ABC):
     # Session settings that apply to this job's stream alone.
     settings: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, first_load: Load | None = None):
         self.spark = spark
-        self.store = Store(spark, folder)
+        self.store = Store(spark, folder, first_load)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -68,12 +69,12 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self, data_dir: str) -> Self:
+    def catch_up(self, data_dir: str, deliveries: int = DELIVERIES) -> Self:
         """Stream the files of the job's raw tables in `data_dir` that it has not read yet, then stop.
 
         A micro-batch holds whole files, and one file of a backlog may span months. Each micro-batch is
-        therefore published in several deliveries.
+        therefore published in several `deliveries`. One is enough for a run that is not far behind.
         """
         streams = (stream_table(self.spark, data_dir, name) for name in self.inputs)
-        self.start(*streams, deliveries=DELIVERIES).awaitTermination()
+        self.start(*streams, deliveries=deliveries).awaitTermination()
         return self

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import slot_of
 from trackmill.runtime.scratch import scratch_path
+from trackmill.sources.deliveries import DELIVERIES
+from trackmill.sources.spans import Load
 from trackmill.sources.store import Table
+from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob
 
 MAX_GAP = timedelta(minutes=30)
@@ -50,13 +53,14 @@ def extend_sessions(sessions: DataFrame, edits: DataFrame) -> DataFrame:
 class EditSessions(StreamJob):
     """Keeps all sessions, open or not, in a table, so that an edit of any lateness can still reach them.
 
-    Spark's `session_window` would need a watermark or rewrite every session in every batch.
+    Spark's `session_window` would need a watermark or rewrite every session in every batch. Here a batch sorts only
+    the nearby sessions of its own accounts.
     """
 
     inputs = ("ticket_changes",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, first_load: Load | None = None):
+        super().__init__(spark, folder, first_load)
         start, end = F.col("session_start"), F.col("session_end")
         by_end = F.when(end - start > LONG_SESSION, LONG).otherwise(self.store.period(end).cast("string"))
         self.edits = Table(self.store, "edits", EDIT_SCHEMA, ["change_id"], self.store.period(F.col("changed_at")))
@@ -74,13 +78,18 @@ class EditSessions(StreamJob):
         ends = F.array(*(F.col("changed_at") + F.lit(shift) for shift in (-MAX_GAP, MAX_GAP + LONG_SESSION)))
         extremes = fresh.select(F.explode(ends).alias("session_end")).withColumn("session_start", F.col("session_end"))
         nearby = [LONG, *self.sessions.partitions_of(extremes)]
-        self.sessions.write(extend_sessions(self.sessions.read(nearby), fresh), replacing=nearby)
+        extended = extend_sessions(self.sessions.matching(fresh, ["actor_id"], nearby), fresh)
+        self.sessions.replace_matching(fresh, ["actor_id"], extended, nearby)
 
     def result(self) -> DataFrame:
         """`(actor_id, session_start, session_end, n_changes, n_status_changes)`, open sessions included."""
         return self.sessions.read()
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_edit_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Stream the ticket changes into each account's sessions, which end after 30 quiet minutes."""
-    return EditSessions(spark, work_dir or scratch_path(spark, "sessions")).catch_up(data_dir).result()
+    load = Load(read_table(spark, data_dir, "ticket_changes"), "changed_at")
+    sessions = EditSessions(spark, work_dir or scratch_path(spark, "sessions"), load)
+    return sessions.catch_up(data_dir, deliveries).result()

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.timestamps import ntz, slot_of
 from trackmill.plans.tracker import STARTED_STATUSES, new_value_of
-from trackmill.runtime.scratch import reusable, scratch_path
+from trackmill.runtime.scratch import materialize, reusable, scratch_path
+from trackmill.sources.deliveries import DELIVERIES
+from trackmill.sources.spans import Load
 from trackmill.sources.store import Table
+from trackmill.sources.tables import read_table
 from trackmill.streaming.job import StreamJob
 
 MAX_SILENCE = timedelta(hours=168)
+TICKET = ["ticket_id"]
 WEEK_SCHEMA = """ticket_id BIGINT, week BIGINT, first_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ,
     last_edit STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT>,
     last_status STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT, status: STRING>"""
@@ -47,14 +51,14 @@ def find_silences(weeks: DataFrame) -> DataFrame:
 class StalledTickets(StreamJob):
     """Raises, corrects and withdraws alerts. Its clock is the greatest `received_at` seen so far.
 
-    Silences that are not too long yet wait in `pending`. A batch revisits the partitions of the tickets that it
-    changes, and of those whose week of grace ran out as it moved the clock.
+    Silences that are not too long yet wait in `pending`. A batch works out anew only the silences of the tickets that
+    it changes. Those of others just move on to `alerts` when their week of grace runs out.
     """
 
     inputs = ("ticket_changes",)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, first_load: Load | None = None):
+        super().__init__(spark, folder, first_load)
         block = self.store.id_block("ticket_id")
         self.weeks = Table(self.store, "weeks", WEEK_SCHEMA, ["ticket_id", "week"], block)
         self.alerts = Table(self.store, "alerts", ALERT_SCHEMA, ["ticket_id", "change_id"], block)
@@ -72,17 +76,21 @@ class StalledTickets(StreamJob):
         )
 
     def merge(self, batch: DataFrame) -> None:
-        arrived = reusable(fold_weeks(batch), "weeks")
-        changed = self.weeks.partitions_of(arrived)
-        weeks, changed = self.weeks.write(fold_weeks(arrived.unionByName(self.weeks.read(changed))), replacing=changed)
-        if not changed:
+        arrived = materialize(fold_weeks(batch), "weeks")
+        if (latest := arrived.agg(F.max("received_at")).first()[0]) is None:
             return
-        now = self._advance_clock(weeks.agg(F.max("received_at")).first()[0])
+        changed = self.weeks.partitions_of(arrived)
+        weeks = fold_weeks(arrived.unionByName(self.weeks.matching(arrived, TICKET, changed)))
+        weeks = materialize(weeks, "weeks") if changed else arrived
+        self.weeks.replace_matching(arrived, TICKET, weeks, changed)
+
+        now = self._advance_clock(latest)
         too_long = F.coalesce("resumed_at", ntz(now)) - F.col("silent_since") > MAX_SILENCE
         revisited = {*changed, *self.pending.partitions_of(self.pending.read().where(too_long))}
-        silences = reusable(find_silences(self.weeks.read(revisited)), "silences")
-        self.alerts.write(silences.where(too_long), replacing=revisited)
-        self.pending.write(silences.where(~too_long), replacing=revisited)
+        waiting = self.pending.read(revisited).join(arrived.select(TICKET), TICKET, "left_anti")
+        silences = reusable(find_silences(weeks), "silences")
+        self.alerts.replace_matching(arrived, TICKET, silences.unionByName(waiting).where(too_long), changed)
+        self.pending.write(silences.where(~too_long), replacing=revisited, copied=waiting.where(~too_long))
 
     def result(self) -> DataFrame:
         """The standing alerts, each named after the change that the silence followed."""
@@ -95,6 +103,10 @@ class StalledTickets(StreamJob):
         return now
 
 
-def stream_stalled_tickets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_stalled_tickets(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Stream the ticket changes into alerts for started tickets that fell silent for over a week."""
-    return StalledTickets(spark, work_dir or scratch_path(spark, "stalls")).catch_up(data_dir).result()
+    load = Load(read_table(spark, data_dir, "ticket_changes"), "changed_at", "ticket_id")
+    stalls = StalledTickets(spark, work_dir or scratch_path(spark, "stalls"), load)
+    return stalls.catch_up(data_dir, deliveries).result()
