@@ -50,9 +50,9 @@ def read_with_python(text):
 
 def read_with_spark(spark, texts):
     with scoped_settings(spark, LAST_FIELD_WINS):
-        rows = spark.createDataFrame([(text,) for text in texts], "text STRING")
+        rows = spark.createDataFrame(list(enumerate(texts)), "place INT, text STRING")
         parsed = with_json_fields(rows, "text", "valid", {"name": ("a", str), "size": ("b", int)})
-        return [tuple(row) for row in parsed.select("valid", "name", "size").collect()]
+        return [tuple(row) for row in parsed.orderBy("place").select("valid", "name", "size").collect()]
 
 
 @pytest.mark.parametrize("extra", ["", f'"beyond_a_limit": {"1" * 1001}, '], ids=["in_spark", "in_python"])

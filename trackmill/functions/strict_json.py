@@ -28,8 +28,9 @@ _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 def with_json_fields(rows: DataFrame, source: str, flag: str, fields: Mapping[str, tuple[str, type]]) -> DataFrame:
     """Add `flag`, whether `source` is exactly one JSON object, and `fields`, each a dotted path and `str` or `int`.
 
-    A field is null unless its value has that JSON type. Only long texts that Spark rejects are parsed again in
-    Python, which has none of its limits. The DataFrame must be both built and run under `LAST_FIELD_WINS`.
+    A field is null unless its value has that JSON type. Long texts that Spark rejects take a branch of their own
+    through Python, which has none of its limits, so `rows` is read twice. The DataFrame must be both built and run
+    under `LAST_FIELD_WINS`.
     """
     arrow_types, readers = {str: pa.string(), int: pa.int32()}, {str: json_string, int: json_int}
     result_type = pa.struct({name: arrow_types[kind] for name, (_, kind) in fields.items()})
@@ -39,17 +40,17 @@ def with_json_fields(rows: DataFrame, source: str, flag: str, fields: Mapping[st
         return pa.array([text and _fields_of(text, fields) for text in texts.to_pylist()], result_type)
 
     ship_library(rows.sparkSession)
-    doubtful = F.isnull("_document") & (F.length(source) >= SHORTEST_AT_A_LIMIT)
-    values = {
-        name: F.coalesce(readers[kind]("_document", f"$.{path}"), F.col("_again")[name])
-        for name, (path, kind) in fields.items()
-    }
-    return (
-        with_json_object(rows, source, "_document")
-        .withColumn("_again", parse_again.asNondeterministic()(F.when(doubtful, F.try_validate_utf8(source))))
-        .withColumns(values | {flag: F.isnotnull("_document") | F.isnotnull("_again")})
-        .drop("_document", "_again")
+    is_long, is_object = F.coalesce(F.length(source), F.lit(0)) >= SHORTEST_AT_A_LIMIT, F.isnotnull("_document")
+    values = {name: readers[kind]("_document", f"$.{path}") for name, (path, kind) in fields.items()}
+    settled = with_json_object(rows, source, "_document").where(is_object | ~is_long).withColumns(values)
+    doubtful = (
+        with_json_object(rows.where(is_long), source, "_document")
+        .where(~is_object)
+        .withColumn("_document", parse_again.asNondeterministic()(F.try_validate_utf8(source)))
+        .withColumns({name: F.col("_document")[name] for name in fields})
     )
+    settled, doubtful = (part.withColumn(flag, is_object).drop("_document") for part in (settled, doubtful))
+    return settled.unionByName(doubtful)
 
 
 def with_json_object(rows: DataFrame, source: str, target: str) -> DataFrame:
