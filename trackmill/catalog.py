@@ -14,6 +14,7 @@ from trackmill.plans.effort.timesheet_reconciliation import timesheet_reconcilia
 from trackmill.plans.flow.approx_status_dwell import approx_status_dwell
 from trackmill.plans.flow.backlog_aging import backlog_aging
 from trackmill.plans.flow.board_lead_time import board_lead_time
+from trackmill.plans.flow.board_sprint_plan import board_sprint_plan
 from trackmill.plans.flow.due_date_slippage import due_date_slippage
 from trackmill.plans.flow.filing_surges import filing_surges
 from trackmill.plans.flow.first_response_sla import first_response_sla
@@ -25,6 +26,7 @@ from trackmill.plans.learning.backlog_forecast import backlog_forecast
 from trackmill.plans.learning.lead_time_model import lead_time_model
 from trackmill.plans.learning.similar_earlier_tickets import similar_earlier_tickets
 from trackmill.plans.learning.ticket_kind_classifier import ticket_kind_classifier
+from trackmill.plans.learning.ticket_topics import ticket_topics
 from trackmill.plans.links.blocker_critical_path import blocker_critical_path
 from trackmill.plans.links.cross_board_blocking import cross_board_blocking
 from trackmill.plans.links.duplicate_ticket_groups import duplicate_ticket_groups
@@ -41,10 +43,12 @@ from trackmill.plans.ticket_search import ticket_search
 from trackmill.plans.upkeep.activity_warehouse_load import activity_warehouse_load
 from trackmill.plans.upkeep.board_daily_flow import board_daily_flow
 from trackmill.plans.upkeep.ticket_archive_export import ticket_archive_export
+from trackmill.plans.upkeep.ticket_retention_purge import ticket_retention_purge
 from trackmill.plans.upkeep.ticket_state_merge import ticket_state_merge
 from trackmill.plans.upkeep.ticket_status_history import ticket_status_history
 from trackmill.plans.upkeep.timesheet_import import timesheet_import
 from trackmill.plans.upkeep.tracker_integrity_audit import tracker_integrity_audit
+from trackmill.plans.upkeep.tracker_pseudonymised_release import tracker_pseudonymised_release
 from trackmill.plans.upkeep.watcher_daily_digest import watcher_daily_digest
 from trackmill.plans.upkeep.worklog_ledger_merge import worklog_ledger_merge
 from trackmill.plans.upkeep.worklog_month_close import worklog_month_close
@@ -70,6 +74,7 @@ JOBS: dict[str, Job] = {
         blocker_critical_path,
         board_daily_flow,
         board_lead_time,
+        board_sprint_plan,
         cross_board_blocking,
         due_date_slippage,
         duplicate_ticket_groups,
@@ -95,14 +100,17 @@ JOBS: dict[str, Job] = {
         ticket_archive_export,
         ticket_kind_classifier,
         ticket_reopens,
+        ticket_retention_purge,
         ticket_search,
         ticket_state_merge,
         ticket_status_history,
         ticket_survival,
+        ticket_topics,
         ticket_tree_rollup,
         timesheet_import,
         timesheet_reconciliation,
         tracker_integrity_audit,
+        tracker_pseudonymised_release,
         watcher_daily_digest,
         workflow_variants,
         working_groups,
