@@ -9,26 +9,29 @@ Points that tie in a dimension are ordered by a hash of their text. A source or
 corpus is therefore cut like any other stretch.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from trackmill.llm.corpus import stage, texts_of
+from trackmill.llm.corpus import per_core, stage, texts_of, whole_row
 from trackmill.operators.ranking import with_positions
 from trackmill.operators.skew import lookup
 
-# A level of the tree is sent to every task, so its size needs a bound.
-MAX_SHARDS = 1 << 20
+# A level of the tree is sent to every task and its histograms are collected, so its size needs a bound.
+MAX_SHARDS = 1 << 18
 # Equal texts stay in one shard, unless together they outweigh both the longest text and this share of a shard.
 GROUP_SHARE = 0.01
 # Along a dimension, a point's key is its coordinate followed by its tie-breaker.
 COORDINATE_BITS, TIE_BITS = 20, 40
-HISTOGRAM_BINS = 1 << 15
+LAST_KEY = (1 << COORDINATE_BITS + TIE_BITS) - 1
+# The histograms of a pass share this many bins, unless that would leave each of them too few.
+HISTOGRAM_BINS, LEAST_BINS = 1 << 13, 16
 
 
 class Cut(NamedTuple):
@@ -105,7 +108,7 @@ def plan_shards(
 
 def write_shards(documents: DataFrame, sharding: Sharding, path: str) -> None:
     """Write the planned `documents` to the folders `path/shard=N`, as a column `document` in the order of slots."""
-    rows = texts_of(documents, F.struct("*").alias("document")).withColumn("text_hash", F.xxhash64("text"))
+    rows = texts_of(documents, whole_row()).withColumn("text_hash", F.xxhash64("text"))
     homes = sharding.placements.select("doc_id", "text_hash", "shard").distinct()
     placed = stage(lookup(rows.drop("text"), homes, ["doc_id", "text_hash"]), "placed")
     placed.orderBy("shard", "doc_id", "text_hash").select("shard", "document").write.parquet(path, partitionBy="shard")
@@ -150,47 +153,61 @@ def _points(rows: DataFrame, whole: Row, heaviest_group: float) -> DataFrame:
 
 
 class _Search(NamedTuple):
-    """The node's cut lies among the keys from `low` to `high`, after `wanted` bytes of them."""
+    """The node's cut lies among the keys from `low` to `high`, after `wanted` of their bytes."""
 
     first: int
     dimension: int
     low: int
     high: int
-    wanted: int
+    wanted: int = 0
+
+
+class _Bin(NamedTuple):
+    low: int
+    high: int
+    weight: int
 
 
 def _median_cuts(points: DataFrame, ends: Mapping[int, int], n_dimensions: int) -> list[Cut]:
     """The cut of each node that has points. `ends` gives a node's shards, the first of which its points carry."""
-    searches, cuts = [], []
-    for node in points.groupBy("shard").agg(F.sum("size").alias("weight"), *_extents(n_dimensions)).collect():
-        if node.shard in ends:
-            n_leaves = ends[node.shard] - node.shard
-            widths = [high - low for low, high in zip(node.lows, node.highs, strict=True)]
-            widest = widths.index(max(widths))
-            low, high = node.lows[widest] << TIE_BITS, (node.highs[widest] + 1 << TIE_BITS) - 1
-            searches.append(_Search(node.shard, widest, low, high, node.weight * (n_leaves // 2) // n_leaves))
-
-    while searches:
-        found, searches = _median_bins(points, searches).collect(), []
-        for first, dimension, low, high, wanted, weight in found:
+    everywhere = [_Search(first, dimension, 0, LAST_KEY) for first in ends for dimension in range(n_dimensions)]
+    histograms, searches, cuts = _histograms(points, everywhere), [], []
+    for first, end in ends.items():
+        along = [histograms[first, dimension] for dimension in range(n_dimensions)]
+        if along[0]:
+            widths = [(bins[-1].high >> TIE_BITS) - (bins[0].low >> TIE_BITS) for bins in along]
+            wanted = sum(weight for _, _, weight in along[0]) * ((end - first) // 2) // (end - first)
+            searches.append(_Search(first, widths.index(max(widths)), 0, LAST_KEY, wanted))
+
+    while True:
+        unfinished = []
+        for first, dimension, _, _, wanted in searches:
+            for low, high, weight in histograms[first, dimension]:
+                if wanted < weight:
+                    break
+                wanted -= weight
             if low < high:
-                searches.append(_Search(first, dimension, low, high, wanted))
+                unfinished.append(_Search(first, dimension, low, high, wanted))
             else:
                 # The point on the median goes to the side that has most of it.
                 key = low + (2 * wanted >= weight)
                 cuts.append(Cut(first, (first + ends[first]) // 2, ends[first], dimension, key))
-    return sorted(cuts)
+        if not unfinished:
+            return sorted(cuts)
+        searches, histograms = unfinished, _histograms(points, unfinished)
 
 
-def _median_bins(points: DataFrame, searches: Sequence[_Search]) -> DataFrame:
-    """Each search narrowed to one bin of a histogram of its keys, followed by that bin's weight."""
+def _histograms(points: DataFrame, searches: Sequence[_Search]) -> dict[tuple[int, int], list[_Bin]]:
+    """By node and dimension, the filled bins of each search's keys in their order."""
+    n_bins = max(HISTOGRAM_BINS // len(searches), LEAST_BINS)
     keyed = _with_nodes(points, searches, _Search._fields, "inner").withColumn("key", _key())
-    in_bin = F.expr(f"(key - low) DIV ((high - low) DIV {HISTOGRAM_BINS} + 1)").alias("bin")
-    bins = keyed.where("key BETWEEN low AND high").groupBy("first", "dimension", "wanted", in_bin)
-    bins = bins.agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("weight"))
-    before = F.sum("weight").over(Window.partitionBy("first").orderBy("bin")) - F.col("weight")
-    bins = bins.withColumn("wanted", F.col("wanted") - before)
-    return bins.where("wanted >= 0 AND wanted < weight").select(*_Search._fields, "weight")
+    in_bin = F.expr(f"(key - low) DIV ((high - low) DIV {n_bins} + 1)").alias("bin")
+    bins = keyed.where("key BETWEEN low AND high").groupBy("first", "dimension", in_bin)
+    bins = per_core(bins.agg(F.min("key"), F.max("key"), F.sum("size")).drop("bin")).toArrow()
+    histograms = defaultdict(list)
+    for first, dimension, *figures in sorted(zip(*bins.to_pydict().values(), strict=True)):
+        histograms[first, dimension].append(_Bin(*figures))
+    return histograms
 
 
 def _with_nodes(points: DataFrame, nodes: Sequence[tuple], columns: Sequence[str], how: str) -> DataFrame:
