@@ -20,7 +20,7 @@ from trackmill.llm.word_ranks import count_vocabulary, rank_words, read_blocks
 from trackmill.llm.word_tree import UNSEEN_COUNT, WordTree
 
 SMALL = WindowNetwork(reach=2, n_inputs=128, n_nodes=256)
-BRIEF = Training(rounds=3, mask_rate=0.5)
+BRIEF = Training(steps=3, mask_rate=0.5)
 TREE = WordTree.of(np.array([90, 20, 3, 1]), np.array([1, 4, 30, 300]))
 
 
@@ -110,7 +110,7 @@ def test_equally_frequent_words_are_told_apart_from_both_sides(spark):
         """Pairs such as "a3 b3": only its right neighbour tells an "a" word, and only its left a "b" word."""
         return [f"{side}{number % 10}" for number in random.Random(seed).sample(range(150), 150) for side in "ab"]
 
-    network, training = WindowNetwork(1, 64, 32, 32, 64), Training(epochs=2, rounds=8, mask_rate=0.5)
+    network, training = WindowNetwork(1, 64, 32, 32, 64), Training(epochs=2, steps=8, mask_rate=0.5)
     source = documents(spark, [(seed, " ".join(pairs(seed))) for seed in range(200)])
     model = fit_masked_model(source, network, training)
     held_out = [(0, " ".join(pairs(1000))), (1, " ".join(random.Random(0).sample(pairs(1000), 300)))]

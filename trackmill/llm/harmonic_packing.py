@@ -51,7 +51,8 @@ class Harmonic:
     """Sequences of `capacity` tokens in `n_classes` classes.
 
     What is left of a document after its full sequences may leave `slack` times its length unused. It is cut
-    further if it would leave more, so with a `slack` of 1 it is never cut.
+    further if it would leave more, so with a `slack` of 1 it is never cut. The default favours full sequences, and
+    cuts most documents, also those that would fit into one whole.
     """
 
     capacity: int = 2048

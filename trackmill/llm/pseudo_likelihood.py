@@ -4,8 +4,8 @@ Every word is masked in turn and predicted from both sides by a `WindowNetwork`,
 corpus. A document's score is the sum of the logarithms.
 
 Training is synchronous. An epoch reads every document once. A hash of the seed, the epoch, `doc_id` and the position
-decides whether a word is masked, and in which round. In a round, all tasks compute gradients at the same weights, and
-their sum makes one step. So the model does not depend on how the documents are laid out, apart from rounding, and
+decides whether a word is masked, and in which step. In a step, all tasks compute gradients at the same weights, and
+their sum is applied. So the model does not depend on how the documents are laid out, apart from rounding, and
 more executors train the same model sooner.
 """
 
@@ -35,10 +35,10 @@ PIECE = "piece BIGINT, slopes BINARY"
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. Each epoch has `rounds` steps, and the rate falls evenly over all of them."""
+    """How the model is fitted. Each epoch has so many `steps`, and the rate falls evenly over all of them."""
 
     epochs: int = 1
-    rounds: int = 10
+    steps: int = 10
     mask_rate: float = 0.15
     learning_rate: float = 0.4
     seed: int = 0
@@ -98,9 +98,9 @@ def _fitted(blocks: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, t
         mask = partial(_masked_windows, network.reach, _rank_type(vocabulary.tree), training, epoch)
         windows = blocks.coalesce(shuffle_partitions(blocks)).mapInArrow(mask, "windows BINARY, step BIGINT")
         windows = stage_blocks(windows, "masked-windows", partition_by=["step"])
-        for step in range(training.rounds):
+        for step in range(training.steps):
             gradient = _gradient(windows.where(F.col("step") == step), network, vocabulary.tree, optimiser.weights)
-            optimiser.step(gradient, training.learning_rate * (1 - (epoch + step / training.rounds) / training.epochs))
+            optimiser.step(gradient, training.learning_rate * (1 - (epoch + step / training.steps) / training.epochs))
     return MaskedModel(network, optimiser.weights, vocabulary)
 
 
@@ -112,7 +112,7 @@ def _masked_windows(
         origins = scramble(doc_ids.view(np.uint64) ^ key).view(np.int64)
         draws = scramble(ranges(origins, ranks.lengths).view(np.uint64)) / 2.0**64
         masked = np.flatnonzero(draws < training.mask_rate)
-        steps, windows = (draws[masked] / training.mask_rate * training.rounds).astype(int), _Windows(ranks, reach)
+        steps, windows = (draws[masked] / training.mask_rate * training.steps).astype(int), _Windows(ranks, reach)
         for step in np.unique(steps).tolist():
             some = windows[masked[steps == step]].astype(rank_type)
             yield pa.record_batch({"windows": [some.tobytes()], "step": [step]})
