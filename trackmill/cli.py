@@ -16,7 +16,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> N
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in sorted(jobs.items()):
-            print(f"{name:28}{inspect.getdoc(job)}")
+            print(name.ljust(max(map(len, jobs)) + 1), inspect.getdoc(job))
         return
 
     job = jobs[arguments.job]
