@@ -18,7 +18,7 @@ from trackmill.plans.learning.assignee_suggestions import (
 )
 from trackmill.plans.learning.backlog_forecast import backlog_forecast, days_needed
 from trackmill.plans.learning.lead_time_model import backtest_lead_times, lead_time_model
-from trackmill.plans.learning.similar_earlier_tickets import TicketIndex, best_matches, similar_earlier_tickets
+from trackmill.plans.learning.similar_earlier_tickets import Shares, TicketIndex, best_matches, similar_earlier_tickets
 from trackmill.plans.learning.ticket_kind_classifier import classify_new_tickets, ticket_kind_classifier
 from trackmill.plans.tracker import QUARTER_END
 
@@ -235,8 +235,8 @@ class TestSimilarTickets:
         texts = [f"{text} {f'a{n // 2}{n // 3} b{n // 2}{n // 3} ' * 2}" for n, text in enumerate(texts)]
         tickets = [ticket(n, created_at=at(n), title=text) for n, text in enumerate(texts)]
         index = TicketIndex(frame(spark, "tickets", [*tickets, ticket(99, board_id=2, title="a10 b10 a11 b11")]))
-        assert {(1, 0), (3, 2)} & set(rows_of(index.candidates(0.3), "ticket_id", "similar_ticket_id")) == {(1, 0)}
-        assert (3, 2, True) in rows_of(index.candidates(index.measure_share()))
+        assert {(1, 0), (3, 2)} & set(rows_of(index.candidates(Shares()))) == {(1, 0)}
+        assert (3, 2) in rows_of(index.candidates(index.measure_shares()))
 
     def test_thresholds_rise_once_three_earlier_tickets_are_sure_to_match(self, spark):
         tickets = [ticket(n, created_at=at(n), title=f"{'outage ' * 9 * (n < 5)} own{n}") for n in range(30)]

@@ -7,14 +7,15 @@ in common, but the best matches nearly always owe a good share of their similari
    enough earlier tickets are sure to reach by one word alone, which the bands' first filing times tell.
 2. Tickets meet only at a word whose product is a given share of that threshold. Those with the same leading words meet
    too, so that near copies of long texts are found.
-3. The share is measured, not assumed: a bounded sample of the tickets is searched exactly, and the share is the
-   greatest that finds the wanted part of their matches.
+3. The pairs that have gained a second, greater share where they met are compared in full.
 
-Every ticket is searched for, and every pair that meets is compared in full, so all similarities are exact.
+The shares are measured, not assumed: a bounded sample of the tickets is searched exactly, and they are the greatest
+that find the wanted part of its matches. Every ticket is searched for, and all similarities are exact.
 """
 
 import logging
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +30,28 @@ log = logging.getLogger(__name__)
 
 MIN_SIMILARITY = 0.3
 MATCHES = 3
-RECALL = 0.99
+RECALL = 0.98
 SAMPLED_TICKETS = 1000
-# No more of a threshold is asked of one word, however few matches the sample has to show otherwise.
-MAX_SHARE = 0.3
 # A band holds the weights from a power of this down to the next.
 BAND_RATIO = 0.8
 LEADING_WORDS = 4
 # Any three of them are one more entry of the index, which is told from words by weighing more than they can.
 LEADING_WEIGHT = 2.0
+ROUNDING = 1e-9
 
 PAIR = ["ticket_id", "similar_ticket_id"]
 
 
+class Shares(NamedTuple):
+    """The parts of its threshold that a pair needs from one word to `meet` there, and from all meetings to `compare`.
+
+    No more than the defaults is asked, however few matches a sample has to show otherwise.
+    """
+
+    meet: float = 0.25
+    compare: float = 0.35
+
+
 def word_vectors(tickets: DataFrame) -> DataFrame:
     """`(ticket_id, board_id, created_at, vector)`: each `(weight, word)` of a unit vector, heaviest first.
 
@@ -80,31 +90,36 @@ class TicketIndex:
         self._postings = materialize(postings.withColumn("band", _band(F.col("weight"))), "postings")
         self.thresholds = materialize(self._risen_thresholds(), "thresholds")
 
-    def measure_share(self, recall: float = RECALL, n_sampled: int = SAMPLED_TICKETS) -> float:
-        """The greatest share under which `recall` of the true matches of `n_sampled` tickets would meet."""
+    def measure_shares(self, recall: float = RECALL, n_sampled: int = SAMPLED_TICKETS) -> Shares:
+        """Shares that find `recall` of the true matches of `n_sampled` tickets. Each may cause half of the misses."""
         sample = self._vectors.select("ticket_id").orderBy(F.xxhash64("ticket_id"), "ticket_id").limit(n_sampled)
         matches = self._with_thresholds(self.best_of(self.exact_candidates(materialize(sample, "sample"))))
-        shares = sorted(share for (share,) in matches.select(F.col("best_product") / F.col("threshold")).collect())
-        share = min([MAX_SHARE, *shares[math.floor(len(shares) * (1 - recall)) :]])
-        log.info("%d sampled matches give a share of %.3f", len(shares), share)
-        return share * (1 - 1e-9)
+        parts = F.transform("products", lambda product: product / F.col("threshold") * (1 - ROUNDING))
+        matches = [match for (match,) in matches.select(parts).collect()]
+        n_misses = math.floor(len(matches) * (1 - recall))
+        meet = min([Shares().meet, *sorted(map(max, matches))[n_misses // 2 :]])
+        gains = sorted(sum(part for part in match if part >= meet) for match in matches)
+        shares = Shares(meet, min([Shares().compare, *gains[n_misses:]]))
+        log.info("%d sampled matches give %s", len(matches), shares)
+        return shares
 
     def exact_candidates(self, some: DataFrame) -> DataFrame:
         """At least all pairs in which one of `some(ticket_id)` has a match."""
         own = self._postings.join(some, "ticket_id", "left_semi").where(F.col("weight") < LEADING_WEIGHT)
         gained = self._meetings(own, ["board_id", "word"]).groupBy(*PAIR).agg(F.sum("product").alias("gained"))
-        return gained.where(F.col("gained") >= MIN_SIMILARITY - 1e-9).select(PAIR)
+        return gained.where(F.col("gained") >= MIN_SIMILARITY - ROUNDING).select(PAIR)
 
-    def candidates(self, share: float) -> DataFrame:
-        """A row for each word at which a ticket meets an earlier one in the bands that `share` calls for."""
-        least_weight = share * F.col("threshold") / F.col("weight")
-        own = self._with_thresholds(self._postings).where(least_weight <= 1)
-        own = own.withColumn("band", F.explode(F.sequence(F.lit(0), _band(least_weight))))
-        met = self._meetings(own, ["board_id", "word", "band"])
-        return met.select(*PAIR, (F.col("product") >= share * F.col("threshold")).alias("is_enough"))
+    def candidates(self, shares: Shares) -> DataFrame:
+        """The pairs that are worth comparing. A ticket looks only into the bands that are heavy enough."""
+        least_product = shares.meet * F.col("threshold")
+        own = self._with_thresholds(self._postings).where(F.col("weight") >= least_product)
+        own = own.withColumn("band", F.explode(F.sequence(F.lit(0), _band(least_product / F.col("weight")))))
+        met = self._meetings(own, ["board_id", "word", "band"]).where(F.col("product") >= least_product)
+        gained = met.groupBy(*PAIR).agg(F.sum(F.col("product") / F.col("threshold")).alias("gained"))
+        return gained.where(F.col("gained") >= shares.compare).select(PAIR)
 
     def best_of(self, pairs: DataFrame) -> DataFrame:
-        """The best of some distinct `pairs`, with `match_rank`, `similarity` and the `best_product` of one word."""
+        """The best of some distinct `pairs`, with `match_rank`, `similarity` and the common words' `products`."""
         pairs = materialize(pairs, "pairs")
         others = self._vectors.selectExpr("ticket_id AS similar_ticket_id", "created_at", "vector AS other")
         both = lookup(pairs, others, ["similar_ticket_id"])
@@ -121,7 +136,7 @@ class TicketIndex:
             *PAIR,
             "created_at",
             F.least(cosine, F.lit(1.0)).alias("similarity"),
-            F.when(leads_alike, 1.0).otherwise(F.array_max("products")).alias("best_product"),
+            F.array_append("products", F.when(leads_alike, LEADING_WEIGHT**2).otherwise(0)).alias("products"),
         )
         best_first = [F.desc("similarity"), F.asc("created_at"), F.asc("similar_ticket_id")]
         best = top_per_group(scored, ["ticket_id"], best_first, self._limit, "match_rank")
@@ -157,8 +172,7 @@ def best_matches(tickets: DataFrame, limit: int = MATCHES, recall: float = RECAL
     Older tickets win ties.
     """
     index = TicketIndex(tickets, limit)
-    pairs = index.candidates(index.measure_share(recall)).where("is_enough").select(PAIR).distinct()
-    return index.best_of(pairs).select(*PAIR, "match_rank", "similarity")
+    return index.best_of(index.candidates(index.measure_shares(recall))).select(*PAIR, "match_rank", "similarity")
 
 
 def similar_earlier_tickets(spark: SparkSession, data_dir: str, *, limit: int = MATCHES) -> DataFrame:
