@@ -22,7 +22,7 @@ from trackmill.functions.numbers import floor_div
 from trackmill.operators.skew import lookup, narrowed
 from trackmill.runtime.files import Folder, OwnFolder
 from trackmill.runtime.scratch import reusable, short_lived_scratch
-from trackmill.runtime.sizes import input_bytes
+from trackmill.runtime.sizes import fits_broadcast, input_bytes
 from trackmill.sources.spans import BUCKETS_SETTING, DAYS_SETTING, IDS_SETTING, MAX_PARTITIONS, Load, choose_spans
 
 log = logging.getLogger(__name__)
@@ -201,22 +201,10 @@ class Table:
             return []
         return [partition for (partition,) in rows.select(self.partition).distinct().collect() if partition in stored]
 
-    def write(self, rows: DataFrame, replacing: Collection[str] = (), copied: DataFrame | None = None) -> Written:
-        """Add `rows`, after emptying the partitions `replacing`. `rows` may be computed from those.
-
-        `copied` are the rows of those partitions that stay as they are. They go from file to file without a shuffle,
-        until the files have become so many and so small that they are gathered again.
-        """
-        if copied is not None and self._is_fragmented(replacing):
-            rows, copied = self._typed(rows).unionByName(copied), None
-        added = self._save(rows, copied)
-        stored = self.store.staged()["tables"].setdefault(self.name, {})
-        for partition in replacing:
-            stored.pop(partition, None)
-        if scattered := [partition for partition in added if len(stored.get(partition, ())) >= MAX_FOLDERS]:
-            stored |= {partition: [folder] for partition, folder in self._save(self.read(scattered)).items()}
-        for partition, folder in added.items():
-            stored.setdefault(partition, []).append(folder)
+    def write(self, rows: DataFrame, replacing: Collection[str] = ()) -> Written:
+        """Add `rows`, after emptying the partitions `replacing`. `rows` may be computed from those."""
+        added = self._save(rows)
+        self._enter(added, replacing)
         return Written(self._scan([f"{self.store.path}/{folder}" for folder in added.values()]), list(added))
 
     def overwrite(self, rows: DataFrame) -> Written:
@@ -238,24 +226,35 @@ class Table:
         partitions = self._worth_reading(rows) if partitions is None else partitions
         return self._agreeing(rows, columns, partitions, "left_semi")
 
-    def replace_matching(
-        self, rows: DataFrame, columns: Sequence[str], new: DataFrame, partitions: Collection[str]
-    ) -> Written:
-        """Put `new` in place of what is `matching` the `rows`. The other rows of `partitions` are only copied."""
-        staying = self._agreeing(rows, columns, partitions, "left_anti")
-        return self.write(new, replacing=partitions, copied=staying)
+    def replace(
+        self, old: DataFrame, new: DataFrame, partitions: Collection[str] | None = None, by: Sequence[str] = ()
+    ) -> None:
+        """Remove the rows that agree with one of `old` in the key, or in the columns `by`, and add `new`.
 
-    def replace(self, old: DataFrame, new: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Remove the rows with the keys of `old` and add `new`. Only the partitions of `old` are written anew."""
-        partitions = self.partitions_of(old) if partitions is None else partitions
-        staying = self.read(partitions).join(old.select(*self.key), self.key, "left_anti")
-        self.write(new, replacing=partitions, copied=staying)
+        Only the partitions of `old` are written anew. If its keys can be broadcast, their other rows go from file to
+        file without a shuffle, until those files have become so many and so small that they are gathered again.
+        """
+        partitions, by = self.partitions_of(old) if partitions is None else partitions, by or self.key
+        staying = self._agreeing(old, by, partitions, "left_anti")
+        if partitions and fits_broadcast(old.select(*by)) and not self._is_fragmented(partitions):
+            self._enter(self._save(new, copied=staying), partitions)
+        else:
+            self._enter(self._save(self._typed(new).unionByName(staying)), partitions)
 
     def upsert(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Insert or update `rows`, whose keys must be distinct and not null."""
         rows = reusable(rows, "upserts") if self.folders(partitions) else rows
         self.replace(rows, rows, partitions)
 
+    def _enter(self, added: Mapping[str, str], replacing: Collection[str]) -> None:
+        stored = self.store.staged()["tables"].setdefault(self.name, {})
+        for partition in replacing:
+            stored.pop(partition, None)
+        if scattered := [partition for partition in added if len(stored.get(partition, ())) >= MAX_FOLDERS]:
+            stored |= {partition: [folder] for partition, folder in self._save(self.read(scattered)).items()}
+        for partition, folder in added.items():
+            stored.setdefault(partition, []).append(folder)
+
     def _worth_reading(self, rows: DataFrame) -> list[str]:
         """At least `partitions_of` the `rows`. With a single stored partition, finding out would save nothing."""
         return list(stored) if len(stored := self._stored()) == 1 else self.partitions_of(rows)

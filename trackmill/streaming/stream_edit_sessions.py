@@ -79,7 +79,7 @@ class EditSessions(StreamJob):
         extremes = fresh.select(F.explode(ends).alias("session_end")).withColumn("session_start", F.col("session_end"))
         nearby = [LONG, *self.sessions.partitions_of(extremes)]
         extended = extend_sessions(self.sessions.matching(fresh, ["actor_id"], nearby), fresh)
-        self.sessions.replace_matching(fresh, ["actor_id"], extended, nearby)
+        self.sessions.replace(fresh, extended, nearby, by=["actor_id"])
 
     def result(self) -> DataFrame:
         """`(actor_id, session_start, session_end, n_changes, n_status_changes)`, open sessions included."""

@@ -82,15 +82,15 @@ class StalledTickets(StreamJob):
         changed = self.weeks.partitions_of(arrived)
         weeks = fold_weeks(arrived.unionByName(self.weeks.matching(arrived, TICKET, changed)))
         weeks = materialize(weeks, "weeks") if changed else arrived
-        self.weeks.replace_matching(arrived, TICKET, weeks, changed)
+        self.weeks.replace(arrived, weeks, changed, by=TICKET)
 
         now = self._advance_clock(latest)
         too_long = F.coalesce("resumed_at", ntz(now)) - F.col("silent_since") > MAX_SILENCE
         revisited = {*changed, *self.pending.partitions_of(self.pending.read().where(too_long))}
-        waiting = self.pending.read(revisited).join(arrived.select(TICKET), TICKET, "left_anti")
+        overdue = self.pending.read(revisited).where(too_long).join(arrived.select(TICKET), TICKET, "left_anti")
         silences = reusable(find_silences(weeks), "silences")
-        self.alerts.replace_matching(arrived, TICKET, silences.unionByName(waiting).where(too_long), changed)
-        self.pending.write(silences.where(~too_long), replacing=revisited, copied=waiting.where(~too_long))
+        self.alerts.replace(arrived, silences.where(too_long).unionByName(overdue), changed, by=TICKET)
+        self.pending.replace(arrived.select(TICKET).union(overdue.select(TICKET)), silences.where(~too_long), revisited)
 
     def result(self) -> DataFrame:
         """The standing alerts, each named after the change that the silence followed."""
