@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the raw tables. All but
 the last return the columns that they were given. Rows without a `doc_id` are dropped, a null text counts as an
-empty one, and an empty table stays empty.
+empty one, and an empty table stays empty. Every stage reads a very long text whole, within one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +16,39 @@ from trackmill.llm.suffix_dedup import strip_repeated_spans
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score 0.7 or more under the rules learned from the folder's labels."""
+    """Keep the documents that score 0.7 or more under rules learned from the labels. Long ones are scored whole."""
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in white space, repeated rows included, keep the longest, then the smallest id."""
+    """Of texts that differ at most in white space, repeated rows included, keep the longest, then the smallest id.
+
+    Very long texts are compared in all their bytes.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words are in no group, and stay."""
+    """Keep the smallest id of each group of near duplicates. Texts without words are in no group, and stay.
+
+    Very long texts are compared by all their shingles.
+    """
     return drop_near_duplicates(docs)
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of each repeated passage of 200 bytes or more. A text that this empties goes."""
+    """Cut out every occurrence of each repeated passage of 200 bytes or more. A text that this empties goes.
+
+    Very long texts are searched from end to end, also for passages that they repeat themselves.
+    """
     return strip_repeated_spans(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 tokens. An empty text is one token."""
+    """Tokenize the documents and place their pieces in sequences of 2048 tokens. An empty text is one token.
+
+    A very long text fills as many sequences as it needs.
+    """
     return pack_for_training(docs)
 
 
