@@ -260,11 +260,13 @@ class Table:
         return list(stored) if len(stored := self._stored()) == 1 else self.partitions_of(rows)
 
     def _agreeing(self, rows: DataFrame, columns: Sequence[str], partitions: Collection[str], how: str) -> DataFrame:
-        stored, wanted = self.read(partitions), rows.select(*columns).distinct()
+        stored, wanted = self.read(partitions), rows.select(*columns)
+        if fits_broadcast(wanted):
+            return stored.join(F.broadcast(wanted), list(columns), how)
         # A whole key is stored once, so it cannot be hot.
         if set(columns) == set(self.key) or not partitions:
-            return stored.join(wanted, list(columns), how)
-        return lookup(stored, wanted, columns, how)
+            return stored.join(wanted.distinct(), list(columns), how)
+        return lookup(stored, wanted.distinct(), columns, how)
 
     def _stored(self) -> dict[str, list[str]]:
         return self.store.manifest()["tables"].get(self.name, {})
