@@ -1,9 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each takes a DataFrame with the columns `doc_id` and `text`. Unless an operator says otherwise:
+Each but whitening takes a DataFrame with the columns `doc_id` and `text`. Unless an operator says otherwise:
 
 - A null text is an empty one. A row without `doc_id` cannot be reported on and is left out.
 - Other columns may have any name, also that of a result column. Filters pass them on unchanged.
 - An empty table gives an empty result with the usual columns.
-- Texts are read whole. A task holds about a megabyte of them at a time, or one longer text.
+- Texts are read whole. A task holds a few megabytes of them at a time, or one longer text.
 """
