@@ -53,9 +53,9 @@ def tangled_rows():
     return list(zip(np.random.default_rng(0).permutation(len(texts)).tolist(), texts))
 
 
-def templated_rows(count):
-    """Texts of 400 words in which every tenth is one of two, so that most pairs lie just below the threshold."""
-    choices = np.random.default_rng(0).integers(0, 2, (count, 400)) * (np.arange(400) % 10 == 5)
+def templated_rows(count, n_words=400):
+    """Texts in which every tenth word is one of two, so that most pairs lie just below the threshold."""
+    choices = np.random.default_rng(0).integers(0, 2, (count, n_words)) * (np.arange(n_words) % 10 == 5)
     return [(doc_id, " ".join(f"w{n}x{pick}" for n, pick in enumerate(row))) for doc_id, row in enumerate(choices)]
 
 
@@ -97,20 +97,42 @@ def test_the_prefix_filter_pairs_neither_boilerplate_nor_a_family_with_itself(sp
     assert prefix_pairs(spark, family + pages, F.greatest("doc_id", F.lit(0))) == set()
 
 
-def test_few_pairs_of_templated_texts_are_compared_in_full(spark, monkeypatch):
-    confirmed, compared = near_dedup._confirmed, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each step compares on their full sets."""
+    confirmed, counts = near_dedup._confirmed, []
 
     def counting_pairs(pairs, *others):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return confirmed(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirmed", counting_pairs)
+    return counts
+
+
+def test_few_pairs_of_templated_texts_are_compared_in_full(spark, compared):
     rows = templated_rows(400)
     assert rows_of(group_near_duplicates(documents(spark, rows))) == brute_force(rows)
     with_leaders, *in_passes = compared
     assert with_leaders < 2 * len(rows) and 0 < sum(in_passes) < 0.02 * len(rows) ** 2 / 2
 
 
+def test_long_templated_texts_are_told_apart_by_their_bitmaps(spark, compared):
+    rows = templated_rows(24, n_words=4000)
+    rows += [(100 + doc_id, f"{text} {counting(0, 300)}") for doc_id, text in rows[:3]]
+    assert rows_of(group_near_duplicates(documents(spark, rows))) == brute_force(rows)
+    assert 3 <= sum(compared) <= 6
+
+
+def test_bitmaps_of_different_widths_lose_no_link_at_the_threshold(spark):
+    sizes = [384, 450, 512, 600, 601, 1800, 2400, 2401, 3200]
+    rows = [(size, counting(0, size + 4)) for size in sizes]
+    sets = near_dedup._shingle_sets(texts_of(documents(spark, rows)), MinMaxHashing())
+    assert {width for (width,) in rows_of(sets, F.size("bitmap"))} == {16, 32, 64, 128}
+    pairs = spark.createDataFrame(list(combinations(sizes[::-1], 2)), "source BIGINT, target BIGINT")
+    assert set(rows_of(near_dedup._links(pairs, sets, 75))) == similar_pairs(rows) >= {(600, 450), (2400, 1800)}
+
+
 def test_a_bucket_with_a_third_of_all_documents_is_split(spark, at_scale):
     entries = spark.range(0, 9000, 1, 16).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id DIV 3) AS bucket")
     assert largest_partition_share(near_dedup._in_company(entries)) < 0.25

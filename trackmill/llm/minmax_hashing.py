@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 
 from trackmill.llm.arrays import Ragged, Words, offsets_of, ranges, run_starts, scramble
 
-PARITY_WORDS = 16
+# A set's parity bitmap has at least so many words, and is doubled until it has so many bits for each element.
+PARITY_WORDS, BITS_PER_ELEMENT = 16, 2
 
 
 @dataclass(frozen=True)
@@ -84,10 +85,21 @@ class MinMaxHashing:
 
 
 def parity_bitmaps(sets: Ragged) -> Ragged:
-    """For each set `PARITY_WORDS` words, in which each of its elements flips one bit (Sandes, Teodoro and Melo, 2020).
+    """For each set some words, in which each of its elements flips one bit (Sandes, Teodoro and Melo, 2020).
 
     Common elements flip the same bits, so two sets differ in at least as many elements as their bitmaps do in bits.
+    A bitmap grows with its set, which keeps that bound tight for long texts. Widths are powers of two, so laying a
+    bitmap's halves over each other by exclusive or gives the same set's bitmap at half the width.
     """
-    words = np.zeros(len(sets.lengths) * PARITY_WORDS, np.int64)
-    np.bitwise_xor.at(words, sets.owners() * PARITY_WORDS + (sets.values >> 6) % PARITY_WORDS, 1 << (sets.values & 63))
-    return Ragged(words, np.arange(len(sets.offsets)) * PARITY_WORDS)
+    needed = np.maximum(sets.lengths * BITS_PER_ELEMENT / 64, PARITY_WORDS)
+    widths = 1 << np.ceil(np.log2(needed)).astype(np.int64)
+    offsets, owners = offsets_of(widths), sets.owners()
+    words = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(words, offsets[owners] + (sets.values >> 6 & widths[owners] - 1), 1 << (sets.values & 63))
+    return Ragged(words, offsets)
+
+
+def folded_bitmaps(bitmaps: Ragged) -> Ragged:
+    """Some `parity_bitmaps` at the least width, `PARITY_WORDS`."""
+    words = np.bitwise_xor.reduceat(bitmaps.values.reshape(-1, PARITY_WORDS), bitmaps.offsets[:-1] // PARITY_WORDS)
+    return Ragged(words.ravel(), np.arange(len(bitmaps.offsets)) * PARITY_WORDS)

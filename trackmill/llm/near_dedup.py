@@ -9,7 +9,8 @@
 4. That filter works in passes with more and more partners, up to all. Pairs that earlier passes have put in one
    component are never formed.
 
-A bound from small bitmaps rejects most pairs that are no links. Every link is confirmed on the full shingle sets.
+Bounds from bitmaps reject most pairs that are no links: one of fixed size as pairs are formed, and one that grows with
+the texts before their sets are fetched. Every link is confirmed on the full shingle sets.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import chunks
 from trackmill.llm.corpus import spread, stage, whole_row
-from trackmill.llm.minmax_hashing import PARITY_WORDS, MinMaxHashing, parity_bitmaps
+from trackmill.llm.minmax_hashing import PARITY_WORDS, MinMaxHashing, folded_bitmaps, parity_bitmaps
 from trackmill.llm.row_bitmaps import RowBitmaps, addressed_texts
 from trackmill.operators.components import connected_components
 from trackmill.operators.skew import lookup, with_group_values
@@ -92,8 +93,7 @@ def _components(texts: DataFrame, entries: DataFrame, hashing: MinMaxHashing) ->
     leaders = stage(members.groupBy("bucket").agg(leader.alias("leader")), "leaders")
     followers = stage(lookup(members.drop("company"), leaders, ["bucket"]).where("doc_id != leader"), "followers")
     pairs = followers.select(F.col("doc_id").alias("source"), F.col("leader").alias("target"))
-    pairs = _with_ends(stage(pairs.distinct(), "pairs"), sets, "size", "parities").where(_may_link(hashing.percent))
-    components = stage(connected_components(_confirmed(pairs, sets, hashing.percent)), "components")
+    components = stage(connected_components(_links(pairs, sets, hashing.percent)), "components")
 
     placed = _with_components(followers, components)
     is_mixed = F.min("component") != F.max("component")
@@ -106,7 +106,7 @@ def _components(texts: DataFrame, entries: DataFrame, hashing: MinMaxHashing) ->
     prefixes, partners = _prefixes(unsettled, hashing.percent), FIRST_PARTNERS
     while not prefixes.isEmpty():
         lanes = _in_lanes(_with_components(prefixes, components), partners)
-        links = _confirmed(_lane_pairs(lanes, unsettled, hashing.percent), unsettled, hashing.percent)
+        links = _links(_lane_pairs(lanes, unsettled, hashing.percent), unsettled, hashing.percent)
         if not links.isEmpty():
             components = stage(connected_components(links.union(components)), "components")
         prefixes, partners = lanes.where("n_lanes > 1").select(prefixes.columns), partners * PARTNER_GROWTH
@@ -122,13 +122,43 @@ def _shingle_sets(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = hashing.shingle_sets(chunk["text"])
-            columns = [chunk["doc_id"], sets.lengths, sets.as_lists(), parity_bitmaps(sets).as_lists()]
-            yield pa.record_batch(columns, ["doc_id", "size", "shingles", "parities"])
+            bitmaps = parity_bitmaps(sets)
+            lists = {"shingles": sets, "bitmap": bitmaps, "parities": folded_bitmaps(bitmaps)}
+            lists = {name: rows.as_lists() for name, rows in lists.items()}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "size": sets.lengths} | lists)
 
-    sets = texts.mapInArrow(shingle, "doc_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>, parities ARRAY<BIGINT>")
+    schema = "doc_id BIGINT, size BIGINT, shingles ARRAY<BIGINT>, bitmap ARRAY<BIGINT>, parities ARRAY<BIGINT>"
+    sets = texts.mapInArrow(shingle, schema)
     return stage(sets.withColumn("set_id", F.monotonically_increasing_id()), "shingle-sets")
 
 
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The similar ones of some `(source, target)` pairs. Their sizes and whole bitmaps settle most of the others."""
+    pairs = stage(pairs.distinct(), "pairs")
+    if pairs.isEmpty():
+        return pairs
+    ours, theirs = F.col("of_source.size"), F.col("of_target.size")
+    differing = _differing_bits(F.col("of_source.bitmap"), F.col("of_target.bitmap"))
+    sizes_fit = 100 * F.least(ours, theirs) >= percent * F.greatest(ours, theirs)
+    bitmaps_fit = (100 + percent) * differing <= (100 - percent) * (ours + theirs)
+    return _confirmed(_with_ends(pairs, sets, "size", "bitmap").where(sizes_fit & bitmaps_fit), sets, percent)
+
+
+def _differing_bits(ours: Column, theirs: Column) -> Column:
+    """In how many bits two parity bitmaps differ, once the wider is folded to the width of the other."""
+    width, zero = F.least(F.size(ours), F.size(theirs)), F.lit(0).cast("long")
+
+    def folded(bitmap: Column, word: Column) -> Column:
+        places = F.sequence(word, F.size(bitmap) - 1, width)
+        overlaid = F.aggregate(places, zero, lambda bits, place: bits.bitwiseXOR(bitmap[place]))
+        return F.when(F.size(bitmap) == width, bitmap[word]).otherwise(overlaid)
+
+    def add_word(total: Column, word: Column) -> Column:
+        return total + F.bit_count(folded(ours, word).bitwiseXOR(folded(theirs, word)))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), zero, add_word)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those `(source, target)` pairs whose full sets are similar enough."""
     pairs = stage(pairs.select("source", "target").distinct(), "pairs")
