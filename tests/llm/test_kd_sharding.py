@@ -4,13 +4,15 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_ids
-from tests.support import rows_of
+from tests.support import rows_of, work_done
 from trackmill.llm import jobs
-from trackmill.llm.kd_sharding import plan_shards, write_shards
+from trackmill.llm.corpus import stage
+from trackmill.llm.kd_sharding import assign_shards, plan_shards, write_shards
 
 
 def by_sorting(points, first, end):
@@ -78,8 +80,38 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     assert rows_of(written, "document.doc_id", "shard") == rows_of(sharding.placements, "doc_id", "shard")
 
 
+def test_writing_shuffles_each_text_once_and_copies_follow_their_original(spark, at_scale, tmp_path):
+    text = "array_join(transform(sequence(1, 100), n -> sha2(concat(id % 380, ' ', n), 256)), '')"
+    spark.range(0, 400, 1, 2).selectExpr("id AS doc_id", f"{text} AS text").write.parquet(str(tmp_path / "source"))
+    source = spark.read.parquet(str(tmp_path / "source"))
+    sharding = plan_shards(source, n_shards=2, dimensions={"id": F.col("doc_id")})
+    with work_done(spark) as work:
+        write_shards(source, sharding, str(tmp_path / "shards"))
+    assert work["bytes"] < 1.2 * 400 * 6400
+
+    files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))
+    written = [(row["doc_id"], file.parent.name) for file in files for row in pq.read_table(file)[0].to_pylist()]
+    planned = rows_of(sharding.placements, "shard", "slot", "doc_id")
+    assert written == [(doc_id, f"shard={shard}") for shard, _, doc_id in planned]
+    assert {(0, "shard=0"), (379, "shard=1"), (380, "shard=0")} < set(written)
+
+
+def test_later_documents_join_the_shards_of_their_kind_without_a_shuffle(spark):
+    source = documents(spark, [(doc_id, f"{doc_id:04}") for doc_id in range(100, 500)])
+    sharding = plan_shards(source, n_shards=4, dimensions={"id": F.col("doc_id")})
+    planned = rows_of(sharding.placements, "doc_id", "shard")
+    assert rows_of(assign_shards(source, sharding.tree), "doc_id", "shard") == planned
+
+    later = documents(spark, [(-7, None), (250, ""), (350, "x"), (350, "x"), (1 << 60, "y" * 10**6)], clashing=True)
+    later = stage(later, "later")
+    with work_done(spark) as work:
+        assigned = rows_of(assign_shards(later, sharding.tree), "document.doc_id", "shard")
+    assert assigned == [(-7, 0), (250, 1), (350, 2), (350, 2), (1 << 60, 3)] and work["rows"] == 0
+
+
 def test_an_empty_table_and_a_single_row(spark):
-    assert plan_shards(documents(spark, []), target_bytes=100).placements.collect() == []
+    empty = plan_shards(documents(spark, []), target_bytes=100)
+    assert empty.placements.collect() == assign_shards(documents(spark, []), empty.tree).collect() == []
     assert rows_of(plan_shards(documents(spark, [(3, None)]), n_shards=4).placements, "size", "slot") == [(1, 0)]
 
 

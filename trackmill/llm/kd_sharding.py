@@ -7,19 +7,24 @@ down histograms, so finding them moves no points.
 
 Points that tie in a dimension are ordered by a hash of their text. A source or language that holds most of the
 corpus is therefore cut like any other stretch.
+
+The finished tree tells a document's shard from the document alone. So later documents can join existing shards, and
+writing the shards moves a text only once.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from trackmill.llm.corpus import per_core, stage, texts_of, whole_row
+from trackmill.llm.row_bitmaps import RowBitmaps, addressed_texts
 from trackmill.operators.ranking import with_positions
 from trackmill.operators.skew import lookup
 
@@ -44,18 +49,36 @@ class Cut(NamedTuple):
     key: int
 
 
+@dataclass(frozen=True)
+class ShardTree:
+    """The named `dimensions`, the least and greatest coordinate that each had, and the cuts of each of the `levels`."""
+
+    dimensions: Mapping[str, Column]
+    extents: Sequence[tuple[float | None, float | None]]
+    levels: Sequence[Sequence[Cut]]
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add the `shard` to which each row's own unscaled `place` and `text_hash` lead. Nothing is shuffled."""
+        return reduce(_descend, self.levels, _at_root(rows, self.extents, F.col("place"), F.lit(None)))
+
+
 @dataclass(frozen=True)
 class Sharding:
-    """The tree's `cuts` along the named `dimensions`, from the root down, and where they put every row.
+    """A `tree`, the `described` rows that it was grown from, and where every row was put.
 
     `placements` has `doc_id`, `text_hash`, `size`, `text_crc32`, `shard`, and `slot`, which numbers the rows of a
     shard from 0 by `doc_id`.
     """
 
-    dimensions: Sequence[str]
-    cuts: Sequence[Cut]
+    tree: ShardTree
+    described: DataFrame
     placements: DataFrame
 
+    @property
+    def cuts(self) -> list[Cut]:
+        """All cuts, from the root down."""
+        return [cut for level in self.tree.levels for cut in level]
+
 
 def default_dimensions() -> dict[str, Column]:
     """Language, source, and length on a logarithmic scale."""
@@ -89,39 +112,66 @@ def plan_shards(
         raise ValueError(f"{n_shards} shards are more than the {MAX_SHARDS} that a tree may have")
 
     heaviest_group = max(whole.longest or 0, GROUP_SHARE * total / n_shards)
-    points, cuts = _points(rows, whole, heaviest_group), []
+    extents = list(zip(whole.lows, whole.highs, strict=True))
+    points, levels = _points(rows, extents, heaviest_group), []
     ends = {0: n_shards} if total else {}
     while ends := {first: end for first, end in ends.items() if end - first > 1}:
         points = stage(points, "points")
         level = _median_cuts(points, ends, len(dimensions))
-        goes_on = _key() >= F.col("key")
-        points = _with_nodes(points, level, Cut._fields, "left").withColumn(
-            "shard", F.when(goes_on, F.col("middle")).otherwise(F.col("shard"))
-        )
-        points = points.drop(*Cut._fields)
-        cuts += level
+        points = _descend(points, level)
+        levels.append(level)
         ends = {first: end for cut in level for first, end in ((cut.first, cut.middle), (cut.middle, cut.end))}
 
     placed = points.select("doc_id", "text_hash", "size", "text_crc32", F.col("shard").cast("int"))
-    return Sharding(list(dimensions), cuts, with_positions(placed, ["shard"], ["doc_id", "text_hash"], "slot"))
+    placements = with_positions(placed, ["shard"], ["doc_id", "text_hash"], "slot")
+    return Sharding(ShardTree(dimensions, extents, levels), rows, placements)
 
 
-def write_shards(documents: DataFrame, sharding: Sharding, path: str) -> None:
-    """Write the planned `documents` to the folders `path/shard=N`, as a column `document` in the order of slots."""
-    rows = texts_of(documents, whole_row()).withColumn("text_hash", F.xxhash64("text"))
-    homes = sharding.placements.select("doc_id", "text_hash", "shard").distinct()
-    placed = stage(lookup(rows.drop("text"), homes, ["doc_id", "text_hash"]), "placed")
-    placed.orderBy("shard", "doc_id", "text_hash").select("shard", "document").write.parquet(path, partitionBy="shard")
+def assign_shards(documents: DataFrame, tree: ShardTree) -> DataFrame:
+    """`doc_id`, `shard` and the row itself as `document`, for documents that came after the `tree` was grown.
+
+    Nothing is shuffled and no shard is cut anew, so shards stay equal only if the new documents resemble the old.
+    A coordinate beyond the tree's extent counts as the nearest one within it. Null, empty, long and repeated texts
+    are taken as in `plan_shards`, except that every row goes by its own metadata.
+    """
+    rows = texts_of(documents, whole_row(), _place(documents, list(tree.dimensions.values())))
+    routed = tree.route(rows.withColumn("text_hash", F.xxhash64("text")))
+    return routed.select("doc_id", F.col("shard").cast("int"), "document")
 
 
-def _described(documents: DataFrame, dimensions: Sequence[Column]) -> DataFrame:
-    """Each row without its text, and with the array `place` of its unscaled coordinates."""
+def write_shards(documents: DataFrame, sharding: Sharding, path: str) -> None:
+    """Write the planned `documents` to the folders `path/shard=N`, as a column `document` in the order of slots.
+
+    Rows get their shard from the tree as they are read. Only strays, which were placed with or apart from equal texts
+    rather than by their own metadata, are joined with the plan.
+    """
+    tree, key = sharding.tree, ["doc_id", "text_hash"]
+    homes = sharding.placements.select(*key, F.col("shard").alias("home")).distinct()
+    routes = tree.route(sharding.described).select(*key, "shard").distinct()
+    strays = stage(homes.join(routes, key).where("home != shard").select(homes.columns).distinct(), "strays")
+
+    rows = addressed_texts(documents, whole_row(), _place(documents, list(tree.dimensions.values())))
+    bitmaps, columns = RowBitmaps.of_documents(rows, strays), ["shard", *key, "document"]
+    routed = tree.route(rows.withColumn("text_hash", F.xxhash64("text")))
+    moved = lookup(bitmaps.marked(routed, *columns), strays, key, "left", keys_from=sharding.described)
+    moved = stage(moved.withColumn("shard", F.coalesce("home", "shard")).select(columns), "moved")
+    placed = bitmaps.unmarked(routed, *columns).union(moved)
+    placed.orderBy("shard", *key).select("shard", "document").write.parquet(path, partitionBy="shard")
+
+
+def _place(documents: DataFrame, dimensions: Sequence[Column]) -> Column:
+    """The array `place` of a row's unscaled coordinates."""
     place = []
     for value, field in zip(dimensions, documents.select(*dimensions).schema, strict=True):
         number = (value if isinstance(field.dataType, NumericType) else F.xxhash64(value)).cast("double")
         # Halving keeps the distance between any two of them finite.
         place.append(F.when(F.abs(number) < float("inf"), number / 2))
-    return texts_of(documents, F.array(*place).alias("place")).select(
+    return F.array(*place).alias("place")
+
+
+def _described(documents: DataFrame, dimensions: Sequence[Column]) -> DataFrame:
+    """Each row without its text, and with its `place`."""
+    return texts_of(documents, _place(documents, dimensions)).select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         (F.octet_length("text").cast("long") + 1).alias("size"),
@@ -136,20 +186,31 @@ def _extents(n_dimensions: int) -> list[Column]:
     return [F.array(*map(F.min, values)).alias("lows"), F.array(*map(F.max, values)).alias("highs")]
 
 
-def _points(rows: DataFrame, whole: Row, heaviest_group: float) -> DataFrame:
-    """The `rows` at the root, with whole numbers as their `place` and a tie-breaker that equal texts share."""
+def _points(rows: DataFrame, extents: Sequence[tuple], heaviest_group: float) -> DataFrame:
+    """The `rows` at the root, where equal texts share their place and, unless too heavy, their tie-breaker."""
     groups = rows.groupBy("text_hash").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "place"))["place"].alias("shared_place")
     )
     rows = lookup(rows, stage(groups.where("copies > 1"), "equal-texts"), ["text_hash"], "left")
-    place, scaled = F.coalesce("shared_place", "place"), []
-    for index, (low, high) in enumerate(zip(whole.lows, whole.highs, strict=True)):
-        share = F.lit(0.0) if low == high else F.coalesce((place[index] - low) / (high - low), F.lit(0.0))
-        scaled.append(F.floor(share * ((1 << COORDINATE_BITS) - 1)))
     within_group = F.when(F.col("copies") * F.col("size") > heaviest_group, F.col("doc_id"))
+    return _at_root(rows, extents, F.coalesce("shared_place", "place"), within_group).drop("copies", "shared_place")
+
+
+def _at_root(rows: DataFrame, extents: Sequence[tuple], place: Column, within_group: Column) -> DataFrame:
+    """Put `rows` in shard 0, with whole numbers as their `place` and with a `tie`-breaker."""
+    scaled = []
+    for index, (low, high) in enumerate(extents):
+        share = F.lit(0.0) if low == high else (place[index] - low) / (high - low)
+        share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+        scaled.append(F.floor(share * ((1 << COORDINATE_BITS) - 1)))
     tie = F.shiftrightunsigned(F.xxhash64("text_hash", within_group), 64 - TIE_BITS)
-    points = rows.withColumns({"place": F.array(*scaled), "tie": tie, "shard": F.lit(0).cast("long")})
-    return points.drop("copies", "shared_place")
+    return rows.withColumns({"place": F.array(*scaled), "tie": tie, "shard": F.lit(0).cast("long")})
+
+
+def _descend(points: DataFrame, level: Sequence[Cut]) -> DataFrame:
+    """Move each point to its side of its node's cut."""
+    shard = F.when(_key() >= F.col("key"), F.col("middle")).otherwise(F.col("shard"))
+    return _with_nodes(points, level, Cut._fields, "left").withColumn("shard", shard).drop(*Cut._fields)
 
 
 class _Search(NamedTuple):
