@@ -6,13 +6,15 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, corpus_sql, documents, odd_rows, prose, with_ids
 from tests.support import assert_same_table, rows_of
 from trackmill.llm import corpus, jobs
 from trackmill.llm.corpus import read_benchmark, read_documents
-from trackmill.llm.lexical_search import build_index, search, task_hits
+from trackmill.llm.lexical_search import build_index, load_index, save_index, search, task_hits
+from trackmill.runtime.scratch import short_lived_scratch
 
 
 def queries(spark, rows):
@@ -59,6 +61,21 @@ def test_logged_and_new_queries_find_the_exact_best_with_ties(spark, either_plan
         assert rows_of(found) == score_everything(rows, asked, limit)
 
 
+@pytest.mark.parametrize("n_documents", [300, 0])
+def test_a_saved_index_answers_like_a_new_one_and_is_never_overwritten(spark, tmp_path, n_documents):
+    rows, asked = list(enumerate(skewed_texts(2, n_documents, 12))), list(enumerate(skewed_texts(3, 20, 8)))
+    with pytest.raises(FileNotFoundError, match="no complete search index"):
+        load_index(spark, str(tmp_path))
+    with short_lived_scratch(spark):
+        index = build_index(documents(spark, rows), queries(spark, asked[:10]))
+        save_index(index, str(tmp_path))
+    loaded = load_index(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save_index(loaded, str(tmp_path))
+    assert [values.tolist() for values in loaded.pairs] == [values.tolist() for values in index.pairs]
+    assert rows_of(search(loaded, queries(spark, asked), 10)) == score_everything(rows, asked, 10)
+
+
 def visited(index, asked, limit):
     return task_hits(index, asked, limit).agg(F.sum("n_visited")).first()[0]
 

@@ -57,6 +57,11 @@ class TermPairs(NamedTuple):
     weights: np.ndarray
     ends: np.ndarray
 
+    @classmethod
+    def from_lists(cls, terms: Sequence[str], weights: Sequence[int], ends: Sequence) -> Self:
+        """The pairs from plain lists. `ends` may be flat."""
+        return cls(pa.array(terms, pa.string()), np.array(weights, np.int64), np.array(ends, np.int64).reshape(-1, 2))
+
 
 class Query(NamedTuple):
     """The numbers of a query's `terms`, rarest first, their `weights`, and that of each one's pair with the next."""

@@ -3,9 +3,10 @@
 The index is partitioned by document, so building it shuffles only counts of terms, and a frequent term is no hot key.
 It keeps intersection lists for the pairs that a log of queries asks for most (see `index_segments`). A search sends
 queries to all segments in bounded blocks. Each task carries its thresholds from one segment to the next and returns
-only its own best documents.
+only its own best documents. An index can be saved, so that its cost is paid once for many runs of queries.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -13,11 +14,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import Ragged, chunks, gathered
-from trackmill.llm.corpus import spread, stage, stage_blocks, texts_of
+from trackmill.llm.corpus import BLOCK_SETTINGS, spread, stage, stage_blocks, texts_of
 from trackmill.llm.index_segments import (
     MAX_DOCUMENTS,
     SEGMENT,
@@ -32,6 +33,7 @@ from trackmill.llm.index_segments import (
 )
 from trackmill.operators.ranking import top_per_group
 from trackmill.operators.skew import lookup, narrowed
+from trackmill.runtime.files import Folder
 
 SEGMENT_BYTES = 8 << 20
 # These two bound what is sent to every task. Neither changes a result.
@@ -39,6 +41,8 @@ MAX_PAIRS = 1 << 16
 TERMS_PER_BLOCK = 1 << 18
 
 HITS = "query_id BIGINT, doc_ids ARRAY<BIGINT>, scores ARRAY<BIGINT>, n_visited BIGINT"
+# This file of a saved index is written last, so an index that has it is complete.
+PAIRS_FILE = "pairs.json"
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,26 @@ def build_index(
     return SearchIndex(weights, stage_blocks(texts.mapInArrow(build, SEGMENT), "segments"), pairs)
 
 
+def save_index(index: SearchIndex, path: str) -> None:
+    """Keep `index` in the folder `path` beyond this application. A folder that holds one already is refused."""
+    index.weights.write.parquet(f"{path}/weights", compression="zstd")
+    index.segments.write.options(**BLOCK_SETTINGS).parquet(f"{path}/segments", compression="zstd")
+    pairs = {name: values.tolist() for name, values in index.pairs._asdict().items()}
+    Folder(index.segments.sparkSession, path).publish_text(PAIRS_FILE, json.dumps(pairs))
+
+
+def load_index(spark: SparkSession, path: str) -> SearchIndex:
+    """The index that `save_index` left in `path`. Raises `FileNotFoundError` if it did not finish there."""
+    folder = Folder(spark, path)
+    if not folder.has_file(PAIRS_FILE):
+        raise FileNotFoundError(f"{path} holds no complete search index")
+    return SearchIndex(
+        spark.read.parquet(f"{path}/weights"),
+        spark.read.parquet(f"{path}/segments"),
+        TermPairs.from_lists(**json.loads(folder.read_text(PAIRS_FILE))),
+    )
+
+
 def search(index: SearchIndex, queries: DataFrame, limit: int, terms_per_block: int = TERMS_PER_BLOCK) -> DataFrame:
     """`(query_id, rank, doc_id, score)` for the `limit` best documents of each of `queries(query_id, text)`.
 
@@ -139,8 +163,7 @@ def _frequent_pairs(log: DataFrame, max_pairs: int) -> TermPairs:
     pairs = pairs.groupBy("rarer", "commoner").count().orderBy(F.desc("count"), "rarer", "commoner").limit(max_pairs)
     numbers = {}
     ends = [numbers.setdefault(end, len(numbers)) for pair in pairs.drop("count").collect() for end in pair]
-    terms, weights = pa.array([end.term for end in numbers], pa.string()), [end.weight for end in numbers]
-    return TermPairs(terms, np.array(weights, np.int64), np.array(ends, np.int64).reshape(-1, 2))
+    return TermPairs.from_lists([end.term for end in numbers], [end.weight for end in numbers], ends)
 
 
 def _blocks(queries: Iterable[Row], terms_per_block: int) -> Iterator[list[Row]]:
