@@ -6,6 +6,7 @@ import pytest
 from tests.support import folders_read, rows_of, work_done
 from trackmill.runtime.scratch import materialize
 from trackmill.runtime.sizes import input_bytes
+from trackmill.runtime.threads import side_by_side
 from trackmill.session import scoped_settings
 from trackmill.sources import store as store_module
 from trackmill.sources.spans import BUCKETS_SETTING, BYTES_SETTING, DAYS_SETTING, IDS_SETTING, MAX_PARTITIONS, Load
@@ -50,6 +51,17 @@ def test_a_failed_commit_changes_no_table_and_no_property(store, rows):
     assert store.manifest()["properties"] == {}
 
 
+def test_tables_written_side_by_side_are_published_together_or_not_at_all(spark, store, rows):
+    one, other = Table(store, "one", SCHEMA), Table(store, "other", SCHEMA)
+    with store.commit():
+        side_by_side(spark, lambda: one.write(rows((1, "a"))), lambda: other.write(rows((2, "b"))))
+        assert rows_of(one.read().union(other.read())) == [(1, "a"), (2, "b")]
+        assert Store(spark, store.path).manifest()["tables"] == {}
+    with pytest.raises(ZeroDivisionError), store.commit():
+        side_by_side(spark, lambda: 1 / 0, lambda: other.overwrite(rows((3, "lost"))))
+    assert rows_of(one.read().union(other.read())) == [(1, "a"), (2, "b")]
+
+
 def test_a_second_writer_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.commit(), Store(spark, store.path).commit():
         pass

@@ -6,7 +6,7 @@ The purge works on stored copies. The raw tables are never touched.
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from trackmill.operators.reachability import reachable_from
 from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import CLOSED_STATUSES, latest_statuses, links_of_type
 from trackmill.runtime.scratch import materialize, scratch_path
+from trackmill.runtime.threads import side_by_side
 from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import SCHEMAS, read_table
 
@@ -75,8 +76,7 @@ class RetainedTracker:
         """Fill the copies, unless that has been done: loading again would bring back what was purged."""
         if self.store.manifest()["version"] == 0:
             with self.store.commit():
-                for name, copy in self.copies.items():
-                    copy.write(tables[name])
+                side_by_side(self.store.spark, *(partial(self.copies[name].write, tables[name]) for name in COPIES))
 
     def purge(self, closed_before: datetime = CLOSED_BEFORE) -> None:
         """Delete the tickets that `expired_tickets` gives up, with their changes, comments, links and time entries.
@@ -93,12 +93,18 @@ class RetainedTracker:
             losses = materialize(reduce(DataFrame.union, losses), "losses")
 
             by_copy = losses.groupBy("copy").agg(F.collect_set("partition"), F.sum("count"))
-            for name, partitions, n_deleted in by_copy.collect():
-                old = self.copies[name].read(partitions)
-                new = self.copies[name].write(victims.mark(name, old).where("size(owners) = 0"), partitions).rows
-                if (n_left := new.count()) + n_deleted != (n_before := old.count()):
-                    raise PurgeError(f"{name} had {n_before} rows, but {n_left} are left and {n_deleted} were deleted")
-            self.log.upsert(_log_entries(fates, losses).subtract(self.log.read()))
+            side_by_side(
+                self.store.spark,
+                *(partial(self._rewrite, victims, *lost) for lost in by_copy.collect()),
+                lambda: self.log.upsert(_log_entries(fates, losses).subtract(self.log.read())),
+            )
+
+    def _rewrite(self, victims: "_Victims", name: str, partitions: list[str], n_deleted: int) -> None:
+        """Write `partitions` of a copy anew without the `victims`, which must make them `n_deleted` rows shorter."""
+        old = self.copies[name].read(partitions)
+        new = self.copies[name].write(victims.mark(name, old).where("size(owners) = 0"), partitions).rows
+        if (n_left := new.count()) + n_deleted != (n_before := old.count()):
+            raise PurgeError(f"{name} had {n_before} rows, but {n_left} are left and {n_deleted} were deleted")
 
     def _losses(self, name: str, marked: DataFrame) -> DataFrame:
         """How many rows each partition of a copy loses to each set of tickets."""

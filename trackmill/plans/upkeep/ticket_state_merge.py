@@ -12,6 +12,7 @@ from trackmill.functions.text import clean, strict_date
 from trackmill.operators.skew import orphans
 from trackmill.plans.tracker import OPEN
 from trackmill.runtime.scratch import materialize, scratch_path
+from trackmill.runtime.threads import side_by_side
 from trackmill.sources.deliveries import DELIVERIES, EVER, check_resumable, split_by_arrival
 from trackmill.sources.spans import Load
 from trackmill.sources.store import Store, Table
@@ -52,8 +53,11 @@ class TicketState:
             fresh = self.changes.append_unseen(changes).rows
             touched = self.state.partitions_of(fresh)
             before = materialize(self.state.matching(fresh, ["ticket_id"], touched), "touched-states")
-            self.state.replace(before, _with_changes(before, fresh), touched)
-            self.quarantine.write(orphans(fresh, before, ["ticket_id"]))
+            side_by_side(
+                self.store.spark,
+                lambda: self.state.replace(before, _with_changes(before, fresh), touched),
+                lambda: self.quarantine.write(orphans(fresh, before, ["ticket_id"])),
+            )
 
     def current(self) -> DataFrame:
         """`(ticket_id, status, priority, assignee, due_date, n_changes, updated_at)`."""
@@ -126,7 +130,11 @@ def ticket_state_merge(
     load = Load(changes, "received_at", "ticket_id")
     state = TicketState(spark, work_dir or scratch_path(spark, "ticket-state"), load)
     check_resumable(state.store, since)
-    state.add_tickets(tickets)
-    for batch in split_by_arrival(changes, "received_at", deliveries, since=since):
+    _, batches = side_by_side(
+        spark,
+        lambda: state.add_tickets(tickets),
+        lambda: split_by_arrival(changes, "received_at", deliveries, since=since),
+    )
+    for batch in batches:
         state.merge(batch)
     return state.current()

@@ -10,6 +10,7 @@ from trackmill.operators.skew import lookup
 from trackmill.operators.timeline import Timeline, earlier, later, sum_before
 from trackmill.plans.tracker import STATUS_EVENT_KEY, STATUS_EVENT_ORDER, STATUS_EVENT_SCHEMA, status_events
 from trackmill.runtime.scratch import materialize, reusable, scratch_path
+from trackmill.runtime.threads import side_by_side
 from trackmill.sources.deliveries import EVER, check_resumable, split_by_arrival
 from trackmill.sources.spans import Load
 from trackmill.sources.store import Store, Table
@@ -73,21 +74,30 @@ class StatusHistory:
             replayed, touched = self.events.append_unseen(events)
             stale = resumed = self._stored([])
             if not is_first:
-                place, restart = F.struct(*STATUS_EVENT_ORDER), F.col("restart")
-                restarts = materialize(replayed.groupBy("ticket_id").agg(F.min(place).alias("restart")), "restarts")
-                replayed = lookup(self.events.read(touched), restarts, ["ticket_id"]).where(place >= restart)
-                stale = lookup(self._stored(touched), restarts, ["ticket_id"]).where("end IS NULL OR end > restart")
-                replayed, stale = reusable(replayed, "replayed"), materialize(stale, "stale-periods")
-                resumed = stale.where(F.col("start") < restart)
+                replayed, stale = self._affected_by(replayed, touched)
+                resumed = stale.where("start < restart")
             rebuilt, has_ended = materialize(status_periods(replayed, resumed), "periods"), F.col("end").isNotNull()
-            self.ended.replace(stale.where(has_ended), rebuilt.where(has_ended))
-            self.current.replace(stale.where(~has_ended), rebuilt.where(~has_ended), touched)
+            side_by_side(
+                self.store.spark,
+                lambda: self.ended.replace(stale.where(has_ended), rebuilt.where(has_ended)),
+                lambda: self.current.replace(stale.where(~has_ended), rebuilt.where(~has_ended), touched),
+            )
 
     def periods(self) -> DataFrame:
         """`(ticket_id, seq, status, change_id, valid_from, valid_to)` for every period."""
         change_id = F.when(F.col("start.is_change"), F.col("start.change_id")).alias("change_id")
         return self._stored().select("ticket_id", "seq", "status", change_id, "valid_from", "valid_to")
 
+    def _affected_by(self, fresh: DataFrame, touched: list[str]) -> list[DataFrame]:
+        """The logged events from each ticket's `restart`, its earliest `fresh` one, and the periods that reach there."""
+        place = F.struct(*STATUS_EVENT_ORDER)
+        restarts = materialize(fresh.groupBy("ticket_id").agg(F.min(place).alias("restart")), "restarts")
+        events = lookup(self.events.read(touched), restarts, ["ticket_id"]).where(place >= F.col("restart"))
+        periods = lookup(self._stored(touched), restarts, ["ticket_id"]).where("end IS NULL OR end > restart")
+        return side_by_side(
+            self.store.spark, lambda: reusable(events, "replayed"), lambda: materialize(periods, "stale-periods")
+        )
+
     def _stored(self, partitions: list[str] | None = None) -> DataFrame:
         return self.ended.read(partitions).unionByName(self.current.read(partitions))
 

@@ -8,9 +8,9 @@ and any number of readers.
 
 import json
 import logging
-import threading
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import NamedTuple
 
@@ -36,12 +36,6 @@ SMALL_FILE_BYTES = 16 << 20
 PARTITION = "part"
 
 
-class _OpenCommit(threading.local):
-    """The manifest that this thread is building. Other threads go on seeing the last published one."""
-
-    manifest: dict | None = None
-
-
 class Store:
     """A folder of tables, plus a few JSON `properties`, that change together or not at all.
 
@@ -56,19 +50,22 @@ class Store:
         # For each folder that this object has written, the last version that listed each of its partitions.
         self._last_listed: dict[OwnFolder, dict[str, int]] = {}
         self._commits = Folder(spark, f"{path}/_commits")
-        self._open = _OpenCommit()
+        # The manifest that a thread and its `side_by_side` steps are building. Others see the last published one.
+        self._open: ContextVar[dict | None] = ContextVar("open_commit", default=None)
         self._known_version = 0
 
     @contextmanager
     def commit(self) -> Iterator[None]:
         """Publish all writes of a `with` block when it ends without error.
 
-        Reads inside the block see its writes. Scratch tables made inside it last only as long as the block.
+        Reads inside the block see its writes, and different tables may be written `side_by_side`. Scratch tables made
+        inside it last only as long as the block.
         """
-        if self._open.manifest is not None:
+        if self._open.get() is not None:
             raise RuntimeError("commits cannot be nested")
-        self._open.manifest = manifest = self.manifest()
+        manifest = self.manifest()
         manifest["version"] += 1
+        token = self._open.set(manifest)
         try:
             with short_lived_scratch(self.spark):
                 yield
@@ -76,21 +73,21 @@ class Store:
             log.info("published version %d of %s", manifest["version"], self.path)
             self._expire(manifest)
         finally:
-            self._open.manifest = None
+            self._open.reset(token)
 
     def manifest(self) -> dict:
         """The `version`, `spans`, `properties` and folders by table of the open commit, or else of the last one."""
-        if self._open.manifest is not None:
-            return self._open.manifest
+        if (manifest := self._open.get()) is not None:
+            return manifest
         if version := self._last_version():
             return json.loads(self._commits.read_text(_commit_name(version)))
         return {"version": 0, "spans": self._first_spans, "properties": {}, "tables": {}}
 
     def staged(self) -> dict:
         """The manifest of the open commit, to be changed in place."""
-        if self._open.manifest is None:
+        if (manifest := self._open.get()) is None:
             raise RuntimeError("a store can only be changed inside `with store.commit()`")
-        return self._open.manifest
+        return manifest
 
     def id_block(self, column: str) -> Column:
         """A partition per range of ids."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.timestamps import ntz, slot_of
 from trackmill.plans.tracker import STARTED_STATUSES, new_value_of
 from trackmill.runtime.scratch import materialize, reusable, scratch_path
+from trackmill.runtime.threads import side_by_side
 from trackmill.sources.deliveries import DELIVERIES
 from trackmill.sources.spans import Load
 from trackmill.sources.store import Table
@@ -77,25 +78,35 @@ class StalledTickets(StreamJob):
 
     def merge(self, batch: DataFrame) -> None:
         arrived = materialize(fold_weeks(batch), "weeks")
-        if (latest := arrived.agg(F.max("received_at")).first()[0]) is None:
+        (latest,), changed = side_by_side(
+            self.spark, arrived.agg(F.max("received_at")).first, lambda: self.weeks.partitions_of(arrived)
+        )
+        if latest is None:
             return
-        changed = self.weeks.partitions_of(arrived)
         weeks = fold_weeks(arrived.unionByName(self.weeks.matching(arrived, TICKET, changed)))
         weeks = materialize(weeks, "weeks") if changed else arrived
-        self.weeks.replace(arrived, weeks, changed, by=TICKET)
-
-        now = self._advance_clock(latest)
-        too_long = F.coalesce("resumed_at", ntz(now)) - F.col("silent_since") > MAX_SILENCE
-        revisited = {*changed, *self.pending.partitions_of(self.pending.read().where(too_long))}
-        overdue = self.pending.read(revisited).where(too_long).join(arrived.select(TICKET), TICKET, "left_anti")
-        silences = reusable(find_silences(weeks), "silences")
-        self.alerts.replace(arrived, silences.where(too_long).unionByName(overdue), changed, by=TICKET)
-        self.pending.replace(arrived.select(TICKET).union(overdue.select(TICKET)), silences.where(~too_long), revisited)
+        side_by_side(
+            self.spark,
+            lambda: self.weeks.replace(arrived, weeks, changed, by=TICKET),
+            lambda: self._refile_silences(arrived.select(TICKET), weeks, changed, self._advance_clock(latest)),
+        )
 
     def result(self) -> DataFrame:
         """The standing alerts, each named after the change that the silence followed."""
         return self.alerts.read()
 
+    def _refile_silences(self, tickets: DataFrame, weeks: DataFrame, changed: list[str], now: datetime) -> None:
+        """Replace the silences of `tickets` by those in their `weeks`, and raise the others that are overdue `now`."""
+        too_long = F.coalesce("resumed_at", ntz(now)) - F.col("silent_since") > MAX_SILENCE
+        revisited = {*changed, *self.pending.partitions_of(self.pending.read().where(too_long))}
+        overdue = self.pending.read(revisited).where(too_long).join(tickets, TICKET, "left_anti")
+        silences = reusable(find_silences(weeks), "silences")
+        side_by_side(
+            self.spark,
+            lambda: self.alerts.replace(tickets, silences.where(too_long).unionByName(overdue), changed, by=TICKET),
+            lambda: self.pending.replace(tickets.union(overdue.select(TICKET)), silences.where(~too_long), revisited),
+        )
+
     def _advance_clock(self, latest: datetime) -> datetime:
         properties = self.store.staged()["properties"]
         now = max(latest, datetime.fromisoformat(properties.get("clock", latest.isoformat())))
