@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trackmill.operators.skew import lookup
 from trackmill.plans.tracker import live_entries
 from trackmill.runtime.scratch import reusable, scratch_path
+from trackmill.runtime.threads import side_by_side
 from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import read_table
 
@@ -33,16 +34,19 @@ class ReconciliationError(RuntimeError):
 
 def activity_facts(changes: DataFrame, comments: DataFrame, entries: DataFrame) -> DataFrame:
     """Rows of `FACT_SCHEMA`, with repeated changes and comments counted once. `entries` are the live time entries."""
+    key = ["activity_date", "ticket_id", "member_id"]
 
     def placed(rows: DataFrame, moment: str, member: str, value: Column | str) -> DataFrame:
         day = F.col(moment).cast("date").alias("activity_date")
-        return rows.select(day, _ref("ticket_id").alias("ticket_ref"), _ref(member).alias("member_ref"), value)
+        return rows.select(day, "ticket_id", F.col(member).alias("member_id"), value)
 
-    edits = placed(changes, "changed_at", "actor_id", "change_id").distinct().select(*FACT_KEY, *_measures(1, 0, 0))
-    posts = placed(comments, "posted_at", "author_id", "comment_id").distinct().select(*FACT_KEY, *_measures(0, 1, 0))
+    edits = placed(changes, "changed_at", "actor_id", "change_id").distinct().select(*key, *_measures(1, 0, 0))
+    posts = placed(comments, "posted_at", "author_id", "comment_id").distinct().select(*key, *_measures(0, 1, 0))
     work = placed(entries, "started_at", "member_id", "spent_minutes")
-    activities = edits.union(posts).union(work.select(*FACT_KEY, *_measures(0, 0, F.col("spent_minutes"))))
-    return activities.groupBy(*FACT_KEY).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    activities = edits.union(posts).union(work.select(*key, *_measures(0, 0, F.col("spent_minutes"))))
+    facts = activities.groupBy(*key).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    refs = _ref("ticket_id").alias("ticket_ref"), _ref("member_id").alias("member_ref")
+    return facts.select("activity_date", *refs, *MEASURES)
 
 
 def with_placeholders(known: DataFrame, facts: DataFrame, subject: str) -> DataFrame:
@@ -70,8 +74,12 @@ class ActivityWarehouse:
             facts = self.facts.overwrite(activity_facts(changes, comments, entries)).rows
             filed = tickets.select("ticket_id", "ticket_key", "board_id")
             filed = lookup(filed, boards.select("board_id", "department"), ["board_id"], "left")
-            self.tickets.overwrite(with_placeholders(filed, facts, "ticket"))
-            self.members.overwrite(with_placeholders(members.select("member_id", "login"), facts, "member"))
+            accounts = members.select("member_id", "login")
+            side_by_side(
+                self.store.spark,
+                lambda: self.tickets.overwrite(with_placeholders(filed, facts, "ticket")),
+                lambda: self.members.overwrite(with_placeholders(accounts, facts, "member")),
+            )
             if problems := self._differences(changes, comments, entries):
                 raise ReconciliationError(f"the load into {self.store.path} is off by {problems}")
 
