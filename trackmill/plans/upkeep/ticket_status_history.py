@@ -89,7 +89,7 @@ class StatusHistory:
         return self._stored().select("ticket_id", "seq", "status", change_id, "valid_from", "valid_to")
 
     def _affected_by(self, fresh: DataFrame, touched: list[str]) -> list[DataFrame]:
-        """The logged events from each ticket's `restart`, its earliest `fresh` one, and the periods that reach there."""
+        """The logged events from each ticket's `restart`, its earliest `fresh` one, and the periods that reach it."""
         place = F.struct(*STATUS_EVENT_ORDER)
         restarts = materialize(fresh.groupBy("ticket_id").agg(F.min(place).alias("restart")), "restarts")
         events = lookup(self.events.read(touched), restarts, ["ticket_id"]).where(place >= F.col("restart"))
