@@ -7,9 +7,11 @@ import statistics
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import at, change, frame, member, rows_of, run_sql, ticket, write_tables
+from tests.support import at, change, frame, member, rows_of, run_sql, ticket, work_done, write_tables
+from trackmill.plans.learning import block_search
 from trackmill.plans.learning.assignee_suggestions import (
     PRIOR_TICKETS,
     assignee_suggestions,
@@ -18,7 +20,13 @@ from trackmill.plans.learning.assignee_suggestions import (
 )
 from trackmill.plans.learning.backlog_forecast import backlog_forecast, days_needed
 from trackmill.plans.learning.lead_time_model import backtest_lead_times, lead_time_model
-from trackmill.plans.learning.similar_earlier_tickets import Shares, TicketIndex, best_matches, similar_earlier_tickets
+from trackmill.plans.learning.similar_earlier_tickets import (
+    EXACT,
+    Shares,
+    TicketIndex,
+    best_matches,
+    similar_earlier_tickets,
+)
 from trackmill.plans.learning.ticket_kind_classifier import classify_new_tickets, ticket_kind_classifier
 from trackmill.plans.tracker import QUARTER_END
 
@@ -197,6 +205,21 @@ class TestBacklogForecast:
         assert backlog_forecast(spark, write_tables(tmp_path)).collect() == []
 
 
+def crowded_board(n_tickets):
+    """Tickets filed two at a time, their unit vectors, and the true `(ticket_id, match_rank, similarity)`."""
+    # The titles are made up for the test, from so few words that a quarter of all pairs have one in common.
+    titles = np.random.default_rng(0).geometric(0.015, (n_tickets, 6))
+    counts = np.array([np.bincount(title, minlength=titles.max() + 1) for title in titles])
+    vectors = counts * np.log(n_tickets / np.maximum(np.count_nonzero(counts, axis=0), 1))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = []
+    for n, cosines in enumerate(vectors @ vectors.T):
+        best = np.sort(cosines[: n - n % 2])[::-1][:3]
+        expected += [(n, rank, pytest.approx(value)) for rank, value in enumerate(best, 1) if value >= 0.3]
+    tickets = [ticket(n, created_at=at(n // 2), title=" ".join(map(str, title))) for n, title in enumerate(titles)]
+    return tickets, vectors, expected
+
+
 class TestSimilarTickets:
     def test_the_sample_tickets_against_comparing_all_pairs(self, spark, sample_dir):
         query = "SELECT ticket_id, board_id, created_at, title, description FROM tickets"
@@ -243,5 +266,28 @@ class TestSimilarTickets:
         (fourth, risen), (fifth, _) = rows_of(TicketIndex(frame(spark, "tickets", tickets)).thresholds)
         assert (fourth, fifth) == (3, 4) and 0.7 < risen < 0.95
 
+    def test_a_crowded_board_shuffles_its_tickets_but_not_their_pairs(self, spark):
+        tickets, _, expected = crowded_board(2000)
+        with work_done(spark) as work:
+            found = rows_of(best_matches(frame(spark, "tickets", tickets)), "ticket_id", "match_rank", "similarity")
+        assert work["rows"] < 40 * len(tickets)
+        assert found == expected
+
+    def test_a_board_of_many_blocks_loses_no_match(self, spark, at_scale):
+        tickets, _, expected = crowded_board(200)
+        found = TicketIndex(frame(spark, "tickets", tickets), block_words=400).matches(EXACT)
+        assert rows_of(found, "ticket_id", "match_rank", "similarity") == expected
+
+    @pytest.mark.parametrize("batch_entries", [50, 10**9], ids=["screening", "meeting"])
+    def test_a_tile_keeps_its_best_matches_across_strides_and_batches(self, monkeypatch, batch_entries):
+        monkeypatch.setattr(block_search, "STRIDE", 100)
+        monkeypatch.setattr(block_search, "BATCH_ENTRIES", batch_entries)
+        tickets, vectors, expected = crowded_board(450)
+        for row, vector in zip(tickets, vectors):
+            entries = [{"weight": vector[word], "word": word} for word in np.flatnonzero(vector)]
+            row.update(block=0, seeks=0, threshold=0.3, n_words=len(entries), entries=entries)
+        found = block_search.Tile(pa.Table.from_pylist(tickets), 3).matches(*EXACT).to_pylist()
+        assert [(row["ticket_id"], row["similarity"]) for row in found] == [(key, value) for key, _, value in expected]
+
     def test_no_tickets(self, spark):
         assert best_matches(frame(spark, "tickets")).collect() == []
