@@ -35,6 +35,7 @@ from trackmill.plans.upkeep.tracker_integrity_audit import tracker_integrity_aud
 from trackmill.plans.upkeep.watcher_daily_digest import DigestOutbox, watcher_daily_digest
 from trackmill.plans.upkeep.worklog_ledger_merge import WorklogLedger, worklog_ledger_merge
 from trackmill.plans.upkeep.worklog_month_close import TimeJournal
+from trackmill.session import scoped_settings
 from trackmill.sources.tables import SchemaError
 
 
@@ -164,6 +165,25 @@ def test_digests_tell_what_others_did_after_watching_began(spark, tmp_path):
     assert rows_of(lines)[:2] == [(1, first_day, 1, 0, 1), (1, first_day, 2, 1, 0)]
 
 
+def test_more_events_give_the_digests_more_tasks_and_not_larger_ones(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        members=[member(n, f"m{n}") for n in range(100)],
+        tickets=[ticket(n, reporter_id=n) for n in range(100)],
+        ticket_changes=[change(n, n % 100, at(1 + n // 100 * 7), "open") for n in range(4000)],
+    )
+    few_partitions = {
+        "spark.trackmill.rowsPerTask": "500",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with scoped_settings(spark, few_partitions), work_done(spark) as work:
+        digests = watcher_daily_digest(spark, data_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert work["task_rows"] < 1000
+    assert rows_of(digests) == [(n, at(1 + week * 7).date(), 1, 0, 1, n) for n in range(100) for week in range(40)]
+
+
 class TestWarehouse:
     PUBLISHED = [(at().date(), 99, None, None, None, None, 1, 1, 0)]
 

@@ -155,7 +155,10 @@ def largest_partition_share(rows: DataFrame) -> float:
 
 @contextmanager
 def work_done(spark):
-    """Yield a dict that ends up with the `jobs` that the block ran, and the `rows` and `bytes` that it shuffled."""
+    """Yield a dict that ends up with the `jobs` that the block ran, and the `rows` and `bytes` that it shuffled.
+
+    `task_rows` is the most shuffled rows that the tasks of any one stage read on average.
+    """
     context, group, work = spark.sparkContext, uuid4().hex, {}
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -167,8 +170,10 @@ def work_done(spark):
     stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
     # Spark forgets skipped stages first, and those shuffle nothing.
     stages = map(context._jsc.sc().statusStore().lastStageAttempt, filter(context.statusTracker().getStageInfo, stages))
+    stages = list(stages)
     written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
     work.update(jobs=len(jobs), rows=sum(rows for rows, _ in written), bytes=sum(size for _, size in written))
+    work["task_rows"] = max((stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages), default=0)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from trackmill.operators.skew import lookup
 from trackmill.operators.timeline import Timeline, sum_before
 from trackmill.plans.tracker import new_value_of
 from trackmill.runtime.scratch import materialize, scratch_path
+from trackmill.runtime.tasks import tasks_sized_for
 from trackmill.sources.store import Store, Table
 from trackmill.sources.tables import read_tables
 
@@ -81,7 +82,7 @@ class DigestOutbox:
 
     def fill(self, tickets: DataFrame, changes: DataFrame, comments: DataFrame, members: DataFrame) -> None:
         """Replace the outbox by the digests of all days."""
-        with self.store.commit():
+        with tasks_sized_for(tickets, changes, comments), self.store.commit():
             watchers = materialize(find_watchers(tickets, changes, comments, members), "watchers")
             events = materialize(ticket_events(changes, comments), "events")
             lines = self.lines.overwrite(digest_lines(watchers, events))
